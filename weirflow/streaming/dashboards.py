@@ -1,0 +1,18 @@
+"""Keeping a dashboard current as records arrive."""
+
+from weirflow.analytics.dashboards import Dashboard
+from weirflow.sources.topics import Broker
+from weirflow.streaming.ingest import valid_rows
+from weirflow.streaming.runner import DEFAULT_INTERVAL
+from weirflow.streaming.sinks import LiveTable, keep_aggregate
+
+
+def start_live_dashboard(
+    broker: Broker, dashboard: Dashboard, folder: str, interval: str | None = DEFAULT_INTERVAL
+) -> LiveTable:
+    """Count every valid record, however late and however often resent, into a stored dashboard.
+
+    The state is a few sums per day or hour, so no watermark is needed to keep it small.
+    """
+    figures = dashboard.compute(valid_rows(broker, dashboard.dataset, dashboard.inputs))
+    return keep_aggregate(figures, ["bucket_start"], folder, interval)
