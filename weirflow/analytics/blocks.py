@@ -24,6 +24,7 @@ def miner_shares(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     )
     mined = once(
         blocks.where(F.col("miner").isNotNull()),
+        "hash",
         clock.utc_date("timestamp").alias("block_date"),
         "miner",
         "transaction_count",
@@ -39,7 +40,13 @@ def miner_shares(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
         )
     )
     return miners.join(_standings(mined), ["block_date", "block_count"]).select(
-        "block_date", "miner", "block_count", "empty_blocks", "block_share", "miner_rank", "tips_wei"
+        "block_date",
+        "miner",
+        "block_count",
+        "empty_blocks",
+        "block_share",
+        "miner_rank",
+        "tips_wei",
     )
 
 
@@ -68,8 +75,8 @@ def _standings(mined: DataFrame) -> DataFrame:
 
 def interval_stats(blocks: DataFrame) -> DataFrame:
     """Per day, the seconds from parent to child block, and the mining rate that they imply."""
-    children = once(blocks, "parent_hash", "timestamp", "difficulty")
-    parents = once(blocks, "timestamp").toDF("parent_hash", "parent_time")
+    children = once(blocks, "hash", "parent_hash", "timestamp", "difficulty")
+    parents = once(blocks, "hash", "timestamp").toDF("parent_hash", "parent_time")
     linked = HotKeys.of(blocks, "parent_hash").join(children, parents, ["parent_hash"], "hash")
     intervals = linked.select(
         clock.utc_date("timestamp").alias("block_date"),

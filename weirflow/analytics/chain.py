@@ -29,7 +29,7 @@ def resolve_main_chain(blocks: DataFrame) -> DataFrame:
     highest = [F.desc("number"), F.desc_nulls_last("total_difficulty"), "hash"]
     heads = materialize(top(segments, ["root"], highest, 1), "heads")
 
-    # The main chain covers a head's whole segment, and any other up to where it leaves for the next.
+    # The main chain covers a head's whole segment, and any other up to where it turns off.
     exits = (
         links.join(forest.with_ancestors(heads.select("node")), "node")
         .select("parent", "parent_number")
@@ -59,7 +59,7 @@ def _with_segments(blocks: DataFrame) -> DataFrame:
     Within a chunk of heights, a block continues the segment of the block that sorts just before
     it if that is its parent. Any division into paths is right, so crowded heights are scattered.
     """
-    distinct = once(blocks, "number", "parent_hash", "total_difficulty")
+    distinct = once(blocks, "hash", "number", "parent_hash", "total_difficulty")
     crowded = HotKeys.of(blocks, "number").spread(distinct, ["number"], by="hash")
     in_order = Window.partitionBy(integer_chunk("number"), SALT).orderBy("number", "hash")
     continues = (F.col("parent_hash") == F.lag("hash").over(in_order)) & (
@@ -77,7 +77,8 @@ def _with_segments(blocks: DataFrame) -> DataFrame:
 def _segment_links(members: DataFrame) -> DataFrame:
     """(node, parent, parent_number): the segment, and the height in it, that a segment hangs on."""
     firsts = members.where("is_first").select("node", "number", "parent_hash")
-    parents = members.select("hash", "node", "number").toDF("parent_hash", "parent", "parent_number")
+    as_parent = {"hash": "parent_hash", "node": "parent", "number": "parent_number"}
+    parents = members.select(*as_parent).withColumnsRenamed(as_parent)
     return (
         HotKeys.of(firsts, "parent_hash")
         .join(firsts, parents, ["parent_hash"], "node")

@@ -103,6 +103,7 @@ def token_transfers(transactions: DataFrame) -> DataFrame:
     )
     return once(
         transfers,
+        "hash",
         "block_timestamp",
         F.col("to_address").alias("token_address"),
         F.col("from_address").alias("sender"),
@@ -114,5 +115,7 @@ def token_transfers(transactions: DataFrame) -> DataFrame:
 def audience_overlap(transactions: DataFrame, k: int = 5) -> DataFrame:
     """For each called contract, the `k` others whose callers are most like its own."""
     calls = transactions.where(F.col("to_address").isNotNull() & tx.has_call_data())
-    partners = most_similar_sets(calls.select("to_address", "from_address").toDF("set", "member"), k)
-    return partners.toDF("contract_address", "place", "other_address", "shared_callers", "similarity")
+    audiences = calls.select("to_address", "from_address").toDF("set", "member")
+    return most_similar_sets(audiences, k).toDF(
+        "contract_address", "place", "other_address", "shared_callers", "similarity"
+    )

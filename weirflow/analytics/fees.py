@@ -1,5 +1,7 @@
 """What transactions pay, and where it goes. Repeated rows count once in all of these."""
 
+from itertools import product, starmap
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,16 @@ from weirflow.operators.ordered import with_trailing_values
 from weirflow.operators.percentiles import exact_percentiles, nearest_rank
 from weirflow.operators.skew import HotKeys, join_periods
 
+_ALL = "all"
+
 
 def fee_breakdown(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each transaction's fee, split into the part that is burned and the miner's tip.
 
     Blocks from before the base fee burn nothing. Without its block the split is unknown.
     """
-    paid = once(transactions, "block_hash", "block_number", "receipt_gas_used", "gas_price")
-    headers = once(blocks, "miner", or_zero("base_fee_per_gas").alias("base_fee"))
+    paid = once(transactions, "hash", "block_hash", "block_number", "receipt_gas_used", "gas_price")
+    headers = once(blocks, "hash", "miner", or_zero("base_fee_per_gas").alias("base_fee"))
     joined = HotKeys.of(transactions, "block_hash").join(
         paid, headers.withColumnRenamed("hash", "block_hash"), ["block_hash"], "hash", "left"
     )
@@ -37,7 +41,7 @@ def daily_burn(blocks: DataFrame) -> DataFrame:
     base_fee = F.col("base_fee_per_gas")
     in_order = F.when(base_fee.isNotNull(), F.struct("timestamp", "number", "hash", base_fee))
     days = (
-        once(blocks, "timestamp", "number", "gas_used", base_fee)
+        once(blocks, "hash", "timestamp", "number", "gas_used", base_fee)
         .groupBy(clock.utc_date("timestamp").alias("block_date"))
         .agg(
             F.min(in_order)["base_fee_per_gas"].alias("open_base_fee"),
@@ -85,6 +89,7 @@ def overpaid(transactions: DataFrame, factor: int = 10) -> DataFrame:
     )
     return once(
         compared.where(F.col("gas_price") > exact(median) * factor),
+        "hash",
         "from_address",
         "block_timestamp",
         "gas_price",
@@ -131,26 +136,59 @@ def moving_average(transactions: DataFrame, hours: int = 24) -> DataFrame:
 
 def cost_cube(transactions: DataFrame) -> DataFrame:
     """Counts, senders, fees and amounts by day, kind and outcome, with 'all' for each total."""
-    dimensions: dict[str, Column] = {
+    dimensions = {
         "block_day": clock.utc_date("block_timestamp"),
         "kind": tx.kind(),
         "outcome": tx.outcome(),
     }
-    measures = ["tx_count", "fee_wei", "value_wei"]
+    labels = [F.coalesce(F.col(d).cast("string"), F.lit(_ALL)).alias(d) for d in dimensions]
     described = transactions.withColumns(dimensions)
-    # The cube multiplies its input by eight, so it is given one row per sender and cell.
-    per_sender = (
-        once(described, *dimensions, "from_address", "receipt_gas_used", "gas_price", "value")
-        .groupBy(*dimensions, "from_address")
-        .agg(F.count("*"), total(tx.fee()), total("value"))
-        .toDF(*dimensions, "from_address", *measures)
+    rows = once(described, *dimensions, "from_address", "receipt_gas_used", "gas_price", "value")
+    measures = {"tx_count": F.count("*"), "fee_wei": total(tx.fee()), "value_wei": total("value")}
+    sums = (
+        rows.groupBy(*dimensions)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .cube(*dimensions)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .select(*labels, *measures)
     )
-    cube = per_sender.cube(*dimensions).agg(
-        F.countDistinct("from_address").alias("sender_count"),
-        *(F.sum(name).alias(name) for name in measures),
+    senders = _senders_per_cell(rows).select(*labels, "sender_count")
+    return join_periods(sums, senders, list(dimensions)).select(
+        *dimensions, "tx_count", "sender_count", "fee_wei", "value_wei"
+    )
+
+
+def _senders_per_cell(rows: DataFrame) -> DataFrame:
+    """Distinct senders for every cell of the cube; `block_day` is null for all days together.
+
+    A plain cube would shuffle every sender eight times. Instead a sender gets one bit for each
+    kind and outcome that it had, and only the senders per pattern of bits are spread over cells.
+    """
+    bit_of = {detail: 1 << at for at, detail in enumerate(product(tx.KINDS, tx.OUTCOMES))}
+    own_bit = F.coalesce(
+        *(
+            F.when((F.col("kind") == kind) & (F.col("outcome") == outcome), bit)
+            for (kind, outcome), bit in bit_of.items()
+        )
+    )
+
+    def cell(kind: str, outcome: str) -> Column:
+        bits = sum(b for (k, o), b in bit_of.items() if kind in (k, _ALL) and outcome in (o, _ALL))
+        return F.struct(F.lit(kind), F.lit(outcome), F.lit(bits))
+
+    cells = F.array(*starmap(cell, product((*tx.KINDS, _ALL), (*tx.OUTCOMES, _ALL))))
+    daily, ever = ("block_day", "from_address"), ("from_address",)
+    return (
+        rows.select(*daily, own_bit.alias("bit"))
+        .groupingSets([daily, ever], *daily)
+        .agg(F.bit_or("bit").alias("pattern"))
+        .groupBy("block_day", "pattern")
+        .count()
+        .select("*", F.inline(cells).alias("kind", "outcome", "bits"))
+        .where(F.col("pattern").bitwiseAND(F.col("bits")) != 0)
+        .groupBy("block_day", "kind", "outcome")
+        .agg(F.sum("count").alias("sender_count"))
     )
-    labels = [F.coalesce(F.col(d).cast("string"), F.lit("all")).alias(d) for d in dimensions]
-    return cube.select(*labels, "tx_count", "sender_count", "fee_wei", "value_wei")
 
 
 def fee_histogram(transactions: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def returned_payments(transactions: DataFrame, within: int = clock.DAY) -> DataF
     time = F.unix_micros("block_timestamp").alias("time")
     goes_up, payment = F.col("source") == F.col("low"), F.struct("time", "hash", "value")
     answered = look_back(
-        once(edges, "source", "target", "value", time).withColumns(pair),
+        once(edges, "hash", "source", "target", "value", time).withColumns(pair),
         keys=list(pair),
         order=-F.col("time"),
         chunk=F.when(busy.contain(*pair), F.floor(-F.col("time") / clock.MINUTE)),
@@ -94,7 +94,8 @@ def trace_miner_funds(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every address that ether from a miner could have reached, how early, and by which payment."""
     miners = blocks.select(F.col("miner").alias("node")).dropna().distinct()
     time = F.unix_micros("block_timestamp").alias("time")
-    payments = materialize(once(payment_edges(transactions), "source", "target", time), "payments")
+    edges = once(payment_edges(transactions), "hash", "source", "target", time)
+    payments = materialize(edges, "payments")
     holders = earliest_arrivals(payments, miners).withColumnRenamed("node", "source")
     first = F.min(F.struct("time", "hash", "source"))
     return (

@@ -59,9 +59,8 @@ def heavy_recipients(transactions: DataFrame, one_in: int = 200) -> DataFrame:
     recipient = F.col("to_address")
     received = transactions.where(recipient.isNotNull())
     candidates = frequent_values(received, recipient, 1 / (2 * one_in))
-    counts = received.groupBy(F.when(recipient.isin(candidates), recipient).alias("to_address")).agg(
-        F.count("*").alias("estimated_count")
-    )
+    candidate = F.when(recipient.isin(candidates), recipient).alias("to_address")
+    counts = received.groupBy(candidate).agg(F.count("*").alias("estimated_count"))
     return counts.withColumn("total_count", F.expr("sum(estimated_count) OVER ()")).where(
         recipient.isNotNull() & (F.col("estimated_count") * one_in >= F.col("total_count"))
     )
@@ -73,9 +72,8 @@ def stratified_sample(transactions: DataFrame, size: int = 50) -> DataFrame:
     Hashes are spread evenly, so the sample is uniform, and it is the same on every run.
     """
     stratum, shown = ["block_date", "kind"], ["value", "gas_price", "receipt_gas_used"]
-    rows = once(
-        transactions, utc_date("block_timestamp").alias("block_date"), tx.kind().alias("kind"), *shown
-    )
+    day = utc_date("block_timestamp").alias("block_date")
+    rows = once(transactions, "hash", day, tx.kind().alias("kind"), *shown)
     populations = rows.groupBy(*stratum).agg(F.count("*").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(size))
     sample = join_periods(top(rows, stratum, ["hash"], size), populations, stratum)

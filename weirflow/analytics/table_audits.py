@@ -25,6 +25,7 @@ def narrow_type_losses(rows: DataFrame, dataset: Dataset) -> DataFrame:
     def report(name: str):
         number = F.col(name)
         is_amount = dataset is TRANSACTIONS and name == "value"
+        damaged = ~fits_double(number) if is_amount else number > INT32_MAX
         return F.struct(
             F.lit(dataset.name).alias("table_name"),
             F.lit(name).alias("column_name"),
@@ -32,7 +33,7 @@ def narrow_type_losses(rows: DataFrame, dataset: Dataset) -> DataFrame:
             F.count_if(number.isNull()).alias("null_count"),
             exact(F.min(number)).alias("min_value"),
             exact(F.max(number)).alias("max_value"),
-            F.count_if(~fits_double(number) if is_amount else number > INT32_MAX).alias("lossy_count"),
+            F.count_if(damaged).alias("lossy_count"),
         )
 
     reports = once(rows, *numeric).agg(F.array(*map(report, numeric)).alias("reports"))
@@ -63,13 +64,11 @@ def transaction_quality(transactions: DataFrame) -> DataFrame:
 
 def missing_ranges(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """The runs of heights without a block, and how many stored transactions lie in each."""
-    stranded = transactions.select(F.col("block_number").alias("height"), "hash")
-    stored = blocks.select(F.col("number").alias("height"), F.lit(None).alias("hash"))
+    claimed = once(transactions, F.col("block_number").alias("height"), F.lit(False).alias("block"))
     heights = materialize(
-        stranded.unionByName(stored)
-        .distinct()
+        claimed.union(blocks.select("number", F.lit(True)))
         .groupBy("height")
-        .agg(F.bool_or(F.col("hash").isNull()).alias("stored"), F.count("hash").alias("tx_count")),
+        .agg(F.bool_or("block").alias("stored"), F.count_if(~F.col("block")).alias("tx_count")),
         "heights",
     )
     # A gap's heights and the block that ends it all look back on the block that begins it.
@@ -93,7 +92,7 @@ def missing_ranges(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def reconcile_blocks(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per block hash in either table, what the block declares against what is stored for it."""
-    declared = once(blocks, "number", "transaction_count", "gas_used").toDF(
+    declared = once(blocks, "hash", "number", "transaction_count", "gas_used").toDF(
         "block_hash", "number", "declared_count", "declared_gas"
     )
     stored = (
@@ -129,7 +128,7 @@ def cumulative_gas_breaks(transactions: DataFrame) -> DataFrame:
     # An oversized block is cut by position and, should positions repeat, by the hash's first byte.
     oversized = HotKeys.of(transactions, "block_hash").contain("block_hash")
     chained = look_back(
-        once(transactions, "block_hash", "transaction_index", "receipt_gas_used", running),
+        once(transactions, "block_hash", *order, "receipt_gas_used", running),
         keys=["block_hash"],
         order=order,
         chunk=F.when(oversized, F.struct("transaction_index", F.substring("hash", 1, 4))),

@@ -1,4 +1,4 @@
-"""Expressions over whole rows of a dataset: their validity, and flattening them from a struct."""
+"""Expressions over whole rows of a dataset: their validity, their digest, and flattening."""
 
 import operator
 from functools import reduce
@@ -19,6 +19,11 @@ def missing_columns(dataset: Dataset) -> Column:
     return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in dataset.required))
 
 
+def digest(*columns: Column | str) -> list[Column]:
+    """A 128-bit hash as two longs. A collision among a trillion values has odds below 10^-14."""
+    return [F.xxhash64(F.lit(seed), *columns) for seed in (1, 2)]
+
+
 def flatten(row: Column) -> Column:
     """Expand a struct into top-level columns, computing it exactly once per row.
 

@@ -13,6 +13,9 @@ CHAIN_ORDER = ["block_timestamp", "block_number", "transaction_index", "hash"]
 # The method selector of the token standard's transfer(address,uint256).
 TOKEN_TRANSFER = "0xa9059cbb"
 
+KINDS = ("creation", "call", "transfer")
+OUTCOMES = ("failed", "success", "unknown")
+
 SELECTOR_LENGTH = 10
 WORD_LENGTH = 64
 

@@ -19,7 +19,7 @@ class DailyCostTable:
     """
 
     def __init__(self, history: DataFrame, path: str):
-        spark, known = history.sparkSession, once(history, *COST_DASHBOARD.columns)
+        spark, known = history.sparkSession, once(history, "hash", *COST_DASHBOARD.columns)
         totals = cost_totals(known).withColumn("refreshed", F.lit(False))
         self._history = history
         self._journal = Table(spark, f"{path}/journal", known.schema)

@@ -27,7 +27,9 @@ def latest_versions(
     return latest(versions, ["hash"], ARRIVAL_ORDER)
 
 
-def upsert_records(history: DataFrame, records: DataFrame, dataset: Dataset, path: str) -> KeyedTable:
+def upsert_records(
+    history: DataFrame, records: DataFrame, dataset: Dataset, path: str
+) -> KeyedTable:
     """Let the newest valid record of each hash replace its stored row, nulls included, or add it.
 
     Only rows that differ are written. `merge_action` tells whether a row was last 'inserted' or

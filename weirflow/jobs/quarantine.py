@@ -31,7 +31,8 @@ def screen_exports(loads: Sequence[tuple[Dataset, DataFrame]], output: str) -> T
     """
     for dataset, lines in loads:
         accepted = exports.parse_lines(lines, dataset).where(is_valid(dataset))
-        Table(lines.sparkSession, f"{output}/{dataset.name}").write(accepted.select(dataset.columns))
+        table = Table(lines.sparkSession, f"{output}/{dataset.name}")
+        table.write(accepted.select(*dataset.columns))
     rejected = reduce(DataFrame.unionByName, (rejected_lines(lines, d) for d, lines in loads))
     quarantine = Table(rejected.sparkSession, f"{output}/quarantine", rejected.schema)
     quarantine.write(rejected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirflow.models.features import contract_method, split_by_date, with_feature_vector
 from weirflow.scratch import ScratchTable, scratch_folder
 
-# The pull of each coefficient towards 0, in observations, so that a rare method stays near the mean.
+# Each coefficient's pull towards 0, in observations, so that a rare method stays near the mean.
 PRIOR_STRENGTH = 1.0
 
 

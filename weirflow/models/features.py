@@ -29,6 +29,7 @@ def split_by_date(transactions: DataFrame, outcome: Column) -> tuple[DataFrame,
     is_call = tx.kind() == "call"
     described = once(
         transactions,
+        "hash",
         utc_date("block_timestamp").alias("day"),
         outcome.alias("outcome"),
         F.coalesce(F.when(is_call, tx.selector()), tx.kind()).alias("method"),

@@ -20,13 +20,14 @@ _HARMONICS = (1, 2)
 
 
 def hourly_forecasts(transactions: DataFrame) -> DataFrame:
-    """The actual, previous and forecast median price, in gwei, for each hour of the last three days.
+    """The actual, previous and forecast median price in gwei, per hour of the last three days.
 
     Prices follow a daily cycle and fall back after spikes. So the change in log price since the
     previous priced hour is regressed on that hour's level and on the time of day at both hours,
     using the days before. With too few of those, the forecast is the previous price.
     """
-    hours = ScratchTable(_with_history(hourly_median_price(transactions)), "hours", latest=F.max("day"))
+    series = _with_history(hourly_median_price(transactions))
+    hours = ScratchTable(series, "hours", latest=F.max("day"))
     is_held_out = F.col("day") >= first_held_out_day(hours.measured["latest"])
     rows = hours.rows.withColumn("features", array_to_vector(F.col("features")))
     past, held_out = rows.where(~is_held_out).dropna(), rows.where(is_held_out)
@@ -45,13 +46,14 @@ def hourly_forecasts(transactions: DataFrame) -> DataFrame:
 
 
 def _with_history(medians: DataFrame) -> DataFrame:
-    """Add what earlier hours and the clock say. With a row per hour, the calendar bounds the window."""
+    """Add what earlier hours and the clock say about each hour."""
+    # One row per hour, so this window is bounded by the calendar.
     in_order = Window.orderBy("bucket_start")
     price = F.col("median_price") / WEI_PER_GWEI
     previous = F.lag(price).over(in_order)
     now = F.unix_micros("bucket_start") % clock.DAY * (2 * math.pi / clock.DAY)
     then = F.lag(now).over(in_order)
-    waves = [wave(k * angle) for angle in (now, then) for k in _HARMONICS for wave in (F.sin, F.cos)]
+    waves = [wave(k * time) for time in (now, then) for k in _HARMONICS for wave in (F.sin, F.cos)]
     features = [F.coalesce(term, F.lit(0.0)) for term in (F.log1p(previous), *waves)]
     return medians.select(
         "bucket_start",

@@ -27,13 +27,16 @@ def gas_estimates(transactions: DataFrame, iterations: int = 20) -> DataFrame:
         "log_allowance": F.rint(8 * F.log2(F.col("allowance") / BASE_GAS)) / 8,
     }
     past, held_out = split_by_date(transactions, F.col("receipt_gas_used"))
-    summary = [F.avg(F.log1p("outcome")), F.max("outcome"), F.count("*")]
-    cases = ScratchTable(
-        past.withColumns(features).groupBy(*features).agg(*summary).toDF(*features, "label", "most", "count"),
-        "gas-cases",
-        examples=F.sum("count"),
-        most=F.max("most"),
+    grouped = (
+        past.withColumns(features)
+        .groupBy(*features)
+        .agg(
+            F.avg(F.log1p("outcome")).alias("label"),
+            F.max("outcome").alias("most"),
+            F.count("*").alias("count"),
+        )
     )
+    cases = ScratchTable(grouped, "gas-cases", examples=F.sum("count"), most=F.max("most"))
 
     estimate = F.lit(BASE_GAS)
     if cases.measured["examples"]:
@@ -43,8 +46,9 @@ def gas_estimates(transactions: DataFrame, iterations: int = 20) -> DataFrame:
             standardization=False,
             maxIter=iterations,
         ).fit(with_feature_vector(cases.rows, list(features)))
-        held_out = model.transform(with_feature_vector(held_out.withColumns(features), list(features)))
-        estimate = F.greatest(F.least(F.expm1("prediction"), F.lit(cases.measured["most"])), F.lit(0))
+        described = with_feature_vector(held_out.withColumns(features), list(features))
+        held_out, most = model.transform(described), F.lit(cases.measured["most"])
+        estimate = F.greatest(F.least(F.expm1("prediction"), most), F.lit(0))
     return held_out.select(
         "hash", F.col("outcome").alias("actual_gas"), estimate.cast("double").alias("predicted_gas")
     )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.amounts import in_ether, total
 from weirflow.functions.transactions import has_call_data
-from weirflow.models.clustering import best_clustering, standardise
+from weirflow.models.clustering import fit_clusters, standardise
 from weirflow.operators.copies import once
 
 
-def sender_segments(transactions: DataFrame, k: int = 5, attempts: int = 3) -> DataFrame:
+def sender_segments(transactions: DataFrame, k: int = 5) -> DataFrame:
     """Each sender's activity, reach, spending and use of contracts, and its segment from 0.
 
     The first three are heavy-tailed, so they are clustered on a log scale.
@@ -28,5 +28,5 @@ def sender_segments(transactions: DataFrame, k: int = 5, attempts: int = 3) -> D
     points, count = standardise(senders, {**coordinates, "call_share": F.col("call_share")})
     if not count:
         return points.select(*senders.columns, F.lit(0).alias("segment"))
-    placed = best_clustering(points, k, attempts, iterations=50).transform(points)
+    placed = fit_clusters(points, k, iterations=50).transform(points)
     return placed.select(*senders.columns, F.col("prediction").alias("segment"))

@@ -20,17 +20,15 @@ def louvain_communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.0
     communities become the nodes of a smaller graph. It ends with the level that raises modularity
     by less than `min_gain`. A community is named after one of the graph's nodes.
     """
-    forward = edges.where(F.col("source") != F.col("target")).select("source", "target", "weight")
-    ways = [F.struct("source", "target"), F.struct(forward.target.alias("source"), forward.source.alias("target"))]
-    level = _Level(forward.select(F.inline(F.array(*ways)), "weight"))
+    source, target = F.col("source"), F.col("target")
+    both_ways = F.arrays_zip(F.array(source, target), F.array(target, source))
+    ends = F.inline(both_ways).alias("source", "target")
+    level = _Level(edges.where(source != target).select(ends, "weight"))
     assignments = []
     while True:
         members = level.move_nodes(sweeps).select("node", "community")
-        merged = _Level(
-            label_ends(level.edges, members).select(
-                F.col("source_label").alias("source"), F.col("target_label").alias("target"), "weight"
-            )
-        )
+        between = label_ends(level.edges, members).select("source_label", "target_label", "weight")
+        merged = _Level(between.toDF("source", "target", "weight"))
         gain = merged.modularity - level.modularity
         if gain > 0 or not assignments:
             assignments.append(members)

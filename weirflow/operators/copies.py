@@ -1,7 +1,7 @@
 """Reducing the copies of a row to one.
 
-All of these are aggregations, which Spark applies within each task before it shuffles. A row that
-was delivered a billion times therefore crosses the network once per task.
+Each of these reduces within every task before it shuffles. A row that was delivered a billion
+times therefore crosses the network only a few times per task.
 """
 
 from collections.abc import Sequence
@@ -9,15 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.functions.rows import digest
+from weirflow.operators.nearby import drop_nearby_repeats
 
-def once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """`hash` and the given columns, once per hash, of a batch or stream whose copies are equal.
+_DIGEST = ["_digest_high", "_digest_low"]
 
-    Pass derived columns rather than their inputs, so that call data never enters the shuffle.
+
+def once(rows: DataFrame, *columns: Column | str, key: Sequence[str] = ("hash",)) -> DataFrame:
+    """The given columns, once per key, of a batch or stream in which a key's rows are equal.
+
+    Only these columns and a 16-byte digest of the key are shuffled, so pass derived columns rather
+    than call data. A stream remembers just the digest, and for ever: no repeat is too late.
     """
-    narrow = rows.select("hash", *columns)
-    # A stream remembers just the hash. In a batch, grouping by all columns avoids a sort.
-    return narrow.dropDuplicates(["hash"]) if rows.isStreaming else narrow.distinct()
+    narrow = rows.select(*columns, *(half.alias(n) for half, n in zip(digest(*key), _DIGEST)))
+    if rows.isStreaming:
+        return drop_nearby_repeats(narrow, _DIGEST).dropDuplicates(_DIGEST).drop(*_DIGEST)
+    # Grouping by all columns is a hash aggregation; picking the first of each would need a sort.
+    return narrow.distinct().drop(*_DIGEST)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

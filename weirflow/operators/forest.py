@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.operators.skew import HotKeys
 from weirflow.scratch import ScratchTable
 
-# Pointers followed per pass. They share one shuffle of the table that they are looked up in.
+# Pointers followed per pass. They share one shuffle of the pointer table and one write.
 JUMPS = 3
 
 
@@ -15,9 +16,6 @@ class Forest:
     Every node keeps a pointer to an ancestor. In a pass it follows three more pointers, so its
     reach grows fourfold and a chain of a billion nodes takes 15 passes. Each pass is written to
     shared storage. `links` is read more than once, so it should be a written table too.
-
-    A node with very many children is a hot key in the lookups. These are plain joins between
-    shuffled tables, which adaptive execution splits.
     """
 
     def __init__(self, links: DataFrame):
@@ -52,23 +50,25 @@ class Forest:
 
 
 def _climb(pointers: DataFrame) -> DataFrame:
-    """Advance every pointer by `JUMPS` others; `stops` lists the node and where it passed."""
-    pointers = pointers.select("node", "ancestor", "depth", "at_root")
-    onward = pointers.toDF("_from", "_to", "_steps", "_ends")
-    climbers = pointers.withColumn("stops", F.array("node"))
+    """Extend every pointer by `JUMPS` others; `stops` lists the nodes whose pointers were used.
+
+    Each jump puts the stored pointer in front of the path so far, rather than behind it. All
+    three joins then have the same keys, so the hot ones among them are known beforehand.
+    """
+    # A finished node looks up itself rather than its root, which would be a very hot key.
+    key = F.when(F.col("at_root"), F.col("node")).otherwise(F.col("ancestor"))
+    first_steps = pointers.select("node", "ancestor", "depth", "at_root", key.alias("_from"))
+    hubs = HotKeys.of(first_steps, "_from")
+    moves, itself = ~F.col("at_root") & F.col("_to").isNotNull(), F.array("node")
+    extended = [
+        F.col("node"),
+        F.when(moves, F.col("_to")).otherwise(F.col("ancestor")).alias("ancestor"),
+        (F.col("depth") + F.when(moves, F.col("_depth")).otherwise(0)).alias("depth"),
+        F.when(moves, F.col("_at_root")).otherwise(True).alias("at_root"),
+        F.when(moves, F.concat(itself, "_stops")).otherwise(itself).alias("stops"),
+    ]
+    paths = first_steps.drop("_from").withColumn("stops", itself)
     for _ in range(JUMPS):
-        # A finished node looks up itself rather than its root, which would be a very hot key.
-        key = F.when(F.col("at_root"), F.col("node")).otherwise(F.col("ancestor"))
-        moves = ~F.col("at_root") & F.col("_to").isNotNull()
-        climbers = (
-            climbers.withColumn("_from", key)
-            .join(onward, "_from", "left")
-            .select(
-                "node",
-                F.when(moves, F.col("_to")).otherwise(F.col("ancestor")).alias("ancestor"),
-                (F.col("depth") + F.when(moves, F.col("_steps")).otherwise(0)).alias("depth"),
-                F.when(moves, F.col("_ends")).otherwise(True).alias("at_root"),
-                F.array_union("stops", F.array("ancestor")).alias("stops"),
-            )
-        )
-    return climbers
+        onward = paths.toDF("_from", "_to", "_depth", "_at_root", "_stops")
+        paths = hubs.join(first_steps, onward, ["_from"], "node", "left").select(extended)
+    return paths

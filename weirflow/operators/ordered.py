@@ -5,11 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK_BITS = 16
+CHUNK_BITS = 13
 
 
 def integer_chunk(column: str) -> Column:
-    """Chunks for an order by distinct integers, of at most 65,536 rows each."""
+    """Chunks for an order by distinct integers, of at most 8,192 rows each."""
     return F.shiftright(column, CHUNK_BITS)
 
 
@@ -33,7 +33,7 @@ def look_back(
     """
     earlier = (Window.unboundedPreceding, -1)
     piece = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    within = piece.rowsBetween(*earlier) if isinstance(order, list) else piece.rangeBetween(*earlier)
+    within = (piece.rowsBetween if isinstance(order, list) else piece.rangeBetween)(*earlier)
     across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*earlier)
     combine = {F.max: F.greatest, F.min: F.least}[pick]
 

@@ -12,6 +12,7 @@ part of them. So members are treated in two ways:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.functions.rows import digest
 from weirflow.operators.ranking import top
 from weirflow.operators.skew import HotKeys, with_group_measures
 from weirflow.scratch import materialize
@@ -60,8 +61,8 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
 def _profiles(members: DataFrame, is_busy: Column) -> DataFrame:
     """Each set's size and class: a 128-bit digest of its busy members, and the busiest of them."""
     busy = F.when(is_busy, F.struct("degree", F.xxhash64("member").alias("id")))
-    digest = [F.bit_xor(F.when(is_busy, F.xxhash64(F.lit(half), "member"))) for half in (0, 1)]
-    set_class = F.struct(F.max(busy)["id"].alias("busiest"), *digest)
+    halves = [F.bit_xor(F.when(is_busy, half)) for half in digest("member")]
+    set_class = F.struct(F.max(busy)["id"].alias("busiest"), *halves)
     return members.groupBy("set").agg(F.count("*").alias("size"), set_class.alias("class"))
 
 
@@ -111,7 +112,8 @@ def _partners_by_quiet_members(quiet_entries: DataFrame, class_overlaps: DataFra
 
 def _partners_by_class(profiles: DataFrame, class_overlaps: DataFrame, k: int) -> DataFrame:
     """The best partners if only busy members counted. One spare allows for the set itself."""
-    stand_ins = top(profiles.toDF("other", "other_size", "other_class"), ["other_class"], ["other_size", "other"], k + 1)
+    others = profiles.toDF("other", "other_size", "other_class")
+    stand_ins = top(others, ["other_class"], ["other_size", "other"], k + 1)
     offers = (
         class_overlaps.withColumn("shared", F.col("busy_shared") + _share_busiest())
         .where(F.col("shared") >= MIN_SHARED)

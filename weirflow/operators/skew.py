@@ -16,6 +16,14 @@ _MIN_HOT_SHARE, _MAX_HOT_SHARE = 0.001, 0.05
 
 _SUMMARIES_PER_CORE = 4
 
+# A setting and its default: keys that take fewer bytes than this fit any task and are not scanned.
+_MIN_BYTES = ("spark.weirflow.hotKeys.minBytes", str(1 << 20))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, from file sizes; enormous where it has none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     """At most 1/share values, among them every one that more than `share` of the rows have.
@@ -37,7 +45,10 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *keys: Column | str) -> "HotKeys":
         """Scan the key columns. Pass the plain table, so that no shuffle is computed twice."""
-        width = shuffle_width(rows.sparkSession)
+        spark = rows.sparkSession
+        width = shuffle_width(spark)
+        if _estimated_bytes(rows.select(F.xxhash64(*keys))) < int(spark.conf.get(*_MIN_BYTES)):
+            return cls([], 1)
         share = min(max(1 / width, _MIN_HOT_SHARE), _MAX_HOT_SHARE)
         return cls(sorted(frequent_values(rows, F.xxhash64(*keys), share)), 2 * width)
 
@@ -63,6 +74,8 @@ class HotKeys:
         how: str = "inner",
     ) -> DataFrame:
         """An inner or left join in which the facts of a hot key are divided by `spread_by`."""
+        if not self.fingerprints:
+            return facts.join(lookup, list(keys), how)
         salted = self.spread(facts, keys, spread_by)
         return salted.join(self.replicate(lookup, keys), [*keys, SALT], how).drop(SALT)
 

@@ -98,7 +98,8 @@ NARROW_TYPE_LOSS_AUDIT_SQL = " UNION ALL ".join(
 SELECT '{dataset.name}' AS table_name, '{field.name}' AS column_name, count(number) AS value_count,
     count(*) - count(number) AS null_count, min(number)::DECIMAL(38, 0) AS min_value,
     max(number)::DECIMAL(38, 0) AS max_value,
-    count(*) FILTER ({_TOO_PRECISE if field.name == "value" else "number > 2147483647"}) AS lossy_count
+    count(*) FILTER ({_TOO_PRECISE if field.name == "value" else "number > 2147483647"})
+        AS lossy_count
 FROM (SELECT DISTINCT hash, {field.name}::HUGEINT AS number FROM chain_{dataset.name})"""
     for dataset in DATASETS
     for field in dataset.schema

@@ -41,7 +41,8 @@ SELECT contract_address, creator, created_at, count(hash) AS call_count,
     count(*) FILTER (receipt_status = 0) AS failed_calls,
     count(DISTINCT from_address) AS caller_count, min(block_timestamp) AS first_call_at
 FROM created
-LEFT JOIN {sql.DISTINCT_TRANSACTIONS} ON to_address = contract_address AND block_timestamp >= created_at
+LEFT JOIN {sql.DISTINCT_TRANSACTIONS}
+    ON to_address = contract_address AND block_timestamp >= created_at
 GROUP BY 1, 2, 3"""
 
 
@@ -92,6 +93,7 @@ pairs AS (
     FROM calls a JOIN calls b ON a.from_address = b.from_address AND a.to_address <> b.to_address
     GROUP BY 1, 2, a.callers, b.callers HAVING count(*) >= 2)
 SELECT contract_address,
-    row_number() OVER (PARTITION BY contract_address ORDER BY similarity DESC, other_address) AS place,
+    row_number() OVER (PARTITION BY contract_address ORDER BY similarity DESC, other_address)
+        AS place,
     other_address, shared_callers, similarity
 FROM pairs QUALIFY place <= 5"""

@@ -83,8 +83,11 @@ HISTORY_BLOCK_METRICS_SQL = f"SELECT {sql.BLOCK_FIGURES} FROM {sql.valid_records
 
 def batch_history(spark: SparkSession, folder: str) -> DataFrame:
     """Both histories in one job, a row per topic, to compare sent with declared transactions."""
-    cost = history_transaction_cost(spark, folder).select(F.lit(TRANSACTIONS.topic).alias("topic"), "*")
-    blocks = history_block_metrics(spark, folder).withColumn("topic", F.lit(BLOCKS.topic))
+    broker = Snapshot(spark, folder).broker()
+    cost, blocks = (
+        topic_history(broker, dashboard).select(F.lit(dashboard.dataset.topic).alias("topic"), "*")
+        for dashboard in (COST_DASHBOARD, BLOCK_DASHBOARD)
+    )
     return cost.unionByName(blocks, allowMissingColumns=True)
 
 

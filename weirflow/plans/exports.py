@@ -16,7 +16,8 @@ def csv_scan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, Snapshot(spark, folder).unpack_export(TRANSACTIONS), TRANSACTIONS)
 
 
-CSV_SCAN_TRANSACTIONS_SQL = f"SELECT {sql.TRANSACTION_COLUMNS} FROM {sql.parsed_lines(TRANSACTIONS)}"
+CSV_SCAN_TRANSACTIONS_SQL = f"""
+SELECT {sql.TRANSACTION_COLUMNS} FROM {sql.parsed_lines(TRANSACTIONS)}"""
 
 
 def csv_scan_blocks(spark: SparkSession, folder: str) -> DataFrame:

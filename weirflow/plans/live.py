@@ -52,8 +52,8 @@ FROM {sql.valid_records(BLOCKS)} {sql.NEWEST_PER_HASH}"""
 
 def stream_join_transactions_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich live transactions with their block's miner and base fee, whichever comes first."""
-    snapshot = Snapshot(spark, folder)
-    return _appended(views.with_block_details(snapshot.stream(TRANSACTIONS), snapshot.stream(BLOCKS)))
+    transactions, blocks = map(Snapshot(spark, folder).stream, (TRANSACTIONS, BLOCKS))
+    return _appended(views.with_block_details(transactions, blocks))
 
 
 STREAM_JOIN_TRANSACTIONS_BLOCKS_SQL = f"""

@@ -9,14 +9,13 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirflow.functions.rows import is_valid
+from weirflow.jobs.append import append_export
 from weirflow.plans import sql_parts as sql
 from weirflow.schemas import BLOCKS, TRANSACTIONS, WEI
 from weirflow.scratch import scratch_folder
 from weirflow.session import is_single_process
 from weirflow.sources import files
 from weirflow.sources.databases import Database, JdbcDatabase, Warehouse
-from weirflow.sources.exports import read_export
 from weirflow.sources.snapshot import Snapshot
 from weirflow.sources.topics import FolderBroker
 from weirflow.streaming.ingest import ingest, start_load
@@ -50,8 +49,7 @@ def sql_append_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Append the stored blocks and then the valid exported ones to a new table, and return it."""
     snapshot, database = Snapshot(spark, folder), _new_warehouse(spark)
     database.append(snapshot.blocks(), BLOCKS)
-    exported = read_export(spark, snapshot.unpack_export(BLOCKS), BLOCKS)
-    database.append(exported.where(is_valid(BLOCKS)), BLOCKS)
+    append_export(spark, snapshot.unpack_export(BLOCKS), BLOCKS, database)
     return database.read(BLOCKS)
 
 

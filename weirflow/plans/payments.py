@@ -25,7 +25,8 @@ def round_trip_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROUND_TRIP_TRANSFERS_SQL = f"""
-SELECT p.hash, p.from_address, p.to_address, p.value, r.hash AS return_hash, r.value AS return_value,
+SELECT p.hash, p.from_address, p.to_address, p.value,
+    r.hash AS return_hash, r.value AS return_value,
     (epoch_us(r.block_timestamp) - epoch_us(p.block_timestamp)) / 1e6 AS gap_seconds
 FROM {sql.PAYMENTS} p JOIN {sql.PAYMENTS} r
     ON r.from_address = p.to_address AND r.to_address = p.from_address
@@ -39,7 +40,7 @@ def address_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of addresses connected by payments, which shows circles apart from the main economy."""
+    """Groups of addresses connected by payments, to show circles apart from the main economy."""
     return payments.address_components(Snapshot(spark, folder).transactions())
 
 

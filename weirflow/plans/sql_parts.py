@@ -22,7 +22,8 @@ DISTINCT_BLOCKS = f"(SELECT DISTINCT * FROM {STORED_BLOCKS})"
 
 FEE = "(receipt_gas_used::HUGEINT * gas_price)"
 EXECUTED = "receipt_status IS DISTINCT FROM 0"
-KIND = "CASE WHEN to_address IS NULL THEN 'creation' WHEN input <> '0x' THEN 'call' ELSE 'transfer' END"
+KIND = """CASE WHEN to_address IS NULL THEN 'creation'
+    WHEN input <> '0x' THEN 'call' ELSE 'transfer' END"""
 PAYMENTS = f"""(
     SELECT * FROM {DISTINCT_TRANSACTIONS}
     WHERE value > 0 AND {EXECUTED} AND to_address <> from_address)"""
@@ -90,7 +91,7 @@ def parsed_lines(dataset: Dataset) -> str:
     SELECT file_name, line, {columns}
     FROM (
         SELECT *, [
-            nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+            nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS fields
         FROM {export_lines(dataset)} WHERE trim(line, ' ') <> ''))"""

@@ -87,16 +87,27 @@ def decode_valid(
     return decode(records, dataset, optional).where(is_valid(dataset))
 
 
-def rejects(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """The topic's records that cannot be loaded, with their position, bytes and the reason."""
+def screen(records: DataFrame, dataset: Dataset, optional: list[str] | None = None) -> DataFrame:
+    """The decoded columns of each record, and the struct `rejection`, which is null if it is valid.
+
+    A rejection holds the record with its position and bytes, and says why it cannot be loaded.
+    """
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")
     parsed = _parse_object(as_text("payload"), [StructField("hash", TEXT)])
     is_object = parsed["end"] & parsed["row"].isNotNull()
     reason = F.when(size == 0, "empty").when(is_object, "missing_required").otherwise("malformed")
-    invalid = decode(records, dataset, optional=[]).where(~is_valid(dataset))
-    return invalid.select(
+    rejection = F.struct(
         *RECORD_SCHEMA.fieldNames(),
         reason.alias("reason"),
         F.when(is_object, missing_columns(dataset)).alias("missing_columns"),
         size.alias("payload_bytes"),
     )
+    return decode(records, dataset, optional).select(
+        *(field.name for field in dataset.fields(optional)),
+        F.when(~is_valid(dataset), rejection).alias("rejection"),
+    )
+
+
+def rejections(screened: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rejections among screened records, as top-level columns."""
+    return screened.where(~is_valid(dataset)).select(flatten(F.col("rejection")))

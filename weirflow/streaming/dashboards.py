@@ -1,10 +1,14 @@
 """Keeping a dashboard current as records arrive."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 from weirflow.analytics.dashboards import Dashboard
 from weirflow.sources.topics import Broker
 from weirflow.streaming.ingest import valid_rows
 from weirflow.streaming.runner import DEFAULT_INTERVAL
-from weirflow.streaming.sinks import LiveTable, keep_aggregate
+from weirflow.streaming.sinks import LiveTable, keep_aggregate, read_aggregate
+
+_KEYS = ["bucket_start"]
 
 
 def start_live_dashboard(
@@ -15,4 +19,9 @@ def start_live_dashboard(
     The state is a few sums per day or hour, so no watermark is needed to keep it small.
     """
     figures = dashboard.compute(valid_rows(broker, dashboard.dataset, dashboard.inputs))
-    return keep_aggregate(figures, ["bucket_start"], folder, interval)
+    return keep_aggregate(figures, _KEYS, folder, interval)
+
+
+def read_live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the dashboard that is kept in `folder`, by any application."""
+    return read_aggregate(spark, _KEYS, folder)

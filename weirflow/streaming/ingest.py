@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.functions.rows import is_valid
 from weirflow.schemas import DATASETS, Dataset
 from weirflow.sources import records
 from weirflow.sources.databases import Database
@@ -28,14 +29,14 @@ def start_load(
     their bytes and the reason, in ``state_folder/<dataset>/rejects``.
     """
     folder = f"{state_folder}/{dataset.name}"
+    stream = records.screen(broker.subscribe(dataset.topic, starting=starting), dataset)
+    rejects = Table(stream.sparkSession, f"{folder}/rejects")
 
     def load(batch: DataFrame, label: str) -> None:
         with runner.cached(batch):
-            database.append(records.decode_valid(batch, dataset), dataset, label)
-            rejects = Table(batch.sparkSession, f"{folder}/rejects")
-            rejects.write(records.rejects(batch, dataset), label)
+            database.append(batch.where(is_valid(dataset)), dataset, label)
+            rejects.write(records.rejections(batch, dataset), label)
 
-    stream = broker.subscribe(dataset.topic, starting=starting)
     return runner.start(stream, load, f"{folder}/checkpoint", interval)
 
 
@@ -61,5 +62,5 @@ def valid_rows(broker: Broker, dataset: Dataset, optional: list[str] | None = No
 
 def dead_letters(broker: Broker, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """A stream of the records on the datasets' topics that cannot be loaded, with the reason."""
-    rejects = (records.rejects(broker.subscribe(d.topic), d) for d in datasets)
-    return reduce(DataFrame.unionByName, rejects)
+    screened = [records.screen(broker.subscribe(d.topic), d, optional=[]) for d in datasets]
+    return reduce(DataFrame.unionByName, map(records.rejections, screened, datasets))

@@ -19,11 +19,13 @@ BatchWriter = Callable[[DataFrame, str], None]
 _POLL_SECONDS = 0.1
 
 # State is kept on the executors' disks, as it can outgrow their heaps, and is saved as changes.
+# Counting its rows for the progress report would cost a read before every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,7 +53,7 @@ def start(
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
-    """Fetch a micro-batch from its source only once, although several writes use it."""
+    """Fetch and parse a micro-batch only once, although several writes use it."""
     batch.persist()
     try:
         yield

@@ -7,7 +7,7 @@ folder again resumes it, and a micro-batch that is replayed after a crash change
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.operators.copies import latest
@@ -29,7 +29,9 @@ class LiveTable:
         return self.table.read()
 
 
-def append_rows(stream: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL) -> LiveTable:
+def append_rows(
+    stream: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
+) -> LiveTable:
     """Store every row that the stream emits, exactly once."""
     table = Table(stream.sparkSession, f"{folder}/table", stream.schema)
     return LiveTable(runner.start(stream, table.write, f"{folder}/checkpoint", interval), table)
@@ -44,6 +46,11 @@ def keep_aggregate(
     return LiveTable(query, table)
 
 
+def read_aggregate(spark: SparkSession, keys: Sequence[str], folder: str) -> DataFrame:
+    """The current rows of what `keep_aggregate` keeps in `folder`, running or not."""
+    return KeyedTable(spark, f"{folder}/table", keys).read()
+
+
 def keep_latest(
     stream: DataFrame,
     keys: Sequence[str],

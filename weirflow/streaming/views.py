@@ -11,33 +11,38 @@ from weirflow.functions import clock
 from weirflow.functions import transactions as tx
 from weirflow.functions.amounts import mean, or_zero, total
 from weirflow.operators.copies import once
+from weirflow.operators.nearby import bundle_nearby
 
 SESSION_GAP = 30 * clock.MINUTE
 
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """Each hash once, however long after the first copy a repeat comes."""
-    return rows.dropDuplicates(["hash"])
+    return once(rows, *rows.columns)
 
 
-def with_block_details(transactions: DataFrame, blocks: DataFrame, salts: int = 8) -> DataFrame:
+def with_block_details(transactions: DataFrame, blocks: DataFrame, salts: int = 4) -> DataFrame:
     """Each transaction with its block's miner and base fee, emitted once both have arrived.
 
-    Streaming joins are not rebalanced at run time, so a block is kept under `salts` keys and its
-    transactions are divided among them. The number must stay the same for a checkpoint.
+    A block's transactions mostly arrive together, so they wait for it in bundles, which takes a
+    fraction of the state entries. Streaming joins are not rebalanced at run time, so a block is
+    kept under `salts` keys and its bundles are divided among them. That number must stay the same
+    for a checkpoint.
     """
+    block = ["block_hash", "block_timestamp"]
     headers = (
-        once(blocks, "timestamp", "miner", "base_fee_per_gas")
-        .withColumnsRenamed({"hash": "block_hash", "timestamp": "block_timestamp"})
+        once(blocks, "hash", "timestamp", "miner", "base_fee_per_gas")
+        .toDF(*block, "miner", "base_fee_per_gas")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    return (
-        once(transactions, "block_hash", "block_timestamp", "gas_price")
+    matched = (
+        bundle_nearby(transactions.select(*block, "hash", "gas_price"), block)
         .withColumn("salt", F.pmod(F.hash("hash"), F.lit(salts)))
-        .join(headers, ["block_hash", "block_timestamp", "salt"])
-        .select("hash", "block_hash", "block_timestamp", "gas_price", "miner", "base_fee_per_gas")
-        .withColumn("tip_per_gas", F.col("gas_price") - or_zero("base_fee_per_gas"))
+        .join(headers, [*block, "salt"])
+        .select(*block, "miner", "base_fee_per_gas", F.inline(F.arrays_zip("hash", "gas_price")))
     )
+    tip = (F.col("gas_price") - or_zero("base_fee_per_gas")).alias("tip_per_gas")
+    return once(matched, "hash", *block, "gas_price", "miner", "base_fee_per_gas", tip)
 
 
 def block_completeness(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -46,13 +51,16 @@ def block_completeness(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     Both inputs need `broker_time`. A resent record counts as an arrival, not as a transaction.
     """
     headers = blocks.select(
-        F.col("hash").alias("block_hash"), "broker_time", "transaction_count", F.lit(1).alias("header")
+        F.col("hash").alias("block_hash"),
+        "broker_time",
+        "transaction_count",
+        F.lit(1).alias("header"),
     )
-    seen = transactions.select("block_hash", "hash").dropDuplicates()
+    seen = once(transactions, "block_hash", F.lit(1).alias("seen"), key=["block_hash", "hash"])
     events = headers.unionByName(seen, allowMissingColumns=True).unionByName(
         transactions.select("block_hash", "broker_time"), allowMissingColumns=True
     )
-    count, declared = F.count("hash"), F.max("transaction_count")
+    count, declared = F.count("seen"), F.max("transaction_count")
     status = (
         F.when(F.count("header") == 0, "no_block")
         .when(declared.isNull(), "undeclared")
@@ -91,8 +99,9 @@ def sender_activity(transactions: DataFrame, gap: int = SESSION_GAP) -> DataFram
     A slot is as long as the session gap, so it never spans two sessions. A late row changes just
     its slot, where it could make stored sessions merge, and a busy sender is many small keys.
     """
+    fee = tx.fee().alias("fee")
     return (
-        once(transactions, "from_address", "block_timestamp", "receipt_status", tx.fee().alias("fee"))
+        once(transactions, "from_address", "block_timestamp", "receipt_status", fee)
         .groupBy("from_address", clock.period_start("block_timestamp", gap).alias("slot"))
         .agg(
             F.min("block_timestamp").alias("first_at"),
@@ -105,7 +114,7 @@ def sender_activity(transactions: DataFrame, gap: int = SESSION_GAP) -> DataFram
 
 
 def sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """The current sessions in a stored `sender_activity`: bursts with no pause longer than `gap`."""
+    """The current sessions in a stored `sender_activity`: bursts with no pause over `gap`."""
     in_order = Window.partitionBy("from_address").orderBy("slot")
     pause = clock.micros_between(F.lag("last_at").over(in_order), "first_at")
     return (
@@ -123,11 +132,10 @@ def sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def sender_totals(transactions: DataFrame) -> DataFrame:
     """Each sender's activity, spending and latest transaction, keyed by `from_address`."""
-    position = [name for name in tx.CHAIN_ORDER if name != "hash"]
-    sent = F.when(~tx.failed(), F.col("value"))
+    sent = F.when(~tx.failed(), F.col("value")).alias("sent")
     last = F.max(F.struct(*tx.CHAIN_ORDER))
     return (
-        once(transactions, "from_address", "nonce", *position, sent.alias("sent"), tx.fee().alias("fee"))
+        once(transactions, "from_address", "nonce", *tx.CHAIN_ORDER, sent, tx.fee().alias("fee"))
         .groupBy("from_address")
         .agg(
             F.count("*").alias("tx_count"),
