@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.amounts import in_ether, total
 from weirflow.functions.transactions import has_call_data
-from weirflow.models.clustering import fit_clusters, standardise
+from weirflow.models.clustering import cluster
 from weirflow.operators.copies import once
 
 
@@ -25,8 +25,6 @@ def sender_segments(transactions: DataFrame, k: int = 5) -> DataFrame:
         )
     )
     coordinates = {name: F.log1p(name) for name in ("tx_count", "recipient_count", "sent_eth")}
-    points, count = standardise(senders, {**coordinates, "call_share": F.col("call_share")})
-    if not count:
-        return points.select(*senders.columns, F.lit(0).alias("segment"))
-    placed = fit_clusters(points, k, iterations=50).transform(points)
+    points, model = cluster(senders, {**coordinates, "call_share": F.col("call_share")}, k, 50)
+    placed = model.transform(points) if model else points.withColumn("prediction", F.lit(0))
     return placed.select(*senders.columns, F.col("prediction").alias("segment"))

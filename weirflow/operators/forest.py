@@ -42,10 +42,10 @@ class Forest:
         The passes are replayed from the longest jumps to the shortest. Each one fills in the
         stops between the ancestors that are already known.
         """
+        to_the_root = F.when(F.col("at_root"), F.concat("stops", F.array("ancestor")))
+        passed = F.explode(F.coalesce(to_the_root, "stops", F.array("node")))
         for pointers in reversed(self._passes):
-            known = nodes.join(pointers.select("node", "stops"), "node", "left")
-            stops = F.coalesce("stops", F.array("node"))
-            nodes = known.select(F.explode(stops).alias("node"))
+            nodes = nodes.join(pointers, "node", "left").select(passed.alias("node"))
         return nodes.distinct()
 
 

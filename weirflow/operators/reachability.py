@@ -29,7 +29,9 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, patience: int = 8) -
     hops = edges.select("source", "target", F.col("time").alias("departs"), "time")
     arrivals, settled = _spread(hops, arrivals, patience)
     if not settled:
-        arrivals, _ = _spread(_bypass_relays(hops, start), arrivals, None)
+        # Nodes that have passed their time on already may have gained edges.
+        renewed = arrivals.withColumn("fresh", F.lit(True))
+        arrivals, _ = _spread(_bypass_relays(hops, start), renewed, None)
     return arrivals.select("node", "reached")
 
 
@@ -71,9 +73,10 @@ def _bypass_relays(hops: DataFrame, origins: DataFrame) -> DataFrame:
 
     A relay has one incoming edge and is no origin, so it is reached exactly if that edge is taken.
     """
+    incoming = F.struct("source", "time")
     relays = materialize(
         hops.groupBy(F.col("target").alias("node"))
-        .agg(*(f(F.struct("source", "time")).alias(f.__name__) for f in (F.min, F.max)))
+        .agg(F.min(incoming).alias("min"), F.max(incoming).alias("max"))
         .where(F.col("min") == F.col("max"))
         .join(origins, "node", "left_anti")
         .select("node", F.col("min.source").alias("payer"), F.col("min.time").alias("paid")),
