@@ -66,8 +66,9 @@ def test_bundles_hold_the_distinct_rows(spark):
     assert_same_rows(bundles.select("k", F.inline(F.arrays_zip("a", "b"))), rows.distinct())
 
 
+@pytest.mark.parametrize("sizes", [(), (7,), (12, 3)], ids=str)
 @pytest.mark.parametrize("pick, extreme", [(F.max, max), (F.min, min)])
-def test_looking_back_crosses_chunks_but_not_keys_or_ties(spark, pick, extreme):
+def test_looking_back_crosses_chunks_but_not_keys_or_ties(spark, pick, extreme, sizes):
     random = Random(2)
     values = [None, None, *range(1000)]
     rows = [(random.choice("aab"), random.randrange(90), random.choice(values)) for _ in range(300)]
@@ -76,8 +77,8 @@ def test_looking_back_crosses_chunks_but_not_keys_or_ties(spark, pick, extreme):
         for row in rows
     ]
     table = spark.createDataFrame(rows, "key string, time long, value long")
-    chunk = F.when(F.col("key") == "a", F.floor(F.col("time") / 7))
-    seen = look_back(table, ["key"], "time", chunk, pick, seen=F.nullifzero("value"))
+    chunks = [F.when(F.col("key") == "a", F.floor(F.col("time") / size)) for size in sizes]
+    seen = look_back(table, ["key"], "time", chunks, pick, seen=F.nullifzero("value"))
     assert_same_rows(seen, expected)
 
 

@@ -123,7 +123,7 @@ def congestion_episodes(blocks: DataFrame, full_percent: int = 90) -> DataFrame:
     )
     calm = F.when(F.col("blocks") == 0, F.col("height"))
     return (
-        look_back(heights, [], "height", integer_chunk("height"), run=calm)
+        look_back(heights, [], "height", [integer_chunk("height")], run=calm)
         .where(F.col("blocks") > 0)
         .groupBy("run")
         .agg(

@@ -9,7 +9,7 @@ from weirflow.functions.clock import utc_date
 from weirflow.operators.copies import once
 from weirflow.operators.overlap import most_similar_sets
 from weirflow.operators.ranking import top
-from weirflow.operators.skew import HotKeys, join_periods
+from weirflow.operators.skew import HotKeys, each_copy, join_periods
 from weirflow.scratch import materialize
 
 
@@ -55,7 +55,7 @@ def adoption(transactions: DataFrame) -> DataFrame:
     )
     since_creation = (
         HotKeys.of(transactions, "to_address")
-        .join(transactions, contracts.drop("creator"), ["to_address"], "hash")
+        .join(transactions, contracts.drop("creator"), ["to_address"], each_copy())
         .where(F.col("block_timestamp") >= F.col("created_at"))
     )
     usage = (

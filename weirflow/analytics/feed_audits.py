@@ -118,7 +118,7 @@ def late_records(records: DataFrame, limit: int = clock.HOUR) -> DataFrame:
         ),
         keys=["topic"],
         order=F.unix_micros("broker_time"),
-        chunk=clock.period_start("broker_time", clock.MINUTE),
+        chunks=[clock.period_start("broker_time", clock.MINUTE)],
         newest_seen=F.col("newest"),
     )
     suspect = instants.where(clock.micros_between("oldest", "newest_seen") > limit)

@@ -14,7 +14,7 @@ from weirflow.operators.ordered import look_back
 from weirflow.operators.pagerank import pagerank
 from weirflow.operators.ranking import top_distinct
 from weirflow.operators.reachability import earliest_arrivals
-from weirflow.operators.skew import HotKeys, with_group_measures
+from weirflow.operators.skew import HotKeys, each_copy, with_group_measures
 from weirflow.scratch import materialize
 
 
@@ -38,32 +38,48 @@ def returned_payments(transactions: DataFrame, within: int = clock.DAY) -> DataF
     """The payments that are answered by one in the other direction, with the earliest answer.
 
     The answer is strictly later, by at most `within` microseconds. Joining the two directions
-    would pair all payments of two busy partners. Instead their payments are read from the latest
-    to the earliest, while remembering the last one seen each way.
+    would pair all payments of two busy partners. Instead the instants at which they paid are read
+    from the latest to the earliest, while remembering the last payment seen each way.
     """
     pair = {"low": F.least("source", "target"), "high": F.greatest("source", "target")}
-    edges = payment_edges(transactions)
-    busy = HotKeys.of(edges, *pair.values())
-    time = F.unix_micros("block_timestamp").alias("time")
+    payments = payment_edges(transactions).withColumns(
+        {**pair, "time": F.unix_micros("block_timestamp")}
+    )
     goes_up, payment = F.col("source") == F.col("low"), F.struct("time", "hash", "value")
-    answered = look_back(
-        once(edges, "hash", "source", "target", "value", time).withColumns(pair),
+    instants = payments.groupBy(*pair, "time").agg(
+        F.min(F.when(goes_up, payment)).alias("up"), F.min(F.when(~goes_up, payment)).alias("down")
+    )
+    is_busy = HotKeys.of(payments, *pair).contain(*pair)
+    followed = look_back(
+        instants,
         keys=list(pair),
         order=-F.col("time"),
-        chunk=F.when(busy.contain(*pair), F.floor(-F.col("time") / clock.MINUTE)),
+        chunks=[F.when(is_busy, F.floor(-F.col("time") / clock.MINUTE))],
         pick=F.min,
-        next_up=F.when(goes_up, payment),
-        next_down=F.when(~goes_up, payment),
-    ).withColumn("answer", F.when(goes_up, F.col("next_down")).otherwise(F.col("next_up")))
+        next_up=F.col("up"),
+        next_down=F.col("down"),
+    )
+    each_way = F.stack(F.lit(2), "low", "high", "up", "next_down", "high", "low", "down", "next_up")
     gap = F.col("answer.time") - F.col("time")
-    return answered.where(gap <= within).select(
-        "hash",
-        F.col("source").alias("from_address"),
-        F.col("target").alias("to_address"),
-        "value",
-        F.col("answer.hash").alias("return_hash"),
-        F.col("answer.value").alias("return_value"),
-        (gap / clock.SECOND).alias("gap_seconds"),
+    answers = (
+        followed.select("time", each_way.alias("source", "target", "asked", "answer"))
+        .where(F.col("asked").isNotNull() & (gap <= within))
+        .drop("asked")
+    )
+    sent = ["source", "target", "time"]
+    return (
+        HotKeys.of(payments, *sent)
+        .join(payments, materialize(answers, "answers"), sent, each_copy())
+        .select(
+            "hash",
+            F.col("source").alias("from_address"),
+            F.col("target").alias("to_address"),
+            "value",
+            F.col("answer.hash").alias("return_hash"),
+            F.col("answer.value").alias("return_value"),
+            (gap / clock.SECOND).alias("gap_seconds"),
+        )
+        .distinct()
     )
 
 
@@ -94,8 +110,8 @@ def trace_miner_funds(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every address that ether from a miner could have reached, how early, and by which payment."""
     miners = blocks.select(F.col("miner").alias("node")).dropna().distinct()
     time = F.unix_micros("block_timestamp").alias("time")
-    edges = once(payment_edges(transactions), "hash", "source", "target", time)
-    payments = materialize(edges, "payments")
+    simultaneous = payment_edges(transactions).groupBy("source", "target", time)
+    payments = materialize(simultaneous.agg(F.min("hash").alias("hash")), "payments")
     holders = earliest_arrivals(payments, miners).withColumnRenamed("node", "source")
     first = F.min(F.struct("time", "hash", "source"))
     return (

@@ -74,7 +74,7 @@ def missing_ranges(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     # A gap's heights and the block that ends it all look back on the block that begins it.
     own = F.when(F.col("stored"), F.col("height"))
     gaps = (
-        look_back(heights, [], "height", integer_chunk("height"), below=own)
+        look_back(heights, [], "height", [integer_chunk("height")], below=own)
         .where(~F.col("stored") | (F.col("height") - F.col("below") > 1))
         .groupBy("below")
         .agg(
@@ -131,7 +131,10 @@ def cumulative_gas_breaks(transactions: DataFrame) -> DataFrame:
         once(transactions, "block_hash", *order, "receipt_gas_used", running),
         keys=["block_hash"],
         order=order,
-        chunk=F.when(oversized, F.struct("transaction_index", F.substring("hash", 1, 4))),
+        chunks=[
+            F.when(oversized, integer_chunk("transaction_index")),
+            F.when(oversized, F.struct("transaction_index", F.substring("hash", 1, 4))),
+        ],
         previous=F.struct(*order, running),
     )
     so_far = F.when(F.col("previous").isNull(), 0).otherwise(F.col("previous")[running])
@@ -156,7 +159,7 @@ def nonce_anomalies(transactions: DataFrame) -> DataFrame:
     busy = HotKeys.of(transactions, "from_address").contain("from_address")
     chunk = F.when(busy, integer_chunk("nonce"))
     return (
-        look_back(nonces, ["from_address"], "nonce", chunk, previous=F.col("nonce"))
+        look_back(nonces, ["from_address"], "nonce", [chunk], previous=F.col("nonce"))
         .withColumn("skipped_before", or_zero(F.col("nonce") - F.col("previous") - 1))
         .where((F.col("tx_count") > 1) | (F.col("skipped_before") > 0))
         .drop("previous")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.operators.skew import SALT, HotKeys
+from weirflow.session import shuffle_width
 
 
 class Adjacency:
@@ -16,7 +17,8 @@ class Adjacency:
     def __init__(self, edges: DataFrame):
         self.hubs = HotKeys.of(edges, "source")
         salted = self.hubs.spread(edges, ["source"], by=F.struct(*edges.columns))
-        self._edges = salted.repartition("source", SALT).sortWithinPartitions("source", SALT)
+        partitioned = salted.repartition(shuffle_width(edges.sparkSession), "source", SALT)
+        self._edges = partitioned.sortWithinPartitions("source", SALT)
 
     def __enter__(self) -> "Adjacency":
         self._edges.persist()

@@ -1,12 +1,11 @@
 """Connected components by repeated contraction."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.operators.adjacency import label_ends
 from weirflow.operators.forest import Forest
+from weirflow.operators.skew import HotKeys
 from weirflow.scratch import ScratchTable, materialize
 
 
@@ -31,8 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         graph.discard()
         graph = contracted
 
-    merged = reduce(DataFrame.unionByName, merges).withColumnRenamed("root", "parent")
-    members = Forest(merged).roots().select("node", F.col("root").alias("component"))
+    members = merges.pop().toDF("node", "component")
+    for roots in reversed(merges):
+        later = members.withColumnRenamed("node", "root")
+        placed = HotKeys.of(roots, "root").join(roots, later, ["root"], "node", "left")
+        earlier = placed.select("node", F.coalesce("component", "root"))
+        members = materialize(members.union(earlier), "components")
     leaders = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(leaders)
 

@@ -6,16 +6,13 @@ from pyspark.sql import functions as F
 from weirflow.operators.skew import HotKeys
 from weirflow.scratch import ScratchTable
 
-# Pointers followed per pass. They share one shuffle of the pointer table and one write.
-JUMPS = 3
-
 
 class Forest:
     """The trees formed by `links`: (node, parent), one row per node that is not a root, no cycles.
 
-    Every node keeps a pointer to an ancestor. In a pass it follows three more pointers, so its
-    reach grows fourfold and a chain of a billion nodes takes 15 passes. Each pass is written to
-    shared storage. `links` is read more than once, so it should be a written table too.
+    Every node keeps a pointer to an ancestor and, in each pass, takes over that ancestor's
+    pointer. Its reach doubles, so a chain of a billion nodes takes 30 passes. Each pass is written
+    to shared storage. `links` is read more than once, so it should be a written table too.
     """
 
     def __init__(self, links: DataFrame):
@@ -25,10 +22,10 @@ class Forest:
             F.lit(1).cast("long").alias("depth"),
             F.lit(False).alias("at_root"),
         )
-        self._passes: list[DataFrame] = []
+        self._passes = [pointers]
         climbing = True
         while climbing:
-            written = ScratchTable(_climb(pointers), "forest", open=F.count_if(~F.col("at_root")))
+            written = ScratchTable(_jump(pointers), "forest", open=F.count_if(~F.col("at_root")))
             pointers, climbing = written.rows, written.measured["open"] > 0
             self._passes.append(pointers)
 
@@ -39,36 +36,27 @@ class Forest:
     def with_ancestors(self, nodes: DataFrame) -> DataFrame:
         """The given nodes, at most one per tree, and all their ancestors, in the column `node`.
 
-        The passes are replayed from the longest jumps to the shortest. Each one fills in the
-        stops between the ancestors that are already known.
+        The pointers are replayed from the longest to the shortest. Each length adds the ancestors
+        halfway between those that are already known.
         """
-        to_the_root = F.when(F.col("at_root"), F.concat("stops", F.array("ancestor")))
-        passed = F.explode(F.coalesce(to_the_root, "stops", F.array("node")))
-        for pointers in reversed(self._passes):
-            nodes = nodes.join(pointers, "node", "left").select(passed.alias("node"))
+        both = F.explode(F.array_compact(F.array("node", "ancestor"))).alias("node")
+        for pointers in reversed(self._passes[:-1]):
+            nodes = nodes.join(pointers, "node", "left").select(both)
         return nodes.distinct()
 
 
-def _climb(pointers: DataFrame) -> DataFrame:
-    """Extend every pointer by `JUMPS` others; `stops` lists the nodes whose pointers were used.
-
-    Each jump puts the stored pointer in front of the path so far, rather than behind it. All
-    three joins then have the same keys, so the hot ones among them are known beforehand.
-    """
-    # A finished node looks up itself rather than its root, which would be a very hot key.
-    key = F.when(F.col("at_root"), F.col("node")).otherwise(F.col("ancestor"))
-    first_steps = pointers.select("node", "ancestor", "depth", "at_root", key.alias("_from"))
-    hubs = HotKeys.of(first_steps, "_from")
-    moves, itself = ~F.col("at_root") & F.col("_to").isNotNull(), F.array("node")
-    extended = [
-        F.col("node"),
-        F.when(moves, F.col("_to")).otherwise(F.col("ancestor")).alias("ancestor"),
-        (F.col("depth") + F.when(moves, F.col("_depth")).otherwise(0)).alias("depth"),
-        F.when(moves, F.col("_at_root")).otherwise(True).alias("at_root"),
-        F.when(moves, F.concat(itself, "_stops")).otherwise(itself).alias("stops"),
-    ]
-    paths = first_steps.drop("_from").withColumn("stops", itself)
-    for _ in range(JUMPS):
-        onward = paths.toDF("_from", "_to", "_depth", "_at_root", "_stops")
-        paths = hubs.join(first_steps, onward, ["_from"], "node", "left").select(extended)
-    return paths
+def _jump(pointers: DataFrame) -> DataFrame:
+    """Extend the pointers that have not reached a root. An ancestor without a pointer is one."""
+    climbing = pointers.where(~F.col("at_root"))
+    onward = pointers.toDF("ancestor", "_next", "_depth", "_at_root")
+    extended = (
+        HotKeys.of(climbing, "ancestor")
+        .join(climbing, onward, ["ancestor"], "node", "left")
+        .select(
+            "node",
+            F.coalesce("_next", "ancestor"),
+            F.col("depth") + F.coalesce("_depth", F.lit(0)),
+            F.coalesce("_at_root", F.lit(True)),
+        )
+    )
+    return pointers.where("at_root").union(extended)

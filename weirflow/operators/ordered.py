@@ -17,7 +17,7 @@ def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     order: Column | str | list[str],
-    chunk: Column,
+    chunks: Sequence[Column],
     pick: Callable[[str], Column] = F.max,
     **values: Column,
 ) -> DataFrame:
@@ -26,29 +26,36 @@ def look_back(
     `order` is one integer, in which case rows that tie do not see each other, or a list of
     columns without ties. A value that starts with the order gives the previous row, like `lag`.
 
-    A plain window would sort a whole key in one task. Here `chunk`, which must never decrease
-    along `order`, cuts the key into pieces that are sorted in parallel, and only one summary row
-    per piece is carried to the later ones. A key that is known to be small can have null as its
-    chunk throughout, which spares it the carrying.
+    A plain window would sort a whole key in one task. Here `chunks`, from coarse to fine and
+    together never decreasing along `order`, cut the key into pieces that are sorted in parallel.
+    Only one summary row per piece is carried to the later ones. A key that is known to be small
+    can have null for all its chunks, which spares it the carrying.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    piece = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    within = (piece.rowsBetween if isinstance(order, list) else piece.rangeBetween)(*earlier)
-    across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*earlier)
     combine = {F.max: F.greatest, F.min: F.least}[pick]
 
-    pieces = rows.withColumns({**values, "_chunk": chunk})
-    carried = (
-        pieces.where(F.col("_chunk").isNotNull())
-        .groupBy(*keys, "_chunk")
-        .agg(*(pick(name).alias(name) for name in values))
-        .select(*keys, "_chunk", *(pick(name).over(across).alias(f"_{name}") for name in values))
-    )
-    return (
-        pieces.withColumns({name: pick(name).over(within) for name in values})
-        .join(carried, [*keys, "_chunk"], "left")
-        .select(*rows.columns, *(combine(name, f"_{name}").alias(name) for name in values))
-    )
+    def scan(pieces: DataFrame, levels: list[str], by: Column | str | list[str]) -> DataFrame:
+        piece = Window.partitionBy(*keys, *levels).orderBy(by)
+        frame = piece.rowsBetween if isinstance(by, list) else piece.rangeBetween
+        earlier = frame(Window.unboundedPreceding, -1)
+        within = pieces.withColumns({name: pick(name).over(earlier) for name in values})
+        if not levels:
+            return within
+        summaries = (
+            pieces.where(F.col(levels[0]).isNotNull())
+            .groupBy(*keys, *levels)
+            .agg(*(pick(name).alias(name) for name in values))
+        )
+        carried = scan(summaries, levels[:-1], levels[-1:])
+        carried = carried.select(*keys, *levels, F.struct(*values).alias("_carried"))
+        return (
+            within.join(carried, [*keys, *levels], "left")
+            .withColumns({name: combine(name, f"_carried.{name}") for name in values})
+            .drop("_carried")
+        )
+
+    named = {f"_chunk{depth}": chunk for depth, chunk in enumerate(chunks)}
+    scanned = scan(rows.withColumns({**values, **named}), list(named), order)
+    return scanned.select(*rows.columns, *values)
 
 
 def with_trailing_values(

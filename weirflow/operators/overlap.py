@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.rows import digest
 from weirflow.operators.ranking import top
-from weirflow.operators.skew import HotKeys, with_group_measures
+from weirflow.operators.skew import SALT, HotKeys, with_group_measures
 from weirflow.scratch import materialize
 from weirflow.session import shuffle_width
 
@@ -39,8 +39,9 @@ def most_similar_sets(memberships: DataFrame, k: int, max_quiet_degree: int = 32
     entries = HotKeys.of(members, "set").join(shared_members, profiles, ["set"], "member")
 
     class_overlaps = materialize(_class_overlaps(entries.where(is_busy)), "class-overlaps")
-    direct = _partners_by_quiet_members(entries.where(~is_busy), class_overlaps)
-    indirect = _partners_by_class(profiles, class_overlaps, k)
+    common = HotKeys.of(profiles, "class")
+    direct = _partners_by_quiet_members(entries.where(~is_busy), class_overlaps, common)
+    indirect = _partners_by_class(profiles, class_overlaps, common, k)
     # A pair that was found both ways has its full overlap only in the direct count.
     candidates = (
         _best(direct, k)
@@ -96,21 +97,27 @@ def _class_overlaps(busy_entries: DataFrame) -> DataFrame:
     )
 
 
-def _partners_by_quiet_members(quiet_entries: DataFrame, class_overlaps: DataFrame) -> DataFrame:
+def _partners_by_quiet_members(
+    quiet_entries: DataFrame, class_overlaps: DataFrame, common: HotKeys
+) -> DataFrame:
     """The qualifying pairs that share a quiet member, with their whole overlap."""
     left = quiet_entries.select("member", "set", "size", "class")
-    pairs = (
+    linked = (
         left.join(left.toDF("member", "other", "other_size", "other_class"), "member")
         .where(F.col("set") != F.col("other"))
         .groupBy("set", "size", "class", "other", "other_size", "other_class")
         .agg(F.count("*").alias("quiet_shared"))
-        .join(class_overlaps, ["class", "other_class"], "left")
+    )
+    pairs = common.spread(linked, ["class"], by="set").join(
+        common.replicate(class_overlaps, ["class"]), ["class", "other_class", SALT], "left"
     )
     shared = F.col("quiet_shared") + F.coalesce("busy_shared", F.lit(0)) + _share_busiest()
     return pairs.withColumn("shared", shared).where(F.col("shared") >= MIN_SHARED)
 
 
-def _partners_by_class(profiles: DataFrame, class_overlaps: DataFrame, k: int) -> DataFrame:
+def _partners_by_class(
+    profiles: DataFrame, class_overlaps: DataFrame, common: HotKeys, k: int
+) -> DataFrame:
     """The best partners if only busy members counted. One spare allows for the set itself."""
     others = profiles.toDF("other", "other_size", "other_class")
     stand_ins = top(others, ["other_class"], ["other_size", "other"], k + 1)
@@ -121,8 +128,7 @@ def _partners_by_class(profiles: DataFrame, class_overlaps: DataFrame, k: int) -
     )
     best = top(offers, ["class", "shared"], ["other_size", "other"], k + 1)
     return (
-        HotKeys.of(profiles, "class")
-        .join(profiles, best, ["class"], "set")
+        common.join(profiles, best, ["class"], "set")
         .where(F.col("set") != F.col("other"))
         .select("set", "size", "other", "other_size", "shared")
     )

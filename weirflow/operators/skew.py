@@ -80,6 +80,11 @@ class HotKeys:
         return salted.join(self.replicate(lookup, keys), [*keys, SALT], how).drop(SALT)
 
 
+def each_copy() -> Column:
+    """What to spread rows by before repeats are removed, which the hash alone keeps together."""
+    return F.struct("hash", F.spark_partition_id())
+
+
 def with_group_measures(
     rows: DataFrame, key: str, spread_by: str, **measures: Column
 ) -> DataFrame:
