@@ -114,11 +114,11 @@ def test_repeats_do_not_crowd_others_out_of_the_top(skewed):
     assert rows_of(top_distinct(rows, ["day"], ["key"], 3)) == expected
 
 
-@pytest.mark.parametrize("max_quiet_degree", [1, 6, 1000])
-def test_similar_sets_are_exact_wherever_busy_members_begin(spark, max_quiet_degree):
+@pytest.mark.parametrize("limits", [(1, 500), (1, 64), (6, 500), (6, 2), (1000, 500)], ids=str)
+def test_similar_sets_are_exact_wherever_busy_members_begin(spark, limits):
     random, sets = Random(4), defaultdict(set)
     names = [f"s{number:02d}" for number in range(90)]
-    for member, degree in enumerate([90, 70, 30, 12, 9, *random.choices(range(1, 6), k=50)]):
+    for member, degree in enumerate([90, 70, 30, 12, 9, *random.choices(range(1, 6), k=180)]):
         for name in random.sample(names, degree):
             sets[name].add(member)
 
@@ -133,4 +133,4 @@ def test_similar_sets_are_exact_wherever_busy_members_begin(spark, max_quiet_deg
     ]
     rows = [(name, member) for name, members in sets.items() for member in members]
     memberships = spark.createDataFrame(rows + rows[:50], "set string, member long")
-    assert_same_rows(most_similar_sets(memberships, 3, max_quiet_degree), expected)
+    assert_same_rows(most_similar_sets(memberships, 3, *limits), expected)

@@ -1,48 +1,56 @@
 """For each set, the sets that are most similar to it by Jaccard index, exactly.
 
 Pairing all sets that share a member is quadratic as soon as one member, a bot say, is in a large
-part of them. So members are treated in two ways:
-
-* A *quiet* member is in a bounded number of sets and links them directly.
-* *Busy* members never link sets. Sets that have the same busy members form a class, and overlap
-  is counted between classes. Among partners that share only busy members with a set, a class's
-  smallest sets are its most similar, so they stand in for it and no result is lost.
+part of them. So the busiest members never pair sets. Each is a bit in a set's mask instead, and
+partners are found in two ways:
+
+* Sets that share a *quiet* member are linked through it, and their masks add the busy overlap.
+* Sets that share only *busy* members meet at the least busy of those. There, all that matters
+  about a set is which busier members it has: its pattern. Of the sets with one pattern the
+  smallest are the most similar, so a few stand in for all and no result is lost. The busiest
+  member has one pattern, the second at most two, and so on, however many sets they are in.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirflow.functions.rows import digest
 from weirflow.operators.ranking import top
-from weirflow.operators.skew import SALT, HotKeys, with_group_measures
-from weirflow.scratch import materialize
+from weirflow.operators.skew import HotKeys
+from weirflow.scratch import ScratchTable, materialize
 from weirflow.session import shuffle_width
 
 MIN_SHARED = 2
 
-_CLASSES_PER_TILE = 512
+_WORD_BITS = 63
+_ROWS_PER_TILE = 512
 
 
-def most_similar_sets(memberships: DataFrame, k: int, max_quiet_degree: int = 32) -> DataFrame:
+def most_similar_sets(
+    memberships: DataFrame, k: int, max_quiet_degree: int = 64, max_busy: int = 8 * _WORD_BITS
+) -> DataFrame:
     """(set, place, other, shared, similarity) from (set, member) rows, which may repeat.
 
     Partners share at least two members. Each set gets its first `k`, by similarity descending
-    and then by name. `max_quiet_degree` affects the cost only.
+    and then by name. A member is busy if it is in more than `max_quiet_degree` sets and among the
+    `max_busy` that are in the most. These two affect the cost only.
     """
     distinct = materialize(memberships.select("set", "member").distinct(), "memberships")
+    linking, words = _linking_members(distinct, max_quiet_degree, max_busy)
     members = materialize(
-        with_group_measures(distinct, "member", "set", degree=F.count("*")), "members"
+        HotKeys.of(distinct, "member").join(distinct, linking, ["member"], "set", "left"), "members"
     )
-    is_busy = F.col("degree") > max_quiet_degree
-    profiles = materialize(_profiles(members, is_busy), "profiles")
-    shared_members = members.where(F.col("degree") > 1)
-    entries = HotKeys.of(members, "set").join(shared_members, profiles, ["set"], "member")
-
-    class_overlaps = materialize(_class_overlaps(entries.where(is_busy)), "class-overlaps")
-    common = HotKeys.of(profiles, "class")
-    direct = _partners_by_quiet_members(entries.where(~is_busy), class_overlaps, common)
-    indirect = _partners_by_class(profiles, class_overlaps, common, k)
-    # A pair that was found both ways has its full overlap only in the direct count.
+    mask = F.array(*(F.coalesce(F.bit_or(_own_bit(word)), F.lit(0)) for word in words))
+    sets = members.groupBy("set").agg(F.count("*").alias("size"), mask.alias("mask"))
+    entries = HotKeys.of(members, "set").join(
+        members.where(F.col("degree").isNotNull()), materialize(sets, "sets"), ["set"], "member"
+    )
+
+    is_quiet = F.col("bit").isNull()
+    direct = _partners_by_quiet_members(entries.where(is_quiet), words)
+    indirect = _partners_by_busy_members(entries.where(~is_quiet), words, k)
+    # A pair can be found at several members, and only the greatest count is its whole overlap.
     candidates = (
         _best(direct, k)
         .select(*indirect.columns)
@@ -53,82 +61,84 @@ def most_similar_sets(memberships: DataFrame, k: int, max_quiet_degree: int = 32
     return _best(candidates, k).select("set", "place", "other", "shared", "similarity")
 
 
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    union_size = F.col("size") + F.col("other_size") - F.col("shared")
-    scored = pairs.withColumn("similarity", F.col("shared") / union_size)
-    return top(scored, ["set"], [F.desc("similarity"), "other"], k)
+def _linking_members(
+    memberships: DataFrame, max_quiet_degree: int, max_busy: int
+) -> tuple[DataFrame, range]:
+    """(member, degree, bit) for the members of several sets, and the words that a mask needs."""
+    is_busy = F.col("degree") > max_quiet_degree
+    counted = memberships.groupBy("member").agg(F.count("*").alias("degree"))
+    degrees = ScratchTable(counted.where("degree > 1"), "degrees", busy=F.count_if(is_busy))
+    order = [F.desc("degree"), "member"]
+    busiest = degrees.rows.where(is_busy).orderBy(order).limit(max_busy)
+    bits = busiest.select("member", (F.row_number().over(Window.orderBy(order)) - 1).alias("bit"))
+    words = math.ceil(min(degrees.measured["busy"], max_busy) / _WORD_BITS)
+    return degrees.rows.join(bits, "member", "left"), range(max(words, 1))
 
 
-def _profiles(members: DataFrame, is_busy: Column) -> DataFrame:
-    """Each set's size and class: a 128-bit digest of its busy members, and the busiest of them."""
-    busy = F.when(is_busy, F.struct("degree", F.xxhash64("member").alias("id")))
-    halves = [F.bit_xor(F.when(is_busy, half)) for half in digest("member")]
-    set_class = F.struct(F.max(busy)["id"].alias("busiest"), *halves)
-    return members.groupBy("set").agg(F.count("*").alias("size"), set_class.alias("class"))
+def _own_bit(word: int) -> Column:
+    """A member's bit if it lies in the given word of the mask, else null."""
+    inside = F.floor(F.col("bit") / _WORD_BITS) == word
+    return F.when(inside, F.expr(f"shiftleft(1L, bit % {_WORD_BITS})"))
 
 
-def _share_busiest() -> Column:
-    """1 if two classes have the same busiest member, which `_class_overlaps` does not count."""
-    return F.when(F.col("class.busiest") == F.col("other_class.busiest"), 1).otherwise(0)
+def _common_bits(words: range) -> Column:
+    return sum(F.bit_count(F.col("mask")[w].bitwiseAND(F.col("other_mask")[w])) for w in words)
 
 
-def _class_overlaps(busy_entries: DataFrame) -> DataFrame:
-    """(class, other_class, busy_shared), not counting a member that is the busiest of both.
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    union_size = F.col("size") + F.col("other_size") - F.col("shared")
+    scored = pairs.withColumn("similarity", F.col("shared") / union_size)
+    return top(scored, ["set"], [F.desc("similarity"), "other"], k)
+
 
-    Partners need two shared members, so they are still found through another one, and the
-    busiest member of all produces no pairs. The work for the others is cut into tiles.
-    """
-    leads = F.xxhash64("member") == F.col("class.busiest")
-    tiles = F.ceil(F.col("degree") / _CLASSES_PER_TILE)
-    classes = busy_entries.select("member", "degree", "class", leads.alias("leads")).distinct()
-    left = classes.select(
-        "member", "leads", "class", F.pmod(F.xxhash64("class"), tiles).alias("tile")
-    ).repartition(shuffle_width(classes.sparkSession), "member", "leads", "tile")
-    meets = F.array_distinct(F.array(F.lit(False), ~F.col("leads")))
-    right = (
-        classes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select("member", F.explode(meets).alias("leads"), "tile", "class")
-        .withColumnRenamed("class", "other_class")
-    )
-    return (
-        left.join(right, ["member", "leads", "tile"])
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("busy_shared"))
-    )
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on (member, degree), with a member of high degree cut into tiles for separate tasks."""
+    width = shuffle_width(left.sparkSession)
+    tiles = F.least(F.ceil(F.col("degree") / _ROWS_PER_TILE), F.lit(width))
+    keys = ["member", "degree", "tile"]
+    divided = left.withColumn("tile", F.pmod(F.xxhash64(*left.columns), tiles))
+    repeated = right.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    # The output is far larger than the input, which Spark would think fit for a few tasks.
+    return divided.repartition(width, *keys).hint("merge").join(repeated, keys)
 
 
-def _partners_by_quiet_members(
-    quiet_entries: DataFrame, class_overlaps: DataFrame, common: HotKeys
-) -> DataFrame:
+def _partners_by_quiet_members(entries: DataFrame, words: range) -> DataFrame:
     """The qualifying pairs that share a quiet member, with their whole overlap."""
-    left = quiet_entries.select("member", "set", "size", "class")
-    linked = (
-        left.join(left.toDF("member", "other", "other_size", "other_class"), "member")
+    sets = entries.select("member", "degree", "set", "size", "mask")
+    return (
+        _meet(sets, sets.toDF("member", "degree", "other", "other_size", "other_mask"))
         .where(F.col("set") != F.col("other"))
-        .groupBy("set", "size", "class", "other", "other_size", "other_class")
-        .agg(F.count("*").alias("quiet_shared"))
-    )
-    pairs = common.spread(linked, ["class"], by="set").join(
-        common.replicate(class_overlaps, ["class"]), ["class", "other_class", SALT], "left"
+        .groupBy("set", "size", "other", "other_size")
+        .agg((F.count("*") + F.max(_common_bits(words))).alias("shared"))
+        .where(F.col("shared") >= MIN_SHARED)
     )
-    shared = F.col("quiet_shared") + F.coalesce("busy_shared", F.lit(0)) + _share_busiest()
-    return pairs.withColumn("shared", shared).where(F.col("shared") >= MIN_SHARED)
 
 
-def _partners_by_class(
-    profiles: DataFrame, class_overlaps: DataFrame, common: HotKeys, k: int
-) -> DataFrame:
+def _partners_by_busy_members(entries: DataFrame, words: range, k: int) -> DataFrame:
     """The best partners if only busy members counted. One spare allows for the set itself."""
-    others = profiles.toDF("other", "other_size", "other_class")
-    stand_ins = top(others, ["other_class"], ["other_size", "other"], k + 1)
+    busier = (
+        F.coalesce(_own_bit(w) - 1, F.when(F.col("bit") > w * _WORD_BITS, -1).otherwise(0))
+        for w in words
+    )
+    pattern = F.array(*(F.col("mask")[w].bitwiseAND(bits) for w, bits in zip(words, busier)))
+    sets = materialize(
+        entries.select("member", "degree", "set", "size", pattern.alias("mask")).where(
+            F.array_max("mask") > 0
+        ),
+        "patterns",
+    )
+    others = sets.toDF("member", "degree", "other", "other_size", "other_mask")
+    smallest = ["other_size", "other"]
+    stand_ins = top(others, ["member", "other_mask"], smallest, k + 1)
     offers = (
-        class_overlaps.withColumn("shared", F.col("busy_shared") + _share_busiest())
+        _meet(sets.select("member", "degree", "mask").distinct(), stand_ins)
+        .select("member", "mask", (_common_bits(words) + 1).alias("shared"), *smallest)
         .where(F.col("shared") >= MIN_SHARED)
-        .join(stand_ins.drop("place"), "other_class")
     )
-    best = top(offers, ["class", "shared"], ["other_size", "other"], k + 1)
+    best = top(offers, ["member", "mask", "shared"], smallest, k + 1)
     return (
-        common.join(profiles, best, ["class"], "set")
+        HotKeys.of(sets, "member", "mask")
+        .join(sets, best, ["member", "mask"], "set")
         .where(F.col("set") != F.col("other"))
         .select("set", "size", "other", "other_size", "shared")
     )
