@@ -18,7 +18,7 @@ TABLES = (
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"max_temp_directory_size": "1GB"}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in TABLES:
             path = Path(folder, f"{table}.parquet")

@@ -6,6 +6,7 @@ from weirflow.cli import main
 from weirflow.plans.catalog import QUERIES
 from weirflow.schemas import BLOCKS
 from weirflow.sources.tables import Table
+from weirflow.streaming.topic_views import TOPIC_VIEWS
 
 
 @pytest.fixture
@@ -43,9 +44,9 @@ def test_from_feeds_over_jdbc_to_both_dashboards(run, tx_counts, tmp_path):
 def test_from_a_bulk_load_to_history_live_figures_and_dead_letters(spark, run, tx_counts, tmp_path):
     run("publish transactions ~/t.csv --broker ~/k")
     run("history transactions --broker ~/k --output ~/history")
-    run("live transactions --broker ~/k --state ~/live --until-caught-up")
-    run("read-live --state ~/live --output ~/now")
-    run("dead-letters --broker ~/k --state ~/dead --until-caught-up")
+    run("live cost --broker ~/k --state ~/live --until-caught-up")
+    run("read-live cost --broker ~/k --state ~/live --output ~/now")
+    run("live dead-letters --broker ~/k --state ~/dead --until-caught-up")
     assert tx_counts("history") == tx_counts("now") == [(2,)]
     assert Table(spark, str(tmp_path / "dead/table")).read().count() == 1
 
@@ -57,6 +58,31 @@ def test_replayed_and_exported_blocks_meet_in_one_run(run, tx_counts, tmp_path):
     assert tx_counts("chart") == [(7,)]
 
 
+@pytest.mark.parametrize("view", TOPIC_VIEWS)
+def test_every_view_can_be_kept_and_read(spark, run, tmp_path, view):
+    run("publish transactions ~/t.csv --broker ~/k")
+    run("publish blocks ~/b.csv --broker ~/k")
+    run(f"live {view} --broker ~/k --state ~/live --until-caught-up")
+    run(f"read-live {view} --broker ~/k --state ~/live --output ~/now")
+    assert spark.read.parquet(str(tmp_path / "now")).count() > 0
+
+
+def test_maintenance_jobs_start_from_a_serving_table(spark, run, tx_counts, tmp_path):
+    (tmp_path / "new.csv").write_text(csv_line(transaction("c")))
+    run("append transactions ~/t.csv --database ~/serving")
+    run("publish transactions ~/new.csv --broker ~/k")
+    history = "--history ~/serving/transactions"
+
+    run(f"archive {history} --state ~/archive --output ~/archived")
+    run(f"refresh-cost --broker ~/k {history} --state ~/cost --output ~/refreshed")
+    assert (tx_counts("archived"), tx_counts("refreshed")) == ([(2,)], [(3,)])
+
+    run(f"upsert transactions --broker ~/k {history} --state ~/merged --output ~/upserted")
+    run(f"backfill transactions ~/new.csv {history} --state ~/filled --output ~/backfilled")
+    for name in ("upserted", "backfilled"):
+        assert spark.read.parquet(str(tmp_path / name)).count() == 3
+
+
 def test_screening_needs_an_export(spark, run, tmp_path):
     with pytest.raises(SystemExit, match="--transactions"):
         run("screen --into ~/out")

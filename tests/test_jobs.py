@@ -39,17 +39,25 @@ def test_an_upsert_takes_the_newest_valid_version_and_can_be_repeated(spark, tmp
         ]
 
 
+def test_an_upsert_notices_a_value_that_moved_to_the_next_column(spark, tmp_path):
+    history = frame(spark, [transaction("t", gas=7, gas_price=None)])
+    records = frame(spark, [record(0, transaction("t", gas=None, gas_price=7))], RECORD_SCHEMA)
+    merged = upsert_records(history, records, TRANSACTIONS, str(tmp_path)).read()
+    assert rows_of(merged.select("gas_price", "merge_action")) == [(7, "updated")]
+
+
 def test_a_backfill_never_overwrites_and_a_second_one_inserts_nothing(spark, tmp_path):
     history = frame(spark, [block("old")], BLOCKS.schema)
     offered = [block("old", size=1), block("new", size=2), block("new", miner="m"), block(None)]
-    paths = str(tmp_path / "blocks"), str(tmp_path / "rejects")
+    exported = frame(spark, offered, BLOCKS.schema)
     for _ in range(2):
-        table = insert_missing(history, frame(spark, offered, BLOCKS.schema), BLOCKS, *paths)
+        table = insert_missing(history, exported, BLOCKS, str(tmp_path))
         stored = rows_of(table.read().select("hash", "size", "miner", "origin"))
         assert stored == [("new", 2, "m", "export"), ("old", None, None, "stored")]
 
     assert table.read_commits(table.commits(last=1)).count() == 0
-    assert {row["missing_columns"] for row in records_of(Table(spark, paths[1]).read())} == {"hash"}
+    rejects = records_of(Table(spark, str(tmp_path / "rejects")).read())
+    assert {row["missing_columns"] for row in rejects} == {"hash"}
 
 
 def test_archiving_again_replaces_dates_instead_of_adding_rows(spark, tmp_path):

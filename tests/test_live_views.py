@@ -12,89 +12,47 @@ from tests import awkward
 from tests.compare import assert_matches_sql, rows_of
 from tests.crashes import forget_last_batch
 from tests.rows import add_file, at, transaction, write_snapshot
-from weirflow.analytics.dashboards import BLOCK_DASHBOARD, COST_DASHBOARD
 from weirflow.plans import dashboards, decoding, live
-from weirflow.schemas import ARRIVAL_ORDER, BLOCKS, TRANSACTIONS
+from weirflow.schemas import BLOCKS, TRANSACTIONS
 from weirflow.sources.records import decode_valid
 from weirflow.sources.snapshot import Snapshot
 from weirflow.streaming import views
-from weirflow.streaming.dashboards import start_live_dashboard
-from weirflow.streaming.ingest import dead_letters, valid_rows
+from weirflow.streaming.ingest import valid_rows
 from weirflow.streaming.runner import UNTIL_CAUGHT_UP
-from weirflow.streaming.sinks import append_rows, keep_aggregate, keep_latest
+from weirflow.streaming.topic_views import TOPIC_VIEWS
 
 
-class Views:
-    """Each method runs one view over what has `arrived`, resuming from `output`."""
+def on_topics(name: str):
+    return lambda arrived, whole: TOPIC_VIEWS[name](arrived.broker())
 
-    def __init__(self, arrived: Snapshot, whole: Snapshot, output: str):
-        self.broker, self.whole, self.run = arrived.broker(), whole, (output, UNTIL_CAUGHT_UP)
-        self.transactions, self.blocks = map(arrived.stream, (TRANSACTIONS, BLOCKS))
 
-    def _appended(self, stream):
-        return append_rows(stream, *self.run).final_rows()
+def on_tables(view, *datasets):
+    return lambda arrived, whole: view(*map(arrived.stream, (TRANSACTIONS, *datasets)))
 
-    def _kept(self, aggregate, *keys):
-        return keep_aggregate(aggregate, keys, *self.run).final_rows()
 
-    def cost(self):
-        return start_live_dashboard(self.broker, COST_DASHBOARD, *self.run).final_rows()
+def new_senders(arrived: Snapshot, whole: Snapshot):
+    known = views.known_addresses(whole.transactions())
+    return views.new_senders(valid_rows(arrived.broker(), TRANSACTIONS), known)
 
-    def block_metrics(self):
-        return start_live_dashboard(self.broker, BLOCK_DASHBOARD, *self.run).final_rows()
 
-    def dead_letters(self):
-        stored = self._appended(dead_letters(self.broker))
-        return stored.drop("broker_time", "record_key", "payload")
-
-    def first_copies(self):
-        return self._appended(views.first_copies(self.transactions))
-
-    def latest_blocks(self):
-        versions = valid_rows(self.broker, BLOCKS)
-        stored = keep_latest(versions, ["hash"], ARRIVAL_ORDER, *self.run).final_rows()
-        return stored.select(*BLOCKS.columns, stored.broker_time.alias("updated_at"))
-
-    def block_details(self):
-        return self._appended(views.with_block_details(self.transactions, self.blocks))
-
-    def completeness(self):
-        streams = (valid_rows(self.broker, dataset) for dataset in (TRANSACTIONS, BLOCKS))
-        return self._kept(views.block_completeness(*streams), "block_hash")
-
-    def gas_price(self):
-        return self._kept(views.sliding_gas_price(self.transactions), "window_start")
-
-    def sessions(self):
-        activity = views.sender_activity(self.transactions)
-        return views.sessions(self._kept(activity, "from_address", "slot"))
-
-    def totals(self):
-        return self._kept(views.sender_totals(self.transactions), "from_address")
-
-    def new_senders(self):
-        known = views.known_addresses(self.whole.transactions())
-        senders = views.new_senders(valid_rows(self.broker, TRANSACTIONS), known)
-        return self._kept(senders, "from_address")
-
-
-FINAL_STATES = {
-    "cost": dashboards.LIVE_TRANSACTION_COST_SQL,
-    "block_metrics": dashboards.LIVE_BLOCK_METRICS_SQL,
-    "dead_letters": decoding.TOPIC_DEAD_LETTERS_SQL,
-    "first_copies": live.STREAM_DEDUP_TRANSACTIONS_SQL,
-    "latest_blocks": live.STREAM_UPSERT_BLOCKS_SQL,
-    "block_details": live.STREAM_JOIN_TRANSACTIONS_BLOCKS_SQL,
-    "completeness": live.LIVE_BLOCK_COMPLETENESS_SQL,
-    "gas_price": live.LIVE_SLIDING_GAS_PRICE_SQL,
-    "sessions": live.LIVE_SENDER_SESSIONS_SQL,
-    "totals": live.LIVE_SENDER_TOTALS_SQL,
-    "new_senders": live.LIVE_NEW_SENDERS_SQL,
+# How to build each view from what has arrived of a whole snapshot, and how it must end.
+CASES = {
+    "cost": (on_topics("cost"), dashboards.LIVE_TRANSACTION_COST_SQL),
+    "block metrics": (on_topics("block-metrics"), dashboards.LIVE_BLOCK_METRICS_SQL),
+    "dead letters": (on_topics("dead-letters"), decoding.TOPIC_DEAD_LETTERS_SQL),
+    "newest blocks": (on_topics("newest-blocks"), live.STREAM_UPSERT_BLOCKS_SQL),
+    "completeness": (on_topics("block-completeness"), live.LIVE_BLOCK_COMPLETENESS_SQL),
+    "first copies": (on_tables(views.first_copies), live.STREAM_DEDUP_TRANSACTIONS_SQL),
+    "join": (on_tables(views.with_block_details, BLOCKS), live.STREAM_JOIN_TRANSACTIONS_BLOCKS_SQL),
+    "gas price": (on_tables(views.sliding_gas_price), live.LIVE_SLIDING_GAS_PRICE_SQL),
+    "sessions": (on_tables(views.sender_sessions), live.LIVE_SENDER_SESSIONS_SQL),
+    "totals": (on_tables(views.sender_totals), live.LIVE_SENDER_TOTALS_SQL),
+    "new senders": (new_senders, live.LIVE_NEW_SENDERS_SQL),
 }
 
 
-@pytest.mark.parametrize("view", FINAL_STATES)
-def test_order_batching_and_crashes_do_not_matter(spark, tmp_path, view):
+@pytest.mark.parametrize("build, statement", CASES.values(), ids=CASES)
+def test_order_batching_and_crashes_do_not_matter(spark, tmp_path, build, statement):
     tables, random = awkward.tables(seed=11), Random(11)
     whole = write_snapshot(tmp_path / "whole", **tables)
     shuffled = {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
@@ -102,11 +60,11 @@ def test_order_batching_and_crashes_do_not_matter(spark, tmp_path, view):
     for part in range(3):
         instalment = {name: rows[part::3] for name, rows in shuffled.items()}
         arrived = write_snapshot(tmp_path / "arrived", **instalment)
-        restarted = Views(Snapshot(spark, arrived), Snapshot(spark, whole), str(tmp_path / "view"))
-        result = getattr(restarted, view)()
+        view = build(Snapshot(spark, arrived), Snapshot(spark, whole))
+        result = view.catch_up(str(tmp_path / "view"))
         if part == 1:
             forget_last_batch(tmp_path / "view/checkpoint")
-    assert_matches_sql(result, FINAL_STATES[view], whole)
+    assert_matches_sql(result.drop("broker_time", "record_key", "payload"), statement, whole)
 
 
 def test_hours_behind_the_lateness_limit_are_closed(spark, tmp_path):
@@ -118,14 +76,15 @@ def test_hours_behind_the_lateness_limit_are_closed(spark, tmp_path):
         ]
         add_file(tmp_path / "rows", rows, TRANSACTIONS.schema)
         stream = spark.readStream.schema(TRANSACTIONS.schema).parquet(str(tmp_path / "rows"))
-        hours = views.hourly_throughput(stream)
-        chart = keep_aggregate(hours, ["bucket_start"], str(tmp_path / "view"), UNTIL_CAUGHT_UP)
-        result = chart.final_rows()
+        view = views.hourly_throughput(stream)
+        query = view.start(str(tmp_path / "view"), UNTIL_CAUGHT_UP)
+        query.awaitTermination()
 
     # Minute 15 came while the first hour was still open, minute 30 after it had been closed.
     counted = [(0, 3, 45), (1, 2, 175), (3, 1, 200), (4, 1, 250), (5, 1, 300)]
+    result = view.read(str(tmp_path / "view"))
     assert rows_of(result) == [(at(hours=hour), count, gas) for hour, count, gas in counted]
-    assert chart.query.recentProgress[0].stateOperators[0].numRowsDroppedByWatermark == 1
+    assert query.recentProgress[0].stateOperators[0].numRowsDroppedByWatermark == 1
 
 
 @pytest.mark.parametrize("snapshot", ["sample", "awkward_snapshot"])

@@ -14,8 +14,7 @@ from weirflow.jobs.publish import publish_rows
 from weirflow.schemas import BLOCKS, RECORD_SCHEMA, TRANSACTIONS
 from weirflow.sources.topics import FolderBroker, open_broker
 from weirflow.streaming.replay import replay_in_waves
-from weirflow.streaming.runner import UNTIL_CAUGHT_UP
-from weirflow.streaming.sinks import append_rows
+from weirflow.streaming.sinks import LiveView
 
 KAFKA_ROWS = (
     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
@@ -55,7 +54,7 @@ def test_a_failed_send_is_reported_and_publishes_nothing(spark, folder):
 def test_a_subscription_can_start_from_a_time(spark, tmp_path, folder):
     folder.mirror(frame(spark, [record(n, "{}") for n in range(4)], RECORD_SCHEMA))
     stream = folder.subscribe(TRANSACTIONS.topic, starting=at(days=1, seconds=2).isoformat())
-    stored = append_rows(stream, str(tmp_path / "log"), UNTIL_CAUGHT_UP).final_rows()
+    stored = LiveView(stream).catch_up(str(tmp_path / "log"))
     assert rows_of(stored.select("record_offset")) == [(2,), (3,)]
     with pytest.raises(ValueError, match="latest"):
         folder.subscribe(TRANSACTIONS.topic, starting="latest")

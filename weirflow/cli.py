@@ -10,21 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.analytics.dashboards import BLOCK_DASHBOARD, COST_DASHBOARD
 from weirflow.jobs.append import append_export
+from weirflow.jobs.archive import archive_report, archive_transactions
+from weirflow.jobs.daily_cost import DailyCostTable
 from weirflow.jobs.end_to_end import export_to_dashboard, serving_dashboard
 from weirflow.jobs.history import topic_history
+from weirflow.jobs.merge import insert_missing, upsert_records
 from weirflow.jobs.publish import publish_export, publish_rows
 from weirflow.jobs.quarantine import screen_exports
 from weirflow.plans.catalog import QUERIES
-from weirflow.schemas import DATASETS, Dataset
+from weirflow.schemas import DATASETS, TRANSACTIONS, Dataset
 from weirflow.session import build_session
 from weirflow.sources.databases import Database, open_database
-from weirflow.sources.exports import read_lines
+from weirflow.sources.exports import read_export, read_lines
 from weirflow.sources.topics import EARLIEST, Broker, open_broker
 from weirflow.streaming import runner
-from weirflow.streaming.dashboards import read_live_dashboard, start_live_dashboard
 from weirflow.streaming.feed import Feed, run_feeds
-from weirflow.streaming.ingest import dead_letters, ingest
-from weirflow.streaming.sinks import append_rows
+from weirflow.streaming.ingest import ingest
+from weirflow.streaming.topic_views import TOPIC_VIEWS
 
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 _DASHBOARDS = {board.dataset.name: board for board in (COST_DASHBOARD, BLOCK_DASHBOARD)}
@@ -32,10 +34,12 @@ _DASHBOARDS = {board.dataset.name: board for board in (COST_DASHBOARD, BLOCK_DAS
 _ARGUMENTS = {
     "dataset": dict(choices=_DATASETS),
     "export": dict(help="a CSV file, a folder of *.csv files or a pattern"),
+    "view": dict(choices=TOPIC_VIEWS),
     "name": dict(choices=QUERIES, metavar="name", help="one of those that `list` shows"),
     "--snapshot": dict(required=True, help="the folder that holds the snapshot's Parquet tables"),
     "--transactions": dict(metavar="PATH", help="where the transactions are"),
     "--blocks": dict(metavar="PATH", help="where the blocks are"),
+    "--history": dict(required=True, help="Parquet files of stored rows, such as a serving table"),
     "--header": dict(action="store_true", help="skip the first line of each file"),
     "--broker": dict(required=True, help="kafka://host:port[,host:port], or a folder of records"),
     "--broker-options": dict(metavar="FILE", help="key=value lines for the Kafka connector"),
@@ -53,6 +57,7 @@ _BROKER = ("--broker", "--broker-options")
 _DATABASE = ("--database", "--credentials")
 _BOTH_PATHS = ("--transactions", "--blocks")
 _STREAM = ("--state", "--interval", "--until-caught-up")
+_MAINTENANCE = ("--history", "--state", "--output")
 
 
 def _settings(path: str | None) -> dict[str, str]:
@@ -81,6 +86,10 @@ def _paths(args: Namespace) -> list[tuple[Dataset, str]]:
     return paths
 
 
+def _stored(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    return spark.read.schema(dataset.schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -106,7 +115,7 @@ def _feed(spark: SparkSession, args: Namespace) -> None:
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Publish stored Parquet tables of transactions and blocks to their topics."""
-    loads = [(d, spark.read.schema(d.schema).parquet(path)) for d, path in _paths(args)]
+    loads = [(dataset, _stored(spark, path, dataset)) for dataset, path in _paths(args)]
     publish_rows(_broker(spark, args), loads)
 
 
@@ -121,12 +130,6 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     append_export(spark, args.export, _DATASETS[args.dataset], _database(spark, args), args.header)
 
 
-def _dead_letters(spark: SparkSession, args: Namespace) -> None:
-    """Store the records of both topics that cannot be loaded, with the reason."""
-    stored = append_rows(dead_letters(_broker(spark, args)), args.state, _interval(args))
-    runner.supervise([stored.query])
-
-
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute a dataset's dashboard from its serving table."""
     _deliver(serving_dashboard(_database(spark, args), _DASHBOARDS[args.dataset]), args)
@@ -138,14 +141,14 @@ def _history(spark: SparkSession, args: Namespace) -> None:
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
-    """Keep a dataset's dashboard current as records arrive."""
-    broker, dashboard = _broker(spark, args), _DASHBOARDS[args.dataset]
-    runner.supervise([start_live_dashboard(broker, dashboard, args.state, _interval(args)).query])
+    """Keep a view current as records arrive."""
+    view = TOPIC_VIEWS[args.view](_broker(spark, args))
+    runner.supervise([view.start(args.state, _interval(args))])
 
 
 def _read_live(spark: SparkSession, args: Namespace) -> None:
-    """Read the current rows of a dashboard that `live` keeps."""
-    _deliver(read_live_dashboard(spark, args.state), args)
+    """Read the current rows of a view that `live` keeps."""
+    _deliver(TOPIC_VIEWS[args.view](_broker(spark, args)).read(args.state), args)
 
 
 def _end_to_end(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +157,35 @@ def _end_to_end(spark: SparkSession, args: Namespace) -> None:
     _deliver(export_to_dashboard(spark, args.export, _DASHBOARDS[args.dataset], *stages), args)
 
 
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge the newest version of each row on a topic into a table that starts as a history."""
+    dataset = _DATASETS[args.dataset]
+    history = _stored(spark, args.history, dataset)
+    records = _broker(spark, args).read(dataset.topic)
+    _deliver(upsert_records(history, records, dataset, args.state).read(), args)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add the rows of a CSV export that are missing from a table that starts as a history."""
+    dataset = _DATASETS[args.dataset]
+    history = _stored(spark, args.history, dataset)
+    exported = read_export(spark, args.export, dataset, args.header)
+    _deliver(insert_missing(history, exported, dataset, args.state).read(), args)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Write transactions once each into an archive, replacing the dates that they cover."""
+    history = _stored(spark, args.history, TRANSACTIONS)
+    _deliver(archive_report(history, archive_transactions(history, args.state)), args)
+
+
+def _refresh_cost(spark: SparkSession, args: Namespace) -> None:
+    """Bring a stored daily cost table up to date with the transaction topic."""
+    table = DailyCostTable(_stored(spark, args.history, TRANSACTIONS), args.state)
+    table.refresh(_broker(spark, args).read(TRANSACTIONS.topic))
+    _deliver(table.read(), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a snapshot."""
     _deliver(QUERIES[args.name](spark, args.snapshot), args)
@@ -166,12 +198,15 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Iterable[s
     "replay": (_replay, (*_BOTH_PATHS, *_BROKER)),
     "ingest": (_ingest, (*_BROKER, *_DATABASE, "--starting", *_STREAM)),
     "append": (_append, ("dataset", "export", "--header", *_DATABASE)),
-    "dead-letters": (_dead_letters, (*_BROKER, *_STREAM)),
     "dashboard": (_dashboard, ("dataset", *_DATABASE, "--output")),
     "history": (_history, ("dataset", *_BROKER, "--output")),
-    "live": (_live, ("dataset", *_BROKER, *_STREAM)),
-    "read-live": (_read_live, ("--state", "--output")),
+    "live": (_live, ("view", *_BROKER, *_STREAM)),
+    "read-live": (_read_live, ("view", *_BROKER, "--state", "--output")),
     "end-to-end": (_end_to_end, ("dataset", "export", *_BROKER, *_DATABASE, "--state", "--output")),
+    "upsert": (_upsert, ("dataset", *_BROKER, *_MAINTENANCE)),
+    "backfill": (_backfill, ("dataset", "export", "--header", *_MAINTENANCE)),
+    "archive": (_archive, _MAINTENANCE),
+    "refresh-cost": (_refresh_cost, (*_BROKER, *_MAINTENANCE)),
     "query": (_query, ("name", "--snapshot", "--output")),
 }
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.rows import is_valid, missing_columns
+from weirflow.functions.rows import digest, is_valid, missing_columns
 from weirflow.operators.copies import coalesce_copies, latest
 from weirflow.schemas import ARRIVAL_ORDER, Dataset
 from weirflow.sources.records import decode_valid
@@ -36,26 +36,28 @@ def upsert_records(
     'updated', or is 'unchanged' from `history`.
     """
     table = seed_table(history.withColumn("merge_action", F.lit("unchanged")), path)
-    row = F.struct(*dataset.columns)
+    # Rows are compared by digest, which spares the stored ones the shuffle. Hashing skips nulls.
+    content = F.struct(*digest(*dataset.columns, *map(F.isnull, dataset.columns)))
     compared = latest_versions(records, dataset).join(
-        table.read().select("hash", row.alias("stored")), "hash", "left"
+        table.read().select("hash", content.alias("stored")), "hash", "left"
     )
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = compared.where(~row.eqNullSafe(F.col("stored")))
+    changes = compared.where(~content.eqNullSafe(F.col("stored")))
     table.write(changes.select(*dataset.columns, action.alias("merge_action")))
     return table
 
 
 def insert_missing(
-    history: DataFrame, exported: DataFrame, dataset: Dataset, path: str, rejects_path: str
+    history: DataFrame, exported: DataFrame, dataset: Dataset, folder: str
 ) -> KeyedTable:
     """Add the valid exported rows whose hash is not stored; stored rows are never touched.
 
-    Copies of a new hash complete each other. `origin` is 'stored' or 'export'.
+    Copies of a new hash complete each other. `origin` is 'stored' or 'export'. The table is
+    ``folder/table``, and rows that lack a required column are logged in ``folder/rejects``.
     """
-    table = seed_table(history.withColumn("origin", F.lit("stored")), path)
+    table = seed_table(history.withColumn("origin", F.lit("stored")), f"{folder}/table")
     invalid = exported.where(~is_valid(dataset))
-    Table(table.spark, rejects_path).write(
+    Table(table.spark, f"{folder}/rejects").write(
         invalid.withColumn("missing_columns", missing_columns(dataset))
     )
     offered = coalesce_copies(exported.where(is_valid(dataset)))

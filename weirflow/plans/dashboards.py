@@ -14,8 +14,7 @@ from weirflow.scratch import scratch_folder
 from weirflow.sources.databases import Warehouse
 from weirflow.sources.snapshot import Snapshot
 from weirflow.sources.topics import FolderBroker
-from weirflow.streaming.dashboards import start_live_dashboard
-from weirflow.streaming.runner import UNTIL_CAUGHT_UP
+from weirflow.streaming.topic_views import dashboard_view
 
 
 def _from_table(spark: SparkSession, folder: str, dashboard: Dashboard) -> DataFrame:
@@ -24,8 +23,8 @@ def _from_table(spark: SparkSession, folder: str, dashboard: Dashboard) -> DataF
 
 
 def _live(spark: SparkSession, folder: str, dashboard: Dashboard) -> DataFrame:
-    broker, output = Snapshot(spark, folder).broker(), scratch_folder(spark, "live-dashboard")
-    return start_live_dashboard(broker, dashboard, output, UNTIL_CAUGHT_UP).final_rows()
+    view = dashboard_view(Snapshot(spark, folder).broker(), dashboard)
+    return view.catch_up(scratch_folder(spark, "live-dashboard"))
 
 
 def _from_export(spark: SparkSession, folder: str, dashboard: Dashboard) -> DataFrame:

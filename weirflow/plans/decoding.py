@@ -9,8 +9,7 @@ from weirflow.scratch import scratch_folder
 from weirflow.sources import records
 from weirflow.sources.snapshot import Snapshot
 from weirflow.streaming.ingest import dead_letters
-from weirflow.streaming.runner import UNTIL_CAUGHT_UP
-from weirflow.streaming.sinks import append_rows
+from weirflow.streaming.sinks import LiveView
 
 _POSITION = ["partition_id", "record_offset"]
 
@@ -62,7 +61,7 @@ def topic_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
         records.as_text("record_key").alias("record_key"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
     )
-    return append_rows(log, scratch_folder(spark, "record-log"), UNTIL_CAUGHT_UP).final_rows()
+    return LiveView(log).catch_up(scratch_folder(spark, "record-log"))
 
 
 TOPIC_STREAM_SCAN_SQL = f"""
@@ -74,8 +73,8 @@ FROM {sql.RECORDS} WHERE topic IN ('eth_transactions', 'eth_blocks')"""
 def topic_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Store the records that cannot be loaded, bytes included; returns where they were and why."""
     stream = dead_letters(Snapshot(spark, folder).broker())
-    stored = append_rows(stream, scratch_folder(spark, "dead-letters"), UNTIL_CAUGHT_UP)
-    return stored.final_rows().drop("broker_time", "record_key", "payload")
+    stored = LiveView(stream).catch_up(scratch_folder(spark, "dead-letters"))
+    return stored.drop("broker_time", "record_key", "payload")
 
 
 TOPIC_DEAD_LETTERS_SQL = " UNION ALL ".join(

@@ -3,30 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.plans import sql_parts as sql
-from weirflow.schemas import ARRIVAL_ORDER, BLOCKS, TRANSACTIONS
-from weirflow.scratch import materialize, scratch_folder
+from weirflow.schemas import BLOCKS, TRANSACTIONS
+from weirflow.scratch import scratch_folder
 from weirflow.sources.snapshot import Snapshot
 from weirflow.sources.topics import FolderBroker
 from weirflow.streaming import views
 from weirflow.streaming.ingest import valid_rows
 from weirflow.streaming.replay import replay_in_waves
-from weirflow.streaming.runner import UNTIL_CAUGHT_UP
-from weirflow.streaming.sinks import append_rows, keep_aggregate, keep_latest
+from weirflow.streaming.runner import cached
+from weirflow.streaming.sinks import LiveView
 
 
-def _appended(stream: DataFrame) -> DataFrame:
-    output = scratch_folder(stream.sparkSession, "live")
-    return append_rows(stream, output, UNTIL_CAUGHT_UP).final_rows()
-
-
-def _kept(aggregate: DataFrame, *keys: str) -> DataFrame:
-    output = scratch_folder(aggregate.sparkSession, "live")
-    return keep_aggregate(aggregate, keys, output, UNTIL_CAUGHT_UP).final_rows()
+def _caught_up(view: LiveView) -> DataFrame:
+    return view.catch_up(scratch_folder(view.stream.sparkSession, "live"))
 
 
 def stream_dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the at-least-once transaction feed into a table with each transaction exactly once."""
-    return _appended(views.first_copies(Snapshot(spark, folder).stream(TRANSACTIONS)))
+    return _caught_up(views.first_copies(Snapshot(spark, folder).stream(TRANSACTIONS)))
 
 
 STREAM_DEDUP_TRANSACTIONS_SQL = f"SELECT {sql.TRANSACTION_COLUMNS} FROM {sql.DISTINCT_TRANSACTIONS}"
@@ -34,15 +28,8 @@ STREAM_DEDUP_TRANSACTIONS_SQL = f"SELECT {sql.TRANSACTION_COLUMNS} FROM {sql.DIS
 
 def stream_upsert_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the newest version of every block on the topic, safe against resends and replays."""
-    versions = valid_rows(Snapshot(spark, folder).broker(), BLOCKS)
-    blocks = keep_latest(
-        versions.select(*BLOCKS.columns, *ARRIVAL_ORDER),
-        keys=["hash"],
-        version=ARRIVAL_ORDER,
-        folder=scratch_folder(spark, "live"),
-        interval=UNTIL_CAUGHT_UP,
-    ).final_rows()
-    return blocks.select(*BLOCKS.columns, blocks["broker_time"].alias("updated_at"))
+    records = valid_rows(Snapshot(spark, folder).broker(), BLOCKS)
+    return _caught_up(views.newest_versions(records, BLOCKS))
 
 
 STREAM_UPSERT_BLOCKS_SQL = f"""
@@ -53,7 +40,7 @@ FROM {sql.valid_records(BLOCKS)} {sql.NEWEST_PER_HASH}"""
 def stream_join_transactions_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich live transactions with their block's miner and base fee, whichever comes first."""
     transactions, blocks = map(Snapshot(spark, folder).stream, (TRANSACTIONS, BLOCKS))
-    return _appended(views.with_block_details(transactions, blocks))
+    return _caught_up(views.with_block_details(transactions, blocks))
 
 
 STREAM_JOIN_TRANSACTIONS_BLOCKS_SQL = f"""
@@ -68,7 +55,7 @@ def live_block_completeness(spark: SparkSession, folder: str) -> DataFrame:
     broker = Snapshot(spark, folder).broker()
     transactions = valid_rows(broker, TRANSACTIONS, optional=[])
     blocks = valid_rows(broker, BLOCKS, optional=["transaction_count"])
-    return _kept(views.block_completeness(transactions, blocks), "block_hash")
+    return _caught_up(views.block_completeness(transactions, blocks))
 
 
 LIVE_BLOCK_COMPLETENESS_SQL = f"""
@@ -87,8 +74,7 @@ FULL JOIN (
 
 def live_sliding_gas_price(spark: SparkSession, folder: str) -> DataFrame:
     """A live gas tracker: the last hour's prices and failures, every ten minutes."""
-    stream = Snapshot(spark, folder).stream(TRANSACTIONS)
-    return _kept(views.sliding_gas_price(stream), "window_start")
+    return _caught_up(views.sliding_gas_price(Snapshot(spark, folder).stream(TRANSACTIONS)))
 
 
 LIVE_SLIDING_GAS_PRICE_SQL = f"""
@@ -100,8 +86,7 @@ FROM (SELECT *, unnest(range(0, 60, 10)) AS age FROM {sql.DISTINCT_TRANSACTIONS}
 
 def live_sender_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each sender's bursts of activity, over 30 minutes apart, to spot bots and payout runs."""
-    activity = views.sender_activity(Snapshot(spark, folder).stream(TRANSACTIONS))
-    return views.sessions(_kept(activity, "from_address", "slot"))
+    return _caught_up(views.sender_sessions(Snapshot(spark, folder).stream(TRANSACTIONS)))
 
 
 LIVE_SENDER_SESSIONS_SQL = f"""
@@ -121,7 +106,7 @@ FROM numbered GROUP BY from_address, burst"""
 
 def live_sender_totals(spark: SparkSession, folder: str) -> DataFrame:
     """A current profile of every sender: activity, spending and latest transaction."""
-    return _kept(views.sender_totals(Snapshot(spark, folder).stream(TRANSACTIONS)), "from_address")
+    return _caught_up(views.sender_totals(Snapshot(spark, folder).stream(TRANSACTIONS)))
 
 
 LIVE_SENDER_TOTALS_SQL = f"""
@@ -136,9 +121,10 @@ FROM {sql.DISTINCT_TRANSACTIONS} GROUP BY 1"""
 def live_new_senders(spark: SparkSession, folder: str) -> DataFrame:
     """The senders on the live topic that the stored history has never seen."""
     snapshot = Snapshot(spark, folder)
-    known = materialize(views.known_addresses(snapshot.transactions()), "known-addresses")
+    known = views.known_addresses(snapshot.transactions())
     stream = valid_rows(snapshot.broker(), TRANSACTIONS, optional=[])
-    return _kept(views.new_senders(stream, known), "from_address")
+    with cached(known):
+        return _caught_up(views.new_senders(stream, known))
 
 
 LIVE_NEW_SENDERS_SQL = f"""
@@ -160,5 +146,5 @@ def live_throughput_with_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     broker = FolderBroker(spark, f"{run}/topics", max_batch_bytes=None)
     hours = views.hourly_throughput(valid_rows(broker, TRANSACTIONS, ["receipt_gas_used"]))
     for _ in replay_in_waves(Snapshot(spark, folder).broker().read(TRANSACTIONS.topic), broker, 2):
-        chart = keep_aggregate(hours, ["bucket_start"], run, UNTIL_CAUGHT_UP).final_rows()
+        chart = hours.catch_up(run)
     return chart

@@ -1,7 +1,7 @@
 """Loading the SQL serving tables.
 
-Each query starts from empty tables, so it gets a new database on the shared scratch folder. To
-load a database of your own, call the same jobs with its location, or use the command line.
+Each query takes a `database`, such as ``open_database(spark, jdbc_url, credentials)``. Without one
+it starts from empty tables, in a new database in the shared scratch folder.
 """
 
 from urllib.parse import urlparse
@@ -35,9 +35,9 @@ def _new_jdbc_database(spark: SparkSession) -> Database:
     return JdbcDatabase(spark, f"jdbc:derby:{location.path}/serving;create=true", connections=4)
 
 
-def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
+def jdbc_append(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Append the stored blocks to a table that JDBC creates; returns the table as read back."""
-    database = _new_jdbc_database(spark)
+    database = database or _new_jdbc_database(spark)
     database.append(Snapshot(spark, folder).blocks(), BLOCKS)
     return database.read(BLOCKS)
 
@@ -45,9 +45,11 @@ def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
 JDBC_APPEND_SQL = f"SELECT {sql.BLOCK_COLUMNS} FROM {sql.STORED_BLOCKS}"
 
 
-def sql_append_blocks(spark: SparkSession, folder: str) -> DataFrame:
+def sql_append_blocks(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
     """Append the stored blocks and then the valid exported ones to a new table, and return it."""
-    snapshot, database = Snapshot(spark, folder), _new_warehouse(spark)
+    snapshot, database = Snapshot(spark, folder), database or _new_warehouse(spark)
     database.append(snapshot.blocks(), BLOCKS)
     append_export(spark, snapshot.unpack_export(BLOCKS), BLOCKS, database)
     return database.read(BLOCKS)
@@ -57,9 +59,11 @@ SQL_APPEND_BLOCKS_SQL = f"""
 {JDBC_APPEND_SQL} UNION ALL SELECT {sql.BLOCK_COLUMNS} FROM {sql.valid_lines(BLOCKS)}"""
 
 
-def foreach_batch_sink(spark: SparkSession, folder: str) -> DataFrame:
+def foreach_batch_sink(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
     """Hand each micro-batch of the block topic to a JDBC writer; returns the loaded table."""
-    database, state = _new_jdbc_database(spark), scratch_folder(spark, "ingest")
+    database, state = database or _new_jdbc_database(spark), scratch_folder(spark, "ingest")
     ingest(Snapshot(spark, folder).broker(), database, state, [BLOCKS], interval=UNTIL_CAUGHT_UP)
     return database.read(BLOCKS)
 
@@ -67,9 +71,11 @@ def foreach_batch_sink(spark: SparkSession, folder: str) -> DataFrame:
 FOREACH_BATCH_SINK_SQL = f"SELECT {sql.BLOCK_COLUMNS} FROM {sql.valid_records(BLOCKS)}"
 
 
-def micro_batch_trigger(spark: SparkSession, folder: str) -> DataFrame:
+def micro_batch_trigger(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
     """Load transactions every two seconds, and stop once a trigger finds nothing new."""
-    database, state = _new_warehouse(spark), scratch_folder(spark, "ingest")
+    database, state = database or _new_warehouse(spark), scratch_folder(spark, "ingest")
     query = start_load(Snapshot(spark, folder).broker(), database, TRANSACTIONS, state)
     try:
         query.processAllAvailable()
@@ -81,9 +87,11 @@ def micro_batch_trigger(spark: SparkSession, folder: str) -> DataFrame:
 MICRO_BATCH_TRIGGER_SQL = f"SELECT {sql.TRANSACTION_COLUMNS} FROM {sql.valid_records(TRANSACTIONS)}"
 
 
-def dual_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def dual_stream_ingest(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
     """Load both topics at once into their serving tables; returns the main columns of each row."""
-    database, state = _new_warehouse(spark), scratch_folder(spark, "ingest")
+    database, state = database or _new_warehouse(spark), scratch_folder(spark, "ingest")
     ingest(Snapshot(spark, folder).broker(), database, state, interval=UNTIL_CAUGHT_UP)
     transactions = database.read(TRANSACTIONS).select(
         F.lit(TRANSACTIONS.name).alias("table_name"),
@@ -107,12 +115,14 @@ UNION ALL
 SELECT 'blocks', hash, number, "timestamp", gas_used, NULL FROM {sql.valid_records(BLOCKS)}"""
 
 
-def ingest_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_restart_recovery(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
     """Load the transaction topic across an outage and an idle restart; returns the table.
 
     The load stops after the earlier half of the records, and the rest arrives while it is down.
     """
-    database, state = _new_warehouse(spark), scratch_folder(spark, "ingest")
+    database, state = database or _new_warehouse(spark), scratch_folder(spark, "ingest")
     broker = FolderBroker(spark, scratch_folder(spark, "topics"))
 
     def catch_up() -> None:

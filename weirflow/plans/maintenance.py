@@ -32,8 +32,7 @@ def backfill_missing_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Add the exported blocks that the history lacks; returns all blocks with their origin."""
     snapshot, path = Snapshot(spark, folder), scratch_folder(spark, "backfill")
     exported = read_export(spark, snapshot.unpack_export(BLOCKS), BLOCKS)
-    table = insert_missing(snapshot.blocks(), exported, BLOCKS, f"{path}/blocks", f"{path}/rejects")
-    return table.read()
+    return insert_missing(snapshot.blocks(), exported, BLOCKS, path).read()
 
 
 BACKFILL_MISSING_BLOCKS_SQL = f"""

@@ -52,13 +52,13 @@ def start(
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Fetch and parse a micro-batch only once, although several writes use it."""
-    batch.persist()
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute rows only once within the block, such as a micro-batch that two writes use."""
+    rows.persist()
     try:
         yield
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 def supervise(queries: Iterable[StreamingQuery]) -> None:

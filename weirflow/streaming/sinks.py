@@ -1,67 +1,77 @@
-"""Stored tables that a stream keeps current.
+"""The three ways in which a stream keeps a stored table current.
 
-Each lives in a folder of its own, as ``table`` and ``checkpoint``. Starting a sink on the same
+A view lives in a folder of its own, as ``table`` and ``checkpoint``. Starting it on the same
 folder again resumes it, and a micro-batch that is replayed after a crash changes nothing.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.operators.copies import latest
 from weirflow.sources.tables import KeyedTable, Table
 from weirflow.streaming import runner
-from weirflow.streaming.runner import DEFAULT_INTERVAL
 
 
 @dataclass(frozen=True)
-class LiveTable:
-    """A running query and the table that it writes, which can be read at any time."""
+class LiveView:
+    """Stores every row that `stream` emits, exactly once. Readers see them through `present`."""
 
-    query: StreamingQuery
-    table: Table
+    stream: DataFrame
+    present: Callable[[DataFrame], DataFrame] | None = field(default=None, kw_only=True)
 
-    def final_rows(self) -> DataFrame:
-        """Wait for the query to end, then read the table."""
-        runner.supervise([self.query])
-        return self.table.read()
+    _output_mode = "append"
 
+    def start(self, folder: str, interval: str | None = runner.DEFAULT_INTERVAL) -> StreamingQuery:
+        """Start keeping the view in `folder`, from the progress saved there, if any."""
+        table = self._table(f"{folder}/table")
 
-def append_rows(
-    stream: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
-) -> LiveTable:
-    """Store every row that the stream emits, exactly once."""
-    table = Table(stream.sparkSession, f"{folder}/table", stream.schema)
-    return LiveTable(runner.start(stream, table.write, f"{folder}/checkpoint", interval), table)
+        def store(batch: DataFrame, label: str) -> None:
+            table.write(self._changes(batch), label)
 
+        return runner.start(self.stream, store, f"{folder}/checkpoint", interval, self._output_mode)
 
-def keep_aggregate(
-    aggregate: DataFrame, keys: Sequence[str], folder: str, interval: str | None = DEFAULT_INTERVAL
-) -> LiveTable:
-    """Keep the current row of each group. A micro-batch writes only the groups that it changed."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys, aggregate.schema)
-    query = runner.start(aggregate, table.write, f"{folder}/checkpoint", interval, "update")
-    return LiveTable(query, table)
+    def read(self, folder: str) -> DataFrame:
+        """The view as of its last finished micro-batch, whichever application keeps it."""
+        rows = self._table(f"{folder}/table").read()
+        return self.present(rows) if self.present else rows
 
+    def catch_up(self, folder: str) -> DataFrame:
+        """Take in what has arrived since the saved progress, stop, and read the view."""
+        runner.supervise([self.start(folder, runner.UNTIL_CAUGHT_UP)])
+        return self.read(folder)
 
-def read_aggregate(spark: SparkSession, keys: Sequence[str], folder: str) -> DataFrame:
-    """The current rows of what `keep_aggregate` keeps in `folder`, running or not."""
-    return KeyedTable(spark, f"{folder}/table", keys).read()
+    def _table(self, path: str) -> Table:
+        return Table(self.stream.sparkSession, path, self.stream.schema)
 
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        return batch
 
-def keep_latest(
-    stream: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str],
-    folder: str,
-    interval: str | None = DEFAULT_INTERVAL,
-) -> LiveTable:
-    """Keep each key's row with the greatest `version`, in whatever order the versions come."""
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", keys, stream.schema, version)
 
-    def merge(batch: DataFrame, label: str) -> None:
-        table.write(latest(batch, keys, version), label)
+@dataclass(frozen=True)
+class AggregateView(LiveView):
+    """Keeps the current row of each group. A micro-batch writes only the groups that it changed."""
+
+    keys: Sequence[str]
+
+    _output_mode = "update"
+
+    def _table(self, path: str) -> Table:
+        return KeyedTable(self.stream.sparkSession, path, self.keys, self.stream.schema)
+
+
+@dataclass(frozen=True)
+class LatestView(LiveView):
+    """Keeps each key's row with the greatest `version`, in whatever order the versions come."""
+
+    keys: Sequence[str]
+    version: Sequence[str]
+
+    def _table(self, path: str) -> Table:
+        spark, schema = self.stream.sparkSession, self.stream.schema
+        return KeyedTable(spark, path, self.keys, schema, self.version)
 
-    return LiveTable(runner.start(stream, merge, f"{folder}/checkpoint", interval), table)
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        return latest(batch, self.keys, self.version)

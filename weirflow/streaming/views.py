@@ -1,27 +1,46 @@
-"""Live views: functions from streams of typed rows to the streams that the sinks store.
+"""Live views over streams of typed rows, such as those of `ingest.valid_rows`.
 
 All but `hourly_throughput` count a row however late it is. They set no watermark, so their state
 grows with the number of keys; it is partitioned over the cluster and kept on disk.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirflow.analytics.dashboards import Dashboard
 from weirflow.functions import clock
 from weirflow.functions import transactions as tx
 from weirflow.functions.amounts import mean, or_zero, total
 from weirflow.operators.copies import once
 from weirflow.operators.nearby import bundle_nearby
+from weirflow.schemas import ARRIVAL_ORDER, Dataset
+from weirflow.session import shuffle_width
+from weirflow.streaming.sinks import AggregateView, LatestView, LiveView
+
 
-SESSION_GAP = 30 * clock.MINUTE
+def live_dashboard(rows: DataFrame, dashboard: Dashboard) -> LiveView:
+    """A dashboard over every row, resent ones again. Its state is a few sums per day or hour."""
+    return AggregateView(dashboard.compute(rows), ["bucket_start"])
 
 
-def first_copies(rows: DataFrame) -> DataFrame:
+def first_copies(rows: DataFrame) -> LiveView:
     """Each hash once, however long after the first copy a repeat comes."""
-    return once(rows, *rows.columns)
+    return LiveView(once(rows, *rows.columns))
+
+
+def newest_versions(records: DataFrame, dataset: Dataset) -> LiveView:
+    """For each hash, the row of its newest decoded record, and its arrival as `updated_at`."""
+
+    def present(stored: DataFrame) -> DataFrame:
+        return stored.select(*dataset.columns, F.col("broker_time").alias("updated_at"))
+
+    versions = records.select(*dataset.columns, *ARRIVAL_ORDER)
+    return LatestView(versions, ["hash"], ARRIVAL_ORDER, present=present)
 
 
-def with_block_details(transactions: DataFrame, blocks: DataFrame, salts: int = 4) -> DataFrame:
+def with_block_details(transactions: DataFrame, blocks: DataFrame, salts: int = 4) -> LiveView:
     """Each transaction with its block's miner and base fee, emitted once both have arrived.
 
     A block's transactions mostly arrive together, so they wait for it in bundles, which takes a
@@ -42,11 +61,11 @@ def with_block_details(transactions: DataFrame, blocks: DataFrame, salts: int =
         .select(*block, "miner", "base_fee_per_gas", F.inline(F.arrays_zip("hash", "gas_price")))
     )
     tip = (F.col("gas_price") - or_zero("base_fee_per_gas")).alias("tip_per_gas")
-    return once(matched, "hash", *block, "gas_price", "miner", "base_fee_per_gas", tip)
+    return LiveView(once(matched, "hash", *block, "gas_price", "miner", "base_fee_per_gas", tip))
 
 
-def block_completeness(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Whether a block's header and all that it declares have arrived, keyed by `block_hash`.
+def block_completeness(transactions: DataFrame, blocks: DataFrame) -> LiveView:
+    """Per block, whether its header and all the transactions that it declares have arrived.
 
     Both inputs need `broker_time`. A resent record counts as an arrival, not as a transaction.
     """
@@ -68,19 +87,20 @@ def block_completeness(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
         .when(count > declared, "excess")
         .otherwise("complete")
     )
-    return events.groupBy("block_hash").agg(
+    statuses = events.groupBy("block_hash").agg(
         count.alias("seen_count"),
         declared.alias("declared_count"),
         status.alias("status"),
         F.max("broker_time").alias("last_arrival"),
     )
+    return AggregateView(statuses, ["block_hash"])
 
 
 def sliding_gas_price(
     transactions: DataFrame, length: str = "1 hour", step: str = "10 minutes"
-) -> DataFrame:
-    """Counts, failures and prices per overlapping window, keyed by `window_start`."""
-    return (
+) -> LiveView:
+    """Transactions, failures and gas prices in overlapping windows."""
+    windows = (
         once(transactions, "block_timestamp", "gas_price", "receipt_status")
         .groupBy(F.window("block_timestamp", length, step)["start"].alias("window_start"))
         .agg(
@@ -91,16 +111,18 @@ def sliding_gas_price(
             mean("gas_price").alias("avg_price"),
         )
     )
+    return AggregateView(windows, ["window_start"])
 
 
-def sender_activity(transactions: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each sender's totals per `slot` of the clock, keyed by (from_address, slot).
+def sender_sessions(transactions: DataFrame, gap: int = 30 * clock.MINUTE) -> LiveView:
+    """Each sender's bursts of activity, within which no pause is longer than `gap`.
 
-    A slot is as long as the session gap, so it never spans two sessions. A late row changes just
-    its slot, where it could make stored sessions merge, and a busy sender is many small keys.
+    What is stored are totals per sender and slot of the clock; reading joins them into sessions.
+    A slot is as long as the gap, so it never spans two sessions. A late row changes just its slot,
+    where it could make stored sessions merge, and a busy sender is many small keys.
     """
     fee = tx.fee().alias("fee")
-    return (
+    slots = (
         once(transactions, "from_address", "block_timestamp", "receipt_status", fee)
         .groupBy("from_address", clock.period_start("block_timestamp", gap).alias("slot"))
         .agg(
@@ -111,14 +133,14 @@ def sender_activity(transactions: DataFrame, gap: int = SESSION_GAP) -> DataFram
             total("fee").alias("fee_wei"),
         )
     )
+    return AggregateView(slots, ["from_address", "slot"], present=partial(_sessions, gap=gap))
 
 
-def sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """The current sessions in a stored `sender_activity`: bursts with no pause over `gap`."""
+def _sessions(slots: DataFrame, gap: int) -> DataFrame:
     in_order = Window.partitionBy("from_address").orderBy("slot")
     pause = clock.micros_between(F.lag("last_at").over(in_order), "first_at")
     return (
-        activity.withColumn("breaks", pause > gap)
+        slots.withColumn("breaks", pause > gap)
         .withColumn("session", F.count_if("breaks").over(in_order))
         .groupBy("from_address", "session")
         .agg(
@@ -130,11 +152,11 @@ def sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
-def sender_totals(transactions: DataFrame) -> DataFrame:
-    """Each sender's activity, spending and latest transaction, keyed by `from_address`."""
+def sender_totals(transactions: DataFrame) -> LiveView:
+    """Each sender's activity, spending and latest transaction."""
     sent = F.when(~tx.failed(), F.col("value")).alias("sent")
     last = F.max(F.struct(*tx.CHAIN_ORDER))
-    return (
+    senders = (
         once(transactions, "from_address", "nonce", *tx.CHAIN_ORDER, sent, tx.fee().alias("fee"))
         .groupBy("from_address")
         .agg(
@@ -146,34 +168,41 @@ def sender_totals(transactions: DataFrame) -> DataFrame:
             last["block_timestamp"].alias("last_at"),
         )
     )
+    return AggregateView(senders, ["from_address"])
 
 
 def known_addresses(history: DataFrame) -> DataFrame:
-    """Every `address` that has sent or received in a stored history. Store it for `new_senders`."""
+    """Every `address` that has sent or received in a stored history.
+
+    It is partitioned and sorted like the state of `new_senders`. Keep it cached while that view
+    runs, and no micro-batch has to shuffle it.
+    """
     parties = history.select(F.explode(F.array("from_address", "to_address")).alias("address"))
-    return parties.dropna().distinct()
+    known = parties.dropna().distinct().repartition(shuffle_width(history.sparkSession), "address")
+    return known.sortWithinPartitions("address")
 
 
-def new_senders(transactions: DataFrame, known: DataFrame) -> DataFrame:
-    """The first transaction of every sender that is not known, keyed by `from_address`."""
+def new_senders(transactions: DataFrame, known: DataFrame) -> LiveView:
+    """The first transaction of every sender that is not among the `known_addresses`."""
     first = F.min(F.struct(*tx.CHAIN_ORDER))
     senders = transactions.groupBy("from_address").agg(
         first["block_timestamp"].alias("first_at"), first["hash"].alias("first_hash")
     )
     # Catalyst would move an anti join ahead of the aggregation, where a busy sender is a hot key.
     matched = senders.join(known, senders["from_address"] == known["address"], "left")
-    return matched.where(F.col("address").isNull()).drop("address")
+    return AggregateView(matched.where(F.col("address").isNull()).drop("address"), ["from_address"])
 
 
-def hourly_throughput(transactions: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Transactions and gas per hour, keyed by `bucket_start`, in state that does not grow.
+def hourly_throughput(transactions: DataFrame, lateness: str = "1 hour") -> LiveView:
+    """Transactions and gas per hour, in state that does not grow with the history.
 
     An hour is closed once it is more than `lateness` behind the newest event of an earlier
     micro-batch. Its stored row is then final, and rows that still come for it are dropped.
     """
-    return (
+    hours = (
         transactions.withWatermark("block_timestamp", lateness)
         .groupBy(F.window("block_timestamp", "1 hour"))
         .agg(F.count("*").alias("tx_count"), or_zero(F.sum("receipt_gas_used")).alias("gas_used"))
         .select(F.col("window.start").alias("bucket_start"), "tx_count", "gas_used")
     )
+    return AggregateView(hours, ["bucket_start"])
