@@ -25,6 +25,7 @@ MALFORMED = [
     GOOD + GOOD,
     GOOD.replace('"', "'"),
     GOOD.replace("21000", "true")[:-5],
+    GOOD.replace('alice"', "alice\n"),
     GOOD.encode().replace(b"alice", b"\xff\xfe"),
 ]
 
@@ -80,6 +81,11 @@ def test_what_is_not_one_json_object_gives_only_nulls(spark):
     assert decoded(spark, None, "", *MALFORMED) == [{}] * (len(MALFORMED) + 2)
 
 
+def test_a_payload_cut_anywhere_gives_only_nulls(spark):
+    whole = json_text({**transaction("a"), "relay": {"hops": [1, 2]}})
+    assert not any(decoded(spark, *(whole[:length] for length in range(len(whole)))))
+
+
 def test_rejections_keep_the_bytes_and_give_the_reason(spark):
     incomplete = json_text(transaction("a", nonce=None, block_hash=None))
     messages = as_records(spark, [GOOD, None, "", incomplete, "{}", *MALFORMED])

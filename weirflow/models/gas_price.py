@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirflow.analytics.fees import hourly_median_price
@@ -16,18 +16,19 @@ from weirflow.scratch import ScratchTable
 MIN_TRAINING_HOURS = 48
 
 # The daily cycle is modelled by waves with these numbers of peaks per day.
-_HARMONICS = (1, 2)
+_PEAKS = (1, 2)
 
 
 def hourly_forecasts(transactions: DataFrame) -> DataFrame:
     """The actual, previous and forecast median price in gwei, per hour of the last three days.
 
-    Prices follow a daily cycle and fall back after spikes. So the change in log price since the
-    previous priced hour is regressed on that hour's level and on the time of day at both hours,
-    using the days before. With too few of those, the forecast is the previous price.
+    Prices follow a daily cycle, keep their direction for a while and fall back after spikes. So
+    the change in log price since the previous priced hour is regressed on that hour's level, trend
+    and closing price, and on the time of day at both hours, using the days before. With too few of
+    those, the forecast is the previous price.
     """
-    series = _with_history(hourly_median_price(transactions))
-    hours = ScratchTable(series, "hours", latest=F.max("day"))
+    prices = hourly_median_price(transactions).join(_closing_prices(transactions), "bucket_start")
+    hours = ScratchTable(_with_history(prices), "hours", latest=F.max("day"))
     is_held_out = F.col("day") >= first_held_out_day(hours.measured["latest"])
     rows = hours.rows.withColumn("features", array_to_vector(F.col("features")))
     past, held_out = rows.where(~is_held_out).dropna(), rows.where(is_held_out)
@@ -45,21 +46,36 @@ def hourly_forecasts(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _with_history(medians: DataFrame) -> DataFrame:
+def _closing_prices(transactions: DataFrame) -> DataFrame:
+    """The lowest price that each hour's last block accepted."""
+    last = F.min_by("gas_price", F.struct(-F.unix_micros("block_timestamp"), "gas_price"))
+    return (
+        transactions.where(F.col("gas_price").isNotNull())
+        .groupBy(clock.utc_hour("block_timestamp").alias("bucket_start"))
+        .agg(last.alias("closing_price"))
+    )
+
+
+def _with_history(prices: DataFrame) -> DataFrame:
     """Add what earlier hours and the clock say about each hour."""
     # One row per hour, so this window is bounded by the calendar.
     in_order = Window.orderBy("bucket_start")
+
+    def before(value: Column, hours: int = 1) -> Column:
+        return F.lag(value, hours).over(in_order)
+
     price = F.col("median_price") / WEI_PER_GWEI
-    previous = F.lag(price).over(in_order)
+    level = F.log1p(price)
+    # One block can be far off, so the closing price's say is bounded.
+    close = F.tanh(F.log1p(F.col("closing_price") / WEI_PER_GWEI) - level)
     now = F.unix_micros("bucket_start") % clock.DAY * (2 * math.pi / clock.DAY)
-    then = F.lag(now).over(in_order)
-    waves = [wave(k * time) for time in (now, then) for k in _HARMONICS for wave in (F.sin, F.cos)]
-    features = [F.coalesce(term, F.lit(0.0)) for term in (F.log1p(previous), *waves)]
-    return medians.select(
+    terms = [before(level), before(level) - before(level, 2), before(close)]
+    terms += [f(k * time) for time in (now, before(now)) for k in _PEAKS for f in (F.sin, F.cos)]
+    return prices.select(
         "bucket_start",
         clock.utc_date("bucket_start").alias("day"),
         price.alias("actual_gwei"),
-        previous.alias("previous_gwei"),
-        (F.log1p(price) - F.log1p(previous)).alias("change"),
-        F.array(*features).alias("features"),
+        before(price).alias("previous_gwei"),
+        (level - before(level)).alias("change"),
+        F.array(*(F.coalesce(term, F.lit(0.0)) for term in terms)).alias("features"),
     )

@@ -13,7 +13,11 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "ignoreNullFields": "true",
 }
-_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_READ_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "doubtful",
+}
 
 
 def record_key() -> Column:
@@ -33,19 +37,29 @@ def as_text(column: str) -> Column:
 
 
 def _parse_object(text: Column, fields: list[StructField]) -> Column:
-    """Parse a JSON object into the struct (row, end); `end` is true if nothing follows it.
+    """Parse a JSON object into the member `row` of a struct that `_is_object` can vouch for.
 
     `from_json` ignores what follows an object and cannot tell ``{}`` from garbage. Parsing the
     text as the first of two members of an outer object settles both.
     """
     outer = F.concat(F.lit('{"row":'), text, F.lit(',"end":true}'))
-    schema = StructType().add("row", StructType(fields)).add("end", "boolean")
+    schema = StructType().add("row", StructType(fields)).add("end", "boolean").add("doubtful", TEXT)
     return F.from_json(outer, schema, _READ_OPTIONS)
 
 
+def _is_object(parsed: Column | DataFrame) -> Column:
+    """Whether the parsed text was exactly one JSON object.
+
+    The reader passes over an ill-typed field and some broken strings alike, so the few texts that
+    it had doubts about are checked again for their syntax alone.
+    """
+    sound = parsed["doubtful"].isNull() | F.json_object_keys(parsed["doubtful"]).isNotNull()
+    return parsed["end"] & parsed["row"].isNotNull() & sound
+
+
 def _field(field: StructField) -> Column:
     """A parsed field, held to its type where the JSON reader is lenient."""
-    value = F.when(F.col("end"), F.col("row")[field.name])
+    value = F.col(f"row.{field.name}")
     if field.dataType == TIME:
         return parse_time(value)
     if field.dataType == WEI:
@@ -64,7 +78,7 @@ def decode_nested(
     """The records of a dataset's topic, each with its payload as the typed struct `row`.
 
     Fields bind by exact name. A missing or ill-typed one is null, and a payload that is not a
-    JSON object gives only nulls. Naming the `optional` columns that are needed lets the parser
+    JSON object gives a null row. Naming the `optional` columns that are needed lets the parser
     skip the others, call data above all.
     """
     fields = dataset.fields(optional)
@@ -72,7 +86,7 @@ def decode_nested(
     own = records.where(F.col("topic") == dataset.topic)
     parsed = own.select("*", flatten(_parse_object(as_text("payload"), wire)))
     row = F.struct(*(_field(field).alias(field.name) for field in fields))
-    return parsed.select(*records.columns, row.alias("row"))
+    return parsed.select(*records.columns, F.when(_is_object(parsed), row).alias("row"))
 
 
 def decode(records: DataFrame, dataset: Dataset, optional: list[str] | None = None) -> DataFrame:
@@ -93,8 +107,7 @@ def screen(records: DataFrame, dataset: Dataset, optional: list[str] | None = No
     A rejection holds the record with its position and bytes, and says why it cannot be loaded.
     """
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")
-    parsed = _parse_object(as_text("payload"), [StructField("hash", TEXT)])
-    is_object = parsed["end"] & parsed["row"].isNotNull()
+    is_object = _is_object(_parse_object(as_text("payload"), [StructField("hash", TEXT)]))
     reason = F.when(size == 0, "empty").when(is_object, "missing_required").otherwise("malformed")
     rejection = F.struct(
         *RECORD_SCHEMA.fieldNames(),
