@@ -65,6 +65,11 @@ def test_two_passes_share_one_scan(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("name", ["cumulative_gas_audit", "sender_nonce_audit"])
+def test_without_hot_keys_all_steps_share_one_shuffle(plan_of, name):
+    assert plan_of(name).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["missing_block_ranges", "round_trip_transfers", "late_record_audit"]
 )

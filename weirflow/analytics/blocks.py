@@ -17,8 +17,9 @@ def miner_shares(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per day and miner: blocks, empty blocks, share of the day, rank and tips earned."""
     # Tips are fees minus gas times the base fee, so transactions are summed before the join.
     receipts = transactions.dropna(subset=["receipt_gas_used", "gas_price"])
+    by_block = HotKeys.of(receipts, "block_hash").colocate(receipts, "block_hash")
     takings = (
-        once(receipts, "block_hash", "receipt_gas_used", "gas_price")
+        once(by_block, "block_hash", "receipt_gas_used", "gas_price")
         .groupBy(F.col("block_hash").alias("hash"))
         .agg(total(fee()).alias("fees"), total("receipt_gas_used").alias("gas"))
     )

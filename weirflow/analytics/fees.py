@@ -21,9 +21,11 @@ def fee_breakdown(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
 
     Blocks from before the base fee burn nothing. Without its block the split is unknown.
     """
-    paid = once(transactions, "hash", "block_hash", "block_number", "receipt_gas_used", "gas_price")
+    hot = HotKeys.of(transactions, "block_hash")
+    by_block = hot.colocate(transactions, "block_hash")
+    paid = once(by_block, "hash", "block_hash", "block_number", "receipt_gas_used", "gas_price")
     headers = once(blocks, "hash", "miner", or_zero("base_fee_per_gas").alias("base_fee"))
-    joined = HotKeys.of(transactions, "block_hash").join(
+    joined = hot.join(
         paid, headers.withColumnRenamed("hash", "block_hash"), ["block_hash"], "hash", "left"
     )
     return joined.select(

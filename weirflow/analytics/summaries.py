@@ -58,7 +58,7 @@ def heavy_recipients(transactions: DataFrame, one_in: int = 200) -> DataFrame:
     """
     recipient = F.col("to_address")
     received = transactions.where(recipient.isNotNull())
-    candidates = frequent_values(received, recipient, 1 / (2 * one_in))
+    candidates = frequent_values(received, recipient, 1 / one_in)
     candidate = F.when(recipient.isin(candidates), recipient).alias("to_address")
     counts = received.groupBy(candidate).agg(F.count("*").alias("estimated_count"))
     return counts.withColumn("total_count", F.expr("sum(estimated_count) OVER ()")).where(

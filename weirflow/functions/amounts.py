@@ -56,12 +56,16 @@ def power_of_ten_below(amount: Column) -> Column:
 def fits_double(amount: Column) -> Column:
     """Whether some 64-bit float equals a non-negative whole amount: its odd part is below 2^53.
 
-    The amount is first divided by a power of two that leaves about 58 bits. A remainder already
-    means too many significant bits, and the quotient is small enough for bitwise operators.
+    An amount beyond 64 bits is first divided by a power of two that leaves about 58 of them. A
+    remainder already means too many significant bits, and the quotient suits bitwise operators.
     """
-    surplus = F.greatest(F.floor(F.log2(amount.cast("double"))) - 57, F.lit(0))
+
+    def fits(number: Column) -> Column:
+        lowest_bit = F.greatest(number.bitwiseAND(-number), F.lit(1))
+        return F.call_function("div", number, lowest_bit) < 2**53
+
+    surplus = F.floor(F.log2(amount.cast("double"))) - 57
     half = F.floor(surplus / 2)
     scale = exact(F.pow(2, half).cast("long")) * exact(F.pow(2, surplus - half).cast("long"))
-    leading = F.call_function("div", amount, scale)
-    odd_part = F.call_function("div", leading, F.greatest(leading.bitwiseAND(-leading), F.lit(1)))
-    return (amount % scale == 0) & (odd_part < 2**53)
+    large_fits = (amount % scale == 0) & fits(F.call_function("div", amount, scale))
+    return F.when(amount < 2**62, fits(amount.cast("long"))).otherwise(large_fits)

@@ -48,7 +48,7 @@ def failure_probabilities(transactions: DataFrame, iterations: int = 20) -> Data
         model.save(path)
         described = with_feature_vector(held_out.withColumns(features), list(features))
         held_out = LogisticRegressionModel.load(path).transform(described)
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = F.bround(vector_to_array(F.col("probability"))[1], 6)
     return held_out.select(
         "hash", F.col("outcome").alias("failed"), probability.alias("failure_probability")
     )

@@ -15,6 +15,9 @@ from weirflow.scratch import ScratchTable
 
 MIN_TRAINING_HOURS = 48
 
+# However unlike the past an hour is, its forecast is at most this multiple of the previous price.
+MAX_RISE = 100
+
 # The daily cycle is modelled by waves with these numbers of peaks per day.
 _PEAKS = (1, 2)
 
@@ -36,7 +39,8 @@ def hourly_forecasts(transactions: DataFrame) -> DataFrame:
     change = F.lit(0.0)
     if past.count() >= MIN_TRAINING_HOURS:
         model = LinearRegression(labelCol="change", regParam=0.001, solver="normal").fit(past)
-        held_out, change = model.transform(held_out), F.col("prediction")
+        held_out = model.transform(held_out)
+        change = F.least(F.col("prediction"), F.lit(math.log(MAX_RISE)))
     forecast = F.col("previous_gwei") * F.exp(change)
     return held_out.select(
         "bucket_start",

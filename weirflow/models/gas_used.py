@@ -50,5 +50,5 @@ def gas_estimates(transactions: DataFrame, iterations: int = 20) -> DataFrame:
         held_out, most = model.transform(described), F.lit(cases.measured["most"])
         estimate = F.greatest(F.least(F.expm1("prediction"), most), F.lit(0))
     return held_out.select(
-        "hash", F.col("outcome").alias("actual_gas"), estimate.cast("double").alias("predicted_gas")
+        "hash", F.col("outcome").alias("actual_gas"), F.rint(estimate).alias("predicted_gas")
     )

@@ -1,5 +1,6 @@
 """Finding the keys that would overload one task, and joining without letting them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,18 +27,25 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
-    """At most 1/share values, among them every one that more than `share` of the rows have.
+    """Every value that at least `share` of the rows have, and none that less than half of it have.
 
-    One pass without a shuffle (Karp, Shenker and Papadimitriou, 2003).
+    One pass that keeps a fixed number of counters (Misra and Gries, 1982). The counts that they
+    give are never too low, and too high by less than a third of `share`.
     """
     summaries = _SUMMARIES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    values = rows.select(value.alias("value")).coalesce(summaries)
-    return values.stat.freqItems(["value"], share).first()[0]
+    most, counters = math.ceil(2 / share), math.ceil(8 / share)
+    leaders, count = (
+        rows.select(value.alias("value"))
+        .coalesce(summaries)
+        .agg(F.expr(f"approx_top_k(value, {most}, {counters})"), F.count("*"))
+        .first()
+    )
+    return [leader for leader, estimate in leaders if estimate >= math.floor(share * count)]
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The fingerprints of the keys that may be hot. Listing a cold key costs a little work only."""
+    """The fingerprints of a table's hot keys. They affect the cost of a join, never its result."""
 
     fingerprints: Sequence[int]
     salts: int
@@ -55,6 +63,13 @@ class HotKeys:
     def contain(self, *keys: Column | str) -> Column:
         return F.xxhash64(*keys).isin(list(self.fingerprints))
 
+    def colocate(self, rows: DataFrame, key: str) -> DataFrame:
+        """Partition by the key if none is hot, so that later steps on it share this one shuffle.
+
+        Otherwise each step is left to shuffle for itself, having first reduced its rows.
+        """
+        return rows if self.fingerprints else rows.repartition(key)
+
     def spread(self, facts: DataFrame, keys: Sequence[str], by: Column | str) -> DataFrame:
         """Add a salt that scatters a hot key's rows. It is a hash, so retried tasks repeat it."""
         salt = F.pmod(F.hash(by), F.lit(self.salts))

@@ -31,7 +31,7 @@ def _paced_feed(snapshot: Snapshot, dataset: Dataset) -> Feed:
     """A feed of the dataset's export that is through after about `INCREMENTS` increments."""
     share = math.ceil(snapshot.export_lines(dataset).count() / INCREMENTS)
     path = snapshot.unpack_export(dataset, min(share, LINES_PER_FILE))
-    file_count = len(files.glob(snapshot.spark, f"{path}/*/part-*"))
+    file_count = len(files.glob(snapshot.spark, f"{path}/part-*"))
     return Feed(dataset, path, max(1, math.ceil(file_count / INCREMENTS)))
 
 

@@ -64,10 +64,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
-def write_lines(lines: DataFrame, folder: str, lines_per_file: int) -> None:
-    """Unpack archived lines into a new export folder, as files of bounded length."""
-    writer = lines.select("line").write.option("maxRecordsPerFile", lines_per_file)
-    writer.text(f"{folder}/lines{SUFFIX}")
+def write_lines(lines: DataFrame, folder: str, lines_per_file: int) -> str:
+    """Unpack archived lines below a new folder, in files of bounded length; returns the export."""
+    path = f"{folder}/lines{SUFFIX}"
+    lines.select("line").write.option("maxRecordsPerFile", lines_per_file).text(path)
+    return path
 
 
 def is_blank() -> Column:

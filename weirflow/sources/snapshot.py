@@ -59,5 +59,4 @@ class Snapshot:
     def unpack_export(self, dataset: Dataset, lines_per_file: int = LINES_PER_FILE) -> str:
         """Write a dataset's lines back out as CSV files on shared storage; returns their folder."""
         folder = scratch_folder(self.spark, f"{dataset.name}-export")
-        exports.write_lines(self.export_lines(dataset), folder, lines_per_file)
-        return folder
+        return exports.write_lines(self.export_lines(dataset), folder, lines_per_file)

@@ -14,9 +14,9 @@ def replay_in_waves(records: DataFrame, broker: FolderBroker, waves: int) -> Ite
     Every record of a wave arrived strictly later than all records of the waves before it.
     """
     arrival = F.unix_millis("broker_time")
-    shares = [(wave + 1) / waves for wave in range(waves)]
-    ends = records.agg(F.percentile_approx(arrival, shares)).first()[0] or [0] * waves
-    for wave, end in enumerate(ends):
-        after_previous = arrival > ends[wave - 1] if wave else F.lit(True)
-        broker.mirror(records.where(after_previous & (arrival <= end)))
+    shares = [wave / waves for wave in range(1, waves + 1)]
+    ends = records.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    own_wave = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    for wave in range(waves):
+        broker.mirror(records.where(own_wave == wave))
         yield wave

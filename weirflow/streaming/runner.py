@@ -18,14 +18,16 @@ BatchWriter = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.1
 
-# State is kept on the executors' disks, as it can outgrow their heaps, and is saved as changes.
-# Counting its rows for the progress report would cost a read before every write.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # State is kept on the executors' disks, as it can outgrow their heaps, and saved as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A cached micro-batch lives for seconds and is mostly hashes, which do not compress.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -47,7 +49,7 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(deliver).outputMode(output_mode).trigger(**trigger)
     width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-    with default_settings(spark, {**_STATE_SETTINGS, **width}):
+    with default_settings(spark, {**_STREAM_SETTINGS, **width}):
         return writer.start(checkpointLocation=checkpoint)
 
 
