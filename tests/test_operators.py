@@ -37,7 +37,8 @@ def test_copies_complete_each_other(spark):
 def test_a_hot_key_is_spread_over_all_salts(skewed):
     hot = HotKeys.of(skewed, "key")
     sizes = rows_of(hot.spread(skewed, ["key"], "id").groupBy("key", SALT).count().select("count"))
-    assert max(sizes)[0] < 2 * 3000 / hot.salts
+    (salts,) = hot.salts.values()
+    assert salts > 4 and max(sizes)[0] < 2 * 3000 / salts
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -50,8 +51,8 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
 def test_small_tables_are_not_searched_for_hot_keys(spark):
     session = spark.newSession()
     session.conf.unset("spark.weirflow.hotKeys.minBytes")
-    assert not HotKeys.of(session.range(100), F.lit(0)).fingerprints
-    assert HotKeys.of(session.range(10**6), F.lit(0)).fingerprints
+    assert not HotKeys.of(session.range(100), F.lit(0)).salts
+    assert HotKeys.of(session.range(10**6), F.lit(0)).salts
 
 
 def test_nearby_repeats_shrink_without_losing_a_key(skewed):

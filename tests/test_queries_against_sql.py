@@ -1,6 +1,7 @@
 """Every query that has an SQL statement beside it must give the same rows as that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,10 +15,18 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if STATEMENTS[name]])
-@pytest.mark.parametrize("snapshot", ["sample", "awkward_snapshot", "empty_snapshot"])
-def test_query_matches_its_statement(spark, request, name, snapshot):
-    folder = request.getfixturevalue(snapshot)
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_statement(spark, sample, awkward_snapshot, empty_snapshot, name):
+    def check(folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    # Each of the three keeps about one core busy, so they run side by side.
+    with ThreadPoolExecutor() as pool:
+        on_sample = pool.submit(check, sample)
+        on_awkward_rows = pool.submit(check, awkward_snapshot)
+        on_no_rows = pool.submit(check, empty_snapshot)
+    on_sample.result()
+    on_awkward_rows.result()
+    on_no_rows.result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not STATEMENTS[name]])

@@ -9,7 +9,7 @@ from weirflow.functions.clock import utc_date
 from weirflow.operators.copies import once
 from weirflow.operators.overlap import most_similar_sets
 from weirflow.operators.ranking import top
-from weirflow.operators.skew import HotKeys, each_copy, join_periods
+from weirflow.operators.skew import HotKeys, each_copy
 from weirflow.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def top_gas_consumers(transactions: DataFrame, k: int = 10) -> DataFrame:
     )
     days = recipients.groupBy("block_date").agg(total("gas_used").alias("day_gas"))
     leaders = top(recipients, ["block_date"], [F.desc("gas_used"), "to_address"], k)
-    return join_periods(leaders, days, ["block_date"]).select(
+    return leaders.join(days, "block_date").select(
         "block_date",
         "place",
         "to_address",

@@ -155,7 +155,7 @@ def cost_cube(transactions: DataFrame) -> DataFrame:
         .select(*labels, *measures)
     )
     senders = _senders_per_cell(rows).select(*labels, "sender_count")
-    return join_periods(sums, senders, list(dimensions)).select(
+    return sums.join(senders, list(dimensions)).select(
         *dimensions, "tx_count", "sender_count", "fee_wei", "value_wei"
     )
 

@@ -99,8 +99,12 @@ def address_communities(transactions: DataFrame) -> DataFrame:
 
     Every payment weighs the same, so that one large transfer does not outweigh a regular trade.
     """
-    payments = once(payment_edges(transactions), "source", "target")
-    found = louvain_communities(payments.withColumn("weight", F.lit(1))).toDF("address", "label")
+    edges = payment_edges(transactions)
+    # The search runs on 64-bit hashes. At worst, a collision puts two addresses in one community.
+    ends = (F.xxhash64(end).alias(end) for end in ("source", "target"))
+    labels = louvain_communities(once(edges, *ends, F.lit(1).alias("weight"))).toDF("node", "label")
+    addresses = edges.select(F.explode(F.array("source", "target")).alias("address")).distinct()
+    found = addresses.join(labels, F.xxhash64("address") == F.col("node")).drop("node")
     measures = {"community": F.min("address"), "community_size": F.count("*")}
     named = with_group_measures(materialize(found, "communities"), "label", "address", **measures)
     return named.drop("label")

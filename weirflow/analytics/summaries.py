@@ -8,7 +8,7 @@ from weirflow.functions.amounts import in_ether
 from weirflow.functions.clock import utc_date
 from weirflow.operators.copies import once
 from weirflow.operators.ranking import top
-from weirflow.operators.skew import frequent_values, join_periods
+from weirflow.operators.skew import frequent_values
 
 # 2^14 registers take 16 KiB and give a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -59,7 +59,7 @@ def heavy_recipients(transactions: DataFrame, one_in: int = 200) -> DataFrame:
     recipient = F.col("to_address")
     received = transactions.where(recipient.isNotNull())
     candidates = frequent_values(received, recipient, 1 / one_in)
-    candidate = F.when(recipient.isin(candidates), recipient).alias("to_address")
+    candidate = F.when(recipient.isin(list(candidates)), recipient).alias("to_address")
     counts = received.groupBy(candidate).agg(F.count("*").alias("estimated_count"))
     return counts.withColumn("total_count", F.expr("sum(estimated_count) OVER ()")).where(
         recipient.isNotNull() & (F.col("estimated_count") * one_in >= F.col("total_count"))
@@ -76,5 +76,5 @@ def stratified_sample(transactions: DataFrame, size: int = 50) -> DataFrame:
     rows = once(transactions, "hash", day, tx.kind().alias("kind"), *shown)
     populations = rows.groupBy(*stratum).agg(F.count("*").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(size))
-    sample = join_periods(top(rows, stratum, ["hash"], size), populations, stratum)
+    sample = top(rows, stratum, ["hash"], size).join(populations, stratum)
     return sample.select("hash", *stratum, *shown, weight.alias("weight"))

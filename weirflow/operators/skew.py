@@ -1,7 +1,7 @@
 """Finding the keys that would overload one task, and joining without letting them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +16,10 @@ SALT = "_salt"
 _MIN_HOT_SHARE, _MAX_HOT_SHARE = 0.001, 0.05
 
 _SUMMARIES_PER_CORE = 4
+_SALTS_PER_PARTITION = 4
 
-# A setting and its default: keys that take fewer bytes than this fit any task and are not scanned.
-_MIN_BYTES = ("spark.weirflow.hotKeys.minBytes", str(1 << 20))
+# Keys that together take fewer bytes than this setting says fit any task, and are not scanned.
+MIN_BYTES_SETTING, DEFAULT_MIN_BYTES = "spark.weirflow.hotKeys.minBytes", 1 << 20
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -26,11 +27,11 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
+def frequent_values(rows: DataFrame, value: Column, share: float) -> dict:
     """Every value that at least `share` of the rows have, and none that less than half of it have.
 
-    One pass that keeps a fixed number of counters (Misra and Gries, 1982). The counts that they
-    give are never too low, and too high by less than a third of `share`.
+    One pass with a fixed number of counters (Misra and Gries, 1982). Each value is mapped to its
+    estimated share, which is never too low, and too high by less than a third of `share`.
     """
     summaries = _SUMMARIES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     most, counters = math.ceil(2 / share), math.ceil(8 / share)
@@ -40,45 +41,48 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
         .agg(F.expr(f"approx_top_k(value, {most}, {counters})"), F.count("*"))
         .first()
     )
-    return [leader for leader, estimate in leaders if estimate >= math.floor(share * count)]
+    return {leader: seen / count for leader, seen in leaders if seen >= math.floor(share * count)}
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The fingerprints of a table's hot keys. They affect the cost of a join, never its result."""
+    """A table's hot keys. They affect the cost of a join, never its result.
 
-    fingerprints: Sequence[int]
-    salts: int
+    `salts` maps the hash of each to the number of pieces that it is cut into. That is proportional
+    to its share, so all keys together have only a few pieces per shuffle partition.
+    """
+
+    salts: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: Column | str) -> "HotKeys":
         """Scan the key columns. Pass the plain table, so that no shuffle is computed twice."""
-        spark = rows.sparkSession
+        spark, key = rows.sparkSession, F.xxhash64(*keys)
+        min_bytes = int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES)))
+        if _estimated_bytes(rows.select(key)) < min_bytes:
+            return cls({})
         width = shuffle_width(spark)
-        if _estimated_bytes(rows.select(F.xxhash64(*keys))) < int(spark.conf.get(*_MIN_BYTES)):
-            return cls([], 1)
-        share = min(max(1 / width, _MIN_HOT_SHARE), _MAX_HOT_SHARE)
-        return cls(sorted(frequent_values(rows, F.xxhash64(*keys), share)), 2 * width)
+        shares = frequent_values(rows, key, min(max(1 / width, _MIN_HOT_SHARE), _MAX_HOT_SHARE))
+        pieces = _SALTS_PER_PARTITION * width
+        return cls({value: math.ceil(share * pieces) for value, share in shares.items()})
 
     def contain(self, *keys: Column | str) -> Column:
-        return F.xxhash64(*keys).isin(list(self.fingerprints))
+        return F.xxhash64(*keys).isin(list(self.salts))
 
     def colocate(self, rows: DataFrame, key: str) -> DataFrame:
         """Partition by the key if none is hot, so that later steps on it share this one shuffle.
 
         Otherwise each step is left to shuffle for itself, having first reduced its rows.
         """
-        return rows if self.fingerprints else rows.repartition(key)
+        return rows if self.salts else rows.repartition(key)
 
     def spread(self, facts: DataFrame, keys: Sequence[str], by: Column | str) -> DataFrame:
         """Add a salt that scatters a hot key's rows. It is a hash, so retried tasks repeat it."""
-        salt = F.pmod(F.hash(by), F.lit(self.salts))
-        return facts.withColumn(SALT, F.when(self.contain(*keys), salt).otherwise(0))
+        return facts.withColumn(SALT, F.pmod(F.hash(by), self._salts_of(keys)))
 
     def replicate(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Repeat a hot key's rows for every salt; other rows stay single."""
-        last = F.when(self.contain(*keys), self.salts - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        """Repeat a hot key's rows for each of its salts; other rows stay single."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of(keys) - 1)))
 
     def join(
         self,
@@ -89,11 +93,18 @@ class HotKeys:
         how: str = "inner",
     ) -> DataFrame:
         """An inner or left join in which the facts of a hot key are divided by `spread_by`."""
-        if not self.fingerprints:
+        if not self.salts:
             return facts.join(lookup, list(keys), how)
         salted = self.spread(facts, keys, spread_by)
         return salted.join(self.replicate(lookup, keys), [*keys, SALT], how).drop(SALT)
 
+    def _salts_of(self, keys: Sequence[str]) -> Column:
+        if not self.salts:
+            return F.lit(1)
+        table = F.create_map(*(F.lit(number) for entry in self.salts.items() for number in entry))
+        # Never null, or the optimizer would add a filter that evaluates it a second time.
+        return F.coalesce(F.when(self.contain(*keys), table[F.xxhash64(*keys)]), F.lit(1))
+
 
 def each_copy() -> Column:
     """What to spread rows by before repeats are removed, which the hash alone keeps together."""

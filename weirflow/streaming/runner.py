@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ UNTIL_CAUGHT_UP = None
 BatchWriter = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.1
+_STARTING = Lock()
 
 _STREAM_SETTINGS = {
     # State is kept on the executors' disks, as it can outgrow their heaps, and saved as changes.
@@ -49,7 +51,8 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(deliver).outputMode(output_mode).trigger(**trigger)
     width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-    with default_settings(spark, {**_STREAM_SETTINGS, **width}):
+    # A query copies the session's settings as it starts, so only one may start at a time.
+    with _STARTING, default_settings(spark, {**_STREAM_SETTINGS, **width}):
         return writer.start(checkpointLocation=checkpoint)
 
 
