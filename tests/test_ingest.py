@@ -108,7 +108,7 @@ def export(tmp_path) -> str:
 @pytest.mark.parametrize("max_files, increments", [(2, 3), (9, 1)])
 def test_the_bound_sets_the_increments(spark, broker, state, export, max_files, increments):
     run_feeds(spark, [Feed(TRANSACTIONS, export, max_files)], broker, str(state), UNTIL_CAUGHT_UP)
-    assert len(Table(spark, broker.path).commits()) == increments
+    assert Table(spark, broker.path).next_number() == increments
     assert broker.read(TRANSACTIONS.topic).count() == 5
     assert Table(spark, str(state / "transactions/rejects")).read().count() == 5
 

@@ -55,7 +55,7 @@ def test_a_backfill_never_overwrites_and_a_second_one_inserts_nothing(spark, tmp
         stored = rows_of(table.read().select("hash", "size", "miner", "origin"))
         assert stored == [("new", 2, "m", "export"), ("old", None, None, "stored")]
 
-    assert table.read_commits(table.commits(last=1)).count() == 0
+    assert table.read_commits([next(table.commits())]).count() == 0
     rejects = records_of(Table(spark, str(tmp_path / "rejects")).read())
     assert {row["missing_columns"] for row in rejects} == {"hash"}
 

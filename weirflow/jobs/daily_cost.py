@@ -24,7 +24,7 @@ class DailyCostTable:
         self._history = history
         self._journal = Table(spark, f"{path}/journal", known.schema)
         self._days = KeyedTable(spark, f"{path}/days", ["bucket_start"], totals.schema)
-        if not self._days.commits():
+        if not self._days.has_commit():
             self._days.write(totals)
 
     def refresh(self, records: DataFrame) -> None:
@@ -35,7 +35,7 @@ class DailyCostTable:
         self._journal.write(unseen.select("hash", *COST_DASHBOARD.columns))
 
         for entry in self._journal.commits():
-            if not self._days.commits(label=entry):
+            if not self._days.has_commit(label=entry):
                 self._days.write(self._days_with(self._journal.read_commits([entry])), entry)
 
     def read(self) -> DataFrame:

@@ -13,7 +13,7 @@ from weirflow.sources.tables import KeyedTable, Table
 def seed_table(history: DataFrame, path: str) -> KeyedTable:
     """The table at `path`. If it is new, it starts with `history`, repeated rows once."""
     table = KeyedTable(history.sparkSession, path, ["hash"], history.schema)
-    if not table.commits():
+    if not table.has_commit():
         table.write(history.distinct())
     return table
 

@@ -9,7 +9,7 @@ from weirflow.jobs.publish import publish_export, publish_rows
 from weirflow.plans import sql_parts as sql
 from weirflow.schemas import BLOCKS, DATASETS, TRANSACTIONS, Dataset
 from weirflow.scratch import scratch_folder
-from weirflow.sources import files, records
+from weirflow.sources import records
 from weirflow.sources.snapshot import LINES_PER_FILE, Snapshot
 from weirflow.sources.topics import Broker, FolderBroker
 from weirflow.streaming.feed import Feed, run_feeds
@@ -31,7 +31,7 @@ def _paced_feed(snapshot: Snapshot, dataset: Dataset) -> Feed:
     """A feed of the dataset's export that is through after about `INCREMENTS` increments."""
     share = math.ceil(snapshot.export_lines(dataset).count() / INCREMENTS)
     path = snapshot.unpack_export(dataset, min(share, LINES_PER_FILE))
-    file_count = len(files.glob(snapshot.spark, f"{path}/part-*"))
+    file_count = len(snapshot.spark.read.text(path).inputFiles())
     return Feed(dataset, path, max(1, math.ceil(file_count / INCREMENTS)))
 
 

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -27,12 +29,11 @@ def ensure_exists(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
-    """The full paths that match a pattern, in ascending order, or just the `last` so many."""
+def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The full paths that match a pattern, last first. Each is fetched only when it is needed."""
     system, location = locate(spark, pattern)
-    matches = system.globStatus(location) or []
-    first = 0 if last is None else max(len(matches) - last, 0)
-    return [matches[at].getPath().toString() for at in range(first, len(matches))]
+    for status in reversed(system.globStatus(location) or []):
+        yield status.getPath().toString()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -7,7 +7,7 @@ checkpoints, this needs atomic renames. Keyed and dated tables allow one writer
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from weirflow.schemas import TEXT
 from weirflow.sources import files
 
 _COMPACTED = "compacted"
+_DIGITS = 10
 
 
 class Table:
@@ -28,40 +29,52 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def commits(self, label: str = "*", last: int | None = None) -> list[str]:
-        """The names of the finished writes, oldest first, perhaps only those with some label."""
-        folders = files.glob(self.spark, f"{self.path}/commit={'?' * 10}-{label}", last)
-        return [folder.rpartition("/commit=")[2] for folder in folders]
+    def commits(self, label: str = "*") -> Iterator[str]:
+        """The names of the finished writes, newest first, perhaps only those with some label."""
+        folders = files.glob_descending(self.spark, f"{self.path}/commit={'?' * _DIGITS}-{label}")
+        return (folder.rpartition("/commit=")[2] for folder in folders)
 
-    def next_number(self) -> int:
-        newest = self.commits(last=1)
-        return _number_of(newest[0]) + 1 if newest else 0
+    def has_commit(self, label: str = "*") -> bool:
+        return any(self.commits(label))
+
+    def next_number(self, label: str = "*") -> int:
+        """The number after that of the newest commit with such a label, or 0 without any."""
+        newest = next(self.commits(label), None)
+        return int(newest[:_DIGITS]) + 1 if newest else 0
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         """Store the rows, unless a write with the same label has finished before."""
-        if label and self.commits(label):
+        if label and self.has_commit(label):
             # A replayed micro-batch must still be computed, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
             return
         attempt = uuid.uuid4().hex
         hidden = f"{self.path}/_attempt-{attempt}"
         rows.write.partitionBy(*self.partitioned_by).parquet(hidden)
-        name = f"commit={self.next_number():010d}-{label or attempt}"
+        name = f"commit={self.next_number():0{_DIGITS}d}-{label or attempt}"
         files.rename(self.spark, hidden, f"{self.path}/{name}")
 
+    def write_if_any(self, rows: DataFrame, label: str | None = None) -> None:
+        """Write rows that are cheap to look at first, so that no empty commits pile up."""
+        if not rows.isEmpty():
+            self.write(rows, label)
+
     def read(self) -> DataFrame:
-        return self.read_commits(self.commits()).drop("commit")
+        return self._load([self.path] if self.has_commit() else []).drop("commit")
 
     def read_commits(self, commits: Sequence[str]) -> DataFrame:
         """The rows of the named writes, or of folders within them, with the name as `commit`."""
+        return self._load([f"{self.path}/commit={name}" for name in commits])
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(StructType([*self.schema, StructField("commit", TEXT)]))
-        elif not commits:
+        elif not paths:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        if commits:
+        if paths:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/commit={name}" for name in commits))
+        return reader.parquet(*paths)
 
 
 class KeyedTable(Table):
@@ -86,13 +99,12 @@ class KeyedTable(Table):
         self.keys, self.version, self.compact_after = list(keys), list(version), compact_after
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
-        if self._commits_in_use() > self.compact_after:
+        if self.next_number() - self.next_number(f"{_COMPACTED}-*") >= self.compact_after:
             super().write(self.read(), f"{_COMPACTED}-{uuid.uuid4().hex}")
         super().write(rows, label)
 
     def read(self) -> DataFrame:
-        first = self._first_number_in_use()
-        commits = [name for name in self.commits() if _number_of(name) >= first]
+        commits = self._commits_in_use()
         base = self.read_commits(commits[:1])
         if len(commits) <= 1:
             return base.drop("commit")
@@ -103,12 +115,14 @@ class KeyedTable(Table):
         winners = latest(changes, self.keys, [*self.version, "commit"])
         return winners.unionByName(base.join(changed_keys, self.keys, "left_anti")).drop("commit")
 
-    def _first_number_in_use(self) -> int:
-        compactions = self.commits(f"{_COMPACTED}-*", last=1)
-        return _number_of(compactions[0]) if compactions else 0
-
-    def _commits_in_use(self) -> int:
-        return self.next_number() - self._first_number_in_use()
+    def _commits_in_use(self) -> list[str]:
+        """The last compaction and the commits after it, oldest first."""
+        commits = []
+        for name in self.commits():
+            commits.append(name)
+            if name[_DIGITS + 1 :].startswith(_COMPACTED):
+                break
+        return commits[::-1]
 
 
 class DatedTable(Table):
@@ -118,10 +132,7 @@ class DatedTable(Table):
 
     def read(self, day: date | None = None) -> DataFrame:
         """The current rows of all dates or of one; files of other dates are not opened."""
-        folders = files.glob(self.spark, f"{self.path}/commit=*/block_date={day or '*'}")
-        newest = {path.rpartition("=")[2]: path.rpartition("/commit=")[2] for path in folders}
-        return self.read_commits(list(newest.values())).drop("commit")
-
-
-def _number_of(commit: str) -> int:
-    return int(commit.partition("-")[0])
+        pattern, newest = f"{self.path}/commit=*/block_date={day or '*'}", {}
+        for folder in files.glob_descending(self.spark, pattern):
+            newest.setdefault(folder.rpartition("=")[2], folder)
+        return self._load(list(newest.values())).drop("commit")

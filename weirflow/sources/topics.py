@@ -94,8 +94,8 @@ class FolderBroker:
     """Topics as Parquet files under one path, which may also be a dump of Kafka topics.
 
     A publish becomes visible all at once, and a labelled one is stored only once. Each writing
-    task is a partition, whose offsets rise from one publish to the next, with gaps.
-    `max_batch_bytes` bounds a micro-batch; None takes all that has arrived.
+    task is a partition, whose offsets rise from one publish to the next, with gaps. A topic takes
+    one publisher at a time. `max_batch_bytes` bounds a micro-batch; None takes all that arrived.
     """
 
     spark: SparkSession

@@ -43,8 +43,8 @@ def start_feed(
     def send(rows: DataFrame, label: str) -> None:
         with runner.cached(rows):
             broker.publish(encode(rows.where(is_valid(dataset)), dataset), label)
-            invalid = rows.where(~is_valid(dataset))
-            rejects.write(invalid.withColumn("missing_columns", missing_columns(dataset)), label)
+            explained = rows.withColumn("missing_columns", missing_columns(dataset))
+            rejects.write_if_any(explained.where(~is_valid(dataset)), label)
 
     stream = stream_export(spark, feed.path, dataset, feed.max_files)
     return runner.start(stream, send, f"{folder}/checkpoint", interval)

@@ -35,7 +35,7 @@ def start_load(
     def load(batch: DataFrame, label: str) -> None:
         with runner.cached(batch):
             database.append(batch.where(is_valid(dataset)), dataset, label)
-            rejects.write(records.rejections(batch, dataset), label)
+            rejects.write_if_any(records.rejections(batch, dataset), label)
 
     return runner.start(stream, load, f"{folder}/checkpoint", interval)
 
