@@ -98,7 +98,8 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, broker, ware
 
 @pytest.fixture
 def export(tmp_path) -> str:
-    """Five files, each with a header and one transaction."""
+    """Five files, each with a header and one transaction, and an unfinished one."""
+    (tmp_path / "5.csv.tmp").write_text(csv_line(transaction("t5")))
     for number in range(5):
         lines = [",".join(TRANSACTIONS.columns), csv_line(transaction(f"t{number}"))]
         (tmp_path / f"{number}.csv").write_text("\n".join(lines))

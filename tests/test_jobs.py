@@ -88,6 +88,13 @@ def test_a_cost_refresh_rewrites_only_touched_days_and_survives_a_crash(spark, t
     assert rows_of(versions) == [(at(), 1), (at(days=1), 2)]
 
 
+def test_a_transaction_that_reaches_the_history_late_is_still_counted(spark, tmp_path):
+    DailyCostTable(frame(spark, [transaction("a")]), str(tmp_path))
+    table = DailyCostTable(frame(spark, [transaction("a"), transaction("b")]), str(tmp_path))
+    table.refresh(frame(spark, [record(0, transaction("b"))], RECORD_SCHEMA))
+    assert_same_rows(table.read(), [(at(), 2, FEE, 1.0, True)])
+
+
 def test_publishing_a_file_twice_does_not_change_the_dashboard(spark, tmp_path):
     rows = [transaction("a", value=None), transaction("a", gas_price=None), transaction(None)]
     (tmp_path / "export.csv").write_text("\n".join(map(csv_line, rows)))

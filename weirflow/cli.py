@@ -94,7 +94,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        result.orderBy(result.columns[0]).show(truncate=False)
 
 
 def _screen(spark: SparkSession, args: Namespace) -> None:

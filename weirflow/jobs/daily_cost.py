@@ -4,51 +4,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.analytics.dashboards import COST_DASHBOARD, COST_TOTALS, cost_averages, cost_totals
+from weirflow.functions.rows import digest
 from weirflow.jobs.merge import latest_versions
-from weirflow.operators.copies import once
 from weirflow.schemas import TRANSACTIONS
 from weirflow.sources.tables import KeyedTable, Table
 
+_IDENTITY = ["digest_high", "digest_low"]
+_HISTORY = "history"
+
 
 class DailyCostTable:
-    """Daily sums and counts under `path`, first built from the fixed `history` of transactions.
+    """Daily sums and counts under `path`. A new table starts from the transactions in `history`.
 
-    A refresh has two atomic steps: unseen transactions go into a journal, and every journal entry
-    is added to its days once. A refresh that was cut short between them is completed by the next,
-    and one that is repeated finds nothing unseen.
+    A change has two atomic steps: transactions that were not counted before go into a journal, and
+    every journal entry is added to its days once. A run that was cut short between them is
+    completed by the next, and one that is repeated finds nothing to count.
     """
 
     def __init__(self, history: DataFrame, path: str):
-        spark, known = history.sparkSession, once(history, "hash", *COST_DASHBOARD.columns)
-        totals = cost_totals(known).withColumn("refreshed", F.lit(False))
-        self._history = history
-        self._journal = Table(spark, f"{path}/journal", known.schema)
-        self._days = KeyedTable(spark, f"{path}/days", ["bucket_start"], totals.schema)
-        if not self._days.has_commit():
-            self._days.write(totals)
+        spark, entry = history.sparkSession, _journal_entry(history)
+        days = cost_totals(entry).withColumn("refreshed", F.lit(False))
+        self._journal = Table(spark, f"{path}/journal", entry.schema)
+        self._days = KeyedTable(spark, f"{path}/days", ["bucket_start"], days.schema)
+        if not self._journal.has_commit():
+            self._count(entry.distinct(), _HISTORY)
 
     def refresh(self, records: DataFrame) -> None:
         """Count the newest version of every hash that is on the topic and not counted yet."""
-        counted = self._history.select("hash").union(self._journal.read().select("hash")).distinct()
-        published = latest_versions(records, TRANSACTIONS, COST_DASHBOARD.inputs)
-        unseen = published.join(counted, "hash", "left_anti")
-        self._journal.write(unseen.select("hash", *COST_DASHBOARD.columns))
-
-        for entry in self._journal.commits():
-            if not self._days.has_commit(label=entry):
-                self._days.write(self._days_with(self._journal.read_commits([entry])), entry)
+        published = _journal_entry(latest_versions(records, TRANSACTIONS, COST_DASHBOARD.inputs))
+        self._count(published.join(self._journal.read(), _IDENTITY, "left_anti"))
 
     def read(self) -> DataFrame:
         """The cost dashboard, and whether each day has been `refreshed` since it was built."""
         return self._days.read().select("bucket_start", *cost_averages(), "refreshed")
 
-    def _days_with(self, transactions: DataFrame) -> DataFrame:
-        """The new totals of just the days that the transactions fall on."""
+    def _count(self, entry: DataFrame, label: str | None = None) -> None:
+        self._journal.write(entry, label)
+        for commit in reversed(list(self._journal.commits())):
+            if not self._days.has_commit(label=commit):
+                self._days.write(self._days_with(commit), label=commit)
+
+    def _days_with(self, commit: str) -> DataFrame:
+        """The new totals of just the days that a journal entry's transactions fall on."""
+        flags = {"refreshed": F.lit(not commit.endswith(_HISTORY)), "gains": F.lit(True)}
         return (
-            cost_totals(transactions)
-            .withColumn("refreshed", F.lit(True))
-            .unionByName(self._days.read().withColumn("refreshed", F.lit(False)))
+            cost_totals(self._journal.read_commits([commit]))
+            .withColumns(flags)
+            .unionByName(self._days.read(), allowMissingColumns=True)
             .groupBy("bucket_start")
-            .agg(*(F.sum(c).alias(c) for c in COST_TOTALS), F.max("refreshed").alias("refreshed"))
-            .where("refreshed")
+            .agg(*(F.sum(c).alias(c) for c in COST_TOTALS), *(F.bool_or(c).alias(c) for c in flags))
+            .where("gains")
+            .drop("gains")
         )
+
+
+def _journal_entry(transactions: DataFrame) -> DataFrame:
+    identity = (half.alias(name) for half, name in zip(digest("hash"), _IDENTITY))
+    return transactions.select(*identity, *COST_DASHBOARD.columns)
