@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records_of, rows_of
 from tests.rows import block, frame, payments, transaction
@@ -123,13 +124,27 @@ def test_communities_are_the_planted_circles_despite_a_common_hub(spark):
     assert all(label == (min(members), len(members)) for label, members in found.items())
 
 
-def test_communities_of_the_sample_keep_far_more_payments_inside_than_chance(spark, sample):
-    found = plans.address_communities(spark, sample)
+def shares_inside(found, transactions) -> tuple[float, float]:
+    """The share of payments within communities, and the share that chance would put there."""
     community = dict(rows_of(found.select("address", "community")))
-    paid = reports.payment_edges(Snapshot(spark, sample).transactions()).distinct()
+    paid = reports.payment_edges(transactions).distinct()
     pairs = [(community[a], community[b]) for a, b in rows_of(paid.select("source", "target"))]
-
-    inside = sum(a == b for a, b in pairs) / len(pairs)
     ends = Counter(end for pair in pairs for end in pair)
     by_chance = sum((count / (2 * len(pairs))) ** 2 for count in ends.values())
+    return sum(a == b for a, b in pairs) / len(pairs), by_chance
+
+
+def test_communities_of_the_sample_keep_far_more_payments_inside_than_chance(spark, sample):
+    found = plans.address_communities(spark, sample)
+    inside, by_chance = shares_inside(found, Snapshot(spark, sample).transactions())
     assert inside > 0.5 and inside - by_chance > 0.45
+
+
+def test_communities_are_found_beside_a_dominant_payer_and_payee(spark, sample):
+    hubs = {
+        end: F.when(F.pmod(F.hash("hash", F.lit(end)), F.lit(3)) == 0, end).otherwise(F.col(end))
+        for end in ("from_address", "to_address")
+    }
+    skewed = Snapshot(spark, sample).transactions().withColumns(hubs)
+    inside, by_chance = shares_inside(reports.address_communities(skewed), skewed)
+    assert inside - by_chance > 0.28

@@ -83,20 +83,24 @@ class _Level:
             .toDF("node", "other", "other_volume", "weight")
         )
         is_own = F.col("other") == F.col("community")
-        appeal = weight - strength / self._total * F.col("other_volume")
+        # Others move in at the same time, so a community is judged as if it had doubled.
+        appeal = weight - strength / self._total * 2 * F.col("other_volume")
         choices = (
             graph.hubs.join(ties, members, ["node"], "other")
             .groupBy("node", "strength", "community", "volume")
             .agg(
-                F.sum(F.when(is_own, weight).otherwise(0)).alias("weight"),
+                F.sum(F.when(is_own, weight)).alias("weight"),
                 F.max(
                     F.when(~is_own, F.struct(appeal.alias("appeal"), "other_volume", "other"))
                 ).alias("best"),
             )
         )
-        gains = F.col("best.appeal") > weight - strength / self._total * (volume - strength)
-        # Two lone nodes that prefer each other would swap for ever, so only the lighter one moves.
-        allowed = (volume > strength) | (
+        # A node without any edge inside its community, not even a loop, has nothing to lose.
+        staying = weight - strength / self._total * (volume - strength)
+        gains = weight.isNull() | (F.col("best.appeal") > staying)
+        # Two nodes that each carry their community would merely trade places, so such a node, be it
+        # alone or a hub, may only join a heavier one.
+        allowed = (volume > 3 * strength) | (
             F.struct("best.other_volume", "best.other") > F.struct("volume", "community")
         )
         community = F.when(gains & allowed, F.col("best.other")).otherwise(F.col("community"))

@@ -22,6 +22,8 @@ from weirflow.streaming.ingest import ingest, start_load
 from weirflow.streaming.replay import replay_in_waves
 from weirflow.streaming.runner import UNTIL_CAUGHT_UP
 
+_DERBY_LOG = "derby.stream.error.file"
+
 
 def _new_warehouse(spark: SparkSession) -> Database:
     return Warehouse(spark, scratch_folder(spark, "serving"))
@@ -32,6 +34,8 @@ def _new_jdbc_database(spark: SparkSession) -> Database:
     location = urlparse(files.ensure_exists(spark, scratch_folder(spark, "derby")))
     if not is_single_process(spark) or location.scheme != "file":
         return _new_warehouse(spark)
+    if not spark.sparkContext.getSystemProperty(_DERBY_LOG):
+        spark.sparkContext.setSystemProperty(_DERBY_LOG, f"{location.path}/derby.log")
     return JdbcDatabase(spark, f"jdbc:derby:{location.path}/serving;create=true", connections=4)
 
 
