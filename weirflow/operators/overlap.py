@@ -9,6 +9,7 @@ partners are found in two ways:
   about a set is which busier members it has: its pattern. Of the sets with one pattern the
   smallest are the most similar, so a few stand in for all and no result is lost. The busiest
   member has one pattern, the second at most two, and so on, however many sets they are in.
+  The first way also sets a bar, and patterns that cannot reach it are not followed up.
 """
 
 import math
@@ -49,11 +50,13 @@ def most_similar_sets(
 
     is_quiet = F.col("bit").isNull()
     direct = _partners_by_quiet_members(entries.where(is_quiet), words)
-    indirect = _partners_by_busy_members(entries.where(~is_quiet), words, k)
+    direct = materialize(_best(direct, k), "direct-partners")
+    bars = direct.where(F.col("place") == k).select("set", F.col("similarity").alias("bar"))
+    busy_entries = entries.where(~is_quiet).join(bars, "set", "left").fillna({"bar": 0.0})
+    indirect = _partners_by_busy_members(busy_entries, words, k)
     # A pair can be found at several members, and only the greatest count is its whole overlap.
     candidates = (
-        _best(direct, k)
-        .select(*indirect.columns)
+        direct.select(*indirect.columns)
         .unionByName(indirect)
         .groupBy("set", "size", "other", "other_size")
         .agg(F.max("shared").alias("shared"))
@@ -85,9 +88,12 @@ def _common_bits(words: range) -> Column:
     return sum(F.bit_count(F.col("mask")[w].bitwiseAND(F.col("other_mask")[w])) for w in words)
 
 
+def _similarity() -> Column:
+    return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+
+
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    union_size = F.col("size") + F.col("other_size") - F.col("shared")
-    scored = pairs.withColumn("similarity", F.col("shared") / union_size)
+    scored = pairs.withColumn("similarity", _similarity())
     return top(scored, ["set"], [F.desc("similarity"), "other"], k)
 
 
@@ -121,19 +127,22 @@ def _partners_by_busy_members(entries: DataFrame, words: range, k: int) -> DataF
         for w in words
     )
     pattern = F.array(*(F.col("mask")[w].bitwiseAND(bits) for w, bits in zip(words, busier)))
-    sets = materialize(
-        entries.select("member", "degree", "set", "size", pattern.alias("mask")).where(
-            F.array_max("mask") > 0
-        ),
-        "patterns",
+    patterned = entries.select("member", "degree", "set", "size", pattern.alias("mask"), "bar")
+    sets = materialize(patterned.where(F.array_max("mask") > 0), "patterns")
+
+    most_shared = sum(F.bit_count(F.col("mask")[word]) for word in words) + 1
+    hopeful = (
+        sets.where(most_shared / F.col("size") >= F.col("bar"))
+        .groupBy("member", "degree", "mask")
+        .agg(F.min("size").alias("size"), F.min("bar").alias("bar"))
     )
-    others = sets.toDF("member", "degree", "other", "other_size", "other_mask")
+    others = sets.drop("bar").toDF("member", "degree", "other", "other_size", "other_mask")
     smallest = ["other_size", "other"]
-    stand_ins = top(others, ["member", "other_mask"], smallest, k + 1)
     offers = (
-        _meet(sets.select("member", "degree", "mask").distinct(), stand_ins)
-        .select("member", "mask", (_common_bits(words) + 1).alias("shared"), *smallest)
-        .where(F.col("shared") >= MIN_SHARED)
+        _meet(hopeful, top(others, ["member", "other_mask"], smallest, k + 1))
+        .withColumn("shared", _common_bits(words) + 1)
+        .where((F.col("shared") >= MIN_SHARED) & (_similarity() >= F.col("bar")))
+        .select("member", "mask", "shared", *smallest)
     )
     best = top(offers, ["member", "mask", "shared"], smallest, k + 1)
     return (
