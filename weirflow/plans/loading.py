@@ -52,7 +52,7 @@ JDBC_APPEND_SQL = f"SELECT {sql.BLOCK_COLUMNS} FROM {sql.STORED_BLOCKS}"
 def sql_append_blocks(
     spark: SparkSession, folder: str, database: Database | None = None
 ) -> DataFrame:
-    """Append the stored blocks and then the valid exported ones to a new table, and return it."""
+    """Append the stored blocks and then the valid exported ones to a table, and return it."""
     snapshot, database = Snapshot(spark, folder), database or _new_warehouse(spark)
     database.append(snapshot.blocks(), BLOCKS)
     append_export(spark, snapshot.unpack_export(BLOCKS), BLOCKS, database)

@@ -63,7 +63,7 @@ class Table:
         return self._load([self.path] if self.has_commit() else []).drop("commit")
 
     def read_commits(self, commits: Sequence[str]) -> DataFrame:
-        """The rows of the named writes, or of folders within them, with the name as `commit`."""
+        """The rows of the named writes, each with that name in the column `commit`."""
         return self._load([f"{self.path}/commit={name}" for name in commits])
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
