@@ -4,6 +4,7 @@ Each row is scanned on its own by Spark expressions; nothing is shuffled.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,26 +20,43 @@ _BREAKS = (r"[.!?]\s+", "\n", r"\n[ \t\r#*/;-]*+\n")
 _TEMPLATE_TYPE = "array<struct<licence: string, bigrams: array<string>>>"
 
 
-def bigrams(text: Column) -> Column:
-    """Neighbouring words, ignoring case, punctuation, layout and the spelling of "licence"."""
+def _words(text: Column) -> Column:
+    """Normalised words, ignoring case, punctuation, layout and the spelling of "licence"."""
     plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(plain, F.lit(_WORD), 0)
 
-    def pair(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        return F.transform(followers, lambda word, at: F.concat(words[at], F.lit(" "), word))
 
-    return let(F.regexp_extract_all(plain, F.lit(_WORD), 0), pair)
+def _bigram(words: Column, at: Column) -> Column:
+    return F.concat(words[at], F.lit(" "), F.get(words, at + 1))
+
+
+def _bigram_set(words: Column) -> Column:
+    return F.array_distinct(F.array_compact(F.transform(words, lambda _, at: _bigram(words, at))))
 
 
 def _normalised(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
     """The templates' bigram sets, made by the same expression as those of the passages."""
     pairs = F.explode(F.from_json(F.lit(json.dumps(templates)), "array<array<string>>"))
-    licence, text = F.col("pair")[0], F.col("pair")[1]
-    sets = spark.range(1, numPartitions=1).select(pairs.alias("pair"))
-    sets = sets.select(licence.alias("licence"), F.array_distinct(bigrams(text)).alias("bigrams"))
+    licence, bigrams = F.col("pair")[0], let(_words(F.col("pair")[1]), _bigram_set)
+    rows = spark.range(1, numPartitions=1).select(pairs.alias("pair"))
+    sets = rows.select(licence.alias("licence"), bigrams.alias("bigrams"))
     return [row.asDict() for row in sets.collect()]
 
 
+def _anchors(sets: list[dict], threshold: float) -> list[str]:
+    """Bigrams of which every match holds at least one, so that text without any can be skipped.
+
+    A match shares at least t / (2 - t) of a template's bigrams, and so cannot avoid a choice of
+    more than the rest. The longest are chosen, as they are the rarest in other text.
+    """
+    anchors = set()
+    for template in sets:
+        by_length = sorted(template["bigrams"], key=len)
+        needed = math.ceil(threshold / (2 - threshold) * len(by_length) - 1e-9)
+        anchors.update(by_length[max(needed - 1, 0) :])
+    return sorted(anchors)
+
+
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
@@ -54,12 +72,23 @@ def scan_licences(
         raise ValueError("threshold must be above 0 and at most 1")
     sets = _normalised(docs.sparkSession, templates)
     catalogue = F.from_json(F.lit(json.dumps(sets)), _TEMPLATE_TYPE)
-    known = sorted({bigram for template in sets for bigram in template["bigrams"]})
+    anchors = _anchors(sets, threshold)
+    openers = sorted({anchor.partition(" ")[0] for anchor in anchors})
+
+    def is_anchored(words: Column) -> Column:
+        def opens_anchor(word: Column, at: Column) -> Column:
+            return word.isin(openers) & _bigram(words, at).isin(anchors)
+
+        return F.size(F.filter(words, opens_anchor)) > 0
 
     def best_template(passage: Column, own: Column) -> Column:
         def dice(shared: Column, template: Column) -> Column:
             return 2 * shared / (F.size(own) + F.size(template["bigrams"]))
 
+        # Two sets share no more than the smaller holds, so sizes alone rule out most templates.
+        def within_bounds(template: Column) -> Column:
+            return dice(F.least(F.size(own), F.size(template["bigrams"])), template) >= threshold
+
         def scored(template: Column) -> Column:
             shared = F.size(F.array_intersect(own, template["bigrams"]))
             return F.struct(
@@ -68,20 +97,14 @@ def scan_licences(
                 passage.alias("passage"),
             )
 
-        # Two sets share no more than the smaller holds, and only bigrams that some template has.
-        # So sizes alone rule out most templates, and for most passages all of them.
-        def within_bounds(usable: Column) -> Column:
-            def can_match(template: Column) -> Column:
-                return dice(F.least(usable, F.size(template["bigrams"])), template) >= threshold
-
-            hopeful = F.try_divide(2 * usable, F.size(own) + usable) >= threshold
-            return F.when(hopeful, F.filter(catalogue, can_match))
-
-        candidates = let(F.size(F.filter(own, lambda bigram: bigram.isin(known))), within_bounds)
-        return F.array_min(F.transform(candidates, scored))
+        return F.array_min(F.transform(F.filter(catalogue, within_bounds), scored))
 
     def match(passage: Column) -> Column:
-        return let(F.array_distinct(bigrams(passage)), lambda own: best_template(passage, own))
+        def compare(words: Column) -> Column:
+            best = let(_bigram_set(words), lambda own: best_template(passage, own))
+            return F.when(is_anchored(words), best)
+
+        return let(_words(passage), compare)
 
     def reported(found: Column) -> Column:
         details = (found[name].alias(name) for name in ("licence", "passage"))
@@ -96,5 +119,6 @@ def scan_licences(
 
     text = F.coalesce(F.col("text"), F.lit(""))
     passages = F.array_distinct(F.concat(*(F.split(text, end) for end in _BREAKS), F.array(text)))
+    passages = F.when(let(_words(text), is_anchored), passages).otherwise(F.array())
     found = F.filter(F.transform(passages, match), lambda best: -best["minus_dice"] >= threshold)
     return attach(docs, let(F.transform(F.sort_array(found), reported), summary))
