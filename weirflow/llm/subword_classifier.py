@@ -49,12 +49,17 @@ def _excerpts(texts: Words, chosen: np.ndarray, random: np.random.Generator) ->
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """Logits are multiplied by `sharpness` n / (n + `caution`) for a text of n subwords."""
+    """Logits are multiplied by `sharpness` n / (n + `caution`) for a text of n subwords.
+
+    A text of which less than the share `familiar` was seen in training is probably of no known
+    class, so all its probabilities shrink in proportion.
+    """
 
     embeddings: np.ndarray
     output: np.ndarray
     sharpness: float = 1.0
     caution: float = 0.0
+    familiar: float = 0.25
 
     @classmethod
     def train(cls, texts: Words, labels: np.ndarray, steps: int, seed: int) -> "SubwordClassifier":
@@ -86,34 +91,37 @@ class SubwordClassifier:
         rotation, output = np.linalg.qr(output)
         return cls(np.asfortranarray(embeddings @ rotation, np.float32), output)
 
-    def _logits(self, texts: Words) -> tuple[np.ndarray, np.ndarray]:
+    def _evidence(self, texts: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: the logits, the number of subwords, and the share of them seen in training."""
         buckets, first_bucket = subwords(texts.distinct)
         counts = row_sums(np.diff(first_bucket)[texts.ids], texts.offsets)[:, None].clip(1)
         sums = [
             row_sums(row_sums(axis[buckets], first_bucket).astype(float)[texts.ids], texts.offsets)
-            for axis in self.embeddings.T
+            for axis in (*self.embeddings.T, self.embeddings.any(axis=1).astype(np.float32))
         ]
-        return np.column_stack(sums) / counts @ self.output, counts
+        means = np.column_stack(sums) / counts
+        return means[:, :-1] @ self.output, counts, means[:, -1:]
 
     def _tempered(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return _softmax(logits * self.sharpness * counts / (counts + self.caution))
 
     def probabilities(self, texts: Words) -> np.ndarray:
         """A row for each text and a column for each class, from all words of the text."""
-        return self._tempered(*self._logits(texts))
+        logits, counts, seen = self._evidence(texts)
+        return self._tempered(logits, counts) * np.minimum(seen / self.familiar, 1)
 
     def calibrated(self, texts: Words, labels: np.ndarray, seed: int) -> "SubwordClassifier":
         """Temperature scaling (Guo et al., 2017) on excerpts of texts that were not trained on."""
         random = np.random.default_rng(seed)
         chosen = random.integers(len(labels), size=_CALIBRATION_EXAMPLES)
-        logits, counts = self._logits(_excerpts(texts, chosen, random))
+        logits, counts, seen = self._evidence(_excerpts(texts, chosen, random))
 
         def loss(model: SubwordClassifier) -> float:
             right = model._tempered(logits, counts)[np.arange(len(chosen)), labels[chosen]]
             return -np.log(right + 1 / _CALIBRATION_EXAMPLES).mean()
 
         grid = (
-            replace(self, sharpness=sharpness, caution=caution)
+            replace(self, sharpness=sharpness, caution=caution, familiar=seen.mean() / 2)
             for sharpness in np.geomspace(0.25, 8, 16)
             for caution in (0, *np.geomspace(4, 512, 8))
         )
