@@ -96,10 +96,11 @@ def mix_sources(
     rows are separate documents, and the draw depends on `seed` and the rows, not on their order.
     """
     size = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
+    size = F.greatest(size.cast("long"), F.lit(0))
     added = ["n_tokens", "weight", "epoch", "progress"]
     carried = {f"column{at}": name for at, name in enumerate(docs.columns)}
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    rows = docs.select("*", source, size.cast("long"), F.xxhash64(F.lit(seed), "doc_id", "text"))
+    rows = docs.select("*", source, size, F.xxhash64(F.lit(seed), "doc_id", "text"))
     rows = rows.toDF(*carried, "key", "n_tokens", "draw")
 
     counts = rows.groupBy("key").agg(F.ceil(F.count("*") / block_docs).alias("blocks"))
