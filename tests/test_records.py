@@ -23,6 +23,12 @@ MALFORMED = [
     GOOD + " trailing",
     GOOD + "}",
     GOOD + GOOD,
+    f"{GOOD},{GOOD}",
+    GOOD + ',"x":1',
+    f'7,"row":{GOOD}',
+    f'{GOOD},"row":{GOOD}',
+    GOOD + '],"x":[1',
+    GOOD + ',{"end":true}]}',
     GOOD.replace('"', "'"),
     GOOD.replace("21000", "true")[:-5],
     GOOD.replace('alice"', "alice\n"),

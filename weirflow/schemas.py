@@ -5,7 +5,7 @@ exceed 32 bits, so they are longs. CSV exports bind by position, which makes the
 columns part of the format.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BinaryType,
@@ -44,6 +44,11 @@ class Dataset:
         wanted = {*self.required, *(self.columns if optional is None else optional)}
         return [field for field in self.schema if field.name in wanted]
 
+    def with_positions(self) -> "Dataset":
+        """The dataset of a serving table that also says which record each row came from."""
+        position = (RECORD_SCHEMA[name] for name in POSITION)
+        return replace(self, schema=StructType([*self.schema, *position]))
+
 
 # Topic names, column names and column order are those of the export and message formats.
 TRANSACTIONS = Dataset(
@@ -124,4 +129,18 @@ RECORD_SCHEMA = _schema(
 # Of two records, the one that is greater in these columns is the newer one.
 ARRIVAL_ORDER = ["broker_time", "partition_id", "record_offset"]
 
-LINE_SCHEMA = _schema(file_name=TEXT, line=TEXT)
+# These identify a record.
+POSITION = ["topic", "partition_id", "record_offset"]
+
+# A correction that was handed in for the record at a position.
+REPAIR_SCHEMA = _schema(
+    repair_id=LONG,
+    topic=TEXT,
+    partition_id=LONG,
+    record_offset=LONG,
+    submitted_at=TIME,
+    target_topic=TEXT,
+    payload=BinaryType(),
+)
+
+LINE_SCHEMA = _schema(file_name=TEXT, line_no=LONG, line=TEXT)

@@ -1,12 +1,14 @@
 """The message format: a row travels as one JSON object in UTF-8, keyed by its hash."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from weirflow.functions.parsing import parse_time
 from weirflow.functions.rows import flatten, is_valid, missing_columns
-from weirflow.schemas import RECORD_SCHEMA, TEXT, TIME, WEI, Dataset
+from weirflow.schemas import POSITION, RECORD_SCHEMA, TEXT, TIME, WEI, Dataset
 
 _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -19,16 +21,20 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": "doubtful",
 }
 
+# A name that no payload can know.
+_OWN = f"row_{secrets.token_hex(16)}"
+
 
 def record_key() -> Column:
     """The message key. It sends all versions of a row to the same partition of a topic."""
     return F.col("hash").alias("record_key")
 
 
-def encode(rows: DataFrame, dataset: Dataset) -> DataFrame:
+def encode(rows: DataFrame, dataset: Dataset, *beside: Column | str) -> DataFrame:
     """Turn typed rows into (topic, record_key, payload), without losing a wei or a microsecond."""
     payload = F.to_json(F.struct(*dataset.columns), _WRITE_OPTIONS)
-    return rows.select(F.lit(dataset.topic).alias("topic"), record_key(), payload.alias("payload"))
+    topic = F.lit(dataset.topic).alias("topic")
+    return rows.select(topic, record_key(), payload.alias("payload"), *beside)
 
 
 def as_text(column: str) -> Column:
@@ -37,14 +43,14 @@ def as_text(column: str) -> Column:
 
 
 def _parse_object(text: Column, fields: list[StructField]) -> Column:
-    """Parse a JSON object into the member `row` of a struct that `_is_object` can vouch for.
+    """Parse a JSON object into a struct that `_is_object` can vouch for.
 
-    `from_json` ignores what follows an object and cannot tell ``{}`` from garbage. Parsing the
-    text as the first of two members of an outer object settles both.
+    `from_json` ignores what follows an object and cannot tell ``{}`` from garbage. So the text is
+    parsed as the first of two elements, in an array that it can neither end nor begin again.
     """
-    outer = F.concat(F.lit('{"row":'), text, F.lit(',"end":true}'))
-    schema = StructType().add("row", StructType(fields)).add("end", "boolean").add("doubtful", TEXT)
-    return F.from_json(outer, schema, _READ_OPTIONS)
+    outer = F.concat(F.lit(f'{{"{_OWN}":['), text, F.lit(f',{{"{_OWN}":true}}]}}'))
+    elements = ArrayType(StructType([*fields]).add(_OWN, "boolean"))
+    return F.from_json(outer, StructType().add(_OWN, elements).add("doubtful", TEXT), _READ_OPTIONS)
 
 
 def _is_object(parsed: Column | DataFrame) -> Column:
@@ -54,12 +60,13 @@ def _is_object(parsed: Column | DataFrame) -> Column:
     it had doubts about are checked again for their syntax alone.
     """
     sound = parsed["doubtful"].isNull() | F.json_object_keys(parsed["doubtful"]).isNotNull()
-    return parsed["end"] & parsed["row"].isNotNull() & sound
+    row, end = F.get(parsed[_OWN], 0), F.get(parsed[_OWN], 1)
+    return end[_OWN] & row.isNotNull() & sound
 
 
 def _field(field: StructField) -> Column:
     """A parsed field, held to its type where the JSON reader is lenient."""
-    value = F.col(f"row.{field.name}")
+    value = F.get(_OWN, 0)[field.name]
     if field.dataType == TIME:
         return parse_time(value)
     if field.dataType == WEI:
@@ -102,7 +109,7 @@ def decode_valid(
 
 
 def screen(records: DataFrame, dataset: Dataset, optional: list[str] | None = None) -> DataFrame:
-    """The decoded columns of each record, and the struct `rejection`, which is null if it is valid.
+    """Each record's decoded columns and position, and the struct `rejection`, null if it is valid.
 
     A rejection holds the record with its position and bytes, and says why it cannot be loaded.
     """
@@ -117,6 +124,7 @@ def screen(records: DataFrame, dataset: Dataset, optional: list[str] | None = No
     )
     return decode(records, dataset, optional).select(
         *(field.name for field in dataset.fields(optional)),
+        *POSITION,
         F.when(~is_valid(dataset), rejection).alias("rejection"),
     )
 
