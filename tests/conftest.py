@@ -22,8 +22,6 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests use an odd one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            # Small inputs are salted too, so that the tests take the paths that large ones take.
-            "spark.weirflow.hotKeys.minBytes": "0",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -35,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A snapshot of about 5,000 transactions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

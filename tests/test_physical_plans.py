@@ -1,9 +1,12 @@
 """Properties of the executed plans that decide how the queries behave on large data."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from weirflow.analytics import payments, table_audits
+from weirflow.operators import ordered
 from weirflow.plans.catalog import QUERIES
 
 
@@ -65,9 +68,20 @@ def test_two_passes_share_one_scan(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("name", ["cumulative_gas_audit", "sender_nonce_audit"])
-def test_without_hot_keys_all_steps_share_one_shuffle(plan_of, name):
-    assert plan_of(name).count("Exchange") == 1
+@pytest.mark.parametrize("name", ["sender_nonce_audit", "round_trip_transfers"])
+def test_no_window_grows_with_the_share_of_a_key(spark, sample, name):
+    """Every row is in a chunk, and a window spans one chunk or one row for each."""
+    chunked = []
+
+    def look_back(rows, keys, order, chunks, *more, **values):
+        chunked.append(rows.select(*chunks).toArrow())
+        return ordered.look_back(rows, keys, order, chunks, *more, **values)
+
+    with patch.object(table_audits, "look_back", look_back):
+        with patch.object(payments, "look_back", look_back):
+            QUERIES[name](spark, sample)
+    ((chunks,),) = [table.columns for table in chunked]
+    assert len(chunks) and not chunks.null_count
 
 
 @pytest.mark.parametrize(

@@ -95,9 +95,8 @@ def reconcile_blocks(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     declared = once(blocks, "hash", "number", "transaction_count", "gas_used").toDF(
         "block_hash", "number", "declared_count", "declared_gas"
     )
-    by_block = HotKeys.of(transactions, "block_hash").colocate(transactions, "block_hash")
     stored = (
-        once(by_block, "block_hash", "block_number", "receipt_gas_used")
+        once(transactions, "block_hash", "block_number", "receipt_gas_used")
         .groupBy("block_hash")
         .agg(
             F.min("block_number").alias("claimed_number"),
@@ -126,10 +125,9 @@ def reconcile_blocks(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
 def cumulative_gas_breaks(transactions: DataFrame) -> DataFrame:
     """The transactions whose running gas total does not follow from the one before in the block."""
     order, running = ["transaction_index", "hash"], "receipt_cumulative_gas_used"
-    hot = HotKeys.of(transactions, "block_hash")
-    by_block, oversized = hot.colocate(transactions, "block_hash"), hot.contain("block_hash")
+    oversized = HotKeys.of(transactions, "block_hash").contain("block_hash")
     chained = look_back(
-        once(by_block, "block_hash", *order, "receipt_gas_used", running),
+        once(transactions, "block_hash", *order, "receipt_gas_used", running),
         keys=["block_hash"],
         order=order,
         # By position and, should positions repeat, by the hash's first byte.
@@ -153,13 +151,12 @@ def cumulative_gas_breaks(transactions: DataFrame) -> DataFrame:
 
 def nonce_anomalies(transactions: DataFrame) -> DataFrame:
     """The sequence numbers that a sender used more than once or reached by skipping others."""
-    hot = HotKeys.of(transactions, "from_address")
     nonces = (
-        once(hot.colocate(transactions, "from_address"), "from_address", "nonce", "block_number")
+        once(transactions, "from_address", "nonce", "block_number")
         .groupBy("from_address", "nonce")
         .agg(F.count("*").alias("tx_count"), F.min("block_number").alias("first_block"))
     )
-    chunk = F.when(hot.contain("from_address"), integer_chunk("nonce"))
+    chunk = integer_chunk("nonce")
     return (
         look_back(nonces, ["from_address"], "nonce", [chunk], previous=F.col("nonce"))
         .withColumn("skipped_before", or_zero(F.col("nonce") - F.col("previous") - 1))

@@ -1,4 +1,4 @@
-"""Expressions over whole rows of a dataset: their validity, their digest, and flattening."""
+"""Expressions over whole rows of a dataset: their validity, their key, and flattening."""
 
 import operator
 from functools import reduce
@@ -19,9 +19,11 @@ def missing_columns(dataset: Dataset) -> Column:
     return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in dataset.required))
 
 
-def digest(*columns: Column | str) -> list[Column]:
-    """A 128-bit hash as two longs. A collision among a trillion values has odds below 10^-14."""
-    return [F.xxhash64(F.lit(seed), *columns) for seed in (1, 2)]
+def packed(hash_column: str) -> Column:
+    """A hash in half the bytes, without loss. Other text is kept, at a length that no hash has."""
+    text = F.col(hash_column)
+    other = F.concat(F.lit(bytes(33)), text.cast("binary"))
+    return F.when(text.rlike(r"^0x[0-9a-f]{64}\z"), F.unhex(text.substr(3, 64))).otherwise(other)
 
 
 def flatten(row: Column) -> Column:

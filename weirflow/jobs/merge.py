@@ -3,18 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.rows import digest, is_valid, missing_columns
+from weirflow.functions.rows import is_valid, missing_columns
 from weirflow.operators.copies import coalesce_copies, latest
 from weirflow.schemas import ARRIVAL_ORDER, Dataset
+from weirflow.scratch import ScratchTable
 from weirflow.sources.records import decode_valid
 from weirflow.sources.tables import KeyedTable, Table
 
+BROADCAST_KEYS = 500_000
+
+
+def with_keys_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match a written table of keys. While that is small, none is shuffled."""
+    few = keys.count() <= BROADCAST_KEYS
+    return stored.join(F.broadcast(keys) if few else keys, keys.columns, "semi")[stored.columns]
+
 
 def seed_table(history: DataFrame, path: str) -> KeyedTable:
-    """The table at `path`. If it is new, it starts with `history`, repeated rows once."""
+    """The table at `path`. If it is new, it starts with `history`, each hash once."""
     table = KeyedTable(history.sparkSession, path, ["hash"], history.schema)
     if not table.has_commit():
-        table.write(history.distinct())
+        table.write(coalesce_copies(history))
     return table
 
 
@@ -36,14 +45,14 @@ def upsert_records(
     'updated', or is 'unchanged' from `history`.
     """
     table = seed_table(history.withColumn("merge_action", F.lit("unchanged")), path)
-    # Rows are compared by digest, which spares the stored ones the shuffle. Hashing skips nulls.
-    content = F.struct(*digest(*dataset.columns, *map(F.isnull, dataset.columns)))
-    compared = latest_versions(records, dataset).join(
-        table.read().select("hash", content.alias("stored")), "hash", "left"
-    )
+    offered = ScratchTable(latest_versions(records, dataset), "versions")
+    content = F.struct(*dataset.columns)
+    stored = with_keys_of(table.read(), offered.rows.select("hash"))
+    compared = offered.rows.join(stored.select("hash", content.alias("stored")), "hash", "left")
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     changes = compared.where(~content.eqNullSafe(F.col("stored")))
     table.write(changes.select(*dataset.columns, action.alias("merge_action")))
+    offered.discard()
     return table
 
 

@@ -9,23 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.rows import digest
+from weirflow.functions.rows import packed
 from weirflow.operators.nearby import drop_nearby_repeats
 
-_DIGEST = ["_digest_high", "_digest_low"]
-
 
 def once(rows: DataFrame, *columns: Column | str, key: Sequence[str] = ("hash",)) -> DataFrame:
-    """The given columns, once per key, of a batch or stream in which a key's rows are equal.
+    """The given columns, exactly once per key.
 
-    Only these columns and a 16-byte digest of the key are shuffled, so pass derived columns rather
-    than call data. A stream remembers just the digest, and for ever: no repeat is too late.
+    In a batch, copies that differ complete each other: a column takes its greatest value. A stream
+    passes on the first copy and remembers the key for ever, so no repeat is too late. Only these
+    columns and the key are shuffled, so pass derived columns rather than call data.
     """
-    narrow = rows.select(*columns, *(half.alias(n) for half, n in zip(digest(*key), _DIGEST)))
+    names = rows.select(*columns).columns
+    hidden = {name: packed(name).alias(f"_{name}") for name in key if name not in names}
+    keys = [f"_{name}" if name in hidden else name for name in key]
+    narrow = rows.select(*columns, *hidden.values())
     if rows.isStreaming:
-        return drop_nearby_repeats(narrow, _DIGEST).dropDuplicates(_DIGEST).drop(*_DIGEST)
-    # Grouping by all columns is a hash aggregation; picking the first of each would need a sort.
-    return narrow.distinct().drop(*_DIGEST)
+        return drop_nearby_repeats(narrow, keys).dropDuplicates(keys).select(*names)
+    return coalesce_copies(narrow, keys).select(*names)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,10 +36,10 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*rows.columns)
 
 
-def coalesce_copies(rows: DataFrame) -> DataFrame:
-    """One row per hash in which each column has its greatest non-null value.
+def coalesce_copies(rows: DataFrame, keys: Sequence[str] = ("hash",)) -> DataFrame:
+    """One row per key in which each column has its greatest non-null value.
 
     This is for copies that differ because some lack a field and that carry no arrival order.
     """
-    greatest = [F.max(name).alias(name) for name in rows.columns if name != "hash"]
-    return rows.groupBy("hash").agg(*greatest).select(*rows.columns)
+    greatest = [F.max(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*greatest).select(*rows.columns) if greatest else rows.distinct()

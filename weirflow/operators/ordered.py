@@ -1,10 +1,12 @@
-"""Looking back along an order, in groups that may be too large for one task."""
+"""Looking back along an order, and numbering it, in groups that may be too large for one task."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirflow.scratch import materialize
+
 CHUNK_BITS = 13
 
 
@@ -77,3 +79,21 @@ def with_trailing_values(
         .where(F.col("_chunk") == own)
         .drop("_chunk")
     )
+
+
+def numbered(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the column `name`: a row's position in its key, from 0. `order` must have no ties.
+
+    A key, which must not be null, may have any number of rows. They are sorted in parallel ranges
+    and stored, and only the size of each range passes through a window.
+    """
+    ranged = rows.orderBy(*keys, *order).withColumn("_serial", F.monotonically_increasing_id())
+    stored = materialize(ranged.withColumn("_range", F.spark_partition_id()), "numbered")
+    ranges = stored.groupBy(*keys, "_range").agg(
+        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
+    )
+    through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
+    shift = (through - F.col("_rows") - F.col("_first")).alias("_shift")
+    shifts = materialize(ranges.select(*keys, "_range", shift), "ranges")
+    position = (F.col("_serial") + F.col("_shift")).alias(name)
+    return stored.join(shifts, [*keys, "_range"]).select(*rows.columns, position)

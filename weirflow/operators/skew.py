@@ -11,20 +11,14 @@ from weirflow.session import shuffle_width
 
 SALT = "_salt"
 
-# A key is hot if it exceeds one shuffle partition's fair share, kept within these limits. The
-# lower one bounds the list of hot keys; adaptive execution splits what skew remains below it.
-_MIN_HOT_SHARE, _MAX_HOT_SHARE = 0.001, 0.05
+# A key is hot if it exceeds one shuffle partition's fair share, or this share if that is less.
+_MAX_HOT_SHARE = 0.05
 
 _SUMMARIES_PER_CORE = 4
 _SALTS_PER_PARTITION = 4
 
-# Keys that together take fewer bytes than this setting says fit any task, and are not scanned.
-MIN_BYTES_SETTING, DEFAULT_MIN_BYTES = "spark.weirflow.hotKeys.minBytes", 1 << 20
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate, from file sizes; enormous where it has none."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+# Spark's sketch reports up to 100,000 values, which covers the hot keys of this many partitions.
+_WIDEST = 50_000
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> dict:
@@ -57,25 +51,14 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *keys: Column | str) -> "HotKeys":
         """Scan the key columns. Pass the plain table, so that no shuffle is computed twice."""
-        spark, key = rows.sparkSession, F.xxhash64(*keys)
-        min_bytes = int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES)))
-        if _estimated_bytes(rows.select(key)) < min_bytes:
-            return cls({})
-        width = shuffle_width(spark)
-        shares = frequent_values(rows, key, min(max(1 / width, _MIN_HOT_SHARE), _MAX_HOT_SHARE))
+        width = min(shuffle_width(rows.sparkSession), _WIDEST)
+        shares = frequent_values(rows, F.xxhash64(*keys), min(1 / width, _MAX_HOT_SHARE))
         pieces = _SALTS_PER_PARTITION * width
         return cls({value: math.ceil(share * pieces) for value, share in shares.items()})
 
     def contain(self, *keys: Column | str) -> Column:
         return F.xxhash64(*keys).isin(list(self.salts))
 
-    def colocate(self, rows: DataFrame, key: str) -> DataFrame:
-        """Partition by the key if none is hot, so that later steps on it share this one shuffle.
-
-        Otherwise each step is left to shuffle for itself, having first reduced its rows.
-        """
-        return rows if self.salts else rows.repartition(key)
-
     def spread(self, facts: DataFrame, keys: Sequence[str], by: Column | str) -> DataFrame:
         """Add a salt that scatters a hot key's rows. It is a hash, so retried tasks repeat it."""
         return facts.withColumn(SALT, F.pmod(F.hash(by), self._salts_of(keys)))
@@ -92,7 +75,7 @@ class HotKeys:
         spread_by: Column | str,
         how: str = "inner",
     ) -> DataFrame:
-        """An inner or left join in which the facts of a hot key are divided by `spread_by`."""
+        """An inner, left or anti join in which a hot key's facts are divided by `spread_by`."""
         if not self.salts:
             return facts.join(lookup, list(keys), how)
         salted = self.spread(facts, keys, spread_by)
@@ -106,6 +89,11 @@ class HotKeys:
         return F.coalesce(F.when(self.contain(*keys), table[F.xxhash64(*keys)]), F.lit(1))
 
 
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join of stored facts, whose hot keys are looked for and divided by `spread_by`."""
+    return HotKeys.of(facts, key).join(facts, lookup, [key], spread_by)
+
+
 def each_copy() -> Column:
     """What to spread rows by before repeats are removed, which the hash alone keeps together."""
     return F.struct("hash", F.spark_partition_id())
@@ -116,8 +104,7 @@ def with_group_measures(
 ) -> DataFrame:
     """Give each stored row aggregates of its group, where a window would use one task per group."""
     groups = rows.groupBy(key).agg(*(measure.alias(name) for name, measure in measures.items()))
-    joined = HotKeys.of(rows, key).join(rows, groups, [key], spread_by)
-    return joined.select(*rows.columns, *measures)
+    return salted_join(rows, groups, key, spread_by).select(*rows.columns, *measures)
 
 
 def join_periods(facts: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
