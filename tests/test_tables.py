@@ -1,5 +1,5 @@
 from datetime import date
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -55,6 +55,26 @@ def test_compaction_changes_no_row_and_forgets_no_label(spark, tmp_path, pairs):
     assert not any("load-0" in path for path in table.read().inputFiles())
 
 
+def test_small_changes_are_merged_without_rewriting_the_bulk(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=3)
+    table.write(spark.range(20_000).withColumn("n", F.xxhash64("id")), "bulk")
+    for number in range(5):
+        table.write(spark.range(number, 5, numPartitions=1).selectExpr("id", f"{number}L AS n"))
+
+    assert rows_of(table.read().where("id < 5")) == [(n, n) for n in range(5)]
+    in_use = {path.split("/")[-2].split("-")[1] for path in table.read().inputFiles()}
+    assert len(in_use) == 3 and {"bulk", "merged"} < in_use
+
+
+def test_a_write_lists_no_earlier_commits(spark, tmp_path, pairs):
+    KeyedTable(spark, str(tmp_path), ["key"]).write(pairs(("a", 1)), "first")
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    with patch.object(Table, "commits", side_effect=AssertionError):
+        for label, version in (("second", 2), ("first", 3)):
+            table.write(pairs(("a", version)), label)
+    assert rows_of(table.read()) == [("a", 2)]
+
+
 def test_a_dated_write_replaces_only_its_dates(spark, tmp_path):
     table, first, second = DatedTable(spark, str(tmp_path)), date(2022, 4, 1), date(2022, 4, 2)
     for rows in ([(1, first), (2, second), (3, second)], [(4, second)]):

@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a path."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def ensure_exists(spark: SparkSession, path: str) -> str:
     """Make a folder at a path unless something is there, and return the path in full."""
     system, location = locate(spark, path)

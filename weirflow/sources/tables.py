@@ -9,6 +9,7 @@ checkpoints, this needs atomic renames. Keyed and dated tables allow one writer
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -17,8 +18,9 @@ from weirflow.operators.copies import latest
 from weirflow.schemas import TEXT
 from weirflow.sources import files
 
-_COMPACTED = "compacted"
+_COMPACTED, _MERGED = "compacted", "merged"
 _DIGITS = 10
+_COUNTING = Lock()
 
 
 class Table:
@@ -26,21 +28,33 @@ class Table:
 
     partitioned_by: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, **options):
+        self.spark, self.path, self.schema, self.options = spark, path.rstrip("/"), schema, options
 
-    def commits(self, label: str = "*") -> Iterator[str]:
-        """The names of the finished writes, newest first, perhaps only those with some label."""
-        folders = files.glob_descending(self.spark, f"{self.path}/commit={'?' * _DIGITS}-{label}")
+    def commits(self) -> Iterator[str]:
+        """The names of the finished writes, newest first."""
+        folders = files.glob_descending(self.spark, f"{self.path}/commit=*")
         return (folder.rpartition("/commit=")[2] for folder in folders)
 
-    def has_commit(self, label: str = "*") -> bool:
-        return any(self.commits(label))
-
-    def next_number(self, label: str = "*") -> int:
-        """The number after that of the newest commit with such a label, or 0 without any."""
-        newest = next(self.commits(label), None)
-        return int(newest[:_DIGITS]) + 1 if newest else 0
+    def has_commit(self, label: str | None = None) -> bool:
+        """Whether any write has finished, or the one with a label. That lists no other commits."""
+        if label is None:
+            return any(self.commits())
+        claims = files.glob_descending(self.spark, f"{self.path}/_labels/{label}/*")
+        folders = (f"{self.path}/commit={claim[-_DIGITS:]}-{label}" for claim in claims)
+        return any(files.is_folder(self.spark, folder) for folder in folders)
+
+    def take_numbers(self, count: int) -> int:
+        """The first of so many unused numbers. The counter is the name of an empty folder."""
+        with _COUNTING:
+            counter = next(files.glob_descending(self.spark, f"{self.path}/_next/*"), None)
+            if counter is None:
+                unused = int(next(self.commits(), "-1")[:_DIGITS]) + 1
+                counter = files.ensure_exists(self.spark, f"{self.path}/_next/{unused}")
+            first = int(counter.rpartition("/")[2])
+            if count:
+                files.rename(self.spark, counter, f"{self.path}/_next/{first + count}")
+            return first
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         """Store the rows, unless a write with the same label has finished before."""
@@ -50,9 +64,11 @@ class Table:
             return
         attempt = uuid.uuid4().hex
         hidden = f"{self.path}/_attempt-{attempt}"
-        rows.write.partitionBy(*self.partitioned_by).parquet(hidden)
-        name = f"commit={self.next_number():0{_DIGITS}d}-{label or attempt}"
-        files.rename(self.spark, hidden, f"{self.path}/{name}")
+        rows.write.partitionBy(*self.partitioned_by).options(**self.options).parquet(hidden)
+        number = f"{self.take_numbers(1):0{_DIGITS}d}"
+        if label:
+            files.ensure_exists(self.spark, f"{self.path}/_labels/{label}/{number}")
+        files.rename(self.spark, hidden, f"{self.path}/commit={number}-{label or attempt}")
 
     def write_if_any(self, rows: DataFrame, label: str | None = None) -> None:
         """Write rows that are cheap to look at first, so that no empty commits pile up."""
@@ -82,8 +98,8 @@ class KeyedTable(Table):
 
     A write costs only its own rows; reading picks the row that is greatest in `version` and then
     the latest written. The oldest commit, usually the bulk, is only checked against the keys of
-    the later ones, so it is not shuffled while they are small. After `compact_after` writes the
-    current rows are written out as one, and the commits before that are no longer read.
+    the later ones, so it is not shuffled while they are small. Every `compact_after` writes the
+    later ones are merged into one, or, once they are a quarter of its size, into the oldest.
     """
 
     def __init__(
@@ -99,12 +115,14 @@ class KeyedTable(Table):
         self.keys, self.version, self.compact_after = list(keys), list(version), compact_after
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
-        if self.next_number() - self.next_number(f"{_COMPACTED}-*") >= self.compact_after:
-            super().write(self.read(), f"{_COMPACTED}-{uuid.uuid4().hex}")
+        if (number := self.take_numbers(0)) and number % self.compact_after == 0:
+            self._compact()
         super().write(rows, label)
 
     def read(self) -> DataFrame:
-        commits = self._commits_in_use()
+        return self._current(self._commits_in_use())
+
+    def _current(self, commits: list[str]) -> DataFrame:
         base = self.read_commits(commits[:1])
         if len(commits) <= 1:
             return base.drop("commit")
@@ -115,14 +133,21 @@ class KeyedTable(Table):
         winners = latest(changes, self.keys, [*self.version, "commit"])
         return winners.unionByName(base.join(changed_keys, self.keys, "left_anti")).drop("commit")
 
+    def _compact(self) -> None:
+        commits = self._commits_in_use()
+        sizes = [files.size(self.spark, f"{self.path}/commit={name}") for name in commits]
+        kind, first = (_COMPACTED, 0) if 4 * sum(sizes[1:]) >= sum(sizes[:1]) else (_MERGED, 1)
+        if len(commits) > first + 1:
+            super().write(self._current(commits[first:]), f"{kind}-{uuid.uuid4().hex}")
+
     def _commits_in_use(self) -> list[str]:
-        """The last compaction and the commits after it, oldest first."""
-        commits = []
-        for name in self.commits():
+        """The bulk, the last merge of changes to it, and the commits after that, oldest first."""
+        commits: list[str] = []
+        for name in reversed(list(self.commits())):
+            kind = name.split("-")[1]
+            del commits[{_COMPACTED: 0, _MERGED: 1}.get(kind, len(commits)) :]
             commits.append(name)
-            if name[_DIGITS + 1 :].startswith(_COMPACTED):
-                break
-        return commits[::-1]
+        return commits
 
 
 class DatedTable(Table):
@@ -132,7 +157,10 @@ class DatedTable(Table):
 
     def read(self, day: date | None = None) -> DataFrame:
         """The current rows of all dates or of one; files of other dates are not opened."""
+        return self._load(self.current_folders(day)).drop("commit")
+
+    def current_folders(self, day: date | None = None) -> list[str]:
         pattern, newest = f"{self.path}/commit=*/block_date={day or '*'}", {}
         for folder in files.glob_descending(self.spark, pattern):
             newest.setdefault(folder.rpartition("=")[2], folder)
-        return self._load(list(newest.values())).drop("commit")
+        return list(newest.values())

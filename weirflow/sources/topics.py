@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.schemas import RECORD_SCHEMA
@@ -22,9 +22,15 @@ KAFKA_SCHEME = "kafka://"
 
 # A stream that is far behind catches up in steps of this size, saving its progress after each.
 MAX_BATCH_BYTES = 64 << 30
+MAX_BATCH_RECORDS = 20_000_000
 
 # `monotonically_increasing_id` numbers the rows of a task in its low 33 bits.
-_OFFSETS_PER_WRITE = 1 << 33
+_OFFSETS_PER_TASK = 1 << 33
+
+
+def partition_of(key: Column, partitions: int) -> Column:
+    """The partition of a folder topic that holds all records with a key."""
+    return F.pmod(F.xxhash64(key.cast("binary")), F.lit(partitions))
 
 
 class Broker(Protocol):
@@ -37,8 +43,11 @@ class Broker(Protocol):
     def read(self, *topics: str) -> DataFrame:
         """All records that the topics hold now, as one batch."""
 
-    def subscribe(self, *topics: str, starting: str = EARLIEST) -> DataFrame:
-        """The records of the topics as a stream."""
+    def subscribe(self, *topics: str, starting: str = EARLIEST, state: str = "") -> DataFrame:
+        """The records of the topics as a stream.
+
+        `state` is a folder of the consumer's, for brokers that must save where 'latest' was.
+        """
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,7 @@ class KafkaBroker:
     """Topics in Kafka, through the spark-sql-kafka connector. Delivery is at least once.
 
     `options` go to the connector unchanged: security settings, `minPartitions` to read a topic
-    with more tasks than it has partitions, `maxOffsetsPerTrigger` to bound a micro-batch.
+    with more tasks than it has partitions, `maxOffsetsPerTrigger` for another micro-batch bound.
     """
 
     spark: SparkSession
@@ -64,14 +73,15 @@ class KafkaBroker:
         span = {"startingOffsets": EARLIEST, "endingOffsets": LATEST}
         return self._load(self.spark.read, topics, span)
 
-    def subscribe(self, *topics: str, starting: str = EARLIEST) -> DataFrame:
+    def subscribe(self, *topics: str, starting: str = EARLIEST, state: str = "") -> DataFrame:
         position = {"startingOffsets": starting}
         if starting not in (EARLIEST, LATEST):
             position = {
                 "startingTimestamp": str(int(_instant(starting).timestamp() * 1000)),
                 "startingOffsetsByTimestampStrategy": LATEST,
             }
-        return self._load(self.spark.readStream, topics, position)
+        bound = {"maxOffsetsPerTrigger": str(MAX_BATCH_RECORDS)}
+        return self._load(self.spark.readStream, topics, {**position, **bound})
 
     def _options(self, own: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
@@ -93,46 +103,57 @@ class KafkaBroker:
 class FolderBroker:
     """Topics as Parquet files under one path, which may also be a dump of Kafka topics.
 
-    A publish becomes visible all at once, and a labelled one is stored only once. Each writing
-    task is a partition, whose offsets rise from one publish to the next, with gaps. A topic takes
-    one publisher at a time. `max_batch_bytes` bounds a micro-batch; None takes all that arrived.
+    A publish becomes visible all at once, and a labelled one is stored only once. A record's key
+    decides its partition, whose offsets rise from one publish to the next, with gaps. A topic takes
+    one publisher at a time. `max_batch_bytes` bounds a micro-batch.
     """
 
     spark: SparkSession
     path: str
-    max_batch_bytes: int | None = MAX_BATCH_BYTES
+    max_batch_bytes: int = MAX_BATCH_BYTES
+    partitions: int = 8
 
     def publish(self, records: DataFrame, label: str | None = None) -> None:
-        first_offset = Table(self.spark, self.path).next_number() * _OFFSETS_PER_WRITE
-        offset = F.monotonically_increasing_id() % _OFFSETS_PER_WRITE + first_offset
-        stamped = records.select(
+        tasks = max(records.rdd.getNumPartitions(), 1)
+        first_offset = Table(self.spark, self.path).take_numbers(tasks) * _OFFSETS_PER_TASK
+        stamped = records.coalesce(tasks).select(
             "topic",
-            F.spark_partition_id().cast("long").alias("partition_id"),
-            offset.alias("record_offset"),
+            partition_of(F.col("record_key"), self.partitions).alias("partition_id"),
+            (F.monotonically_increasing_id() + first_offset).alias("record_offset"),
             F.current_timestamp().alias("broker_time"),
             F.col("record_key").cast("binary"),
             F.col("payload").cast("binary"),
         )
-        self.mirror(stamped, label)
+        Table(self.spark, self.path).write(stamped, label)
 
     def mirror(self, records: DataFrame, label: str | None = None) -> None:
         """Copy records from another broker, keeping their positions and arrival times."""
-        Table(self.spark, self.path).write(records.select(*RECORD_SCHEMA.fieldNames()), label)
+        table, seen = Table(self.spark, self.path), Observation()
+        copied = records.select(*RECORD_SCHEMA.fieldNames())
+        table.write(copied.observe(seen, F.max("record_offset").alias("last")), label)
+        # What is published afterwards must get higher offsets.
+        table.take_numbers(max(seen.get["last"] or 0, 0) // _OFFSETS_PER_TASK)
 
     def read(self, *topics: str) -> DataFrame:
         return self._load(self.spark.read, self.path, topics)
 
-    def subscribe(self, *topics: str, starting: str = EARLIEST) -> DataFrame:
-        if starting == LATEST:
-            raise ValueError("a folder of records has no latest position; start from a time")
+    def subscribe(self, *topics: str, starting: str = EARLIEST, state: str = "") -> DataFrame:
         files.ensure_exists(self.spark, self.path)
-        reader = self.spark.readStream
-        if self.max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
         records = self._load(reader, files.streamable(self.spark, self.path), topics)
         if starting == EARLIEST:
             return records
-        return records.where(F.col("broker_time") >= _instant(starting))
+        if starting != LATEST:
+            return records.where(F.col("broker_time") >= _instant(starting))
+        if not state:
+            raise ValueError("starting from the latest position needs a folder to save it in")
+        ends = topic_ends(self.read(*topics))
+        saved = Table(self.spark, f"{state}/joined", ends.schema)
+        if not saved.has_commit():
+            # A stream with progress of its own joined earlier, and must skip nothing now.
+            joined_earlier = files.is_folder(self.spark, f"{state}/checkpoint")
+            saved.write(ends.limit(0) if joined_earlier else ends)
+        return split_at(records, saved.read())[1]
 
     @staticmethod
     def _load(reader, path: str, topics: tuple[str, ...]) -> DataFrame:
@@ -140,6 +161,18 @@ class FolderBroker:
         return records.where(F.col("topic").isin(*topics))
 
 
+def topic_ends(records: DataFrame) -> DataFrame:
+    """(topic, partition_id, last_offset) for the partitions that hold any of the records."""
+    return records.groupBy("topic", "partition_id").agg(F.max("record_offset").alias("last_offset"))
+
+
+def split_at(records: DataFrame, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records up to `topic_ends`, which has one row per partition, and those after them."""
+    joined = records.join(F.broadcast(ends), ["topic", "partition_id"], "left")
+    behind = F.coalesce(F.col("record_offset") <= F.col("last_offset"), F.lit(False))
+    return joined.where(behind).drop("last_offset"), joined.where(~behind).drop("last_offset")
+
+
 def open_broker(
     spark: SparkSession, location: str, options: Mapping[str, str] | None = None
 ) -> Broker:
