@@ -1,63 +1,92 @@
 """A stored daily cost table that is refreshed from the topic without being recomputed."""
 
-from pyspark.sql import DataFrame
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.analytics.dashboards import COST_DASHBOARD, COST_TOTALS, cost_averages, cost_totals
-from weirflow.functions.rows import digest
-from weirflow.jobs.merge import latest_versions
-from weirflow.schemas import TRANSACTIONS
+from weirflow.functions.rows import packed
+from weirflow.jobs.merge import latest_versions, with_keys_of
+from weirflow.operators.copies import coalesce_copies, latest
+from weirflow.schemas import ARRIVAL_ORDER, TRANSACTIONS
+from weirflow.scratch import ScratchTable
 from weirflow.sources.tables import KeyedTable, Table
+from weirflow.sources.topics import Broker
+from weirflow.streaming import runner
 
-_IDENTITY = ["digest_high", "digest_low"]
 _HISTORY = "history"
+_VERSION = "struct<broker_time: timestamp, partition_id: long, record_offset: long>"
 
 
 class DailyCostTable:
     """Daily sums and counts under `path`. A new table starts from the transactions in `history`.
 
-    A change has two atomic steps: transactions that were not counted before go into a journal, and
+    A change has two atomic steps: what is to be counted, or taken back, goes into a journal, and
     every journal entry is added to its days once. A run that was cut short between them is
     completed by the next, and one that is repeated finds nothing to count.
     """
 
     def __init__(self, history: DataFrame, path: str):
-        spark, entry = history.sparkSession, _journal_entry(history)
-        days = cost_totals(entry).withColumn("refreshed", F.lit(False))
+        spark, self._path = history.sparkSession, path
+        entry = _journal_entry(coalesce_copies(history), version=F.lit(None))
+        days = cost_totals(entry).withColumn("added", F.col("tx_count"))
         self._journal = Table(spark, f"{path}/journal", entry.schema)
         self._days = KeyedTable(spark, f"{path}/days", ["bucket_start"], days.schema)
-        if not self._journal.has_commit():
-            self._count(entry.distinct(), _HISTORY)
+        if not self._journal.has_commit(_HISTORY):
+            self._journal.write(entry, _HISTORY)
+        self._add_up()
+
+    def follow(self, broker: Broker, interval: str | None = runner.UNTIL_CAUGHT_UP) -> None:
+        """Refresh from just the records that have arrived since this was last called."""
+        stream, checkpoint = broker.subscribe(TRANSACTIONS.topic), f"{self._path}/checkpoint"
+        query = runner.start(stream, lambda records, _: self.refresh(records), checkpoint, interval)
+        runner.supervise([query])
 
     def refresh(self, records: DataFrame) -> None:
-        """Count the newest version of every hash that is on the topic and not counted yet."""
-        published = _journal_entry(latest_versions(records, TRANSACTIONS, COST_DASHBOARD.inputs))
-        self._count(published.join(self._journal.read(), _IDENTITY, "left_anti"))
+        """Count the newest version of every hash that the history lacks, in place of older ones."""
+        versions = latest_versions(records, TRANSACTIONS, COST_DASHBOARD.inputs)
+        entry = _journal_entry(versions, F.struct(*ARRIVAL_ORDER))
+        offered = ScratchTable(entry, "versions")
+        known = with_keys_of(self._journal.read(), offered.rows.select("key"))
+        reversals = latest(known, ["key"], ["version"]).withColumn("sign", F.lit(-1))
+        counted = reversals.select("key", F.struct("*").alias("old"))
+        # A row of the history has no version, so nothing is newer than it.
+        is_news = F.col("old").isNull() | (F.col("version") > F.col("old.version"))
+        both = F.inline(F.array_compact(F.array(F.struct(*entry.columns), "old")))
+        self._journal.write(offered.rows.join(counted, "key", "left").where(is_news).select(both))
+        offered.discard()
+        self._add_up()
 
     def read(self) -> DataFrame:
         """The cost dashboard, and whether each day has been `refreshed` since it was built."""
-        return self._days.read().select("bucket_start", *cost_averages(), "refreshed")
+        days = self._days.read().where(F.col("tx_count") > 0)
+        refreshed = (F.col("added") > 0).alias("refreshed")
+        return days.select("bucket_start", *cost_averages(), refreshed)
 
-    def _count(self, entry: DataFrame, label: str | None = None) -> None:
-        self._journal.write(entry, label)
-        for commit in reversed(list(self._journal.commits())):
-            if not self._days.has_commit(label=commit):
-                self._days.write(self._days_with(commit), label=commit)
+    def _add_up(self) -> None:
+        waiting = takewhile(lambda name: not self._days.has_commit(name), self._journal.commits())
+        for commit in reversed(list(waiting)):
+            self._days.write(self._days_with(commit), label=commit)
 
     def _days_with(self, commit: str) -> DataFrame:
         """The new totals of just the days that a journal entry's transactions fall on."""
-        flags = {"refreshed": F.lit(not commit.endswith(_HISTORY)), "gains": F.lit(True)}
-        return (
-            cost_totals(self._journal.read_commits([commit]))
-            .withColumns(flags)
-            .unionByName(self._days.read(), allowMissingColumns=True)
-            .groupBy("bucket_start")
-            .agg(*(F.sum(c).alias(c) for c in COST_TOTALS), *(F.bool_or(c).alias(c) for c in flags))
-            .where("gains")
-            .drop("gains")
-        )
-
-
-def _journal_entry(transactions: DataFrame) -> DataFrame:
-    identity = (half.alias(name) for half, name in zip(digest("hash"), _IDENTITY))
-    return transactions.select(*identity, *COST_DASHBOARD.columns)
+        entry, rows = self._journal.read_commits([commit]), self._days.read()
+        added = F.col("tx_count") * int(not commit.endswith(_HISTORY))
+        for sign in (1, -1):
+            totals = cost_totals(entry.where(F.col("sign") == sign))
+            change = totals.withColumns({name: F.col(name) * sign for name in COST_TOTALS})
+            change = change.withColumns({"added": added, "changed": F.lit(True)})
+            rows = rows.unionByName(change, allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in (*COST_TOTALS, "added"))
+        days = rows.groupBy("bucket_start").agg(*sums, F.bool_or("changed").alias("changed"))
+        return days.where("changed").drop("changed")
+
+
+def _journal_entry(transactions: DataFrame, version: Column) -> DataFrame:
+    return transactions.select(
+        packed("hash").alias("key"),
+        *COST_DASHBOARD.columns,
+        version.cast(_VERSION).alias("version"),
+        F.lit(1).alias("sign"),
+    )
