@@ -99,6 +99,10 @@ class _Vocabulary:
         data, bounds = from_binaries(tokens, np.uint8)
         return to_binaries(data, bounds[offsets])
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
 
 class ByteBpe:
     """Column functions for one vocabulary. They work row by row, so repeated rows stay repeated."""
@@ -115,3 +119,8 @@ class ByteBpe:
         """The bytes that ids stand for; none for null. An unknown id fails the job."""
         shared = self._vocabulary
         return block_column(lambda lists: shared.value.decode(lists), "binary", ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """The struct (ids, decoded): `encode` and then `decode`, in one visit to Python."""
+        shared, schema = self._vocabulary, "struct<ids: array<int>, decoded: binary>"
+        return block_column(lambda texts: shared.value.round_trip(texts), schema, text)

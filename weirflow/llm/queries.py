@@ -44,13 +44,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Add each text's byte-level `ids`, their number, and digests of them and their decoding."""
+    """Add each text's byte-level `ids`, their number, the bytes `decoded`, and digests of both."""
     bpe = ByteBpe(docs.sparkSession, read_ranks(_vocabulary_path(BYTE_RANKS, tokenizer_folder)))
-    return attach(docs, F.struct(bpe.encode("text").alias("ids"))).withColumns(
+    return attach(docs, bpe.round_trip("text")).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-            "decoded_sha256": F.sha2(bpe.decode("ids"), 256),
+            "decoded_sha256": F.sha2("decoded", 256),
         }
     )
 
