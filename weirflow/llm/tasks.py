@@ -13,7 +13,7 @@ import weirflow
 from weirflow.scratch import scratch_folder
 from weirflow.sources import files
 
-BLOCK_BYTES_SETTING, BLOCK_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+BLOCK_BYTES_SETTING, BLOCK_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _shipped_to: set[str] = set()
 
@@ -44,7 +44,9 @@ def block_column(function: Callable[..., pa.Array], schema: str, *inputs: Column
     """A column computed from one Arrow array per input, a block of rows at a time."""
 
     def on_block(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        result = function(*arrays)
+        pa.default_memory_pool().release_unused()
+        return result
 
     prepare(SparkSession.active())
     return F.arrow_udf(on_block, schema)(*inputs)
