@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from weirflow import scratch
+from weirflow.sources import files
 from weirflow.sources.tables import DatedTable, KeyedTable, Table
 
 
@@ -90,6 +91,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_measure_their_rows(spar
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.rows.inputFiles())
 
 
+def test_only_the_last_table_of_a_block_outlives_it(spark):
+    before = scratch.materialize(spark.range(3), "before")
+    with scratch.keeping_last_table():
+        step = scratch.materialize(before, "step")
+        result = scratch.materialize(step, "result")
+    still_there = [files.is_file(spark, rows.inputFiles()[0]) for rows in (before, step, result)]
+    assert still_there == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = MagicMock(**{"conf.get.return_value": None})
     cluster.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})

@@ -7,6 +7,9 @@ Spark decides whether it can be broadcast. Each application makes one folder of
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -26,6 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 _own_folders: dict[tuple[str, str], str] = {}
+_written: ContextVar[list["ScratchTable"]] = ContextVar("written")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,6 +60,7 @@ class ScratchTable:
         rows.write.parquet(self._path)
         self.measured = observation.get if measures else {}
         self.rows = spark.read.schema(rows.schema).parquet(self._path)
+        _written.get([]).append(self)
 
     def discard(self) -> None:
         """Free the space early, once nothing will read `rows` again."""
@@ -66,3 +71,17 @@ class ScratchTable:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """The same rows, computed once and read back from shared storage."""
     return ScratchTable(rows, purpose).rows
+
+
+@contextmanager
+def keeping_last_table() -> Iterator[None]:
+    """After the block, discard the tables that were written in it, except the last: its result."""
+    tables: list[ScratchTable] = []
+    outer = _written.set(tables)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        _written.get([]).extend(tables[-1:])
+        for table in tables[:-1]:
+            table.discard()
