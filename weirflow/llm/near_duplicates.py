@@ -24,7 +24,7 @@ from weirflow.llm.frames import Lookup
 from weirflow.llm.probminhash import Shingles, probability_jaccard, signatures
 from weirflow.llm.tasks import block_column
 from weirflow.operators.components import connected_components
-from weirflow.scratch import materialize
+from weirflow.scratch import keeping_last_table, materialize
 from weirflow.session import shuffle_width
 
 _ROUNDING = 1e-9
@@ -76,17 +76,8 @@ class NearDuplicates:
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
         buckets = block_column(similarity.buckets, "array<long>", "text").alias("buckets")
         sketches = materialize(docs.select("doc_id", _digest(), buckets), "sketches")
-        nodes = _distinct_texts(sketches)
-        members = _shared_buckets(nodes)
-        verifier = _Verifier(_texts_of(members, nodes, docs), similarity)
-
-        spokes = verifier.links(members.where("node != pivot").select("pivot", "node"))
-        labels = Lookup(connected_components(spokes), "classes")
-        bridges = verifier.links(verifier.doubtful_pairs(_labelled(members.drop("pivot"), labels)))
-        if not bridges.isEmpty():
-            labels = Lookup(connected_components(bridges.union(labels.rows)), "classes")
-
-        grouped = _classes_by_digest(_labelled(nodes.drop("buckets"), labels))
+        with keeping_last_table():
+            grouped = _classes_by_digest(_linked(_distinct_texts(sketches), docs, similarity))
         self._docs = docs
         self._rows = grouped.join(sketches.drop("buckets"), ["digest"], "doc_id", "left")
 
@@ -135,6 +126,18 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
+def _linked(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes, each with the `component` that verified links put it in."""
+    members = _shared_buckets(nodes)
+    verifier = _Verifier(_texts_of(members, nodes, docs), similarity)
+    spokes = verifier.links(members.where("node != pivot").select("pivot", "node"))
+    labels = Lookup(connected_components(spokes), "classes")
+    bridges = verifier.links(verifier.doubtful_pairs(_labelled(members.drop("pivot"), labels)))
+    if not bridges.isEmpty():
+        labels = Lookup(connected_components(bridges.union(labels.rows)), "classes")
+    return _labelled(nodes.drop("buckets"), labels)
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """(bucket, node, pivot) for the buckets that hold more than one node."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
