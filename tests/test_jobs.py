@@ -12,7 +12,7 @@ from weirflow.jobs.daily_cost import DailyCostTable
 from weirflow.jobs.end_to_end import export_to_dashboard
 from weirflow.jobs.merge import insert_missing, upsert_records
 from weirflow.schemas import BLOCKS, RECORD_SCHEMA, TRANSACTIONS
-from weirflow.sources.databases import Warehouse
+from weirflow.sources.databases import Warehouse, sql_name
 from weirflow.sources.tables import KeyedTable, Table
 from weirflow.sources.topics import FolderBroker
 
@@ -68,6 +68,28 @@ def test_archiving_again_replaces_dates_instead_of_adding_rows(spark, tmp_path):
 
     assert_same_rows(archive.read().drop("block_date"), frame(spark, [first, second, late]))
     assert rows_of(archive.read(at().date()).select("hash")) == [("a",)]
+    assert_same_rows(spark.table(sql_name(str(tmp_path))), archive.read())
+
+
+def test_a_hash_whose_copies_differ_in_date_is_archived_once(spark, tmp_path):
+    others = [transaction(f"t{number}") for number in range(90)]
+    copies = [transaction("a"), transaction("a", value=None, block_timestamp=at(days=1))]
+    archive = archive_transactions(frame(spark, others + copies), str(tmp_path)).read()
+    moved = archive.where("hash = 'a'").select("value", "block_date")
+    assert rows_of(moved) == [(ETHER, at(days=1).date())]
+
+
+def test_following_the_topic_reads_only_news_and_lets_newer_versions_win(spark, tmp_path):
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    table, read = DailyCostTable(frame(spark, [transaction("a")]), str(tmp_path / "cost")), []
+    refresh = table.refresh
+    table.refresh = lambda records: (read.append(records.count()), refresh(records))
+    for offset, day in ((1, 0), (5, 1), (7, 2), (3, 3)):
+        version = transaction("b", value=day * ETHER, block_timestamp=at(days=day))
+        broker.mirror(frame(spark, [record(offset, version)], RECORD_SCHEMA))
+        table.follow(broker)
+    assert read == [1] * 4
+    assert_same_rows(table.read(), [(at(), 1, FEE, 1.0, False), (at(days=2), 1, FEE, 2.0, True)])
 
 
 def test_a_cost_refresh_rewrites_only_touched_days_and_survives_a_crash(spark, tmp_path):

@@ -5,18 +5,58 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.amounts import total
 from weirflow.functions.clock import utc_date
+from weirflow.operators.copies import coalesce_copies
+from weirflow.operators.skew import HotKeys, join_periods
+from weirflow.scratch import materialize
+from weirflow.sources import files
+from weirflow.sources.databases import sql_name
 from weirflow.sources.tables import DatedTable
 
+ROWS_PER_FILE = 500_000
+
 
 def archive_transactions(transactions: DataFrame, path: str) -> DatedTable:
-    """Store each transaction once under its UTC date, replacing just the dates that are given."""
-    dated = transactions.distinct().withColumn("block_date", utc_date("block_timestamp"))
+    """Store each transaction once under its UTC date, replacing just the dates that are given.
+
+    Copies of a hash complete each other. Whole rows are shuffled once, straight to the task that
+    writes their file. SQL sees the current dates, each once, in the view ``sql_name(path)``.
+    """
+    hot = HotKeys.of(transactions, "hash")
+    if hot.salts:
+        reduced = coalesce_copies(transactions.where(hot.contain("hash")))
+        transactions = transactions.where(~hot.contain("hash")).union(reduced)
+    dated = _dated(transactions)
+    days = dated.groupBy("block_date").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("files"))
+    by_file = (
+        join_periods(dated, days, ["block_date"])
+        .select(*dated.columns, F.pmod(F.xxhash64("hash"), "files").alias("file"))
+        .repartition("block_date", "file")
+    )
     archive = DatedTable(transactions.sparkSession, path, dated.schema)
-    # Rebalancing gives a small date one file and spreads a large one over as many as it needs.
-    archive.write(dated.hint("rebalance", "block_date"))
+    archive.write(coalesce_copies(by_file, ["block_date", "file", "hash"]).drop("file"))
+    _publish_view(archive)
     return archive
 
 
+def _dated(transactions: DataFrame) -> DataFrame:
+    """Add `block_date`. The rare hash whose copies disagree on it goes by the latest."""
+    day = utc_date("block_timestamp")
+    spans = transactions.groupBy("hash").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    moved = materialize(spans.where("first < last").select("hash", "last"), "moved")
+    block_date = F.coalesce("last", day).alias("block_date")
+    return transactions.join(moved, "hash", "left").select(*transactions.columns, block_date)
+
+
+def _publish_view(archive: DatedTable) -> None:
+    places = [folder.rpartition("/commit=")[2] for folder in archive.current_folders()]
+    if places:
+        archive.spark.sql(
+            f"CREATE OR REPLACE VIEW `{sql_name(archive.path)}` AS SELECT * EXCEPT (commit)"
+            f" FROM parquet.`{files.ensure_exists(archive.spark, archive.path).replace('`', '``')}`"
+            f" WHERE concat(commit, '/block_date=', block_date) IN ({', '.join(map(repr, places))})"
+        )
+
+
 def archive_report(transactions: DataFrame, archive: DatedTable) -> DataFrame:
     """For each date of `transactions`: what the archive holds, and how many rows it saved."""
     given = transactions.groupBy(utc_date("block_timestamp").alias("block_date")).count()
