@@ -4,10 +4,11 @@ import pytest
 
 from tests.compare import assert_same_rows, records_of
 from tests.rows import at, block, csv_line, transaction
-from weirflow.jobs.quarantine import screen_exports
+from weirflow.jobs.quarantine import rejected_lines, screen_exports
 from weirflow.schemas import BLOCKS, TRANSACTIONS
 from weirflow.sources import exports
 from weirflow.sources.tables import Table
+from weirflow.streaming.sinks import LiveView
 
 HEADER = ",".join(TRANSACTIONS.columns)
 
@@ -35,6 +36,23 @@ def test_a_bad_field_harms_only_itself(spark, tmp_path):
     assert read(spark, tmp_path) == [transaction("a", gas=None), short]
 
 
+def test_a_line_of_tabs_is_a_row_on_every_path(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("\t\n  \n\n \t \n")
+    rows = [{**dict.fromkeys(TRANSACTIONS.columns), "hash": text} for text in ("\t", " \t ")]
+    streamed = LiveView(exports.stream_export(spark, str(tmp_path), TRANSACTIONS))
+    assert read(spark, tmp_path) == records_of(streamed.catch_up(str(tmp_path / "log"))) == rows
+    assert rejected_lines(exports.read_lines(spark, str(tmp_path)), TRANSACTIONS).count() == 2
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 901)))
+    expected = [(name, n, str(n)) for name in ("a.csv", "b.csv") for n in range(1, 901)]
+    assert_same_rows(exports.read_numbered_lines(session, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("header, hashes", [(False, ["hash", "a"]), (True, ["a"])])
 def test_a_header_is_a_row_unless_announced(spark, tmp_path, header, hashes):
     (tmp_path / "one.csv").write_text(f"{HEADER}\r\n{csv_line(transaction('a'))}\r\n")

@@ -10,8 +10,10 @@ from pyspark.sql.types import StructField, StructType
 
 from weirflow.functions.parsing import parse_as
 from weirflow.functions.rows import flatten
+from weirflow.operators.ordered import numbered
 from weirflow.schemas import TEXT, Dataset
 from weirflow.sources import files
+from weirflow.sources.topics import MAX_BATCH_BYTES
 
 SUFFIX = ".csv"
 
@@ -19,7 +21,7 @@ SUFFIX = ".csv"
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 # Copied exports often keep an old modification time, which must not hide them from a stream.
-_ANY_AGE = "36500d"
+ANY_AGE = "36500d"
 
 
 def _text_schema(dataset: Dataset) -> StructType:
@@ -39,29 +41,46 @@ def _export_files(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _rows(text: DataFrame, dataset: Dataset, header: bool) -> DataFrame:
+    # Spark's CSV source would also skip lines of tabs, so files are read as text.
+    rows = parse_lines(text.select(F.col("value").alias("line")).where(~is_blank()), dataset)
+    if header:
+        rows = rows.where(~F.lower("hash").eqNullSafe("hash"))
+    return rows.drop("line")
+
+
 def read_export(
     spark: SparkSession, path: str, dataset: Dataset, header: bool = False
 ) -> DataFrame:
-    """Read a CSV file, a folder of them or a pattern. `header` skips each file's first line."""
-    reader = spark.read.schema(_text_schema(dataset)).options(header=header, **_DIALECT)
-    return reader.csv(_export_files(spark, path)).select(_typed(dataset))
+    """Read a CSV file, a folder of them or a pattern. `header` skips lines of column names."""
+    return _rows(spark.read.text(_export_files(spark, path)), dataset, header)
 
 
 def stream_export(
-    spark: SparkSession, path: str, dataset: Dataset, max_files: int, header: bool = False
+    spark: SparkSession, path: str, dataset: Dataset, header: bool = False
 ) -> DataFrame:
-    """Follow an export as a stream that takes at most `max_files` files per increment."""
-    reader = spark.readStream.schema(_text_schema(dataset)).options(
-        header=header, maxFilesPerTrigger=max_files, maxFileAge=_ANY_AGE, **_DIALECT
-    )
-    return reader.csv(files.streamable(spark, _export_files(spark, path))).select(_typed(dataset))
+    """Follow an export as a stream of the rows of its present and future files."""
+    reader = spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=ANY_AGE)
+    return _rows(reader.text(files.streamable(spark, _export_files(spark, path))), dataset, header)
+
+
+def _file_name() -> Column:
+    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """An export as (file_name, line), for jobs that must be able to show the original text."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     text = spark.read.text(_export_files(spark, path))
-    return text.select(name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(_file_name(), F.col("value").alias("line"))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """An export as (file_name, line_no, line). A large file is still read by many tasks."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    text = spark.read.text(_export_files(spark, path)).select(_file_name(), place, "value")
+    counted = numbered(text, "before", ["file_name"], ["place"])
+    return counted.selectExpr("file_name", "before + 1 AS line_no", "value AS line")
 
 
 def write_lines(lines: DataFrame, folder: str, lines_per_file: int) -> str:

@@ -4,6 +4,7 @@
   be there several times, but rows with the same hash are equal.
 * ``topic_records``: the messages of all topics, with their positions and arrival times.
 * ``transaction_export_lines``, ``block_export_lines``: the export folders, one row per line.
+* ``dead_letter_repairs``: unchecked corrections that were handed in for records of the topics.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirflow.schemas import BLOCKS, LINE_SCHEMA, RECORD_SCHEMA, TRANSACTIONS, Dataset
+from weirflow.schemas import (
+    BLOCKS,
+    LINE_SCHEMA,
+    RECORD_SCHEMA,
+    REPAIR_SCHEMA,
+    TRANSACTIONS,
+    Dataset,
+)
 from weirflow.scratch import scratch_folder
 from weirflow.sources import exports, files
 from weirflow.sources.topics import MAX_BATCH_BYTES, FolderBroker
@@ -47,12 +55,15 @@ class Snapshot:
     def records(self) -> DataFrame:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self._path("topic_records"))
 
+    def repairs(self) -> DataFrame:
+        return self.spark.read.schema(REPAIR_SCHEMA).parquet(self._path("dead_letter_repairs"))
+
     def broker(self) -> FolderBroker:
         """The captured messages as topics to read or subscribe to."""
         return FolderBroker(self.spark, self._path("topic_records"))
 
     def export_lines(self, dataset: Dataset) -> DataFrame:
-        """(file_name, line) for the *.csv files of a dataset; leftovers such as *.tmp are not."""
+        """(file_name, line_no, line) for a dataset's *.csv files, without leftovers like *.tmp."""
         lines = self.spark.read.schema(LINE_SCHEMA).parquet(self._path(_LINE_TABLES[dataset.name]))
         return lines.where(F.col("file_name").endswith(exports.SUFFIX))
 
