@@ -8,8 +8,11 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import rows_of
 from tests.crashes import forget_last_batch
 from tests.rows import block, csv_line, frame, record, transaction
+from weirflow.analytics.fees import fee_breakdown
+from weirflow.jobs.archive import archive_transactions
 from weirflow.schemas import BLOCKS, RECORD_SCHEMA, TRANSACTIONS
 from weirflow.sources.databases import JdbcDatabase, Warehouse
+from weirflow.sources.snapshot import Snapshot
 from weirflow.sources.tables import Table
 from weirflow.sources.topics import FolderBroker
 from weirflow.streaming.feed import Feed, run_feeds
@@ -79,6 +82,28 @@ def test_a_running_load_picks_up_records_that_come_later(broker, warehouse, stat
         query.stop()
 
 
+def test_a_load_triggers_every_two_seconds_by_default(broker, warehouse, state):
+    query = start_load(broker, warehouse, BLOCKS, str(state))
+    query.stop()
+    assert query._jsq.streamingQuery().trigger().intervalMs() == 2000
+
+
+def test_a_load_from_the_latest_position_resumes_from_there(broker, warehouse, state):
+    for offset, name in enumerate(["backlog", "first", "second"]):
+        broker.mirror(frame(broker.spark, [record(offset, block(name))], RECORD_SCHEMA))
+        ingest(broker, warehouse, str(state), [BLOCKS], "latest", UNTIL_CAUGHT_UP)
+    assert hashes(warehouse, BLOCKS) == ["first", "second"]
+
+
+def test_reports_and_the_archive_count_an_ingested_hash_once(spark, sample, warehouse, state):
+    ingest(Snapshot(spark, sample).broker(), warehouse, str(state), interval=UNTIL_CAUGHT_UP)
+    stored = warehouse.read(TRANSACTIONS)
+    unique = stored.select("hash").distinct().count()
+    assert unique < stored.distinct().count()
+    assert fee_breakdown(stored, warehouse.read(BLOCKS)).count() == unique
+    assert archive_transactions(stored, str(state / "archive")).read().count() == unique
+
+
 def test_a_failing_load_stops_the_other_and_is_reported(spark, broker, state):
     def refuse_blocks(rows, dataset, label):
         if dataset is BLOCKS:
@@ -106,10 +131,18 @@ def export(tmp_path) -> str:
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("max_files, increments", [(2, 3), (9, 1)])
-def test_the_bound_sets_the_increments(spark, broker, state, export, max_files, increments):
-    run_feeds(spark, [Feed(TRANSACTIONS, export, max_files)], broker, str(state), UNTIL_CAUGHT_UP)
-    assert Table(spark, broker.path).next_number() == increments
+@pytest.mark.parametrize("rows, sizes", [(7, [7]), (70, [10, 20, 20, 20])])
+def test_a_larger_file_gives_more_increments_not_larger_ones(spark, tmp_path, state, rows, sizes):
+    export, sent = tmp_path / "one.csv", []
+    export.write_text("\n".join(csv_line(transaction(f"t{number}")) for number in range(rows)))
+    counting = Mock(publish=lambda records, label: sent.append(records.count()))
+    run_feeds(spark, [Feed(TRANSACTIONS, str(export), 20)], counting, str(state), UNTIL_CAUGHT_UP)
+    assert sorted(sent) == sizes
+
+
+def test_a_feed_publishes_valid_rows_and_keeps_the_others(spark, broker, state, export):
+    run_feeds(spark, [Feed(TRANSACTIONS, export, 10**6)], broker, str(state), UNTIL_CAUGHT_UP)
+    assert len(list(Table(spark, broker.path).commits())) == 1
     assert broker.read(TRANSACTIONS.topic).count() == 5
     assert Table(spark, str(state / "transactions/rejects")).read().count() == 5
 
@@ -123,7 +156,7 @@ def test_a_feed_resends_only_what_was_not_acknowledged(spark, broker, state, exp
         acknowledged.extend(rows_of(records.select("record_key")))
 
     flaky = Mock(**{"publish.side_effect": fail_once_at_the_second})
-    feeds = [Feed(TRANSACTIONS, export, max_files=2)]
+    feeds = [Feed(TRANSACTIONS, export, max_rows=2)]
     with pytest.raises(StreamingQueryException, match="no acknowledgement"):
         run_feeds(spark, feeds, flaky, str(state), UNTIL_CAUGHT_UP)
     run_feeds(spark, feeds, flaky, str(state), UNTIL_CAUGHT_UP)

@@ -1,7 +1,12 @@
-"""Feeding CSV exports to their topics at a bounded pace."""
+"""Feeding CSV exports to their topics at a bounded pace.
+
+A file stream cannot stop inside a file, and an export may be one file of any size. So one stream
+encodes new files into an outbox of small ones, and a second sends a few of those per increment.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,41 +18,47 @@ from weirflow.sources.records import encode
 from weirflow.sources.tables import Table
 from weirflow.sources.topics import Broker
 from weirflow.streaming import runner
+from weirflow.streaming.outbox import start_sending
+
+MAX_ROWS = 5_000
+
+# An increment larger than this is several files, so that several tasks send it.
+_ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
 class Feed:
-    """An export to publish, at most `max_files` files per increment."""
+    """An export to publish, at most `max_rows` rows per increment.
+
+    Its `outbox`, its `rejects` and the progress of both streams are kept in a folder named after
+    the dataset. Rows that are in the outbox already keep the bound that they were put there under.
+    """
 
     dataset: Dataset
     path: str
-    max_files: int = 1
+    max_rows: int = MAX_ROWS
 
+    def __post_init__(self):
+        if self.max_rows < 1:
+            raise ValueError("an increment must have room for at least one row")
 
-def start_feed(
-    spark: SparkSession,
-    feed: Feed,
-    broker: Broker,
-    state_folder: str,
-    interval: str | None = runner.DEFAULT_INTERVAL,
-) -> StreamingQuery:
-    """Publish the valid rows of an export's files, present and future, to the dataset's topic.
-
-    An increment is recorded in ``state_folder/<dataset>/checkpoint`` only after the broker has
-    acknowledged all of it, so a restart neither skips rows nor resends finished increments. Rows
-    that lack a required column go to ``state_folder/<dataset>/rejects``.
-    """
-    dataset, folder = feed.dataset, f"{state_folder}/{feed.dataset.name}"
-    rejects = Table(spark, f"{folder}/rejects")
+    def start_encoding(
+        self, spark: SparkSession, state: str, interval: str | None
+    ) -> StreamingQuery:
+        """Move valid rows of present and future files to the outbox, and others to the rejects."""
+        dataset, folder = self.dataset, f"{state}/{self.dataset.name}"
+        file_rows = min(self.max_rows, _ROWS_PER_FILE)
+        outbox = Table(spark, f"{folder}/outbox", maxRecordsPerFile=file_rows)
+        rejects = Table(spark, f"{folder}/rejects")
 
-    def send(rows: DataFrame, label: str) -> None:
-        with runner.cached(rows):
-            broker.publish(encode(rows.where(is_valid(dataset)), dataset), label)
+        def sort_out(rows: DataFrame, label: str) -> None:
+            # One file can be larger than any cache, so it is read again instead.
+            outbox.write(encode(rows.where(is_valid(dataset)), dataset), label)
             explained = rows.withColumn("missing_columns", missing_columns(dataset))
             rejects.write_if_any(explained.where(~is_valid(dataset)), label)
 
-    stream = stream_export(spark, feed.path, dataset, feed.max_files)
-    return runner.start(stream, send, f"{folder}/checkpoint", interval)
+        stream = stream_export(spark, self.path, dataset)
+        return runner.start(stream, sort_out, f"{folder}/encoded", interval)
 
 
 def run_feeds(
@@ -57,5 +68,18 @@ def run_feeds(
     state_folder: str,
     interval: str | None = runner.DEFAULT_INTERVAL,
 ) -> None:
-    """Run the feeds side by side until they end or one of them fails."""
-    runner.supervise(start_feed(spark, feed, broker, state_folder, interval) for feed in feeds)
+    """Run the feeds side by side until they end or one of them fails.
+
+    A restart on the same `state_folder` neither skips rows nor resends finished increments.
+    """
+
+    def send(feed: Feed) -> StreamingQuery:
+        folder, files = f"{state_folder}/{feed.dataset.name}", feed.max_rows // _ROWS_PER_FILE
+        return start_sending(spark, folder, broker, max(files, 1), interval)
+
+    encoding = (feed.start_encoding(spark, state_folder, interval) for feed in feeds)
+    if interval is runner.UNTIL_CAUGHT_UP:
+        runner.supervise(encoding)
+        runner.supervise(map(send, feeds))
+    else:
+        runner.supervise(chain(encoding, map(send, feeds)))

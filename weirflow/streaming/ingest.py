@@ -22,19 +22,23 @@ def start_load(
     state_folder: str,
     starting: str = EARLIEST,
     interval: str | None = runner.DEFAULT_INTERVAL,
+    positions: bool = False,
 ) -> StreamingQuery:
     """Append every valid record of a dataset's topic to its serving table, however late it is.
 
     Progress is saved in ``state_folder/<dataset>/checkpoint``. Invalid records are kept, with
-    their bytes and the reason, in ``state_folder/<dataset>/rejects``.
+    their bytes and the reason, in ``state_folder/<dataset>/rejects``. With `positions`, the table
+    is that of ``dataset.with_positions()``.
     """
     folder = f"{state_folder}/{dataset.name}"
-    stream = records.screen(broker.subscribe(dataset.topic, starting=starting), dataset)
+    stored_as = dataset.with_positions() if positions else dataset
+    arriving = broker.subscribe(dataset.topic, starting=starting, state=folder)
+    stream = records.screen(arriving, dataset)
     rejects = Table(stream.sparkSession, f"{folder}/rejects")
 
     def load(batch: DataFrame, label: str) -> None:
         with runner.cached(batch):
-            database.append(batch.where(is_valid(dataset)), dataset, label)
+            database.append(batch.where(is_valid(dataset)), stored_as, label)
             rejects.write_if_any(records.rejections(batch, dataset), label)
 
     return runner.start(stream, load, f"{folder}/checkpoint", interval)
@@ -47,10 +51,11 @@ def ingest(
     datasets: Sequence[Dataset] = DATASETS,
     starting: str = EARLIEST,
     interval: str | None = runner.DEFAULT_INTERVAL,
+    positions: bool = False,
 ) -> None:
     """Run one independent load per dataset, side by side, until they end or one of them fails."""
     runner.supervise(
-        start_load(broker, database, dataset, state_folder, starting, interval)
+        start_load(broker, database, dataset, state_folder, starting, interval, positions)
         for dataset in datasets
     )
 
