@@ -11,11 +11,12 @@ import pytest
 from tests import awkward
 from tests.compare import assert_matches_sql, rows_of
 from tests.crashes import forget_last_batch
-from tests.rows import add_file, at, transaction, write_snapshot
+from tests.rows import add_file, at, block, record, transaction, write_snapshot
 from weirflow.plans import dashboards, decoding, live
-from weirflow.schemas import BLOCKS, TRANSACTIONS
+from weirflow.schemas import BLOCKS, RECORD_SCHEMA, TRANSACTIONS
 from weirflow.sources.records import decode_valid
 from weirflow.sources.snapshot import Snapshot
+from weirflow.sources.topics import FolderBroker
 from weirflow.streaming import views
 from weirflow.streaming.ingest import valid_rows
 from weirflow.streaming.runner import UNTIL_CAUGHT_UP
@@ -91,11 +92,47 @@ def test_hours_behind_the_lateness_limit_are_closed(spark, tmp_path):
 def test_the_cutoff_drops_nothing_but_late_records(spark, request, snapshot):
     folder = request.getfixturevalue(snapshot)
     valid = decode_valid(Snapshot(spark, folder).records(), TRANSACTIONS)
-    records = valid.selectExpr("broker_time", "block_timestamp AS time").toArrow().to_pandas()
+    columns = ["broker_time", "block_timestamp AS time", "coalesce(receipt_gas_used, 0) AS gas"]
+    records = valid.selectExpr(*columns).toArrow().to_pandas()
     newest = records.groupby("broker_time").time.max().cummax()
     records["on_time"] = records.time > records.broker_time.map(newest) - (at(hours=1) - at())
-    hours = records.groupby(records.time.dt.tz_convert(None).dt.floor("h")).on_time
+    hours = records.groupby(records.time.dt.tz_convert(None).dt.floor("h"))
+
+    chart = {hour: sums for hour, *sums in rows_of(live.live_throughput_with_cutoff(spark, folder))}
+    assert set(chart) <= set(hours.groups)
+    for hour, own in hours:
+        count, gas = chart.get(hour, (0, 0))
+        assert own.on_time.sum() <= count <= len(own)
+        assert own.gas[own.on_time].sum() <= gas <= own.gas.sum()
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)], ids=str)
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("unique-transactions", "gas_price"),
+        ("block-details", "gas_price"),
+        ("gas-price", "max_price"),
+        ("sender-sessions", "fee_wei"),
+        ("sender-totals", "fee_wei"),
+    ],
+)
+def test_topic_views_end_with_the_newest_version(spark, tmp_path, name, column, order):
+    versions = [transaction("t", receipt_gas_used=1, gas_price=price) for price in (None, 7)]
+    for at_offset in order:
+        arriving = [record(at_offset, versions[at_offset]), record(at_offset, block("b1"))]
+        add_file(tmp_path / "topics", arriving, RECORD_SCHEMA)
+        view = TOPIC_VIEWS[name](FolderBroker(spark, str(tmp_path / "topics")))
+        result = view.catch_up(str(tmp_path / "view"))
+    assert set(rows_of(result.select(column))) == {(7,)}
+
 
-    counts = {hour: n for hour, n, _ in rows_of(live.live_throughput_with_cutoff(spark, folder))}
-    assert set(counts) <= set(hours.groups)
-    assert all(flags.sum() <= counts.get(hour, 0) <= len(flags) for hour, flags in hours)
+def test_the_join_divides_a_large_block_and_keeps_no_repeats(spark, tmp_path):
+    rows = [transaction(f"t{n}", transaction_index=n) for n in range(600)]
+    for _ in range(2):
+        arrived = Snapshot(spark, write_snapshot(tmp_path, rows, [block("b1", miner="m")]))
+        view = views.with_block_details(arrived.stream(TRANSACTIONS), arrived.stream(BLOCKS))
+        query = view.start(str(tmp_path / "view"), UNTIL_CAUGHT_UP)
+        query.awaitTermination()
+    assert rows_of(view.read(str(tmp_path / "view")).groupBy("miner").count()) == [("m", 600)]
+    assert not any(step.numRowsUpdated for step in query.lastProgress.stateOperators)

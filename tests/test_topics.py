@@ -12,8 +12,9 @@ from tests.compare import records_of, rows_of
 from tests.rows import at, block, frame, record, transaction
 from weirflow.jobs.publish import publish_rows
 from weirflow.schemas import BLOCKS, RECORD_SCHEMA, TRANSACTIONS
+from weirflow.sources.records import decode
 from weirflow.sources.topics import FolderBroker, open_broker
-from weirflow.streaming.replay import replay_in_waves
+from weirflow.streaming.replay import replay_in_steps, replay_in_waves
 from weirflow.streaming.sinks import LiveView
 
 KAFKA_ROWS = (
@@ -43,6 +44,17 @@ def test_topics_do_not_mix_and_positions_are_unique(spark, folder):
     assert len(positions) == len(set(positions)) == 40
 
 
+def test_a_keys_versions_share_a_partition_and_keep_their_order(spark, folder):
+    folder.mirror(frame(spark, [record(0, block("b"), record_offset=2**40)], RECORD_SCHEMA))
+    for nonce in range(2):
+        rows = [transaction(f"t{n % 20}", nonce=100 * nonce + n) for n in range(60)]
+        publish_rows(folder, [(TRANSACTIONS, frame(spark, rows))])
+    sent = decode(folder.read(TRANSACTIONS.topic), TRANSACTIONS).toArrow().to_pandas()
+    assert sent.partition_id.nunique() > 1 and sent.record_offset.min() > 2**40
+    for _, versions in sent.sort_values("record_offset").groupby("hash"):
+        assert versions.partition_id.nunique() == 1 and versions.nonce.is_monotonic_increasing
+
+
 def test_a_failed_send_is_reported_and_publishes_nothing(spark, folder):
     rows = frame(spark, [transaction(f"t{n}") for n in range(20)]).repartition(4)
     breaks = F.when(F.col("hash") == "t7", F.raise_error("lost")).otherwise(F.col("input"))
@@ -70,6 +82,23 @@ def test_a_replay_delivers_every_record_once_and_in_order(spark, folder: FolderB
     assert 0 < delivered[0] < delivered[1] < delivered[2] == 30
 
 
+def test_steps_are_bounded_and_in_order(spark, folder: FolderBroker):
+    captured = [record(n, "{}", broker_time=at(hours=n // 3 * 4)) for n in range(30)]
+    delivered = []
+    for _ in replay_in_steps(frame(spark, captured[::-1], RECORD_SCHEMA), folder, max_records=10):
+        so_far = records_of(folder.read(TRANSACTIONS.topic).orderBy("record_offset"))
+        assert so_far == captured[: len(so_far)]
+        delivered.append(len(so_far))
+    assert delivered == [10, 18, 28, 30]
+
+
+def test_kafka_micro_batches_are_bounded_by_default(spark):
+    rows = spark.createDataFrame([], KAFKA_ROWS)
+    with patch.object(DataStreamReader, "load", return_value=rows) as load:
+        open_broker(spark, "kafka://one:9092").subscribe("a")
+    assert int(load.call_args.kwargs["maxOffsetsPerTrigger"]) > 0
+
+
 def test_kafka_writes_wait_for_all_replicas(spark, kafka):
     with patch.object(DataFrameWriter, "save", autospec=True) as save:
         publish_rows(kafka, [(TRANSACTIONS, frame(spark, [transaction("t")]))])

@@ -1,14 +1,13 @@
 """Combining rows that lie near each other, as a stream's stand-in for partial aggregation.
 
-Streaming deduplication and joins shuffle every row that they get. These steps come before them.
-They see one Arrow batch of bounded size at a time, keep no state and need no shuffle.
+Streaming deduplication shuffles every row that it gets. This step comes before it. It sees one
+Arrow batch of bounded size at a time, keeps no state and needs no shuffle.
 """
 
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,19 +20,3 @@ def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["at_min"].combine_chunks())
 
     return rows.mapInArrow(first_rows, rows.schema)
-
-
-def bundle_nearby(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and batch, with the other columns of its distinct rows as parallel arrays."""
-    others = [field for field in rows.schema if field.name not in keys]
-    arrays = [StructField(field.name, ArrayType(field.dataType)) for field in others]
-    schema = StructType([*(rows.schema[key] for key in keys), *arrays])
-
-    def bundles(batches):
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            groups = distinct.group_by(keys, use_threads=False)
-            lists = groups.aggregate([(field.name, "list") for field in others])
-            yield from lists.rename_columns(schema.names).to_batches()
-
-    return rows.mapInArrow(bundles, schema)

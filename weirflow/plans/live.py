@@ -9,7 +9,7 @@ from weirflow.sources.snapshot import Snapshot
 from weirflow.sources.topics import FolderBroker
 from weirflow.streaming import views
 from weirflow.streaming.ingest import valid_rows
-from weirflow.streaming.replay import replay_in_waves
+from weirflow.streaming.replay import replay_in_steps
 from weirflow.streaming.runner import cached
 from weirflow.streaming.sinks import LiveView
 
@@ -136,15 +136,24 @@ ANTI JOIN (SELECT unnest([from_address, to_address]) AS address FROM chain_trans
 GROUP BY 1"""
 
 
-def live_throughput_with_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+def live_throughput_with_cutoff(
+    spark: SparkSession, folder: str, max_records: int = 500_000
+) -> DataFrame:
     """Live hourly throughput in bounded state: an hour is closed after an hour of lateness.
 
-    What is late depends on the order of arrival, so the topic is replayed in that order.
+    What is late depends on the order of arrival, so the topic is replayed in that order, in
+    micro-batches of at most one day and `max_records` records.
     """
     run = scratch_folder(spark, "live")
-    # A wave's files are in no order among themselves, so a micro-batch must take all of them.
-    broker = FolderBroker(spark, f"{run}/topics", max_batch_bytes=None)
+    broker = FolderBroker(spark, f"{run}/topics")
     hours = views.hourly_throughput(valid_rows(broker, TRANSACTIONS, ["receipt_gas_used"]))
-    for _ in replay_in_waves(Snapshot(spark, folder).broker().read(TRANSACTIONS.topic), broker, 2):
-        chart = hours.catch_up(run)
-    return chart
+    captured = Snapshot(spark, folder).broker().read(TRANSACTIONS.topic)
+    query = hours.start(run, interval="50 milliseconds")
+    try:
+        for _ in replay_in_steps(captured, broker, max_records):
+            query.processAllAvailable()
+        # A trigger that was already under way may have ended the last wait without its step.
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return hours.read(run)

@@ -1,10 +1,15 @@
 """Replaying captured records to a consumer in the order in which they first arrived."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.functions.clock import utc_date
+from weirflow.operators.ordered import numbered
+from weirflow.schemas import ARRIVAL_ORDER
+from weirflow.sources import files
 from weirflow.sources.topics import FolderBroker
 
 
@@ -20,3 +25,20 @@ def replay_in_waves(records: DataFrame, broker: FolderBroker, waves: int) -> Ite
     for wave in range(waves):
         broker.mirror(records.where(own_wave == wave))
         yield wave
+
+
+def replay_in_steps(records: DataFrame, broker: FolderBroker, max_records: int) -> Iterator[None]:
+    """Hand the records to `broker` in arrival order, yielding after each step.
+
+    A step has at most `max_records` records, all of one day. They are sorted and written once, out
+    of sight, and each step then only makes its folder visible.
+    """
+    spark, name = records.sparkSession, uuid.uuid4().hex
+    by_day = records.withColumn("day", utc_date("broker_time"))
+    step = F.format_string("%s-%012d", F.col("day").cast("string"), F.expr(f"n div {max_records}"))
+    steps = numbered(by_day, "n", ["day"], [*ARRIVAL_ORDER, "topic"])
+    hidden = f"{broker.path}/_replay-{name}"
+    steps.select(*records.columns, step.alias("step")).write.partitionBy("step").parquet(hidden)
+    for folder in reversed(list(files.glob_descending(spark, f"{hidden}/step=*"))):
+        files.rename(spark, folder, f"{broker.path}/replay-{name}-{folder.rpartition('=')[2]}")
+        yield

@@ -1,15 +1,18 @@
 """The live views that need nothing but the two topics, by name."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weirflow.analytics.dashboards import BLOCK_DASHBOARD, COST_DASHBOARD, Dashboard
-from weirflow.schemas import BLOCKS, TRANSACTIONS
+from weirflow.schemas import ARRIVAL_ORDER, BLOCKS, TRANSACTIONS
 from weirflow.sources.topics import Broker
 from weirflow.streaming import views
 from weirflow.streaming.ingest import dead_letters, valid_rows
-from weirflow.streaming.sinks import LiveView
+from weirflow.streaming.sinks import LatestView, LiveView
 
 
 def dashboard_view(broker: Broker, dashboard: Dashboard) -> LiveView:
@@ -25,11 +28,29 @@ def _transactions(broker: Broker) -> DataFrame:
 
 def _both(broker: Broker) -> tuple[DataFrame, DataFrame]:
     headers = valid_rows(broker, BLOCKS, ["miner", "transaction_count", "base_fee_per_gas"])
-    return _transactions(broker), headers
+    return _transactions(broker), headers.drop("nonce")
+
+
+def _over_newest(view: Callable[..., LiveView], *streams: DataFrame) -> LiveView:
+    """A view of each hash's newest version, in whatever order the versions are processed.
+
+    A later version would have to take back what an earlier one had added. So what is kept current
+    is the narrow row of each hash, and the view is computed from those when it is read.
+    """
+
+    def present(stored: DataFrame) -> DataFrame:
+        computed = view(*(stored.where(F.col("stream") == n) for n in range(len(streams))))
+        return computed.present(computed.stream) if computed.present else computed.stream
+
+    tagged = (stream.withColumn("stream", F.lit(n)) for n, stream in enumerate(streams))
+    versions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    narrow = versions.drop("topic", "record_key", "payload")
+    return LatestView(narrow, ["stream", "hash"], ARRIVAL_ORDER, present=present)
 
 
 def _unique_transactions(broker: Broker) -> LiveView:
-    return views.first_copies(valid_rows(broker, TRANSACTIONS).select(*TRANSACTIONS.columns))
+    newest = views.newest_versions(valid_rows(broker, TRANSACTIONS), TRANSACTIONS)
+    return replace(newest, present=lambda stored: stored.select(*TRANSACTIONS.columns))
 
 
 TOPIC_VIEWS: dict[str, Callable[[Broker], LiveView]] = {
@@ -38,10 +59,10 @@ TOPIC_VIEWS: dict[str, Callable[[Broker], LiveView]] = {
     "dead-letters": lambda broker: LiveView(dead_letters(broker)),
     "unique-transactions": _unique_transactions,
     "newest-blocks": lambda broker: views.newest_versions(valid_rows(broker, BLOCKS), BLOCKS),
-    "block-details": lambda broker: views.with_block_details(*_both(broker)),
+    "block-details": lambda broker: _over_newest(views.with_block_details, *_both(broker)),
     "block-completeness": lambda broker: views.block_completeness(*_both(broker)),
-    "gas-price": lambda broker: views.sliding_gas_price(_transactions(broker)),
-    "sender-sessions": lambda broker: views.sender_sessions(_transactions(broker)),
-    "sender-totals": lambda broker: views.sender_totals(_transactions(broker)),
+    "gas-price": lambda broker: _over_newest(views.sliding_gas_price, _transactions(broker)),
+    "sender-sessions": lambda broker: _over_newest(views.sender_sessions, _transactions(broker)),
+    "sender-totals": lambda broker: _over_newest(views.sender_totals, _transactions(broker)),
     "throughput": lambda broker: views.hourly_throughput(_transactions(broker)),
 }

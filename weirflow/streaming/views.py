@@ -2,6 +2,9 @@
 
 All but `hourly_throughput` count a row however late it is. They set no watermark, so their state
 grows with the number of keys; it is partitioned over the cluster and kept on disk.
+
+Those that count a hash once take its first copy, so they are for feeds whose copies are equal. On a
+topic a hash can have several versions, which `topic_views` resolves first.
 """
 
 from functools import partial
@@ -14,7 +17,6 @@ from weirflow.functions import clock
 from weirflow.functions import transactions as tx
 from weirflow.functions.amounts import mean, or_zero, total
 from weirflow.operators.copies import once
-from weirflow.operators.nearby import bundle_nearby
 from weirflow.schemas import ARRIVAL_ORDER, Dataset
 from weirflow.session import shuffle_width
 from weirflow.streaming.sinks import AggregateView, LatestView, LiveView
@@ -40,28 +42,26 @@ def newest_versions(records: DataFrame, dataset: Dataset) -> LiveView:
     return LatestView(versions, ["hash"], ARRIVAL_ORDER, present=present)
 
 
-def with_block_details(transactions: DataFrame, blocks: DataFrame, salts: int = 4) -> LiveView:
+def with_block_details(transactions: DataFrame, blocks: DataFrame) -> LiveView:
     """Each transaction with its block's miner and base fee, emitted once both have arrived.
 
-    A block's transactions mostly arrive together, so they wait for it in bundles, which takes a
-    fraction of the state entries. Streaming joins are not rebalanced at run time, so a block is
-    kept under `salts` keys and its bundles are divided among them. That number must stay the same
-    for a checkpoint.
+    Repeats are dropped before the join, so its state holds none. Streaming joins are not rebalanced
+    at run time, so a block is cut by position into pieces of 256 transactions. Its header goes to
+    the first piece, and to others only as their transactions show that they exist.
     """
-    block = ["block_hash", "block_timestamp"]
-    headers = (
-        once(blocks, "hash", "timestamp", "miner", "base_fee_per_gas")
-        .toDF(*block, "miner", "base_fee_per_gas")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    matched = (
-        bundle_nearby(transactions.select(*block, "hash", "gas_price"), block)
-        .withColumn("salt", F.pmod(F.hash("hash"), F.lit(salts)))
-        .join(headers, [*block, "salt"])
-        .select(*block, "miner", "base_fee_per_gas", F.inline(F.arrays_zip("hash", "gas_price")))
+    block, details = ["block_hash", "block_timestamp"], ["miner", "base_fee_per_gas"]
+    piece = F.shiftright("transaction_index", 8).alias("piece")
+    headers = blocks.select("hash", "timestamp", *details).toDF(*block, *details)
+    pieces = (
+        transactions.select(*block, piece)
+        .where(F.col("piece") != 0)
+        .union(headers.select(*block, F.lit(0)))
+        .distinct()
+        .join(headers.dropDuplicates(["block_hash"]), block)
     )
+    matched = once(transactions, "hash", *block, "gas_price", piece).join(pieces, [*block, "piece"])
     tip = (F.col("gas_price") - or_zero("base_fee_per_gas")).alias("tip_per_gas")
-    return LiveView(once(matched, "hash", *block, "gas_price", "miner", "base_fee_per_gas", tip))
+    return LiveView(matched.select("hash", *block, "gas_price", *details, tip))
 
 
 def block_completeness(transactions: DataFrame, blocks: DataFrame) -> LiveView:
