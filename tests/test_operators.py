@@ -7,14 +7,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, shuffled_rows
 from weirflow.operators.copies import coalesce_copies, once
-from weirflow.operators.nearby import bundle_nearby, drop_nearby_repeats
-from weirflow.operators.ordered import look_back, with_trailing_values
+from weirflow.operators.nearby import drop_nearby_repeats
+from weirflow.operators.ordered import look_back, numbered, with_trailing_values
 from weirflow.operators.overlap import most_similar_sets
 from weirflow.operators.percentiles import exact_percentiles
 from weirflow.operators.ranking import top_distinct
 from weirflow.operators.skew import SALT, HotKeys
+from weirflow.session import default_settings
 
 
 @pytest.fixture
@@ -28,6 +29,15 @@ def test_equal_rows_with_different_hashes_are_not_copies(spark):
     assert rows_of(once(rows, "n")) == [(1,)] * 3
 
 
+def test_hashes_compare_exactly_and_an_incomplete_version_is_no_second_row(spark):
+    # These two are made up to collide under 64-bit hashing.
+    first = "0x0000001fc261d80000000000000000000000006fa008a1000000000000000000"
+    second = "0x00000005c6f4a7000000000000000000000000f1ff9f9f000000000000000000"
+    hashes = [first, second, "0x" + first[2:].upper(), "0x" + "61" * 32, "a" * 32]
+    rows = [(name, n) for name in hashes for n in (None, 1)]
+    assert rows_of(once(spark.createDataFrame(rows, "hash string, n long"), "n")) == [(1,)] * 5
+
+
 def test_copies_complete_each_other(spark):
     rows = [("a", None, "x"), ("a", 2, None), ("a", 1, "é"), ("b", None, None)]
     completed = coalesce_copies(spark.createDataFrame(rows, "hash string, n long, text string"))
@@ -48,11 +58,11 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
     assert_same_rows(salted, skewed.join(lookup, ["key"], how))
 
 
-def test_small_tables_are_not_searched_for_hot_keys(spark):
-    session = spark.newSession()
-    session.conf.unset("spark.weirflow.hotKeys.minBytes")
-    assert not HotKeys.of(session.range(100), F.lit(0)).salts
-    assert HotKeys.of(session.range(10**6), F.lit(0)).salts
+def test_hot_keys_are_found_at_any_size_and_by_the_share_of_a_partition(spark):
+    assert HotKeys.of(spark.range(100), F.lit(0)).salts
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "5000")
+    assert len(HotKeys.of(wide.range(10**6), F.expr("if(id % 2500 = 0, 0, id)")).salts) == 1
 
 
 def test_nearby_repeats_shrink_without_losing_a_key(skewed):
@@ -60,11 +70,11 @@ def test_nearby_repeats_shrink_without_losing_a_key(skewed):
     assert kept[0] == 2 and len(kept) == 6001
 
 
-def test_bundles_hold_the_distinct_rows(spark):
-    rows = spark.createDataFrame([(n % 3, n % 20, None) for n in range(90)], "k int, a int, b int")
-    bundles = bundle_nearby(rows.coalesce(1), ["k"])
-    assert bundles.count() == 3
-    assert_same_rows(bundles.select("k", F.inline(F.arrays_zip("a", "b"))), rows.distinct())
+def test_numbers_run_through_a_key_that_spans_many_tasks(skewed):
+    expected = [(n, n if n % 3 else 0, 0 if n % 3 else n // 3) for n in range(9000)]
+    all_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(skewed.sparkSession, all_tasks):
+        assert_same_rows(numbered(skewed, "position", ["key"], ["id"]), expected)
 
 
 @pytest.mark.parametrize("sizes", [(), (7,), (12, 3)], ids=str)
@@ -115,7 +125,7 @@ def test_repeats_do_not_crowd_others_out_of_the_top(skewed):
     assert rows_of(top_distinct(rows, ["day"], ["key"], 3)) == expected
 
 
-@pytest.mark.parametrize("limits", [(1, 500), (1, 64), (6, 500), (6, 2), (1000, 500)], ids=str)
+@pytest.mark.parametrize("limits", [(1, 500), (1, 3), (6, 500), (1000, 8)], ids=str)
 def test_similar_sets_are_exact_wherever_busy_members_begin(spark, limits):
     random, sets = Random(4), defaultdict(set)
     names = [f"s{number:02d}" for number in range(90)]
@@ -135,3 +145,14 @@ def test_similar_sets_are_exact_wherever_busy_members_begin(spark, limits):
     rows = [(name, member) for name, members in sets.items() for member in members]
     memberships = spark.createDataFrame(rows + rows[:50], "set string, member long")
     assert_same_rows(most_similar_sets(memberships, 3, *limits), expected)
+
+
+def test_a_thousand_common_members_make_twice_the_sets_about_twice_the_work(spark):
+    def work(sets: int) -> int:
+        rows = spark.range(1000 * sets).selectExpr("id div 1000 AS set", "id % 1000 AS member")
+        with shuffled_rows(spark) as moved:
+            partners = most_similar_sets(rows, 1).groupBy("other", "shared").count()
+            assert rows_of(partners) == [(0, 1000, sets - 1), (1, 1000, 1)]
+        return sum(moved)
+
+    assert work(400) < 2.2 * work(200)

@@ -1,153 +1,149 @@
 """For each set, the sets that are most similar to it by Jaccard index, exactly.
 
 Pairing all sets that share a member is quadratic as soon as one member, a bot say, is in a large
-part of them. So the busiest members never pair sets. Each is a bit in a set's mask instead, and
-partners are found in two ways:
-
-* Sets that share a *quiet* member are linked through it, and their masks add the busy overlap.
-* Sets that share only *busy* members meet at the least busy of those. There, all that matters
-  about a set is which busier members it has: its pattern. Of the sets with one pattern the
-  smallest are the most similar, so a few stand in for all and no result is lost. The busiest
-  member has one pattern, the second at most two, and so on, however many sets they are in.
-  The first way also sets a bar, and patterns that cannot reach it are not followed up.
+part of them. So members are used in rounds, the rarest first, and a pair is found in the round of
+its rarest shared member. Two things keep the later rounds small:
+
+* Members that have been used are removed, and sets that are then equal become one group. Members
+  pair groups, not sets, and of a group's sets the few smallest stand in for all, as they are the
+  most similar. Sets that share the same bots are one group, however many bots there are.
+* A set's k-th partner so far sets a bar. A group stops seeking once its remaining members could
+  not reach the bar of any of its sets.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.operators.ranking import top
-from weirflow.operators.skew import HotKeys
+from weirflow.operators.skew import salted_join, with_group_measures
 from weirflow.scratch import ScratchTable, materialize
 from weirflow.session import shuffle_width
 
 MIN_SHARED = 2
 
-_WORD_BITS = 63
-_ROWS_PER_TILE = 512
+_GROUPS_PER_LIST = 4096
+_DIGEST_PIECES = 1024
 
 
 def most_similar_sets(
-    memberships: DataFrame, k: int, max_quiet_degree: int = 64, max_busy: int = 8 * _WORD_BITS
+    memberships: DataFrame, k: int, first_degree: int = 64, growth: int = 8
 ) -> DataFrame:
     """(set, place, other, shared, similarity) from (set, member) rows, which may repeat.
 
-    Partners share at least two members. Each set gets its first `k`, by similarity descending
-    and then by name. A member is busy if it is in more than `max_quiet_degree` sets and among the
-    `max_busy` that are in the most. These two affect the cost only.
+    Partners share at least two members. Each set gets its first `k`, by similarity descending and
+    then by name. The first round uses the members of up to `first_degree` groups, and each further
+    one those of `growth` times as many. These two affect the cost only.
     """
     distinct = materialize(memberships.select("set", "member").distinct(), "memberships")
-    linking, words = _linking_members(distinct, max_quiet_degree, max_busy)
-    members = materialize(
-        HotKeys.of(distinct, "member").join(distinct, linking, ["member"], "set", "left"), "members"
-    )
-    mask = F.array(*(F.coalesce(F.bit_or(_own_bit(word)), F.lit(0)) for word in words))
-    sets = members.groupBy("set").agg(F.count("*").alias("size"), mask.alias("mask"))
-    entries = HotKeys.of(members, "set").join(
-        members.where(F.col("degree").isNotNull()), materialize(sets, "sets"), ["set"], "member"
-    )
-
-    is_quiet = F.col("bit").isNull()
-    direct = _partners_by_quiet_members(entries.where(is_quiet), words)
-    direct = materialize(_best(direct, k), "direct-partners")
-    bars = direct.where(F.col("place") == k).select("set", F.col("similarity").alias("bar"))
-    busy_entries = entries.where(~is_quiet).join(bars, "set", "left").fillna({"bar": 0.0})
-    indirect = _partners_by_busy_members(busy_entries, words, k)
-    # A pair can be found at several members, and only the greatest count is its whole overlap.
-    candidates = (
-        direct.select(*indirect.columns)
-        .unionByName(indirect)
-        .groupBy("set", "size", "other", "other_size")
-        .agg(F.max("shared").alias("shared"))
-    )
-    return _best(candidates, k).select("set", "place", "other", "shared", "similarity")
-
-
-def _linking_members(
-    memberships: DataFrame, max_quiet_degree: int, max_busy: int
-) -> tuple[DataFrame, range]:
-    """(member, degree, bit) for the members of several sets, and the words that a mask needs."""
-    is_busy = F.col("degree") > max_quiet_degree
-    counted = memberships.groupBy("member").agg(F.count("*").alias("degree"))
-    degrees = ScratchTable(counted.where("degree > 1"), "degrees", busy=F.count_if(is_busy))
-    order = [F.desc("degree"), "member"]
-    busiest = degrees.rows.where(is_busy).orderBy(order).limit(max_busy)
-    bits = busiest.select("member", (F.row_number().over(Window.orderBy(order)) - 1).alias("bit"))
-    words = math.ceil(min(degrees.measured["busy"], max_busy) / _WORD_BITS)
-    return degrees.rows.join(bits, "member", "left"), range(max(words, 1))
-
-
-def _own_bit(word: int) -> Column:
-    """A member's bit if it lies in the given word of the mask, else null."""
-    inside = F.floor(F.col("bit") / _WORD_BITS) == word
-    return F.when(inside, F.expr(f"shiftleft(1L, bit % {_WORD_BITS})"))
-
-
-def _common_bits(words: range) -> Column:
-    return sum(F.bit_count(F.col("mask")[w].bitwiseAND(F.col("other_mask")[w])) for w in words)
-
-
-def _similarity() -> Column:
-    return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    sizes = distinct.groupBy("set").agg(F.count("*").alias("size")).where(f"size >= {MIN_SHARED}")
+    sets = materialize(sizes.withColumn("group", F.monotonically_increasing_id()), "sets")
+    entries = salted_join(distinct, sets, "set", "member")
+    entries = materialize(entries["group", "member"], "entries")
+    no_pairs = sets.selectExpr("*", "set AS other", "size AS other_size", "size AS shared").limit(0)
+    best, limit = _best(no_pairs, k), first_degree
+    while True:
+        degrees = with_group_measures(entries, "member", "group", degree=F.count("*"))
+        graded = ScratchTable(degrees, "entries", least=F.min("degree"))
+        if graded.measured["least"] is None:
+            return best.select("set", "place", "other", "shared", "similarity")
+        limit = max(limit, 2 * graded.measured["least"])
+        used, rest = (graded.rows.where(f"degree {side} {limit}") for side in ("<=", ">"))
+
+        groups = materialize(_needs(sets, best, k).join(_merges(rest), "group", "left"), "groups")
+        later = salted_join(rest, groups.where("group = next"), "group", "member")
+        later = materialize(later["group", "member", "remaining"], "entries")
+        pairs = _overlaps(used, groups.fillna({"remaining": 0}), later.drop("remaining"))
+        best = materialize(_best(_partners(pairs, sets, k).unionByName(best, True), k), "partners")
+
+        goes_on = F.col("remaining") >= MIN_SHARED
+        merged = salted_join(sets, groups.where(goes_on), "group", "set")
+        sets = materialize(merged.select("set", "size", F.col("next").alias("group")), "sets")
+        entries, limit = later.where(goes_on).drop("remaining"), limit * growth
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    scored = pairs.withColumn("similarity", _similarity())
+    # A pair can be met again in a later round, and only the greatest count is its whole overlap.
+    whole = pairs.groupBy("set", "size", "other", "other_size").agg(F.max("shared").alias("shared"))
+    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    scored = whole.withColumn("similarity", similarity)
     return top(scored, ["set"], [F.desc("similarity"), "other"], k)
 
 
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join on (member, degree), with a member of high degree cut into tiles for separate tasks."""
-    width = shuffle_width(left.sparkSession)
-    tiles = F.least(F.ceil(F.col("degree") / _ROWS_PER_TILE), F.lit(width))
-    keys = ["member", "degree", "tile"]
-    divided = left.withColumn("tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    repeated = right.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    # The output is far larger than the input, which Spark would think fit for a few tasks.
-    return divided.repartition(width, *keys).hint("merge").join(repeated, keys)
+def _needs(sets: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """(group, need): the fewest shared members with which any of its sets could gain a partner."""
+    bars = best.where(F.col("place") == k).select("set", "similarity")
+    need = F.greatest(F.ceil(F.col("similarity") * F.col("size") - 1e-6), F.lit(MIN_SHARED))
+    return sets.join(bars, "set", "left").groupBy("group").agg(F.min(need).alias("need"))
 
 
-def _partners_by_quiet_members(entries: DataFrame, words: range) -> DataFrame:
-    """The qualifying pairs that share a quiet member, with their whole overlap."""
-    sets = entries.select("member", "degree", "set", "size", "mask")
-    return (
-        _meet(sets, sets.toDF("member", "degree", "other", "other_size", "other_mask"))
-        .where(F.col("set") != F.col("other"))
-        .groupBy("set", "size", "other", "other_size")
-        .agg((F.count("*") + F.max(_common_bits(words))).alias("shared"))
-        .where(F.col("shared") >= MIN_SHARED)
-    )
+def _merges(rest: DataFrame) -> DataFrame:
+    """(group, next, remaining): the least group with the same members left, and their number."""
 
+    def digest(column: str) -> Column:
+        return F.sha2(F.to_json(F.sort_array(F.collect_list(column))), 256).alias("digest")
 
-def _partners_by_busy_members(entries: DataFrame, words: range, k: int) -> DataFrame:
-    """The best partners if only busy members counted. One spare allows for the set itself."""
-    busier = (
-        F.coalesce(_own_bit(w) - 1, F.when(F.col("bit") > w * _WORD_BITS, -1).otherwise(0))
-        for w in words
+    piece = F.pmod(F.xxhash64("member"), F.lit(_DIGEST_PIECES))
+    digests = (
+        rest.groupBy("group", piece)
+        .agg(digest("member"), F.count("*").alias("remaining"))
+        .groupBy("group")
+        .agg(digest("digest"), F.sum("remaining").alias("remaining"))
     )
-    pattern = F.array(*(F.col("mask")[w].bitwiseAND(bits) for w, bits in zip(words, busier)))
-    patterned = entries.select("member", "degree", "set", "size", pattern.alias("mask"), "bar")
-    sets = materialize(patterned.where(F.array_max("mask") > 0), "patterns")
-
-    most_shared = sum(F.bit_count(F.col("mask")[word]) for word in words) + 1
-    hopeful = (
-        sets.where(most_shared / F.col("size") >= F.col("bar"))
-        .groupBy("member", "degree", "mask")
-        .agg(F.min("size").alias("size"), F.min("bar").alias("bar"))
+    leaders = digests.groupBy("digest").agg(F.min("group").alias("next"))
+    return digests.join(leaders, "digest").drop("digest")
+
+
+def _overlaps(used: DataFrame, groups: DataFrame, later: DataFrame) -> DataFrame:
+    """(group, other_group, shared) for pairs that a used member joins and that meet the need."""
+    counts = used.groupBy("group").agg(F.count("*").alias("used"))
+    seekers = groups.join(counts, "group").where("used + remaining >= need")
+    # A member's groups travel in bounded lists, and pairs are counted where they are made.
+    part = F.pmod(F.xxhash64("group"), F.ceil(F.col("degree") / _GROUPS_PER_LIST)).alias("part")
+    lists = used.groupBy("member", part).agg(F.collect_list("group").alias("others"))
+    others = groups.select(*(F.col(c).alias(f"other_{c}") for c in ("group", "next", "remaining")))
+    met = materialize(
+        used.join(seekers, "group")
+        .join(lists, "member")
+        .repartition(shuffle_width(used.sparkSession), "group")
+        .select("group", "need", "next", "remaining", F.explode("others").alias("other_group"))
+        .groupBy("group", "need", "next", "remaining", "other_group")
+        .agg(F.count("*").alias("shared"))
+        .where("shared + remaining >= need")
+        .join(others, "other_group")
+        .where("shared + least(remaining, other_remaining) >= need"),
+        "pairs",
     )
-    others = sets.drop("bar").toDF("member", "degree", "other", "other_size", "other_mask")
-    smallest = ["other_size", "other"]
-    offers = (
-        _meet(hopeful, top(others, ["member", "other_mask"], smallest, k + 1))
-        .withColumn("shared", _common_bits(words) + 1)
-        .where((F.col("shared") >= MIN_SHARED) & (_similarity() >= F.col("bar")))
-        .select("member", "mask", "shared", *smallest)
+    # The members of later rounds are counted by looking up those of the smaller side in the larger.
+    is_smaller = F.col("remaining") <= F.col("other_remaining")
+    sides = {
+        "smaller": F.when(is_smaller, F.col("next")).otherwise(F.col("other_next")),
+        "larger": F.when(is_smaller, F.col("other_next")).otherwise(F.col("next")),
+    }
+    met = met.withColumns(sides)
+    further = (
+        met.select(*sides)
+        .distinct()
+        .join(later.toDF("smaller", "member"), "smaller")
+        .join(later.toDF("larger", "member"), ["larger", "member"])
+        .groupBy(*sides)
+        .count()
     )
-    best = top(offers, ["member", "mask", "shared"], smallest, k + 1)
+    completed = met.where("smaller IS NOT NULL").join(further, list(sides), "left")
+    return (
+        completed.unionByName(met.where("smaller IS NULL"), allowMissingColumns=True)
+        .withColumn("shared", F.col("shared") + F.coalesce("count", F.lit(0)))
+        .where("shared >= need")
+        .select("group", "other_group", "shared")
+    )
+
+
+def _partners(pairs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
+    """The best pairs of sets behind pairs of groups. One spare allows for the set itself."""
+    smallest = ["other_size", "other"]
+    others = sets.select("set", "size", "group").toDF("other", "other_size", "other_group")
+    offers = pairs.join(top(others, ["other_group"], smallest, k + 1), "other_group")
     return (
-        HotKeys.of(sets, "member", "mask")
-        .join(sets, best, ["member", "mask"], "set")
+        sets.join(top(offers, ["group", "shared"], smallest, k + 1), "group")
         .where(F.col("set") != F.col("other"))
         .select("set", "size", "other", "other_size", "shared")
     )
