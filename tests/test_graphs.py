@@ -3,12 +3,14 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records_of, rows_of
 from tests.rows import block, frame, payments, transaction
+from weirflow import scratch
 from weirflow.analytics import payments as reports
 from weirflow.analytics.chain import resolve_main_chain
 from weirflow.operators.forest import Forest
@@ -111,6 +113,15 @@ def test_trails_respect_time_and_have_no_length_limit(spark, patience):
     assert_same_rows(earliest_arrivals(table, origins, patience), list(reached.items()))
 
 
+def test_a_long_chain_with_two_payments_per_hop_takes_few_passes(spark):
+    timed = [(n, n + 1, 10 * n + late) for n in range(1000) for late in (0, 15)]
+    table = spark.createDataFrame(timed, "source long, target long, time long")
+    with patch.object(scratch, "scratch_folder", wraps=scratch.scratch_folder) as made:
+        found = earliest_arrivals(table, spark.range(1).toDF("node"))
+    assert_same_rows(found, [(0, FROM_THE_START), *((n + 1, 10 * n) for n in range(1000))])
+    assert sum(call.args[1] in ("arrivals", "forest") for call in made.call_args_list) <= 25
+
+
 def test_communities_are_the_planted_circles_despite_a_common_hub(spark):
     circles = [[f"{name}{number}" for number in range(8)] for name in "abcde"]
     inner = [pair for circle in circles for pair in combinations(circle, 2)]
@@ -134,10 +145,21 @@ def shares_inside(found, transactions) -> tuple[float, float]:
     return sum(a == b for a, b in pairs) / len(pairs), by_chance
 
 
-def test_communities_of_the_sample_keep_far_more_payments_inside_than_chance(spark, sample):
+def test_communities_of_the_sample_are_connected_and_far_denser_than_chance(spark, sample):
     found = plans.address_communities(spark, sample)
     inside, by_chance = shares_inside(found, Snapshot(spark, sample).transactions())
-    assert inside > 0.5 and inside - by_chance > 0.45
+    assert inside > 0.5 and inside - by_chance > 0.5
+
+    community, neighbours = dict(rows_of(found.select("address", "community"))), defaultdict(set)
+    paid = reports.payment_edges(Snapshot(spark, sample).transactions())
+    for a, b in rows_of(paid.select("source", "target")):
+        if community[a] == community[b]:
+            neighbours[a].add(b)
+            neighbours[b].add(a)
+    reached = set(community.values())
+    while beyond := set().union(*(neighbours[address] for address in reached)) - reached:
+        reached |= beyond
+    assert reached == set(community)
 
 
 def test_communities_are_found_beside_a_dominant_payer_and_payee(spark, sample):

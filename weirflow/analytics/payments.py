@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from weirflow.functions import clock
 from weirflow.functions import transactions as tx
 from weirflow.functions.amounts import or_zero
+from weirflow.operators.adjacency import label_ends
 from weirflow.operators.communities import louvain_communities
 from weirflow.operators.components import connected_components
 from weirflow.operators.copies import once
 from weirflow.operators.forest import Forest
-from weirflow.operators.ordered import look_back
+from weirflow.operators.ordered import look_back, numbered
 from weirflow.operators.pagerank import pagerank
 from weirflow.operators.ranking import top_distinct
 from weirflow.operators.reachability import earliest_arrivals
@@ -49,12 +50,11 @@ def returned_payments(transactions: DataFrame, within: int = clock.DAY) -> DataF
     instants = payments.groupBy(*pair, "time").agg(
         F.min(F.when(goes_up, payment)).alias("up"), F.min(F.when(~goes_up, payment)).alias("down")
     )
-    is_busy = HotKeys.of(payments, *pair).contain(*pair)
     followed = look_back(
         instants,
         keys=list(pair),
         order=-F.col("time"),
-        chunks=[F.when(is_busy, F.floor(-F.col("time") / clock.MINUTE))],
+        chunks=[F.floor(-F.col("time") / clock.MINUTE)],
         pick=F.min,
         next_up=F.col("up"),
         next_down=F.col("down"),
@@ -99,12 +99,14 @@ def address_communities(transactions: DataFrame) -> DataFrame:
 
     Every payment weighs the same, so that one large transfer does not outweigh a regular trade.
     """
-    edges = payment_edges(transactions)
-    # The search runs on 64-bit hashes. At worst, a collision puts two addresses in one community.
-    ends = (F.xxhash64(end).alias(end) for end in ("source", "target"))
-    labels = louvain_communities(once(edges, *ends, F.lit(1).alias("weight"))).toDF("node", "label")
+    payments = once(payment_edges(transactions), "source", "target")
+    edges = materialize(payments.groupBy("source", "target").count(), "edges")
     addresses = edges.select(F.explode(F.array("source", "target")).alias("address")).distinct()
-    found = addresses.join(labels, F.xxhash64("address") == F.col("node")).drop("node")
+    # The search runs on the addresses' ranks, which are exact and a fifth of their size.
+    ranks = materialize(numbered(addresses, "node", [], ["address"]), "ranks")
+    ranked = label_ends(edges, ranks).select("source_label", "target_label", "count")
+    labels = louvain_communities(ranked.toDF("source", "target", "weight")).toDF("node", "label")
+    found = ranks.join(labels, "node").drop("node")
     measures = {"community": F.min("address"), "community_size": F.count("*")}
     named = with_group_measures(materialize(found, "communities"), "label", "address", **measures)
     return named.drop("label")

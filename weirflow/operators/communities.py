@@ -4,46 +4,45 @@ Label propagation would be cheaper, but exchanges and other hubs make it merge n
 graph. Modularity counts only the weight inside a community that exceeds what chance would give.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.functions.amounts import or_zero
 from weirflow.operators.adjacency import Adjacency, label_ends
+from weirflow.operators.components import connected_components
 from weirflow.operators.skew import HotKeys, with_group_measures
 from weirflow.scratch import ScratchTable, materialize
 
 
-def louvain_communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFrame:
+def louvain_communities(edges: DataFrame, min_gain: float = 1e-12) -> DataFrame:
     """Assign both ends of all (source, target, weight) edges a community: (node, community).
 
     Direction and loops are ignored, and weights are positive integers. At each level all nodes
-    move at once, `sweeps` times, to the neighbouring community that suits them best; then the
-    communities become the nodes of a smaller graph. It ends with the level that raises modularity
-    by less than `min_gain`. A community is named after one of the graph's nodes.
+    move at once to the neighbouring community that suits them best, until such a sweep gains
+    nothing; then the communities become the nodes of a smaller graph. It ends with the level that
+    gains nothing. By default `min_gain` in modularity only allows for rounding.
+
+    Simultaneous moves can leave a community in pieces. Each piece becomes one of its own, which
+    raises modularity further, and is named after its least node.
     """
     source, target = F.col("source"), F.col("target")
     both_ways = F.arrays_zip(F.array(source, target), F.array(target, source))
     ends = F.inline(both_ways).alias("source", "target")
-    level = _Level(edges.where(source != target).select(ends, "weight"))
-    assignments = []
-    while True:
-        members = level.move_nodes(sweeps).select("node", "community")
+    finest = level = _Level(edges.where(source != target).select(ends, "weight"))
+    communities = level.nodes.select("node", F.col("node").alias("community"))
+    while (members := level.move_nodes(min_gain)) is not None:
+        merged = HotKeys.of(communities, "community").join(
+            communities, members.toDF("community", "merged"), ["community"], "node"
+        )
+        communities = materialize(merged.select("node", "merged").toDF(*members.columns), "members")
         between = label_ends(level.edges, members).select("source_label", "target_label", "weight")
-        merged = _Level(between.toDF("source", "target", "weight"))
-        gain = merged.modularity - level.modularity
-        if gain > 0 or not assignments:
-            assignments.append(members)
-        if gain < min_gain:
-            break
-        level = merged
+        level = _Level(between.toDF("source", "target", "weight"))
 
-    communities = assignments.pop()
-    for members in reversed(assignments):
-        communities = (
-            HotKeys.of(members, "community")
-            .join(members, communities.toDF("community", "_merged"), ["community"], "node")
-            .select("node", F.col("_merged").alias("community"))
-        )
-    return communities
+    inside = label_ends(finest.edges, communities).where("source_label = target_label")
+    pieces = finest.nodes.join(connected_components(inside), "node", "left")
+    return pieces.select("node", F.coalesce("component", "node").alias("community"))
 
 
 class _Level:
@@ -51,30 +50,34 @@ class _Level:
 
     def __init__(self, edges: DataFrame):
         summed = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-        inner = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")))
-        stored = ScratchTable(summed, "edges", total=F.sum("weight"), inner=inner)
+        stored = ScratchTable(summed, "edges", total=F.sum("weight"))
         strengths = stored.rows.groupBy(F.col("source").alias("node")).agg(
             F.sum("weight").alias("strength")
         )
-        nodes = ScratchTable(strengths, "nodes", squares=F.sum(F.pow("strength", 2)))
-        self.edges, self._nodes = stored.rows, nodes.rows
+        self.edges, self.nodes = stored.rows, materialize(strengths, "nodes")
         self._total = stored.measured["total"] or 1
-        expected = (nodes.measured["squares"] or 0) / self._total
-        self.modularity = ((stored.measured["inner"] or 0) - expected) / self._total
 
-    def move_nodes(self, sweeps: int) -> DataFrame:
-        """(node, strength, community) after some sweeps that start from one community per node."""
-        members = self._nodes.withColumns({"community": F.col("node"), "volume": F.col("strength")})
+    def move_nodes(self, min_gain: float) -> DataFrame | None:
+        """(node, community) after the last sweep that gained, or None if none did."""
+        members = self.nodes.withColumns({"community": F.col("node"), "volume": F.col("strength")})
+        # A sweep also measures the modularity of the communities that it starts from.
+        surplus = or_zero("weight") - F.col("strength") / self._total * F.col("volume")
+        measures = {"modularity": or_zero(F.sum(surplus)) / self._total}
+        best, reached = None, -1.0
         with Adjacency(self.edges) as graph:
-            for sweep in range(sweeps):
-                if sweep:
-                    members = with_group_measures(
-                        members, "community", "node", volume=F.sum("strength")
-                    )
-                members = materialize(self._sweep(graph, members), "members")
-        return members
+            for sweep in itertools.count():
+                # At first others move in too, so a community is judged as if it had doubled.
+                swept = self._sweep(graph, members, crowding=1 if sweep else 2)
+                moved = ScratchTable(swept, "members", **measures)
+                if sweep and moved.measured["modularity"] > reached + min_gain:
+                    best = members.select("node", "community")
+                elif sweep > 1:
+                    return best
+                reached = max(moved.measured["modularity"], reached)
+                placed = moved.rows.drop("weight", "volume")
+                members = with_group_measures(placed, "community", "node", volume=F.sum("strength"))
 
-    def _sweep(self, graph: Adjacency, members: DataFrame) -> DataFrame:
+    def _sweep(self, graph: Adjacency, members: DataFrame, crowding: int) -> DataFrame:
         strength, volume, weight = F.col("strength"), F.col("volume"), F.col("weight")
         ties = (
             graph.follow(members.select("node", "community", "volume"))
@@ -83,8 +86,7 @@ class _Level:
             .toDF("node", "other", "other_volume", "weight")
         )
         is_own = F.col("other") == F.col("community")
-        # Others move in at the same time, so a community is judged as if it had doubled.
-        appeal = weight - strength / self._total * 2 * F.col("other_volume")
+        appeal = weight - strength / self._total * crowding * F.col("other_volume")
         choices = (
             graph.hubs.join(ties, members, ["node"], "other")
             .groupBy("node", "strength", "community", "volume")
@@ -104,4 +106,4 @@ class _Level:
             F.struct("best.other_volume", "best.other") > F.struct("volume", "community")
         )
         community = F.when(gains & allowed, F.col("best.other")).otherwise(F.col("community"))
-        return choices.select("node", "strength", community.alias("community"))
+        return choices.select("node", strength, weight, volume, community.alias("community"))

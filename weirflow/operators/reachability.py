@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weirflow.operators.adjacency import Adjacency
 from weirflow.operators.forest import Forest
+from weirflow.operators.ordered import look_back
 from weirflow.operators.skew import HotKeys
 from weirflow.scratch import ScratchTable, materialize
 
@@ -13,6 +14,11 @@ FROM_THE_START = -(2**63)
 
 HOPS_PER_PASS = 3
 
+_PASSES_PER_MERGE = 16
+
+# In microseconds, chunks of about 19 hours and of about a minute.
+_CHUNK_BITS = (36, 26)
+
 
 def earliest_arrivals(edges: DataFrame, origins: DataFrame, patience: int = 8) -> DataFrame:
     """(node, reached) for the origins and all nodes that trails from them reach.
@@ -22,44 +28,50 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, patience: int = 8) -
 
     Arrival times spread outwards from the nodes that improved last, until none does. That takes
     as many hops as the longest best trail has. Long trails mostly run through chains of nodes
-    that were paid just once, so after `patience` passes such chains become single edges.
+    that have a single payer, so after `patience` passes such chains become single edges.
     """
     start = origins.select("node").distinct()
-    arrivals = start.withColumns({"reached": F.lit(FROM_THE_START), "fresh": F.lit(True)})
+    arrivals = materialize(start.withColumn("reached", F.lit(FROM_THE_START)), "arrivals")
     hops = edges.select("source", "target", F.col("time").alias("departs"), "time")
     arrivals, settled = _spread(hops, arrivals, patience)
     if not settled:
-        # Nodes that have passed their time on already may have gained edges.
-        renewed = arrivals.withColumn("fresh", F.lit(True))
-        arrivals, _ = _spread(_bypass_relays(hops, start), renewed, None)
-    return arrivals.select("node", "reached")
+        arrivals, _ = _spread(_bypass_relays(hops, start), materialize(arrivals, "arrivals"), None)
+    return arrivals
+
+
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("node").agg(F.min("reached").alias("reached"))
 
 
 def _spread(hops: DataFrame, arrivals: DataFrame, passes: int | None) -> tuple[DataFrame, bool]:
-    """Improve the arrivals for so many passes, or to the end; tells whether they are final."""
-    stored, done = None, 0
+    """Improve the arrivals for so many passes, or to the end; tells whether they are final.
+
+    A pass stores only the arrivals that it improved.
+    """
+    frontier, done = arrivals, 0
     with Adjacency(hops) as graph:
         while done != passes:
-            previous = stored
-            stored = ScratchTable(_relax(graph, arrivals), "arrivals", fresh=F.count_if("fresh"))
-            arrivals, done = stored.rows, done + 1
-            if previous:
-                previous.discard()
+            known = arrivals.toDF("known", "known_since")
+            no_better = F.expr("node = known AND reached >= known_since")
+            improved = _offers(graph, frontier).join(known, no_better, "left_anti")
+            stored = ScratchTable(improved, "arrivals", fresh=F.count_if("fresh"))
+            frontier = stored.rows.where("fresh").drop("fresh")
+            arrivals, done = arrivals.union(stored.rows.drop("fresh")), done + 1
             if not stored.measured["fresh"]:
-                return arrivals, True
-    return arrivals, False
+                return _earliest(arrivals), True
+            if done % _PASSES_PER_MERGE == 0:
+                arrivals = materialize(_earliest(arrivals), "arrivals")
+    return _earliest(arrivals), False
 
 
-def _relax(graph: Adjacency, arrivals: DataFrame) -> DataFrame:
-    """Take a few hops from the fresh nodes. A time is fresh until it has been passed on."""
-    frontier = arrivals.where("fresh").select("node", "reached")
-    offers = arrivals.withColumn("fresh", F.lit(False))
+def _offers(graph: Adjacency, frontier: DataFrame) -> DataFrame:
+    """The best times within a few hops of the frontier, `fresh` if not yet passed on."""
+    offers = frontier.withColumn("fresh", F.lit(False)).limit(0)
     for hop in range(1, HOPS_PER_PASS + 1):
-        frontier = (
+        frontier = _earliest(
             graph.follow(frontier)
             .where((F.col("departs") > F.col("reached")) & F.col("target").isNotNull())
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("time").alias("reached"))
+            .select(F.col("target").alias("node"), F.col("time").alias("reached"))
         )
         offers = offers.unionByName(frontier.withColumn("fresh", F.lit(hop == HOPS_PER_PASS)))
     passed_on = F.min(F.when(~F.col("fresh"), F.col("reached")))
@@ -71,39 +83,39 @@ def _relax(graph: Adjacency, arrivals: DataFrame) -> DataFrame:
 def _bypass_relays(hops: DataFrame, origins: DataFrame) -> DataFrame:
     """Let every edge that leaves a chain of relays start where that chain was entered.
 
-    A relay has one incoming edge and is no origin, so it is reached exactly if that edge is taken.
+    A relay has one payer and is no origin. If a payment to it can be taken, so can all later ones,
+    so an edge that leaves it can be taken exactly if the last one to arrive before it can. That
+    makes the edges a forest, whose roots are found by doubling.
     """
-    incoming = F.struct("source", "time")
-    relays = materialize(
-        hops.groupBy(F.col("target").alias("node"))
-        .agg(F.min(incoming).alias("min"), F.max(incoming).alias("max"))
-        .where(F.col("min") == F.col("max"))
+    numbered = hops.drop("departs").withColumn("edge", F.monotonically_increasing_id())
+    edges = materialize(numbered, "edges")
+    relays = (
+        edges.groupBy(F.col("target").alias("node"))
+        .agg((F.min("source") == F.max("source")).alias("one_payer"))
+        .where("one_payer")
         .join(origins, "node", "left_anti")
-        .select("node", F.col("min.source").alias("payer"), F.col("min.time").alias("paid")),
-        "relays",
     )
-    upstream = relays.select(F.col("node").alias("payer"), F.col("paid").alias("before"))
+    ends = F.posexplode(F.array("source", "target")).alias("arrives", "node")
+    events = edges.select("edge", "time", ends)
+    events = HotKeys.of(events, "node").join(events, relays, ["node"], "edge")
     links = (
-        HotKeys.of(relays, "payer")
-        .join(relays, upstream, ["payer"], "node")
-        .where(F.col("before") < F.col("paid"))
-        .select("node", F.col("payer").alias("parent"))
-    )
-    roots = Forest(materialize(links, "links")).roots()
-    chains = relays.join(roots, "node", "left").select(
-        F.col("node").alias("source"), "paid", F.coalesce("root", "node").alias("root")
-    )
-    entrances = HotKeys.of(roots, "root").join(
-        chains, relays.toDF("root", "entrance", "entered"), ["root"], "source"
+        look_back(
+            materialize(events, "events"),
+            keys=["node"],
+            order="time",
+            chunks=[F.shiftright("time", bits) for bits in _CHUNK_BITS],
+            last=F.when(F.col("arrives") == 1, F.struct("time", "edge")),
+        )
+        .where((F.col("arrives") == 0) & F.col("last").isNotNull())
+        .select(F.col("edge").alias("node"), F.col("last.edge").alias("parent"))
     )
-    continues = F.col("paid") < F.col("time")
-    bypassed = HotKeys.of(hops, "source").join(hops, entrances, ["source"], "target", "left")
-    return materialize(
-        bypassed.select(
-            F.when(continues, F.col("entrance")).otherwise(F.col("source")).alias("source"),
-            "target",
-            F.when(continues, F.col("entered")).otherwise(F.col("time")).alias("departs"),
-            "time",
-        ),
-        "hops",
+    roots = Forest(materialize(links, "links")).roots().withColumnRenamed("node", "edge")
+    entrances = edges.select("edge", "source", "time").toDF("root", "entrance", "entered")
+    entered = HotKeys.of(roots, "root").join(roots, entrances, ["root"], "edge")
+    bypassed = edges.join(entered, "edge", "left").select(
+        F.coalesce("entrance", "source").alias("source"),
+        "target",
+        F.coalesce("entered", "time").alias("departs"),
+        "time",
     )
+    return materialize(bypassed, "hops")
