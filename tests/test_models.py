@@ -73,6 +73,16 @@ def test_forecasts_beat_the_previous_hour_without_a_look_at_their_own(spark, sam
     assert np.allclose(spiked.forecast_gwei[:11], hours.forecast_gwei[:11])
 
 
+def test_a_forecast_learns_a_steady_rise_from_a_few_hours(spark):
+    times = [at(hours=hour) for hour in range(12, 25)] + [at(days=3)]
+    rows = [
+        transaction(f"t{n}", block_timestamp=time, gas_price=10**12 * 2**n)
+        for n, time in enumerate(times)
+    ]
+    first = table(gas_price.hourly_forecasts(frame(spark, rows))).iloc[0]
+    assert first.forecast_gwei == pytest.approx(first.actual_gwei, rel=0.01)
+
+
 @pytest.mark.parametrize("earlier", [0, 1, 60], ids="{} earlier rows".format)
 def test_models_answer_with_nothing_or_only_sameness_to_learn_from(spark, earlier):
     unknown = dict.fromkeys(["to_address", "value", "gas", "input", "receipt_status"])

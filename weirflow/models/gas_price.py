@@ -13,10 +13,8 @@ from weirflow.functions.amounts import WEI_PER_GWEI
 from weirflow.models.features import first_held_out_day
 from weirflow.scratch import ScratchTable
 
-MIN_TRAINING_HOURS = 48
-
-# However unlike the past an hour is, its forecast is at most this multiple of the previous price.
-MAX_RISE = 100
+# The penalty on the weights counts for as much as so many hours, so a short history says little.
+_PRIOR_HOURS = 0.05
 
 # The daily cycle is modelled by waves with these numbers of peaks per day.
 _PEAKS = (1, 2)
@@ -27,8 +25,8 @@ def hourly_forecasts(transactions: DataFrame) -> DataFrame:
 
     Prices follow a daily cycle, keep their direction for a while and fall back after spikes. So
     the change in log price since the previous priced hour is regressed on that hour's level, trend
-    and closing price, and on the time of day at both hours, using the days before. With too few of
-    those, the forecast is the previous price.
+    and closing price, and on the time of day at both hours, using the days before. The fewer those
+    are, the closer the forecast stays to the previous price, which it is without any.
     """
     prices = hourly_median_price(transactions).join(_closing_prices(transactions), "bucket_start")
     hours = ScratchTable(_with_history(prices), "hours", latest=F.max("day"))
@@ -37,10 +35,11 @@ def hourly_forecasts(transactions: DataFrame) -> DataFrame:
     past, held_out = rows.where(~is_held_out).dropna(), rows.where(is_held_out)
 
     change = F.lit(0.0)
-    if past.count() >= MIN_TRAINING_HOURS:
-        model = LinearRegression(labelCol="change", regParam=0.001, solver="normal").fit(past)
-        held_out = model.transform(held_out)
-        change = F.least(F.col("prediction"), F.lit(math.log(MAX_RISE)))
+    if count := past.count():
+        ridge = LinearRegression(labelCol="change", regParam=_PRIOR_HOURS / count, solver="normal")
+        # Unscaled, a term that barely varied in the past cannot get an enormous weight.
+        held_out = ridge.setStandardization(False).fit(past).transform(held_out)
+        change = F.col("prediction")
     forecast = F.col("previous_gwei") * F.exp(change)
     return held_out.select(
         "bucket_start",
