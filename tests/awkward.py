@@ -7,7 +7,7 @@ deliberately corrupted lines and payloads.
 
 from random import Random
 
-from tests.rows import ETHER, GWEI, at, block, csv_line, json_text, record, transaction
+from tests.rows import ETHER, GWEI, at, block, csv_line, json_text, record, repair, transaction
 
 ADDRESSES = [f"0x{number:040x}" for number in range(10, 34)] + ["", f"0x{10:040X}", "ü", "😀"]
 HEIGHTS = [0, 1, 2, *range(8170, 8200), 8203, 8204, 16383, 16384, 16385, 2**40, 2**40 + 2]
@@ -86,10 +86,11 @@ def _versions(random: Random, rows: list[dict]) -> list[dict]:
 
 def _lines(random: Random, rows: list[dict]) -> list[dict]:
     good = [csv_line(row) for row in _versions(random, rows)]
-    bad = ["", "   ", ",".join(rows[0]), '"a, b",7', ",,,", "x,1,2", good[0] + ",extra,9"]
+    bad = ["", "   ", "\t", ",".join(rows[0]), '"a, b",7', ",,,", "x,1,2", good[0] + ",extra,9"]
     names = ["a.csv", "a.csv", "b c+é.csv", "A.csv", "a.csv.tmp", "d.CSV"]
     lines = [{"file_name": random.choice(names), "line": line} for line in good + bad + bad]
-    return [*lines, {"file_name": "blank.csv", "line": " "}]
+    lines.append({"file_name": "blank.csv", "line": " "})
+    return [{**line, "line_no": number} for number, line in enumerate(lines, start=1)]
 
 
 def _records(random: Random, rows: list[dict]) -> list[dict]:
@@ -107,6 +108,16 @@ def _records(random: Random, rows: list[dict]) -> list[dict]:
     return records + strays
 
 
+def _repairs(random: Random, records: list[dict], rows: list[dict]) -> list[dict]:
+    letters = random.choices(records[-50:], k=70) + records[:5] + [record(-1, None)]
+    aims = [{}, {}, {}, {"target_topic": "eth_blocks"}, {"target_topic": "ETH_TRANSACTIONS"}]
+    return [
+        repair(-n, letter, random.choice([*rows, None, "{"]), submitted_at=random.choice(TIMES[:2]))
+        | random.choice(aims)
+        for n, letter in enumerate(letters)
+    ]
+
+
 def tables(seed: int) -> dict[str, list[dict]]:
     random, blocks = Random(seed), []
     for number in sorted(HEIGHTS + random.choices(HEIGHTS, k=12)):
@@ -117,10 +128,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
     newcomers = [{**row, "from_address": f"new{n % 3}"} for n, row in enumerate(transactions[-8:])]
     stored, stored_blocks = transactions[:320], random.sample(blocks, len(blocks) - 4)
     published = _versions(random, transactions[280:-8] + newcomers) + _versions(random, blocks[3:])
+    records = _records(random, published)
     return {
         "transactions": [*stored, *stored[:20], *[stored[3]] * 150],
         "blocks": [*stored_blocks, *[stored_blocks[0]] * 20],
-        "records": _records(random, published),
+        "records": records,
         "transaction_lines": _lines(random, transactions[300:370]),
         "block_lines": _lines(random, blocks),
+        "repairs": _repairs(random, records, transactions[278:284] + blocks[:3]),
     }

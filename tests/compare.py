@@ -1,17 +1,21 @@
 """Comparing query results with each other, with plain rows and with SQL run by DuckDB."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "chain_transactions",
     "chain_blocks",
     "topic_records",
+    "dead_letter_repairs",
     "transaction_export_lines",
     "block_export_lines",
 )
@@ -75,3 +79,19 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
         f"{_column_types(actual)} != {_column_types(expected)}"
     )
     assert_same_rows(actual, expected)
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows that each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from weirflow.schemas import BLOCKS, LINE_SCHEMA, RECORD_SCHEMA, TRANSACTIONS
+from weirflow.schemas import BLOCKS, LINE_SCHEMA, RECORD_SCHEMA, REPAIR_SCHEMA, TRANSACTIONS
 
 START = datetime(2022, 4, 1)
 GWEI, ETHER = 10**9, 10**18
@@ -92,6 +92,13 @@ def record(offset: int, content: dict | str | bytes | None, **columns) -> dict:
     }
 
 
+def repair(number: int, letter: dict, content: dict | str | bytes | None, **columns) -> dict:
+    """A correction of the record `letter`, aimed at the topic that suits its content."""
+    fixed = record(0, content)
+    aim = {"target_topic": fixed["topic"], "payload": fixed["payload"]}
+    return {**letter, "repair_id": number, "submitted_at": START, **aim, **columns}
+
+
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:
     def zoned(value):
         return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
@@ -114,13 +121,20 @@ def add_file(folder: Path, rows: list[dict], schema: StructType) -> None:
 
 
 def write_snapshot(
-    folder: Path, transactions=(), blocks=(), records=(), transaction_lines=(), block_lines=()
+    folder: Path,
+    transactions=(),
+    blocks=(),
+    records=(),
+    repairs=(),
+    transaction_lines=(),
+    block_lines=(),
 ) -> str:
     """Write a snapshot whose tables are folders of two files each."""
     tables = {
         "chain_transactions": (transactions, TRANSACTIONS.schema),
         "chain_blocks": (blocks, BLOCKS.schema),
         "topic_records": (records, RECORD_SCHEMA),
+        "dead_letter_repairs": (repairs, REPAIR_SCHEMA),
         "transaction_export_lines": (transaction_lines, LINE_SCHEMA),
         "block_export_lines": (block_lines, LINE_SCHEMA),
     }

@@ -77,12 +77,24 @@ def test_maintenance_jobs_start_from_a_serving_table(spark, run, tx_counts, tmp_
     run(f"refresh-cost --broker ~/k {history} --state ~/cost --output ~/refreshed")
     assert (tx_counts("archived"), tx_counts("refreshed")) == ([(2,)], [(3,)])
 
+    run(f"archive {history} --state ~/archive")
+    run("replay --transactions ~/archive --broker ~/again")
+    assert Table(spark, str(tmp_path / "again")).read().count() == 2
+
     run(f"upsert transactions --broker ~/k {history} --state ~/merged --output ~/upserted")
     run(f"backfill transactions ~/new.csv {history} --state ~/filled --output ~/backfilled")
     for name in ("upserted", "backfilled"):
         assert spark.read.parquet(str(tmp_path / name)).count() == 3
 
 
+def test_staged_increments_are_sent_alone_and_repartitioned(spark, run, tx_counts):
+    run("stage transactions ~/t.csv --into ~/staged --rows 1")
+    run("send transactions --staged ~/staged --increments 1 1 --broker ~/k")
+    run("repartition --broker ~/k --into ~/moved --partitions 2")
+    run("history transactions --broker ~/moved/topics --output ~/history")
+    assert tx_counts("history") == [(1,)]
+
+
 def test_screening_needs_an_export(spark, run, tmp_path):
     with pytest.raises(SystemExit, match="--transactions"):
         run("screen --into ~/out")

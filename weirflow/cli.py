@@ -17,14 +17,25 @@ from weirflow.jobs.history import topic_history
 from weirflow.jobs.merge import insert_missing, upsert_records
 from weirflow.jobs.publish import publish_export, publish_rows
 from weirflow.jobs.quarantine import screen_exports
+from weirflow.jobs.repair import replay_repairs, stored_dead_letters
+from weirflow.jobs.repartition import PARTITIONS, repartition_topics
+from weirflow.jobs.rollback import StoredChain
+from weirflow.jobs.schedule import (
+    PAUSE_SECONDS,
+    ROWS_PER_INCREMENT,
+    publish_increments,
+    schedule,
+    stage_increments,
+)
 from weirflow.plans.catalog import QUERIES
 from weirflow.schemas import DATASETS, TRANSACTIONS, Dataset
 from weirflow.session import build_session
 from weirflow.sources.databases import Database, open_database
-from weirflow.sources.exports import read_export, read_lines
+from weirflow.sources.exports import read_export, read_lines, read_numbered_lines
+from weirflow.sources.tables import DatedTable
 from weirflow.sources.topics import EARLIEST, Broker, open_broker
 from weirflow.streaming import runner
-from weirflow.streaming.feed import Feed, run_feeds
+from weirflow.streaming.feed import MAX_ROWS, Feed, run_feeds
 from weirflow.streaming.ingest import ingest
 from weirflow.streaming.topic_views import TOPIC_VIEWS
 
@@ -47,10 +58,16 @@ _ARGUMENTS = {
     "--credentials": dict(metavar="FILE", help="key=value lines for JDBC: user, password, ..."),
     "--state": dict(required=True, help="a shared folder for the job's progress and own tables"),
     "--starting": dict(default=EARLIEST, help="earliest (the default), latest or an ISO-8601 time"),
-    "--max-files": dict(type=int, default=1, help="files per increment and export (default 1)"),
+    "--max-rows": dict(type=int, default=MAX_ROWS, help="per increment (default %(default)s)"),
     "--interval": dict(default=runner.DEFAULT_INTERVAL, help="between increments (default 2 s)"),
     "--until-caught-up": dict(action="store_true", help="stop once all present input is done"),
-    "--into": dict(required=True, help="the folder for the accepted rows and the quarantine"),
+    "--into": dict(required=True, help="the folder for the accepted rows and for the rejects"),
+    "--rows": dict(type=int, default=ROWS_PER_INCREMENT, help="per increment (%(default)s)"),
+    "--pause": dict(type=int, default=PAUSE_SECONDS, help="seconds between them (%(default)s)"),
+    "--staged": dict(required=True, help="the folder that `stage` wrote into"),
+    "--increments": dict(type=int, nargs=2, required=True, metavar=("FIRST", "LAST")),
+    "--partitions": dict(type=int, default=PARTITIONS, help="per new topic (%(default)s)"),
+    "--repairs": dict(required=True, help="Parquet files of corrections, by record position"),
     "--output": dict(help="a new folder for the result as Parquet; else its first rows are shown"),
 }
 _BROKER = ("--broker", "--broker-options")
@@ -87,6 +104,10 @@ def _paths(args: Namespace) -> list[tuple[Dataset, str]]:
 
 
 def _stored(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """The rows below a folder; of an archive, only those of dates that were not replaced."""
+    archive = DatedTable(spark, path)
+    if archive.current_folders():
+        return archive.read().select(*dataset.columns)
     return spark.read.schema(dataset.schema).option("recursiveFileLookup", True).parquet(path)
 
 
@@ -109,7 +130,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _feed(spark: SparkSession, args: Namespace) -> None:
     """Follow CSV exports and publish their valid rows in bounded increments."""
-    feeds = [Feed(dataset, path, args.max_files) for dataset, path in _paths(args)]
+    feeds = [Feed(dataset, path, args.max_rows) for dataset, path in _paths(args)]
     run_feeds(spark, feeds, _broker(spark, args), args.state, _interval(args))
 
 
@@ -182,10 +203,43 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 def _refresh_cost(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored daily cost table up to date with the transaction topic."""
     table = DailyCostTable(_stored(spark, args.history, TRANSACTIONS), args.state)
-    table.refresh(_broker(spark, args).read(TRANSACTIONS.topic))
+    table.follow(_broker(spark, args))
     _deliver(table.read(), args)
 
 
+def _stage(spark: SparkSession, args: Namespace) -> None:
+    """Store a CSV export as numbered increments, and show when each is due."""
+    lines, dataset = read_numbered_lines(spark, args.export), _DATASETS[args.dataset]
+    _deliver(schedule(stage_increments(lines, dataset, args.into, args.rows, args.pause)), args)
+
+
+def _send(spark: SparkSession, args: Namespace) -> None:
+    """Publish a range of the increments that `stage` has stored."""
+    staged = spark.read.parquet(f"{args.staged}/{args.dataset}/records")
+    publish_increments(staged, _broker(spark, args), *args.increments)
+
+
+def _repartition(spark: SparkSession, args: Namespace) -> None:
+    """Copy both topics to a folder of new ones, with partitions chosen by hash."""
+    repartition_topics(_broker(spark, args), args.into, args.partitions)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Publish the repairs of records that `ingest`, with the same state, has rejected."""
+    letters, repairs = stored_dead_letters(spark, args.state), spark.read.parquet(args.repairs)
+    _deliver(replay_repairs(letters, repairs, _broker(spark, args), args.state), args)
+
+
+def _rollback(spark: SparkSession, args: Namespace) -> None:
+    """Remove abandoned blocks and their transactions from tables that start as stored ones."""
+    if not (args.transactions and args.blocks):
+        raise SystemExit("give both --transactions and --blocks")
+    transactions, blocks = (_stored(spark, path, dataset) for dataset, path in _paths(args))
+    chain = StoredChain(blocks, transactions, args.state)
+    chain.roll_back()
+    _deliver(chain.report(), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a snapshot."""
     _deliver(QUERIES[args.name](spark, args.snapshot), args)
@@ -194,7 +248,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Iterable[str]]] = {
     "screen": (_screen, (*_BOTH_PATHS, "--into")),
     "publish": (_publish, ("dataset", "export", "--header", *_BROKER)),
-    "feed": (_feed, (*_BOTH_PATHS, "--max-files", *_BROKER, *_STREAM)),
+    "feed": (_feed, (*_BOTH_PATHS, "--max-rows", *_BROKER, *_STREAM)),
     "replay": (_replay, (*_BOTH_PATHS, *_BROKER)),
     "ingest": (_ingest, (*_BROKER, *_DATABASE, "--starting", *_STREAM)),
     "append": (_append, ("dataset", "export", "--header", *_DATABASE)),
@@ -207,6 +261,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Iterable[s
     "backfill": (_backfill, ("dataset", "export", "--header", *_MAINTENANCE)),
     "archive": (_archive, _MAINTENANCE),
     "refresh-cost": (_refresh_cost, (*_BROKER, *_MAINTENANCE)),
+    "stage": (_stage, ("dataset", "export", "--into", "--rows", "--pause", "--output")),
+    "send": (_send, ("dataset", "--staged", "--increments", *_BROKER)),
+    "repartition": (_repartition, (*_BROKER, "--into", "--partitions")),
+    "repair": (_repair, ("--repairs", *_BROKER, "--state", "--output")),
+    "rollback": (_rollback, (*_BOTH_PATHS, "--state", "--output")),
     "query": (_query, ("name", "--snapshot", "--output")),
 }
 

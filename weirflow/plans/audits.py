@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.analytics import feed_audits, table_audits
+from weirflow.analytics.drift import schema_drift
 from weirflow.functions.rows import is_valid
 from weirflow.plans import sql_parts as sql
 from weirflow.schemas import DATASETS, LONG, TRANSACTIONS, WEI
@@ -183,3 +184,9 @@ SELECT from_address, nonce, count(DISTINCT hash) AS tx_count, min(block_number)
     coalesce(nonce - lag(nonce) OVER (PARTITION BY from_address ORDER BY nonce) - 1, 0)
         AS skipped_before
 FROM chain_transactions GROUP BY from_address, nonce QUALIFY tx_count > 1 OR skipped_before > 0"""
+
+
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and types that producers really send, and what the load drops and since when."""
+    transactions, blocks = (schema_drift(Snapshot(spark, folder).records(), d) for d in DATASETS)
+    return transactions.union(blocks)

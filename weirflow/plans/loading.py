@@ -1,27 +1,34 @@
 """Loading the SQL serving tables.
 
-Each query takes a `database`, such as ``open_database(spark, jdbc_url, credentials)``. Without one
-it starts from empty tables, in a new database in the shared scratch folder.
+Most queries take a `database`, such as ``open_database(spark, jdbc_url, credentials)``. Without one
+they start from empty tables, in a new database in the shared scratch folder. The two JDBC queries
+first look at the Spark settings ``spark.weirflow.jdbc.url``, ``.user`` and ``.password``.
 """
 
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.jobs.append import append_export
+from weirflow.jobs.repair import content_digest, replay_repairs, stored_dead_letters
 from weirflow.plans import sql_parts as sql
-from weirflow.schemas import BLOCKS, TRANSACTIONS, WEI
-from weirflow.scratch import scratch_folder
+from weirflow.schemas import BLOCKS, DATASETS, POSITION, TRANSACTIONS, WEI, Dataset
+from weirflow.scratch import materialize, scratch_folder
 from weirflow.session import is_single_process
 from weirflow.sources import files
 from weirflow.sources.databases import Database, JdbcDatabase, Warehouse
 from weirflow.sources.snapshot import Snapshot
-from weirflow.sources.topics import FolderBroker
+from weirflow.sources.tables import Table
+from weirflow.sources.topics import LATEST, FolderBroker, split_at, topic_ends
 from weirflow.streaming.ingest import ingest, start_load
 from weirflow.streaming.replay import replay_in_waves
 from weirflow.streaming.runner import UNTIL_CAUGHT_UP
 
+JDBC_SETTINGS = "spark.weirflow.jdbc"
+
+_LOGIN = ("user", "password")
 _DERBY_LOG = "derby.stream.error.file"
 
 
@@ -29,19 +36,37 @@ def _new_warehouse(spark: SparkSession) -> Database:
     return Warehouse(spark, scratch_folder(spark, "serving"))
 
 
-def _new_jdbc_database(spark: SparkSession) -> Database:
-    """An embedded Derby database; as only its own process sees one, a warehouse on a cluster."""
+def _jdbc_database(spark: SparkSession) -> JdbcDatabase:
+    """The database that the settings name, else an embedded one, which only its process sees."""
+    if url := spark.conf.get(f"{JDBC_SETTINGS}.url", None):
+        login = {key: spark.conf.get(f"{JDBC_SETTINGS}.{key}", None) for key in _LOGIN}
+        return JdbcDatabase(spark, url, {key: value for key, value in login.items() if value})
     location = urlparse(files.ensure_exists(spark, scratch_folder(spark, "derby")))
     if not is_single_process(spark) or location.scheme != "file":
-        return _new_warehouse(spark)
+        raise ValueError(f"set {JDBC_SETTINGS}.url to a database that every executor can reach")
     if not spark.sparkContext.getSystemProperty(_DERBY_LOG):
         spark.sparkContext.setSystemProperty(_DERBY_LOG, f"{location.path}/derby.log")
     return JdbcDatabase(spark, f"jdbc:derby:{location.path}/serving;create=true", connections=4)
 
 
+def _main_columns(read: Callable[[Dataset], DataFrame], *others: str) -> DataFrame:
+    """The rows of both serving tables, in the columns that they have in common."""
+    transactions = read(TRANSACTIONS).select(
+        *others,
+        F.lit(TRANSACTIONS.name).alias("table_name"),
+        "hash",
+        "block_number",
+        F.col("block_timestamp").alias("event_time"),
+        F.col("receipt_gas_used").alias("gas_used"),
+        "value",
+    )
+    as_blocks = ["hash", "number", "timestamp", "gas_used", F.lit(None).cast(WEI)]
+    return transactions.union(read(BLOCKS).select(*others, F.lit(BLOCKS.name), *as_blocks))
+
+
 def jdbc_append(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Append the stored blocks to a table that JDBC creates; returns the table as read back."""
-    database = database or _new_jdbc_database(spark)
+    database = database or _jdbc_database(spark)
     database.append(Snapshot(spark, folder).blocks(), BLOCKS)
     return database.read(BLOCKS)
 
@@ -67,7 +92,7 @@ def foreach_batch_sink(
     spark: SparkSession, folder: str, database: Database | None = None
 ) -> DataFrame:
     """Hand each micro-batch of the block topic to a JDBC writer; returns the loaded table."""
-    database, state = database or _new_jdbc_database(spark), scratch_folder(spark, "ingest")
+    database, state = database or _jdbc_database(spark), scratch_folder(spark, "ingest")
     ingest(Snapshot(spark, folder).broker(), database, state, [BLOCKS], interval=UNTIL_CAUGHT_UP)
     return database.read(BLOCKS)
 
@@ -97,18 +122,7 @@ def dual_stream_ingest(
     """Load both topics at once into their serving tables; returns the main columns of each row."""
     database, state = database or _new_warehouse(spark), scratch_folder(spark, "ingest")
     ingest(Snapshot(spark, folder).broker(), database, state, interval=UNTIL_CAUGHT_UP)
-    transactions = database.read(TRANSACTIONS).select(
-        F.lit(TRANSACTIONS.name).alias("table_name"),
-        "hash",
-        "block_number",
-        F.col("block_timestamp").alias("event_time"),
-        F.col("receipt_gas_used").alias("gas_used"),
-        "value",
-    )
-    blocks = database.read(BLOCKS).select(
-        F.lit(BLOCKS.name), "hash", "number", "timestamp", "gas_used", F.lit(None).cast(WEI)
-    )
-    return transactions.union(blocks)
+    return _main_columns(database.read)
 
 
 DUAL_STREAM_INGEST_SQL = f"""
@@ -139,3 +153,97 @@ def ingest_restart_recovery(
 
 
 INGEST_RESTART_RECOVERY_SQL = MICRO_BATCH_TRIGGER_SQL
+
+
+def ingest_from_latest(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
+    """Join running topics at their ends; returns the rows stored, with the records they came from.
+
+    The load first starts halfway through the topics' time span and is stopped at once. The other
+    records arrive while it is down, in two waves, and it restarts after each.
+    """
+    database, state = database or _new_warehouse(spark), scratch_folder(spark, "ingest")
+    broker = FolderBroker(spark, scratch_folder(spark, "topics"))
+    captured = Snapshot(spark, folder).broker().read(*(dataset.topic for dataset in DATASETS))
+    arrival = F.unix_micros("broker_time")
+    twice_midway = captured.agg(F.min(arrival) + F.max(arrival)).first()[0] or 0
+    ends = materialize(topic_ends(captured.where(2 * arrival <= twice_midway)), "ends")
+    backlog, later = split_at(captured, ends)
+
+    def catch_up() -> None:
+        ingest(broker, database, state, starting=LATEST, interval=UNTIL_CAUGHT_UP, positions=True)
+
+    broker.mirror(backlog)
+    catch_up()
+    for _ in replay_in_waves(later, broker, 2):
+        catch_up()
+    stored = _main_columns(lambda dataset: database.read(dataset.with_positions()), *POSITION)
+    return stored.select(*POSITION, "hash", "block_number", "event_time")
+
+
+INGEST_FROM_LATEST_SQL = f"""
+WITH captured AS (
+    SELECT *, epoch_us(broker_time) AS arrival FROM {sql.RECORDS}
+    WHERE topic IN ('{TRANSACTIONS.topic}', '{BLOCKS.topic}')),
+ends AS (
+    SELECT topic, partition_id, max(record_offset) AS last_offset FROM captured
+    WHERE 2 * arrival <= (SELECT min(arrival) + max(arrival) FROM captured) GROUP BY ALL)
+SELECT * EXCLUDE (last_offset) FROM (
+    SELECT topic, partition_id, record_offset, hash, block_number, block_timestamp AS event_time
+    FROM {sql.valid_records(TRANSACTIONS)}
+    UNION ALL
+    SELECT topic, partition_id, record_offset, hash, number, "timestamp"
+    FROM {sql.valid_records(BLOCKS)}) LEFT JOIN ends USING (topic, partition_id)
+WHERE last_offset IS NULL OR record_offset > last_offset"""
+
+
+def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both topics and replay repaired dead letters; returns each with the row it added."""
+    snapshot, run = Snapshot(spark, folder), scratch_folder(spark, "repair")
+    broker, database = FolderBroker(spark, f"{run}/topics"), Warehouse(spark, f"{run}/serving")
+    tables = {d.name: Table(spark, f"{database.path}/{d.name}", d.schema) for d in DATASETS}
+
+    broker.mirror(snapshot.broker().read(*(dataset.topic for dataset in DATASETS)))
+    ingest(broker, database, run, interval=UNTIL_CAUGHT_UP)
+    earlier = {commit for table in tables.values() for commit in table.commits()}
+    letters = replay_repairs(stored_dead_letters(spark, run), snapshot.repairs(), broker, run)
+    ingest(broker, database, run, interval=UNTIL_CAUGHT_UP)
+
+    def gained(dataset: Dataset) -> DataFrame:
+        table = tables[dataset.name]
+        rows = table.read_commits([commit for commit in table.commits() if commit not in earlier])
+        return rows.select("*", content_digest(dataset))
+
+    added = _main_columns(gained, "content_digest").distinct()
+    replayed = letters.join(added, "content_digest").select(*letters.columns, *added.columns[1:])
+    others = letters.where(F.col("content_digest").isNull())
+    return replayed.unionByName(others, allowMissingColumns=True).drop("content_digest")
+
+
+_OFFERS = "(SELECT repair_id, target_topic AS topic, payload FROM dead_letter_repairs)"
+
+DEAD_LETTER_REPLAY_SQL = f"""
+WITH letters AS (
+    SELECT topic, partition_id, record_offset FROM {sql.decoded_records(TRANSACTIONS)}
+    WHERE NOT ({sql.is_valid(TRANSACTIONS)})
+    UNION ALL
+    SELECT topic, partition_id, record_offset FROM {sql.decoded_records(BLOCKS)}
+    WHERE NOT ({sql.is_valid(BLOCKS)})),
+newest AS (
+    SELECT topic, partition_id, record_offset,
+        last(repair_id ORDER BY submitted_at, repair_id) AS repair_id
+    FROM dead_letter_repairs GROUP BY ALL),
+accepted AS (
+    SELECT repair_id, 'transactions' AS table_name, hash, block_number,
+        block_timestamp AS event_time, receipt_gas_used AS gas_used, value
+    FROM {sql.valid_records(TRANSACTIONS, _OFFERS)}
+    UNION ALL
+    SELECT repair_id, 'blocks', hash, number, "timestamp", gas_used, NULL
+    FROM {sql.valid_records(BLOCKS, _OFFERS)})
+SELECT topic, partition_id, record_offset, repair_id,
+    CASE WHEN repair_id IS NULL THEN 'unrepaired' WHEN hash IS NULL THEN 'rejected'
+        ELSE 'replayed' END AS outcome,
+    table_name, hash, block_number, event_time, gas_used, value
+FROM letters LEFT JOIN newest USING (topic, partition_id, record_offset)
+LEFT JOIN accepted USING (repair_id)"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirflow.jobs.archive import archive_report, archive_transactions
 from weirflow.jobs.daily_cost import DailyCostTable
 from weirflow.jobs.merge import insert_missing, upsert_records
+from weirflow.jobs.rollback import StoredChain
 from weirflow.plans import sql_parts as sql
 from weirflow.schemas import BLOCKS, TRANSACTIONS
 from weirflow.scratch import scratch_folder
@@ -60,7 +61,7 @@ def incremental_cost_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily cost table, then rewrite just the days that the topic adds to."""
     snapshot = Snapshot(spark, folder)
     table = DailyCostTable(snapshot.transactions(), scratch_folder(spark, "daily-cost"))
-    table.refresh(snapshot.records())
+    table.follow(snapshot.broker())
     return table.read()
 
 
@@ -73,3 +74,11 @@ FROM (
     SELECT {sql.TRANSACTION_COLUMNS}, true FROM {sql.valid_records(TRANSACTIONS)}
     WHERE hash NOT IN (SELECT hash FROM chain_transactions) {sql.NEWEST_PER_HASH})
 GROUP BY 1"""
+
+
+def abandoned_block_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove abandoned blocks and their transactions; returns what each day keeps and loses."""
+    snapshot = Snapshot(spark, folder)
+    chain = StoredChain(snapshot.blocks(), snapshot.transactions(), scratch_folder(spark, "chain"))
+    chain.roll_back()
+    return chain.report()

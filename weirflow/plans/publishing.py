@@ -1,22 +1,22 @@
 """Turning rows into keyed JSON records and putting them on topics."""
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.jobs.publish import publish_export, publish_rows
+from weirflow.jobs.repartition import PARTITIONS, repartition_topics, with_version_numbers
+from weirflow.jobs.schedule import PAUSE_SECONDS, ROWS_PER_INCREMENT, schedule, stage_increments
 from weirflow.plans import sql_parts as sql
 from weirflow.schemas import BLOCKS, DATASETS, TRANSACTIONS, Dataset
 from weirflow.scratch import scratch_folder
 from weirflow.sources import records
-from weirflow.sources.snapshot import LINES_PER_FILE, Snapshot
+from weirflow.sources.snapshot import Snapshot
 from weirflow.sources.topics import Broker, FolderBroker
-from weirflow.streaming.feed import Feed, run_feeds
+from weirflow.streaming.feed import MAX_ROWS, Feed, run_feeds
 from weirflow.streaming.runner import UNTIL_CAUGHT_UP
 
-INCREMENTS = 3
-
 
 def _new_broker(spark: SparkSession) -> FolderBroker:
     return FolderBroker(spark, scratch_folder(spark, "topics"))
@@ -27,16 +27,8 @@ def _published(broker: Broker) -> DataFrame:
     return broker.read(*(dataset.topic for dataset in DATASETS)).select("topic", *texts)
 
 
-def _paced_feed(snapshot: Snapshot, dataset: Dataset) -> Feed:
-    """A feed of the dataset's export that is through after about `INCREMENTS` increments."""
-    share = math.ceil(snapshot.export_lines(dataset).count() / INCREMENTS)
-    path = snapshot.unpack_export(dataset, min(share, LINES_PER_FILE))
-    file_count = len(snapshot.spark.read.text(path).inputFiles())
-    return Feed(dataset, path, max(1, math.ceil(file_count / INCREMENTS)))
-
-
-def _feed(spark: SparkSession, folder: str, *datasets: Dataset) -> DataFrame:
-    feeds = [_paced_feed(Snapshot(spark, folder), dataset) for dataset in datasets]
+def _feed(spark: SparkSession, folder: str, max_rows: int, *datasets: Dataset) -> DataFrame:
+    feeds = [Feed(d, Snapshot(spark, folder).unpack_export(d), max_rows) for d in datasets]
     broker = _new_broker(spark)
     run_feeds(spark, feeds, broker, scratch_folder(spark, "feeds"), UNTIL_CAUGHT_UP)
     return _published(broker)
@@ -88,17 +80,57 @@ def bulk_publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
 BULK_PUBLISH_TRANSACTIONS_SQL = sql.encoded(sql.parsed_lines(TRANSACTIONS), TRANSACTIONS)
 
 
-def rate_limited_publish(spark: SparkSession, folder: str) -> DataFrame:
+def rate_limited_publish(spark: SparkSession, folder: str, max_rows: int = MAX_ROWS) -> DataFrame:
     """Backfill the block topic from its export in bounded increments; returns the records."""
-    return _feed(spark, folder, BLOCKS)
+    return _feed(spark, folder, max_rows, BLOCKS)
 
 
 RATE_LIMITED_PUBLISH_SQL = sql.encoded(sql.valid_lines(BLOCKS), BLOCKS)
 
 
-def paced_publish_exports(spark: SparkSession, folder: str) -> DataFrame:
+def paced_publish_exports(spark: SparkSession, folder: str, max_rows: int = MAX_ROWS) -> DataFrame:
     """Feed the valid rows of both exports to their topics side by side; returns the records."""
-    return _feed(spark, folder, *DATASETS)
+    return _feed(spark, folder, max_rows, *DATASETS)
 
 
 PACED_PUBLISH_EXPORTS_SQL = " UNION ALL ".join(sql.encoded(sql.valid_lines(d), d) for d in DATASETS)
+
+
+def export_replay_schedule(
+    spark: SparkSession, folder: str, rows: int = ROWS_PER_INCREMENT, pause: int = PAUSE_SECONDS
+) -> DataFrame:
+    """Stage both exports as numbered increments; returns when each is due and what it holds."""
+    snapshot, run = Snapshot(spark, folder), scratch_folder(spark, "increments")
+    staged = (stage_increments(snapshot.export_lines(d), d, run, rows, pause) for d in DATASETS)
+    return schedule(reduce(DataFrame.union, staged))
+
+
+EXPORT_REPLAY_SCHEDULE_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{dataset.name}' AS dataset, increment_no, increment_no * {PAUSE_SECONDS} AS due_seconds,
+    count(*) AS row_count, min(file_name) AS first_file, arg_min(line_no, n) AS first_line,
+    max(file_name) AS last_file, arg_max(line_no, n) AS last_line,
+    min({dataset.height_column}) AS min_block, max({dataset.height_column}) AS max_block
+FROM (
+    SELECT *, row_number() OVER (ORDER BY file_name, line_no) - 1 AS n,
+        n // {ROWS_PER_INCREMENT} AS increment_no
+    FROM {sql.valid_lines(dataset)})
+GROUP BY increment_no"""
+    for dataset in DATASETS
+)
+
+
+def repartition_topics_by_key(
+    spark: SparkSession, folder: str, partitions: int = PARTITIONS
+) -> DataFrame:
+    """Move both topics to partitions chosen by key; returns each record's old and new position."""
+    source, target = Snapshot(spark, folder).broker(), scratch_folder(spark, "repartitioned")
+    return with_version_numbers(repartition_topics(source, target, partitions)).select(
+        "topic",
+        F.col("old_partition").alias("partition_id"),
+        F.col("old_offset").alias("record_offset"),
+        *(F.col(name).cast("string") for name in ("record_key", "payload")),
+        F.col("partition_id").alias("new_partition"),
+        F.col("record_offset").alias("new_offset"),
+        "version_no",
+    )

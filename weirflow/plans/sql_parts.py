@@ -82,13 +82,13 @@ def export_lines(dataset: Dataset) -> str:
 
 
 def parsed_lines(dataset: Dataset) -> str:
-    """file_name, line and the typed columns for every line that is not blank."""
+    """file_name, line_no, line and the typed columns for every line that is not blank."""
     columns = ", ".join(
         f'{_typed(f"fields[{at}]", field.dataType)} AS "{field.name}"'
         for at, field in enumerate(dataset.schema, start=1)
     )
     return f"""(
-    SELECT file_name, line, {columns}
+    SELECT file_name, line_no, line, {columns}
     FROM (
         SELECT *, [
             nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
@@ -110,19 +110,19 @@ def _json_field(name: str, kind) -> str:
     return f"CASE WHEN {is_number} THEN {_typed(digits, kind)} END"
 
 
-def decoded_records(dataset: Dataset) -> str:
+def decoded_records(dataset: Dataset, records: str = RECORDS) -> str:
     """The records of a dataset's topic with the typed columns, and `body` if it is an object."""
     columns = ", ".join(f'{_json_field(f.name, f.dataType)} AS "{f.name}"' for f in dataset.schema)
     return f"""(
     SELECT *, {columns}
     FROM (
         SELECT *, CASE WHEN try(json_type(content)) = 'OBJECT' THEN content END AS body
-        FROM (SELECT *, try(decode(payload)) AS content FROM {RECORDS})
+        FROM (SELECT *, try(decode(payload)) AS content FROM {records})
         WHERE topic = '{dataset.topic}'))"""
 
 
-def valid_records(dataset: Dataset) -> str:
-    return f"(FROM {decoded_records(dataset)} WHERE {is_valid(dataset)})"
+def valid_records(dataset: Dataset, records: str = RECORDS) -> str:
+    return f"(FROM {decoded_records(dataset, records)} WHERE {is_valid(dataset)})"
 
 
 def encoded(rows: str, dataset: Dataset) -> str:
