@@ -51,12 +51,13 @@ def _excerpts(texts: Words, chosen: np.ndarray, random: np.random.Generator) ->
 class SubwordClassifier:
     """Logits are multiplied by `sharpness` n / (n + `caution`) for a text of n subwords.
 
-    A text of which less than the share `familiar` was seen in training is probably of no known
+    A text of which less than the share `familiar` was `seen` in training is probably of no known
     class, so all its probabilities shrink in proportion.
     """
 
     embeddings: np.ndarray
     output: np.ndarray
+    seen: np.ndarray
     sharpness: float = 1.0
     caution: float = 0.0
     familiar: float = 0.25
@@ -89,7 +90,9 @@ class SubwordClassifier:
 
         # With fewer classes than dimensions, a rotation leaves some unused, and they can go.
         rotation, output = np.linalg.qr(output)
-        return cls(np.asfortranarray(embeddings @ rotation, np.float32), output)
+        seen = np.zeros(len(embeddings), np.float32)
+        seen[buckets] = 1
+        return cls(np.asfortranarray(embeddings @ rotation, np.float32), output, seen)
 
     def _evidence(self, texts: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: the logits, the number of subwords, and the share of them seen in training."""
@@ -97,7 +100,7 @@ class SubwordClassifier:
         counts = row_sums(np.diff(first_bucket)[texts.ids], texts.offsets)[:, None].clip(1)
         sums = [
             row_sums(row_sums(axis[buckets], first_bucket).astype(float)[texts.ids], texts.offsets)
-            for axis in (*self.embeddings.T, self.embeddings.any(axis=1).astype(np.float32))
+            for axis in (*self.embeddings.T, self.seen)
         ]
         means = np.column_stack(sums) / counts
         return means[:, :-1] @ self.output, counts, means[:, -1:]
