@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirflow.functions import clock
 from weirflow.functions import transactions as tx
 from weirflow.functions.amounts import exact, in_ether, or_zero, power_of_ten_below, ratio, total
-from weirflow.operators.copies import once
+from weirflow.operators.copies import once, once_for_all
 from weirflow.operators.ordered import with_trailing_values
 from weirflow.operators.percentiles import exact_percentiles, nearest_rank
 from weirflow.operators.skew import HotKeys, join_periods
@@ -65,7 +65,7 @@ def _priced(transactions: DataFrame) -> DataFrame:
 def hourly_price_percentiles(transactions: DataFrame) -> DataFrame:
     """Exact gas price percentiles per hour, and the mean price per unit of gas used."""
     percents = {f"p{percent}_price": percent for percent in (10, 50, 90, 99)}
-    prices = once(_priced(transactions), "bucket_start", "gas_price", "receipt_gas_used")
+    prices = once_for_all(_priced(transactions), "bucket_start", "gas_price", "receipt_gas_used")
     sums = {"paid": tx.fee(), "gas": exact("receipt_gas_used")}
     return exact_percentiles(prices, ["bucket_start"], "gas_price", percents, sums).select(
         "bucket_start",
@@ -77,7 +77,7 @@ def hourly_price_percentiles(transactions: DataFrame) -> DataFrame:
 
 def hourly_median_price(transactions: DataFrame) -> DataFrame:
     """(bucket_start, median_price) for every hour that has a priced transaction."""
-    prices = once(_priced(transactions), "bucket_start", "gas_price")
+    prices = once_for_all(_priced(transactions), "bucket_start", "gas_price")
     medians = exact_percentiles(prices, ["bucket_start"], "gas_price", {"median_price": 50})
     return medians.drop("value_count")
 
@@ -144,7 +144,8 @@ def cost_cube(transactions: DataFrame) -> DataFrame:
     }
     labels = [F.coalesce(F.col(d).cast("string"), F.lit(_ALL)).alias(d) for d in dimensions]
     described = transactions.withColumns(dimensions)
-    rows = once(described, *dimensions, "from_address", "receipt_gas_used", "gas_price", "value")
+    amounts = ["receipt_gas_used", "gas_price", "value"]
+    rows = once_for_all(described, *dimensions, "from_address", *amounts)
     measures = {"tx_count": F.count("*"), "fee_wei": total(tx.fee()), "value_wei": total("value")}
     sums = (
         rows.groupBy(*dimensions)

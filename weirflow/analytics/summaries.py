@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirflow.functions import transactions as tx
 from weirflow.functions.amounts import in_ether
 from weirflow.functions.clock import utc_date
-from weirflow.operators.copies import once
+from weirflow.operators.copies import once_for_all
 from weirflow.operators.ranking import top
 from weirflow.operators.skew import frequent_values
 
@@ -73,7 +73,7 @@ def stratified_sample(transactions: DataFrame, size: int = 50) -> DataFrame:
     """
     stratum, shown = ["block_date", "kind"], ["value", "gas_price", "receipt_gas_used"]
     day = utc_date("block_timestamp").alias("block_date")
-    rows = once(transactions, "hash", day, tx.kind().alias("kind"), *shown)
+    rows = once_for_all(transactions, "hash", day, tx.kind().alias("kind"), *shown)
     populations = rows.groupBy(*stratum).agg(F.count("*").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(size))
     sample = top(rows, stratum, ["hash"], size).join(populations, stratum)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.rows import packed
+from weirflow.functions.rows import flatten, packed
 from weirflow.operators.nearby import drop_nearby_repeats
 
 
@@ -29,6 +29,15 @@ def once(rows: DataFrame, *columns: Column | str, key: Sequence[str] = ("hash",)
     return coalesce_copies(narrow, keys).select(*names)
 
 
+def once_for_all(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like `once`, for a result that several steps of one query read.
+
+    Spark would prune other columns for each, and then scan and shuffle again. It cannot prune
+    below a generator, so here they share one scan and one shuffle.
+    """
+    return once(rows, *columns).select(flatten(F.struct("*")))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest in the `order` columns."""
     others = [name for name in rows.columns if name not in keys]
