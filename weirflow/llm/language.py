@@ -48,16 +48,19 @@ def labelled_sample(docs: DataFrame, max_rows: int, max_bytes: int) -> DataFrame
     )
 
 
-def rejection_threshold(scores: np.ndarray, right: np.ndarray, precision: float) -> float:
+def rejection_threshold(
+    scores: np.ndarray, right: np.ndarray, precision: float, max_loss: float
+) -> float:
     """The least threshold at which the accepted predictions are right as often as `precision` asks.
 
-    If the labels are so noisy that most texts would have to go for it, the median score is used.
+    Wrong labels can put that out of reach, so it never costs more than the share `max_loss`.
     """
     order = np.argsort(-scores, kind="stable")
     order = order[scores[order] >= LEAST_THRESHOLD]
-    reached = np.flatnonzero(np.cumsum(right[order]) >= precision * np.arange(1, len(order) + 1))
-    last = reached.max(initial=len(order) // 2)
-    return float(scores[order[last]]) if last < len(order) - 1 else LEAST_THRESHOLD
+    accepted = np.arange(1, len(order) + 1)
+    precise = accepted[np.cumsum(right[order]) >= precision * accepted]
+    count = precise.max(initial=len(order) - int(max_loss * len(order)))
+    return float(scores[order[count - 1]]) if count < len(order) else LEAST_THRESHOLD
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,10 @@ class LanguageModel:
     def fit(
         cls,
         docs: DataFrame,
-        max_rows: int = 6000,
-        max_bytes: int = 32 << 20,
+        max_rows: int = 4000,
+        max_bytes: int = 16 << 20,
         precision: float = 0.98,
+        max_loss: float = 0.005,
         steps_per_language: int = 250,
         seed: int = 0,
     ) -> "LanguageModel":
@@ -98,7 +102,8 @@ class LanguageModel:
         classifier = classifier.calibrated(unseen, labels[held], seed)
         chances = classifier.probabilities(unseen)
         right = chances.argmax(axis=1) == labels[held]
-        threshold = rejection_threshold(chances.max(axis=1), right, precision)
+        threshold = rejection_threshold(chances.max(axis=1), right, precision, max_loss)
+        pa.default_memory_pool().release_unused()
         return cls(tuple(languages), classifier, threshold)
 
     def identify(self, docs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ LONGEST_SUBWORD, BUCKET_BITS, DIMENSION = 4, 18, 16
 _EXAMPLES_PER_STEP, _LONGEST_EXAMPLE = 32, 64
 _EMBEDDING_RATE, _OUTPUT_RATE = 4.0, 0.02
 _CALIBRATION_EXAMPLES = 4000
+_WORDS_AT_ONCE = 4096
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -21,6 +22,12 @@ def split_words(texts: pa.Array) -> Words:
 
 def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each word's character n-grams, with a space marking both of its ends."""
+    starts = range(0, max(len(words), 1), _WORDS_AT_ONCE)
+    buckets, counts = zip(*(_subwords(words.slice(at, _WORDS_AT_ONCE)) for at in starts))
+    return np.concatenate(buckets), offsets_of(np.concatenate(counts))
+
+
+def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.utf8_length(words).to_numpy() + 2
     marked = "".join(pc.binary_join_element_wise(" ", words, " ", "").to_numpy(False))
     points = np.frombuffer(marked.encode("utf-32-le"), "<u4")
@@ -31,7 +38,7 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         buckets[:, extra] = state >> (64 - BUCKET_BITS)
     extras, remaining = np.arange(LONGEST_SUBWORD), -ranges(-lengths, lengths)
     counts = np.maximum(lengths[:, None] - extras, 0).sum(axis=1)
-    return buckets[remaining[:, None] > extras], offsets_of(counts)
+    return buckets[remaining[:, None] > extras], counts
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
