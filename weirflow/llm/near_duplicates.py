@@ -1,25 +1,25 @@
 """Classes of near copies, by ProbMinHash signatures, banding and exact verification.
 
-Two texts are linked if they share a band and their probability Jaccard similarity reaches the
-threshold, and a class is what links connect. That result is reached without pairing everything
-that shares a band:
+Texts that share a band are linked if their probability Jaccard similarity reaches the threshold,
+and a class is what links connect. No such link is lost, yet a band's bucket is never paired off:
 
 1. Equal texts become one node.
-2. Every member of a band's bucket is verified against one pivot. This settles a group of copies
-   in linear work, however large it is.
-3. Buckets that still hold several classes are finished exactly. Shingles that occur in no other
-   class bound a text's similarity to all other classes, and only pairs within that bound are
-   verified. Texts that merely share a long passage drop out here, without being paired.
+2. Every member of a bucket is verified against its most central one. This settles a group of
+   copies in linear work, however large it is.
+3. The members of buckets that still hold several classes go through an exact prefix filter, and
+   only the pairs that it cannot rule out are verified. Texts that merely share a long passage, and
+   clear outliers of a large family, drop out here without being paired. Only texts at the very
+   threshold of a family are compared with a part of it.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirflow.llm.arrays import mix, spans, to_lists
+from weirflow.llm.arrays import mix, owners, row_sums, spans, to_lists
 from weirflow.llm.frames import Lookup
 from weirflow.llm.probminhash import Shingles, probability_jaccard, signatures
 from weirflow.llm.tasks import block_column
@@ -61,8 +61,8 @@ class Similarity:
 
     def weighted(self, texts: pa.Array) -> pa.ListArray:
         hashes, weights, offsets = Shingles.of(texts, self.width)
-        fields = [hashes.view(np.int64), weights]
-        return to_lists(pa.StructArray.from_arrays(fields, ["shingle", "weight"]), offsets)
+        fields = [hashes.view(np.int64), weights, row_sums(weights, offsets)[owners(offsets)]]
+        return to_lists(pa.StructArray.from_arrays(fields, ["shingle", "weight", "total"]), offsets)
 
 
 class NearDuplicates:
@@ -130,20 +130,27 @@ def _linked(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFr
     """The nodes, each with the `component` that verified links put it in."""
     members = _shared_buckets(nodes)
     verifier = _Verifier(_texts_of(members, nodes, docs), similarity)
-    spokes = verifier.links(members.where("node != pivot").select("pivot", "node"))
+    spokes = verifier.links(_with_pivots(members).where("node != pivot").select("pivot", "node"))
     labels = Lookup(connected_components(spokes), "classes")
-    bridges = verifier.links(verifier.doubtful_pairs(_labelled(members.drop("pivot"), labels)))
+    bridges = verifier.links(verifier.doubtful_pairs(_unsettled(members, labels)))
     if not bridges.isEmpty():
         labels = Lookup(connected_components(bridges.union(labels.rows)), "classes")
     return _labelled(nodes.drop("buckets"), labels)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """(bucket, node, pivot) for the buckets that hold more than one node."""
+    """(bucket, node) for buckets of several nodes; `company` sums the sizes of a node's own."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    pivots = Lookup(buckets.where("n > 1").drop("n"), "pivots")
-    return materialize(pivots.join(entries, ["bucket"], "node"), "bucket-members")
+    sizes = Lookup(entries.groupBy("bucket").count().where("count > 1"), "buckets")
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    members = sizes.join(entries, ["bucket"], "node").select("bucket", "node", company)
+    return materialize(members, "bucket-members")
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """A bucket's `pivot` has the most company, which makes it the nearest to the most others."""
+    pivot = F.max_by("node", F.struct("company", "node")).alias("pivot")
+    return Lookup(members.groupBy("bucket").agg(pivot), "pivots").join(members, ["bucket"], "node")
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> Lookup:
@@ -156,9 +163,10 @@ def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> Lookup:
 
 
 def _labelled(rows: DataFrame, labels: Lookup) -> DataFrame:
-    """Add each node's `component`. A node without links is its own."""
+    """Add each node's `component`. A node that is `alone`, without links, is its own."""
     joined = labels.join(rows, ["node"], "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
+    alone = F.col("component").isNull()
+    return joined.withColumns({"alone": alone, "component": F.coalesce("component", "node")})
 
 
 def _classes_by_digest(nodes: DataFrame) -> Lookup:
@@ -173,9 +181,17 @@ def _classes_by_digest(nodes: DataFrame) -> Lookup:
 
 
 def _spanning_classes(rows: DataFrame, key: str) -> Lookup:
-    """The values of `key` that occur in more than one class."""
+    """The values of `key` that occur in more than one class, with their number of `holders`."""
     spans_classes = (F.min("component") != F.max("component")).alias("shared")
-    return Lookup(rows.groupBy(key).agg(spans_classes).where("shared"), f"shared-{key}s")
+    values = rows.groupBy(key).agg(spans_classes, F.count("*").alias("holders"))
+    return Lookup(values.where("shared").drop("shared"), f"shared-{key}s")
+
+
+def _unsettled(members: DataFrame, labels: Lookup) -> DataFrame:
+    """(node, component, alone) for the nodes that share a bucket with another class."""
+    members = _labelled(members, labels)
+    mixed = _spanning_classes(members, "bucket").join(members, ["bucket"], "node")
+    return mixed.select("node", "component", "alone").distinct()
 
 
 @dataclass(frozen=True)
@@ -192,44 +208,54 @@ class _Verifier:
         near = block_column(self.similarity.are_near, "boolean", "source_text", "target_text")
         return materialize(pairs.where(near).select("source", "target"), "links")
 
-    def doubtful_pairs(self, members: DataFrame) -> DataFrame:
-        """All pairs from one bucket and two classes that could reach the threshold.
+    def doubtful_pairs(self, nodes: DataFrame) -> DataFrame:
+        """All pairs of these nodes, from two classes, that could reach the threshold.
 
-        Let a text's odds be the weight of its shingles that no other class has, over that of the
-        rest. Texts of two classes with odds a and b have a similarity of at most 1 / (1 + a + b).
+        Let a text's odds be the weight that it does not share with another, over the weight that it
+        does. Two texts with odds a and b have a similarity of at most 1 / (1 + a + b). At their
+        rarest shared shingle, both odds have a floor that follows from three counts per text. Texts
+        with the same counts at a shingle are a cohort, and cohorts are compared, not texts.
         """
-        allowance = 1 / self.similarity.threshold - 1 + 10 * _ROUNDING
-        members = _spanning_classes(members, "bucket").join(members, ["bucket"], "node")
-        members = materialize(members, "unsettled")
-        odds = self._odds(members.select("node", "component").distinct())
-        hopeful = Lookup(odds.where(F.col("odds") <= allowance), "odds")
-        members = hopeful.join(members, ["node"], "bucket")
-
-        # One of a pair has at most half the allowance, and only that one seeks a partner. Members
-        # of a bucket's largest class seek among the others alone, so they never meet each other.
-        sizes = members.groupBy("bucket", "component").count()
-        largest = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"))
-        members = Lookup(largest, "largest").join(members, ["bucket"], "node")
-        members = members.withColumn("in_largest", F.expr("component = largest"))
-        members = materialize(members, "unsettled")
-        sides = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("in_largest"))))
-        own = (F.col(name).alias(f"seeker_{name}") for name in ("node", "component", "odds"))
-        seekers = members.where(F.col("odds") <= allowance / 2)
-        seekers = Lookup(seekers.select("bucket", sides.alias("in_largest"), *own), "seekers")
-        return (
-            seekers.join(members, ["bucket", "in_largest"], "node")
-            .where("seeker_component != component AND seeker_odds <= odds")
-            .where(F.col("seeker_odds") + F.col("odds") <= allowance)
-            .select(F.least("seeker_node", "node"), F.greatest("seeker_node", "node"))
+        prefixes = self._prefixes(nodes)
+        cohorts = prefixes.drop("node").distinct()
+        others = cohorts.toDF(*(c if c == "shingle" else f"other_{c}" for c in cohorts.columns))
+
+        def odds(side: str) -> Column:
+            unmatched = F.col(f"{side}kinds") - F.least("kinds", "other_kinds")
+            return F.col(f"{side}total") / (F.col(f"{side}rest") - unmatched) - 1
+
+        fitting = (
+            Lookup(others, "cohorts")
+            .join(cohorts, ["shingle"], "cohort")
+            .where("cohort <= other_cohort AND (family = other_family) IS NOT TRUE")
+            .where(1 / (1 + odds("") + odds("other_")) >= self.similarity.threshold - _ROUNDING)
+            .select("cohort", "other_cohort")
         )
+        seekers = Lookup(fitting, "cohorts").join(prefixes, ["cohort"], "node")
+        seekers = Lookup(seekers.select("other_cohort", "node").toDF("cohort", "seeker"), "seekers")
+        met = seekers.join(prefixes, ["cohort"], "node").where("seeker != node")
+        return met.select(F.least("seeker", "node"), F.greatest("seeker", "node"))
 
-    def _odds(self, nodes: DataFrame) -> DataFrame:
-        """(node, odds) for (node, component); null if it shares nothing with another class."""
+    def _prefixes(self, nodes: DataFrame) -> DataFrame:
+        """The shingles of each node that could be the rarest it shares with a near copy.
+
+        `rest` is the weight, and `kinds` the number, of this and all its more common shingles.
+        """
         texts = self.texts.rows.repartition(shuffle_width(nodes.sparkSession), "node")
-        schema = "array<struct<shingle: long, weight: long>>"
+        schema = "array<struct<shingle: long, weight: long, total: long>>"
         weighted = F.inline(block_column(self.similarity.weighted, schema, "text"))
-        shingles = texts.join(nodes, "node").select("node", "component", weighted)
+        shingles = texts.join(nodes, "node").select(*nodes.columns, weighted)
         shingles = materialize(shingles, "shingles")
-        marked = _spanning_classes(shingles, "shingle").join(shingles, ["shingle"], "node", "left")
-        shared = F.sum(F.when(F.col("shared"), F.col("weight")))
-        return marked.groupBy("node").agg((F.sum("weight") / shared - 1).alias("odds"))
+
+        from_common = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+        profile = ["shingle", "total", "rest", "kinds", "family"]
+        return materialize(
+            _spanning_classes(shingles, "shingle")
+            .join(shingles, ["shingle"], "node")
+            .withColumn("rest", F.sum("weight").over(from_common))
+            .withColumn("kinds", F.row_number().over(from_common))
+            .where(F.col("rest") / F.col("total") >= self.similarity.threshold - _ROUNDING)
+            .withColumn("family", F.when(~F.col("alone"), F.col("component")))
+            .select("node", *profile, F.xxhash64(*profile).alias("cohort")),
+            "prefixes",
+        )
