@@ -5,6 +5,10 @@ shuffles one row per bucket and task, and judging shuffles nothing. All of it is
 """
 
 import math
+import re
+import string
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,35 +19,49 @@ from weirflow.llm.frames import WORD, attach, let
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 SYMBOL = "[#*$%&|<>]"
 
-# Runs of letters and digits, and runs of other marks. Case is kept, because shouting is a sign.
-_TERM = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+# Runs of ASCII punctuation, and runs of anything else. Case is kept, as shouting is a sign of junk.
+_MARKS = re.escape(string.punctuation)
+_TERM = f"[^{string.whitespace}{_MARKS}]++|[{_MARKS}]++"
+
+_PLACES = 1 << 31
 
 
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
+def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries that are like one beside them in sorted order, found in n log n."""
+
+    def beside_their_like(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return alike(F.get(ordered, at - 1), entry) | alike(entry, F.get(ordered, at + 1))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), beside_their_like)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs more than once.
 
-    Sorting the windows puts equal ones side by side, so a long text costs n log n.
+    A window's hash and place fit one number, and numbers sort fast. Only the windows whose hash is
+    not unique are then compared by their words.
     """
 
-    def window(word: Column, at: Column) -> Column:
-        text = F.concat_ws(" ", word, words[at + 1], words[at + 2])
-        return F.struct(text.alias("text"), at.alias("at"))
+    def hashed(third: Column, at: Column) -> Column:
+        return F.hash(words[at], words[at + 1], third) * _PLACES + at
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["text"] == before["text"]) | (entry["text"] == after["text"])
-
-        starts = F.filter(ordered, has_twin)["at"]
-        places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(places))
+    def spelled(entry: Column) -> Column:
+        at = F.pmod(entry, F.lit(_PLACES)).cast("int")
+        text = F.concat(words[at], F.lit(" "), words[at + 1], F.lit(" "), words[at + 2])
+        return F.struct(text.alias("text"), at.alias("at"))
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    windows = F.transform(F.slice(words, 3, F.size(words)), hashed)
+    suspects = F.transform(_twins(windows, lambda low, high: high - low < _PLACES), spelled)
+    starts = _twins(suspects, lambda low, high: low["text"] == high["text"])["at"]
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.size(F.array_distinct(covered))
 
 
 def base_measures(text: Column) -> Column:
@@ -58,7 +76,7 @@ def base_measures(text: Column) -> Column:
     def measure(words: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
             "n_repeat_words": _repeated_words(words),
@@ -68,22 +86,22 @@ def base_measures(text: Column) -> Column:
     return let(_matches(text, WORD), measure)
 
 
-def hashed_ngrams(text: Column, buckets: int) -> Column:
-    """The bucket of every term, and of every term together with the next or with the text's end."""
-
-    def bucket(*terms: Column) -> Column:
-        return F.pmod(F.hash(*terms), F.lit(buckets))
+def _buckets(term: Column, follower: Column, buckets: int) -> list[Column]:
+    """Those of a term's unigram and bigram. The last term of a text has the follower null."""
+    return [F.pmod(F.hash(*gram), F.lit(buckets)) for gram in ([term], [term, follower])]
 
-    def grams(terms: Column) -> Column:
-        pairs = F.transform(terms, lambda term, at: bucket(term, F.get(terms, at + 1)))
-        return F.concat(F.transform(terms, lambda term: F.pmod(term, F.lit(buckets))), pairs)
 
-    return let(F.transform(_matches(text, _TERM), lambda term: F.hash(term)), grams)
-
-
-def _bucket_counts(docs: DataFrame, buckets: int) -> dict[int, int]:
-    grams = docs.select(F.explode(hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
-    return dict(grams.groupBy("bucket").count().collect())
+def count_ngrams(docs: DataFrame, group: Column, buckets: int) -> DataFrame:
+    """(group, bucket, count) over the unigrams and bigrams of every `text`."""
+    pairs = F.arrays_zip("terms", F.slice("terms", 2, F.size("terms")))
+    both = F.array(*_buckets(F.col("term"), F.col("follower"), buckets))
+    return (
+        docs.select(group.alias("group"), _matches(F.col("text"), _TERM).alias("terms"))
+        .select("group", F.inline(pairs).alias("term", "follower"))
+        .select("group", F.explode(both).alias("bucket"))
+        .groupBy("group", "bucket")
+        .count()
+    )
 
 
 @dataclass(frozen=True)
@@ -94,20 +112,23 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 14, prior: float = 10.0
+        cls, docs: DataFrame, trusted: Column, buckets: int = 1 << 14, prior: float = 10.0
     ) -> "QualityModel":
-        """Count the n-grams of every `text` of both tables. A repeated row counts each time.
+        """Count the n-grams of all rows and of the `trusted` ones, in one pass, repeats too.
 
         The trusted model is smoothed towards the raw one by `prior` imagined n-grams per bucket,
         so little trusted text gives mild verdicts, and none gives every document the ratio 0.
         """
-        in_raw, in_trusted = _bucket_counts(raw, buckets), _bucket_counts(trusted, buckets)
-        raw_total, imagined = sum(in_raw.values()) + buckets, prior * buckets
-        trusted_total = sum(in_trusted.values()) + imagined
+        in_raw, in_trusted = Counter(), Counter()
+        for is_trusted, bucket, count in count_ngrams(docs, trusted, buckets).collect():
+            in_raw[bucket] += count
+            in_trusted[bucket] += count if is_trusted else 0
+        raw_total, imagined = in_raw.total() + buckets, prior * buckets
+        trusted_total = in_trusted.total() + imagined
 
         def log_ratio(bucket: int) -> float:
-            raw_share = (in_raw.get(bucket, 0) + 1) / raw_total
-            return math.log((in_trusted.get(bucket, 0) / raw_share + imagined) / trusted_total)
+            raw_share = (in_raw[bucket] + 1) / raw_total
+            return math.log((in_trusted[bucket] / raw_share + imagined) / trusted_total)
 
         return cls(tuple(round(log_ratio(bucket), 6) for bucket in range(buckets)))
 
@@ -115,11 +136,15 @@ class QualityModel:
         """The mean log-likelihood ratio of a text's n-grams, or 0 if it has none."""
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
 
-        def mean(grams: Column) -> Column:
-            total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + table[gram])
-            return total / F.greatest(F.size(grams), F.lit(1))
+        def mean(terms: Column) -> Column:
+            def both(term: Column, at: Column) -> Column:
+                unigram, bigram = _buckets(term, F.get(terms, at + 1), len(self.log_ratios))
+                return table[unigram] + table[bigram]
+
+            total = F.aggregate(F.transform(terms, both), F.lit(0.0), lambda sum_, x: sum_ + x)
+            return total / F.greatest(2 * F.size(terms), F.lit(1))
 
-        return let(hashed_ngrams(text, len(self.log_ratios)), mean)
+        return let(_matches(text, _TERM), mean)
 
     def judge(self, docs: DataFrame, threshold: float = -0.1) -> DataFrame:
         """Add the `base_measures` of `text`, `base_failed`, `kept` and `log_ratio` to every row.

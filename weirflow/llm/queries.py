@@ -38,9 +38,9 @@ def _vocabulary_path(name: str, tokenizer_folder: str | None) -> str:
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Judge documents against those of them that are labelled good and not toxic."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    texts = docs.select("doc_id", "text")
-    trusted = Lookup(good.select("doc_id").distinct(), "trusted").join(texts, ["doc_id"], "text")
-    return QualityModel.fit(texts, trusted).judge(docs)
+    trusted = Lookup(good.select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted")
+    marked = trusted.join(docs.select("doc_id", "text"), ["doc_id"], "text", "left")
+    return QualityModel.fit(marked, F.col("trusted")).judge(docs)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
