@@ -1,8 +1,8 @@
 """For each set, the sets that are most similar to it by Jaccard index, exactly.
 
 Pairing all sets that share a member is quadratic as soon as one member, a bot say, is in a large
-part of them. So members are used in rounds, the rarest first, and a pair is found in the round of
-its rarest shared member. Two things keep the later rounds small:
+part of them. So members are used in passes, the rarest first, and a pair is found in the pass of
+its rarest shared member. Two things keep the later passes small:
 
 * Members that have been used are removed, and sets that are then equal become one group. Members
   pair groups, not sets, and of a group's sets the few smallest stand in for all, as they are the
@@ -31,7 +31,7 @@ def most_similar_sets(
     """(set, place, other, shared, similarity) from (set, member) rows, which may repeat.
 
     Partners share at least two members. Each set gets its first `k`, by similarity descending and
-    then by name. The first round uses the members of up to `first_degree` groups, and each further
+    then by name. The first pass uses the members of up to `first_degree` groups, and each further
     one those of `growth` times as many. These two affect the cost only.
     """
     distinct = materialize(memberships.select("set", "member").distinct(), "memberships")
@@ -62,7 +62,7 @@ def most_similar_sets(
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    # A pair can be met again in a later round, and only the greatest count is its whole overlap.
+    # A pair can be met again in a later pass, and only the greatest count is its whole overlap.
     whole = pairs.groupBy("set", "size", "other", "other_size").agg(F.max("shared").alias("shared"))
     similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
     scored = whole.withColumn("similarity", similarity)
@@ -113,7 +113,7 @@ def _overlaps(used: DataFrame, groups: DataFrame, later: DataFrame) -> DataFrame
         .where("shared + least(remaining, other_remaining) >= need"),
         "pairs",
     )
-    # The members of later rounds are counted by looking up those of the smaller side in the larger.
+    # The members of later passes are counted by looking up those of the smaller side in the larger.
     is_smaller = F.col("remaining") <= F.col("other_remaining")
     sides = {
         "smaller": F.when(is_smaller, F.col("next")).otherwise(F.col("other_next")),
