@@ -1,10 +1,10 @@
 import pytest
 
-from tests.compare import rows_of
-from tests.rows import add_file, block, csv_line, transaction
+from tests.compare import records_of, rows_of
+from tests.rows import add_file, block, csv_line, repair, transaction
 from weirflow.cli import main
 from weirflow.plans.catalog import QUERIES
-from weirflow.schemas import BLOCKS
+from weirflow.schemas import BLOCKS, REPAIR_SCHEMA
 from weirflow.sources.tables import Table
 from weirflow.streaming.topic_views import TOPIC_VIEWS
 
@@ -95,6 +95,18 @@ def test_staged_increments_are_sent_alone_and_repartitioned(spark, run, tx_count
     assert tx_counts("history") == [(1,)]
 
 
+def test_a_repaired_row_reaches_its_table_and_survives_a_rollback(spark, run, tmp_path):
+    run("publish transactions ~/t.csv --broker ~/k")
+    run("publish blocks ~/b.csv --broker ~/k")
+    run(load := "ingest --broker ~/k --database ~/db --state ~/i --until-caught-up")
+    (letter,) = records_of(Table(spark, str(tmp_path / "i/transactions/rejects")).read())
+    add_file(tmp_path / "fixes", [repair(1, letter, transaction("c"))], REPAIR_SCHEMA)
+    run("repair --repairs ~/fixes --broker ~/k --state ~/i")
+    run(load)
+    run("rollback --transactions ~/db/transactions --blocks ~/db/blocks --state ~/r --output ~/day")
+    assert rows_of(spark.read.parquet(str(tmp_path / "day")).select("kept_tx")) == [(3,)]
+
+
 def test_screening_needs_an_export(spark, run, tmp_path):
     with pytest.raises(SystemExit, match="--transactions"):
         run("screen --into ~/out")
