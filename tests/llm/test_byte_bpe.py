@@ -84,7 +84,7 @@ def test_the_memo_forgets_the_least_recently_used():
         asked.extend(keys.to_pylist())
         return pa.array([[len(key)] for key in keys.to_pylist()], pa.list_(pa.int32()))
 
-    memo = Memo(lengths, capacity=30)
+    memo = Memo(lengths, capacity=40)
     for keys in (["a", "bb"], ["ccc", "a"], ["a", "bb"]):
         assert memo(pa.array(keys)).to_pylist() == [[len(key)] for key in keys]
     assert asked == ["a", "bb", "ccc", "bb"]

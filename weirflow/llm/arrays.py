@@ -127,16 +127,25 @@ class Memo:
         self._function, self._capacity = function, capacity
         self._keys = pa.array([], pa.string())
         self._results = pa.array([], pa.list_(pa.int32()))
+        self._ages = np.zeros(0, np.int32)
 
     def __call__(self, distinct: pa.Array) -> pa.ListArray:
         place = places_among(distinct, self._keys)
         new = np.flatnonzero(place < 0)
         place[new] = len(self._keys) + np.arange(len(new))
-        keys = pa.concat_arrays([self._keys, distinct.take(new)])
-        results = pa.concat_arrays([self._results, self._function(distinct.take(new))])
-
-        by_use = np.concatenate((place, np.delete(np.arange(len(keys)), place)))
-        sizes = 8 + pc.binary_length(keys).to_numpy() + 4 * pc.list_value_length(results).to_numpy()
-        kept = by_use[np.cumsum(sizes[by_use]) <= self._capacity]
-        self._keys, self._results = keys.take(kept), results.take(kept)
-        return results.take(place)
+        self._results = pa.concat_arrays([self._results, self._function(distinct.take(new))])
+        self._keys = pa.concat_arrays([self._keys, distinct.take(new)])
+        self._ages = np.pad(self._ages + 1, (0, len(new)))
+        self._ages[place] = 0
+        found = self._results.take(place)
+        if self._keys.nbytes + self._results.nbytes > self._capacity:
+            self._free_a_quarter()
+        return found
+
+    def _free_a_quarter(self) -> None:
+        lengths = pc.binary_length(self._keys), pc.list_value_length(self._results)
+        sizes = 8 + lengths[0].to_numpy() + 4 * lengths[1].to_numpy()
+        by_age = np.argsort(self._ages, kind="stable")
+        kept = np.sort(by_age[np.cumsum(sizes[by_age]) <= 0.75 * self._capacity])
+        self._keys, self._results = self._keys.take(kept), self._results.take(kept)
+        self._ages = self._ages[kept]

@@ -62,10 +62,13 @@ def write_tokens(
     lengths = code_lengths(_count_ids(stored.rows, dtype), max_bits)
 
     order = [F.asc_nulls_last("doc_id"), "tie", "serial"]
-    coded = _encode(stored.rows.withColumn("tie", F.xxhash64("ids")), dtype, lengths)
-    in_order = coded.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = materialize(_write_files(in_order, folder, lengths, file_bytes), "token-files")
+    # Sorting reads its input twice, first to choose the ranges, so that is stored.
+    with_ties = stored.rows.withColumn("tie", F.xxhash64("ids"))
+    coded = ScratchTable(_encode(with_ties, dtype, lengths), "token-codes")
     stored.discard()
+    in_order = coded.rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = materialize(_write_files(in_order, folder, lengths, file_bytes), "token-files")
+    coded.discard()
     index = with_total_before(written, "start", "n_tokens", [], F.shiftright("task", 8), ["file"])
     index.drop("task").write.parquet(f"{folder}/_index/files")
 

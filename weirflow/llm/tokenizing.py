@@ -7,13 +7,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from weirflow.llm.arrays import Memo, Words, from_lists, to_binaries
+from weirflow.llm.arrays import Memo, Words, from_lists, to_binaries, to_lists
 from weirflow.llm.tasks import block_column
 
-_STRINGS_PER_CALL = 256
+_STRINGS_PER_CALL, _WORDS_PER_STRING = 256, 128
+_FENCE = " \x01 "
 
 
 class _Encoder:
@@ -29,7 +31,7 @@ class _Encoder:
 
     @cached_property
     def _known_words(self) -> Memo:
-        return Memo(self._encode_each)
+        return Memo(self._encode_words)
 
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
         values = strings.to_numpy(zero_copy_only=False).tolist()
@@ -42,6 +44,19 @@ class _Encoder:
         )
         return pa.array(ids, pa.list_(pa.int32()))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Like `_encode_each`, but many words share a string, with a fence after each to cut at."""
+        fence = self._tokenizer.encode(_FENCE, add_special_tokens=False).ids
+        if len(fence) != 1 or not len(words):
+            return self._encode_each(words)
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_STRING), len(words))
+        fenced = to_lists(pc.binary_join_element_wise(words, "", _FENCE), bounds)
+        ids, _ = from_lists(self._encode_each(pc.binary_join(fenced, "")))
+        fences = np.flatnonzero(ids == fence[0])
+        if len(fences) != len(words):
+            return self._encode_each(words)
+        return to_lists(np.delete(ids, fences), np.append(0, fences - np.arange(len(fences))))
+
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if self._by_word:
             words = Words.split(texts)
