@@ -1,6 +1,7 @@
 """Temperature mixing against its own definition."""
 
 from collections import Counter
+from itertools import groupby
 from random import Random
 
 import numpy as np
@@ -69,6 +70,17 @@ def test_the_draw_follows_the_seed_and_not_the_order_of_rows(spark, rows):
     assert rows_of(mix_sources(frame(spark, rows), seed=1)) != drawn
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_dealt_over_many_blocks(spark, rows):
+    crowded = rows + [(None, "same again", "aa", "web")] * 1500
+    drawn = mix_sources(frame(spark, crowded), entropy=0, block_docs=16)
+    order = drawn.where("source = 'web'").orderBy("progress").toArrow()["doc_id"].to_pylist()
+    runs = [len(list(run)) for doc_id, run in groupby(order) if doc_id is None]
+    assert sum(runs) == 1500 and max(runs) <= 16
+
+    reordered = frame(spark, crowded[::-1]).repartition(5)
+    assert_same_rows(mix_sources(reordered, entropy=0, block_docs=16), rows_of(drawn))
+
+
 def test_natural_weights_draw_every_row_with_tokens_once(spark):
     docs = with_clashes(frame(spark, odd_documents()), "key", "block", "weight", "column0", "Epoch")
     drawn = mix_sources(docs, entropy=0)

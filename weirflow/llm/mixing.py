@@ -3,7 +3,7 @@
 A source's weight is its share of the tokens raised to an exponent: 1 keeps the natural shares and
 0 makes all sources equal. Documents are hashed into blocks, each epoch of a source goes through its
 blocks in a new order, and the source's budget ends the last epoch. The plan is made from block
-totals, and documents meet only within a block, so a source can be of any size.
+totals, and documents meet only within a block, so a source or a group of copies can be of any size.
 """
 
 import math
@@ -101,7 +101,7 @@ def mix_sources(
     carried = {f"column{at}": name for at, name in enumerate(docs.columns)}
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     rows = docs.select("*", source, size, F.xxhash64(F.lit(seed), "doc_id", "text"))
-    rows = rows.toDF(*carried, "key", "n_tokens", "draw")
+    rows = _copies_told_apart(rows.toDF(*carried, "key", "n_tokens", "draw"), block_docs)
 
     counts = rows.groupBy("key").agg(F.ceil(F.count("*") / block_docs).alias("blocks"))
     rows = Lookup(counts, "sources").join(rows, ["key"], "draw")
@@ -126,6 +126,24 @@ def mix_sources(
     return drawn.select(*own, *added)
 
 
+def _copies_told_apart(rows: DataFrame, block_docs: int) -> DataFrame:
+    """Give each copy a `draw` of its own where a row is repeated more often than a block holds.
+
+    The copies are numbered from 0 in chunks of their input partitions. Which one gets which number
+    depends on the order of the rows, but the set of draws does not.
+    """
+    same, anywhere = ["key", "draw"], F.spark_partition_id()
+    crowded = rows.groupBy(*same).count().where(F.col("count") > block_docs)
+    crowded = Lookup(crowded.select(*same), "repeats")
+    if not crowded.size:
+        return rows
+    counters = {"serial": F.monotonically_increasing_id(), "one": F.lit(1)}
+    copies = materialize(crowded.join(rows, same, anywhere).withColumns(counters), "copies")
+    copies = with_total_before(copies, "copy", "one", same, F.shiftright("serial", 14), ["serial"])
+    copies = copies.withColumn("draw", F.xxhash64("draw", "copy")).select(*rows.columns)
+    return crowded.join(rows, same, anywhere, "anti").unionByName(copies)
+
+
 def _block_plan(blocks: DataFrame, mixture: Mixture, most_epochs: int, seed: int) -> DataFrame:
     """Every reading of a block, with the `start` that it has in its source's stream of tokens."""
     weight = mixture.weight(F.col("total"))
