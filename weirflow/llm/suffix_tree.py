@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -256,7 +255,9 @@ class _Head:
         self._alphabet, self._backoffs = tree.alphabet, tree.backoffs
         self._contexts = Contexts(tree.nodes, len(tree.alphabet))
         self._words = words["word"].combine_chunks()
-        self._cells = pd.Index(cells["cell"].to_numpy())
+        # Sorted cells take a third of the memory of a hash table. The last one ends every search.
+        cells = cells.sort_by("cell")
+        self._cells = np.append(cells["cell"], np.iinfo(np.int64).max)
         # What is not here is at place -1, and adds nothing.
         self._counts, self._lifts = np.append(words["n"], 0), np.append(cells["lift"], 0.0)
 
@@ -267,21 +268,28 @@ class _Head:
         known = (places >= 0)[tokens.ids]
         gains = np.log10(self._counts[places] / ADDED_COUNT + 1)
 
-        nothing = (np.zeros(0, np.int64),) * 2
-        path = zip(nothing, *self._contexts.walk(self._alphabet.spell(tokens)))
-        positions, cells = map(np.concatenate, path)
-        found = self._cells.get_indexer(cells)
-        lifts = self._backoffs[cells // len(self._alphabet)] + self._lifts[found]
+        lift, missing = np.zeros(len(texts)), [(np.zeros(0, np.int64),) * 2]
+        for positions, cells in self._contexts.walk(self._alphabet.spell(tokens)):
+            found = self._cell_places(cells)
+            lifts = self._backoffs[cells // len(self._alphabet)] + self._lifts[found]
+            lift += np.bincount(text[positions], lifts, len(texts))
+            missing.append((text[positions[found < 0]], cells[found < 0]))
+        asking, asked = map(np.concatenate, zip(*missing))
         columns = {
             "n_tokens": np.diff(tokens.offsets),
             "n_known": np.bincount(text[known], minlength=len(texts)),
             "gain": arrays.row_sums(gains[tokens.ids], tokens.offsets),
-            "lift": np.bincount(text[positions], lifts, len(texts)).astype(float),
+            "lift": lift,
             "words": _tallies(text[~known], tokens.distinct.take(tokens.ids[~known]), len(texts)),
-            "cells": _tallies(text[positions[found < 0]], pa.array(cells[found < 0]), len(texts)),
+            "cells": _tallies(asking, pa.array(asked), len(texts)),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
+    def _cell_places(self, cells: np.ndarray) -> np.ndarray:
+        distinct, inverse = np.unique(cells, return_inverse=True)
+        places = np.searchsorted(self._cells, distinct)
+        return np.where(self._cells[places] == distinct, places, -1)[inverse]
+
 
 def _tallies(text: np.ndarray, keys: pa.Array, texts: int) -> pa.ListArray:
     """For each text, its distinct keys and how many times it has them."""
