@@ -75,6 +75,10 @@ def sentences(seed: int, count: int) -> list[str]:
     ]
 
 
+def count_nodes(tree: SuffixTree) -> int:
+    return 1 + sum(below_root.count() for below_root in tree.nodes)
+
+
 @pytest.fixture(scope="module")
 def trees(spark) -> tuple[SuffixTree, PlainTree]:
     texts = [*sentences(15, 200), None, ""]
@@ -93,13 +97,31 @@ def test_scores_are_those_of_the_plain_tree_whatever_is_broadcast(spark, trees,
 
 def test_only_telling_contexts_are_retained_and_each_is_a_distribution(trees):
     tree, plain = trees
-    assert len(tree.nodes) == len(plain.retained) < len(plain.following) / 2
+    assert count_nodes(tree) == len(plain.retained) < len(plain.following) / 2
     assert ("up", "of", "the") in plain.retained
     for context in plain.retained:
         total = sum(plain.word_chance(word, context) for word in [*plain.words, "unknown"])
         assert total == pytest.approx(1)
 
 
+def test_eight_occurrences_are_enough_in_a_large_corpus_and_for_a_long_word(spark):
+    seldom = ["up of the hill", "down of the dale", f"{'long' * 100} word"]
+    texts = [*seldom * SUPPORT, *["a b " * 500] * 820]
+    tree, plain = SuffixTree.fit(frame(spark, list(enumerate(texts)))), PlainTree(texts)
+    scores = tree.score(frame(spark, list(enumerate(seldom)))).select("doc_id", "score")
+    assert_same_rows(scores, [(n, plain.score(text)) for n, text in enumerate(seldom)])
+    assert count_nodes(tree) == len(plain.retained)
+
+
+def test_the_same_tree_is_learned_when_most_symbols_and_contexts_are_joined(spark):
+    texts = [*sentences(15, 200), None, ""]
+    docs, plain = frame(spark, list(enumerate(texts))), PlainTree(texts)
+    tree = SuffixTree.fit(docs, broadcast_bytes=50)
+    scores = tree.score(docs).select("doc_id", "score")
+    assert_same_rows(scores, [(n, plain.score(text)) for n, text in enumerate(texts)])
+    assert count_nodes(tree) == len(plain.retained)
+
+
 @pytest.mark.parametrize("texts", [[], ["a b"]], ids=str)
 def test_without_contexts_the_root_scores_alone(spark, texts):
     scored = SuffixTree.fit(frame(spark, list(enumerate(texts)))).score(frame(spark, [(1, "a z")]))

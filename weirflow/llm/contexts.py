@@ -1,21 +1,30 @@
-"""The nodes of a suffix tree over words, and walking it for a whole block of tokens at once."""
+"""Spelling texts as symbols and walking a suffix tree along them, a block of tokens at a time.
 
-from collections.abc import Iterator, Mapping, Sequence
+Symbols and nodes are tables of any size. Their most frequent rows are broadcast, and each text is
+joined to those of the others that it needs.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from weirflow.llm import arrays
 from weirflow.llm.arrays import Words
+from weirflow.llm.frames import Lookup
+from weirflow.llm.tasks import block_column
+from weirflow.scratch import ScratchTable, keeping_last_table, materialize
 
 # No word is empty, so the empty string can stand for the end of a text.
 END_TOKEN = ""
 END, RARE = 0, 1
 ROOT = 0
 
-Context = tuple[int, ...]
-
 
 def tokenize(texts: pa.Array) -> Words:
     """Each text's words, with A to Z in lower case, and then the end token."""
@@ -27,39 +36,158 @@ def tokenize(texts: pa.Array) -> Words:
     )
 
 
-class Alphabet:
-    """Symbols for the end of a text, for all rare words together, and for each frequent word."""
+def divide(table: DataFrame, size: Column, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the greatest `n` whose sizes together are within a limit, and the others."""
+    magnitude = F.floor(F.log2("n")).alias("magnitude")
+    sizes = sorted(table.groupBy(magnitude).agg(F.sum(size)).collect(), reverse=True)
+    fitting = np.cumsum([size for _, size in sizes]) <= limit
+    if fitting.all():
+        return table, table.limit(0)
+    least = min((magnitude for (magnitude, _), fits in zip(sizes, fitting) if fits), default=64)
+    return table.where(magnitude >= least), table.where(magnitude < least)
 
-    def __init__(self, frequent: Sequence[str]):
-        self._tokens = pa.array([END_TOKEN, None, *frequent], pa.string())
 
-    def __len__(self) -> int:
-        return len(self._tokens)
+class SortedRows:
+    """Numbers found by the first column of a table, in a third of the memory of a hash table."""
 
-    def spell(self, tokens: Words) -> np.ndarray:
-        symbols = pc.index_in(tokens.distinct, value_set=self._tokens).fill_null(RARE)
-        return symbols.to_numpy()[tokens.ids]
+    def __init__(self, table: pa.Table):
+        key, *names = table.column_names
+        table = table.sort_by(key)
+        # The last key ends every search, and the last values are those of what is not here.
+        self._keys = np.append(table[key], np.iinfo(np.int64).max)
+        self._columns = {name: np.append(table[name], 0) for name in names}
 
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Which keys are here, and their values, else zeros. Sorted keys are found fastest."""
+        places = np.searchsorted(self._keys, keys)
+        places[self._keys[places] != keys] = -1
+        return places >= 0, {name: values[places] for name, values in self._columns.items()}
 
+
+class Alphabet:
+    """The broadcast part of a table of (word, symbol), which may be the `whole` of it."""
+
+    FIELDS = "symbols: binary, asked: array<struct<word: string, at: long>>"
+
+    def __init__(self, head: pa.Table, whole: bool):
+        self._words, self._whole = head["word"].combine_chunks(), whole
+        self._symbols = np.append(head["symbol"], RARE).astype(np.int32)
+
+    @classmethod
+    def of(cls, symbols: DataFrame, broadcast_bytes: int) -> tuple["Alphabet", DataFrame]:
+        """The alphabet of the most frequent words, and the table of the others."""
+        head, tail = divide(symbols, F.octet_length("word") + 8, broadcast_bytes)
+        return cls(head.select("word", "symbol").toArrow(), tail.isEmpty()), tail
+
+    def spell(self, tokens: Words) -> dict[str, pa.Array]:
+        """Each text's `symbols`, and the words that only `finish_spelling` can tell from rare."""
+        known = self._symbols[arrays.places_among(tokens.distinct, self._words)]
+        known[-1] = END
+        symbols = known[tokens.ids]
+        unsure = np.zeros(0, np.int64) if self._whole else np.flatnonzero(symbols == RARE)
+        offsets = np.searchsorted(unsure, tokens.offsets)
+        at = unsure - tokens.offsets[arrays.owners(offsets)]
+        asked = to_structs({"word": tokens.distinct.take(tokens.ids[unsure]), "at": at})
+        return {
+            "symbols": arrays.to_binaries(symbols, tokens.offsets),
+            "asked": arrays.to_lists(asked, offsets),
+        }
+
+
+def finish_spelling(texts: DataFrame, tail: DataFrame) -> ScratchTable:
+    """Store texts that an `Alphabet` has spelled, with the symbols of its `tail` put in."""
+
+    def corrected(spelled: pa.Array, found: pa.ListArray) -> pa.BinaryArray:
+        symbols, offsets = arrays.from_binaries(spelled, np.int32)
+        starts = np.repeat(offsets[:-1], pc.list_value_length(found).to_numpy())
+        at, symbol = (field.to_numpy() for field in found.flatten().flatten())
+        symbols = symbols.copy()
+        symbols[starts + at] = symbol
+        return arrays.to_binaries(symbols, offsets)
+
+    with keeping_last_table():
+        if not tail.isEmpty():
+            texts = _answered(texts, tail, "word", "at", "symbol")
+            symbols = block_column(corrected, "binary", "symbols", "found")
+            texts = texts.withColumn("symbols", symbols)
+        return ScratchTable(texts.drop("asked", "found"), "symbols")
+
+
+@dataclass(frozen=True)
 class Contexts:
-    """Numbered contexts, each with the latest symbol last, that include all of their own suffixes.
+    """Numbered contexts that include all of their own suffixes; `heads` has some of each length.
 
-    A text begins after an end symbol, and no context reaches back past one. A node together with a
-    next symbol is a cell, numbered node * symbols + symbol.
+    A text begins after an end symbol, and no context reaches back past one. With `size` symbols, a
+    node hangs on the edge parent * size + its earliest symbol, and together with a next symbol it
+    is the cell node * size + symbol. Texts carry the other nodes that they reach in `joined`.
     """
 
-    def __init__(self, nodes: Mapping[Context, int], symbols: int):
-        below_root = [context for context in nodes if context]
-        edges = [nodes[context[1:]] * symbols + context[0] for context in below_root]
-        self._edges = pd.Index(edges, dtype=np.int64)
-        self._nodes = np.array([nodes[context] for context in below_root], np.int64)
-        self._symbols, self._depth = symbols, max(map(len, nodes))
-
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per depth, the positions in whole texts that have so long a context, and their cells."""
-        positions, nodes = np.arange(len(symbols)), np.full(len(symbols), ROOT)
-        for depth in range(1, self._depth + 1):
-            earlier = symbols.take(positions - depth, mode="wrap")
-            edges = self._edges.get_indexer(nodes * self._symbols + earlier)
-            positions, nodes = positions[edges >= 0], self._nodes[edges[edges >= 0]]
-            yield positions, nodes * self._symbols + symbols[positions]
+    size: int
+    heads: tuple[Broadcast, ...] = ()
+    joined: tuple[str, ...] = ()
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns of the texts that a walk needs."""
+        return "symbols", *self.joined
+
+    def deepen(
+        self, texts: DataFrame, nodes: DataFrame, broadcast_bytes: int, *measures: str
+    ) -> tuple["Contexts", DataFrame]:
+        """Add the next longer `nodes`, (edge, node, n, *measures), and join texts to their tail."""
+
+        def ask(spelled: pa.Array, *joined: pa.ListArray) -> pa.ListArray:
+            symbols, offsets = arrays.from_binaries(spelled, np.int32)
+            *_, (positions, reached) = self.walk(symbols, *joined)
+            edges = self._edges(symbols, positions, reached["node"], len(heads))
+            missing = ~heads[-1].value.get(edges)[0]
+            asked = to_structs({"edge": edges[missing]})
+            return arrays.to_lists(asked, np.searchsorted(positions[missing], offsets))
+
+        fields = ["edge", "node", *measures]
+        head, tail = divide(nodes, F.lit(8 * len(fields)), broadcast_bytes)
+        head = SortedRows(head.select(*fields).toArrow())
+        heads = (*self.heads, texts.sparkSession.sparkContext.broadcast(head))
+        if tail.isEmpty():
+            return Contexts(self.size, heads, self.joined), texts
+        asked = block_column(ask, "array<struct<edge: long>>", *self.inputs)
+        texts = _answered(texts.withColumn("asked", asked), tail.select(*fields), "edge", *fields)
+        column = f"nodes_{len(heads)}"
+        deeper = Contexts(self.size, heads, (*self.joined, column))
+        return deeper, texts.withColumnRenamed("found", column)
+
+    def walk(
+        self, symbols: np.ndarray, *joined: pa.ListArray
+    ) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+        """From the root down, the positions in whole texts with so long a context, and its row."""
+        tails = [SortedRows(pa.table(pa.record_batch(nodes.flatten()))) for nodes in joined]
+        positions, reached = np.arange(len(symbols)), {"node": np.full(len(symbols), ROOT)}
+        yield positions, reached
+        for depth, head in enumerate(self.heads, 1):
+            edges = self._edges(symbols, positions, reached["node"], depth)
+            edges, inverse = np.unique(edges, return_inverse=True)
+            # An edge is in one of these tables at most, and the others give zeros for it.
+            present, rows = zip(*(table.get(edges) for table in (head.value, *tails)))
+            kept = np.any(present, axis=0)[inverse]
+            positions, inverse = positions[kept], inverse[kept]
+            reached = {name: sum(row[name] for row in rows)[inverse] for name in rows[0]}
+            yield positions, reached
+
+    def _edges(
+        self, symbols: np.ndarray, positions: np.ndarray, parents: np.ndarray, depth: int
+    ) -> np.ndarray:
+        return parents * self.size + symbols.take(positions - depth, mode="wrap")
+
+
+def to_structs(fields: dict[str, np.ndarray | pa.Array]) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _answered(texts: DataFrame, table: DataFrame, key: str, *fields: str) -> DataFrame:
+    """Replace the array `asked` by `found`, the `fields` of its entries joined to a table."""
+    with keeping_last_table():
+        texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "asked")
+        matched = Lookup(table, "tail").join(texts.select("row", F.inline("asked")), [key], "row")
+        found = matched.groupBy("row").agg(F.collect_set(F.struct(*fields)).alias("found"))
+        answered = texts.join(found, "row", "left").drop("row", "asked")
+        return materialize(answered.withColumn("found", F.coalesce("found", F.array())), "found")

@@ -10,121 +10,151 @@ divergence from its parent is large enough, or if it is a suffix of one that is.
 the mean log-ratio of the two over its occurrences, each left out of the counts in turn; without
 that, every sparsely seen context would seem to diverge.
 
-The contexts are bounded in number by `min_share`. The tables of words and of next symbols have no
-bound and stay distributed: their most frequent rows are broadcast, and the others are joined.
+No table of the model has a bound. Words, symbols, contexts and next symbols all stay distributed:
+their most frequent rows are broadcast, and the others are joined.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.llm import arrays
-from weirflow.llm.contexts import END, END_TOKEN, RARE, ROOT, Alphabet, Context, Contexts, tokenize
+from weirflow.llm.contexts import (
+    END,
+    END_TOKEN,
+    RARE,
+    Alphabet,
+    Contexts,
+    SortedRows,
+    divide,
+    finish_spelling,
+    to_structs,
+    tokenize,
+)
 from weirflow.llm.frames import Lookup, attach
 from weirflow.llm.tasks import block_column, map_blocks
-from weirflow.scratch import ScratchTable, materialize
+from weirflow.operators.ordered import numbered
+from weirflow.scratch import ScratchTable, keeping_last_table, materialize
+from weirflow.session import default_settings
 
 ADDED_COUNT = 0.1
-LONGEST_SYMBOL_BYTES = 256
+HEAD_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`words` is (word, n). `cells` is (cell, n, lift), the log10 of a seen symbol's probability
-    over what backing off alone would give it. `backoffs` holds each node's log10 backoff."""
+    """`words` is (word, n), and `symbols` is (word, n, symbol) for all but two of `size` symbols.
+    `nodes` has a table (edge, node, n, backoff) for each length of context, the backoff as a log10.
+    `cells` is (cell, n, lift), the log10 of a seen symbol's probability over what backing off alone
+    would give it."""
 
     words: DataFrame
     cells: DataFrame
     tokens: int
     root_mass: float
-    alphabet: Alphabet
-    nodes: dict[Context, int]
-    backoffs: np.ndarray
+    symbols: DataFrame
+    size: int
+    nodes: list[DataFrame]
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         depth: int = 3,
-        min_share: float = 1e-5,
         min_count: int = 8,
         min_divergence: float = 0.01,
         discount: float = 0.8,
+        broadcast_bytes: int = HEAD_BYTES,
     ) -> "SuffixTree":
         """Learn from every `text`, null as empty; a repeated row counts each time.
 
         A word gets a symbol of its own, and a run of up to `depth` symbols is tested as a context,
-        if it occurs `min_count` times and in `min_share` of all positions. So there are at most
-        1 / `min_share` of each length. `min_divergence` is in nats. Without any rows, the model
-        knows only the unknown word, and gives every text the score 0.
+        if it occurs `min_count` times, however large the corpus is. `min_divergence` is in nats.
+        `broadcast_bytes` is as in `score`. Without any rows, the model knows only the unknown word,
+        and gives every text the score 0.
         """
         if depth < 1 or min_count < 2 or not 0 < discount < 1:
             raise ValueError("need depth >= 1, min_count >= 2 and a discount between 0 and 1")
-        words = ScratchTable(_count_words(docs), "words", tokens=F.sum("n"), kinds=F.count("*"))
-        tokens = words.measured["tokens"] or 0
-        mass = tokens + ADDED_COUNT * (words.measured["kinds"] + 1)
-        support = max(min_count, math.ceil(min_share * tokens))
-        own_symbol = (F.col("n") >= support) & (F.octet_length("word") <= LONGEST_SYMBOL_BYTES)
-        counts = dict(sorted(words.rows.where(own_symbol | (F.col("word") == END_TOKEN)).collect()))
-        ends = counts.pop(END_TOKEN, 0)
-        alphabet = Alphabet(list(counts))
-        size = len(alphabet)
-
-        seen = np.array([ends, tokens - ends - sum(counts.values()), *counts.values()])
-        masses = seen + ADDED_COUNT
-        masses[RARE] += mass - masses.sum()
-        root = {"cell": np.arange(size), "p": masses / mass, "left_out": (masses - 1) / (mass - 1)}
-        level = docs.sparkSession.createDataFrame(pa.table(root))
-        frequent = np.flatnonzero(seen >= support).tolist()
-
-        spelled = ScratchTable(docs.select(_symbols(alphabet).alias("symbols")), "symbols")
-        contexts: list[Context] = [()]
-        levels, tested = [], []
+        n, is_end = F.col("n"), F.col("word") == END_TOKEN
+        own_symbol = (n >= min_count) & ~is_end
+        measures = {
+            "tokens": F.sum(n),
+            "kinds": F.count("*"),
+            "ends": F.sum(F.when(is_end, n)),
+            "own_tokens": F.sum(F.when(own_symbol, n)),
+            "own_kinds": F.count_if(own_symbol),
+        }
+        words = ScratchTable(_count_words(docs), "words", **measures)
+        tokens, kinds, ends, own_tokens, own_kinds = (words.measured[m] or 0 for m in measures)
+        mass, size = tokens + ADDED_COUNT * (kinds + 1), RARE + 1 + own_kinds
+        symbols = _numbered_from(words.rows.where(own_symbol), "symbol", RARE + 1, "word")
+
+        rare = tokens - ends - own_tokens
+        shared = {"cell": [END, RARE], "n": [ends, rare], "kinds": [1, kinds - own_kinds]}
+        own_mass = n + ADDED_COUNT * F.col("kinds")
+        level = (
+            docs.sparkSession.createDataFrame(pa.table(shared))
+            .union(symbols.select("symbol", "n", F.lit(1)))
+            .withColumns({"p": own_mass / mass, "left_out": (own_mass - 1) / (mass - 1)})
+        )
+        nodes = level.where(n >= min_count)
+        nodes = nodes.selectExpr("cell AS origin", "cell AS edge", "n", "cell + 1 AS node")
+
+        spelled = _spelled(docs, symbols, broadcast_bytes)
+        contexts, texts = Contexts(size), spelled.rows
+        levels, tables, unused = [], [], size + 1
         for length in range(1, depth + 1):
-            longer = [(*contexts[cell // size], cell % size) for cell in sorted(frequent)]
-            longer = [context for context in longer if length == 1 or context[-1] != END]
-            if not longer:
+            if length > 1:
+                longer = _longer(nodes, level.where(n >= min_count), size)
+                nodes = _numbered_from(longer, "node", unused, "edge")
+                unused += nodes.count()
+            if nodes.isEmpty():
                 break
-            contexts += longer
-            nodes = {context: node for node, context in enumerate(contexts)}
-            parents = {nodes[context]: nodes[context[1:]] for context in longer}
-            counted = _count_cells(spelled.rows, Contexts(nodes, size))
-            level = _smoothed(counted, level, parents, size, discount)
-            levels.append(level)
-            tested += _tests(level).collect()
-            frequent = level.where(F.col("n") >= support).toArrow()["cell"].to_pylist()
+            if size >= 1 << 31 or unused * size >= 1 << 63:
+                raise OverflowError("too many symbols and contexts to number in 64 bits")
+            contexts, texts = contexts.deepen(texts, nodes, broadcast_bytes)
+            with _freeing_disk(docs.sparkSession):
+                tables.append(_with_parents(_count_cells(texts, contexts), level, nodes, size))
+            level = _smoothed(tables[-1].rows, size, discount)
+            levels.append((nodes, level))
         spelled.discard()
 
-        backoffs, retained = np.zeros(len(contexts)), {()}
-        for node, backoff, divergence in tested:
-            backoffs[node] = math.log10(backoff)
-            if divergence >= min_divergence:
-                retained.update(contexts[node][cut:] for cut in range(len(contexts[node])))
-        nodes = {context: node for node, context in enumerate(contexts) if context in retained}
-        cells = _retained_cells(docs, levels, [node for node in nodes.values() if node != ROOT])
-        return cls(words.rows, cells, tokens, mass, alphabet, nodes, backoffs)
+        retained = _retained_nodes(levels, size, min_divergence)
+        cells = _retained_cells(docs, [level for _, level in levels], retained)
+        for table in tables:
+            table.discard()
+        return cls(words.rows, cells, tokens, mass, symbols, size, retained)
 
-    def score(self, docs: DataFrame, broadcast_bytes: int = 32 << 20) -> DataFrame:
+    def score(self, docs: DataFrame, broadcast_bytes: int = HEAD_BYTES) -> DataFrame:
         """(doc_id, n_tokens, n_known, base_score, score) for every row, repeated ones included.
 
         `score` is the log10 probability of the whole `text` with each token predicted by the
         longest retained context before it, and `base_score` is that under the root alone. A null or
         empty text is one end token. Other columns are ignored. `broadcast_bytes` bounds how much of
-        either table each worker holds; it changes the cost, and no score.
+        any one table each worker holds; it changes the cost, and no score.
         """
-        word_head, word_tail = _divide(self.words, F.octet_length("word") + 12, broadcast_bytes)
-        cell_head, cell_tail = _divide(self.cells, F.lit(16), broadcast_bytes)
-        head = _Head(self, word_head.toArrow(), cell_head.select("cell", "lift").toArrow())
-        shared = docs.sparkSession.sparkContext.broadcast(head)
-        scored = block_column(lambda texts: shared.value.score(texts), _Head.SCHEMA, "text")
-        partial = attach(docs.select("doc_id", "text"), scored).drop("text")
-        partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        word_head, word_tail = divide(self.words, F.octet_length("word") + 12, broadcast_bytes)
+        cell_head, cell_tail = divide(self.cells, F.lit(16), broadcast_bytes)
+        with keeping_last_table():
+            alphabet, symbol_tail = Alphabet.of(self.symbols, broadcast_bytes)
+            root = broadcast(_Root(word_head.toArrow(), alphabet))
+            scored = block_column(lambda texts: root.value.score(texts), _Root.SCHEMA, "text")
+            texts = attach(docs.select("doc_id", "text"), scored).drop("text")
+            contexts, texts = Contexts(self.size), finish_spelling(texts, symbol_tail).rows
+            for nodes in self.nodes:
+                contexts, texts = contexts.deepen(texts, nodes, broadcast_bytes, "backoff")
+            partial = attach(texts, _lifts(contexts, cell_head)).drop(*contexts.inputs)
+            partial = partial.withColumn("row", F.monotonically_increasing_id())
+            partial = materialize(partial, "scores")
 
         def looked_up(column: str, key: str, table: DataFrame) -> DataFrame:
             asked = partial.select("row", F.inline(column).alias(key, "times"))
@@ -154,6 +184,14 @@ class SuffixTree:
         )
 
 
+@contextmanager
+def _freeing_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep only the block's last table. Its shuffle files would else await a garbage collection."""
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with default_settings(spark, cleanup), keeping_last_table():
+        yield
+
+
 def _count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,44 +202,74 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _symbols(alphabet: Alphabet) -> Column:
-    def spell(texts: pa.Array) -> pa.BinaryArray:
-        tokens = tokenize(texts)
-        return arrays.to_binaries(alphabet.spell(tokens), tokens.offsets)
+def _numbered_from(rows: DataFrame, name: str, first: int, key: str) -> DataFrame:
+    """Store the rows with consecutive numbers, in the order of a distinct `key`."""
+    with keeping_last_table():
+        ordered = numbered(rows, name, [], [key])
+        return materialize(ordered.withColumn(name, F.col(name) + first), f"{name}s")
+
 
-    return block_column(spell, "binary", "text")
+def _spelled(docs: DataFrame, symbols: DataFrame, broadcast_bytes: int) -> ScratchTable:
+    def spell(texts: pa.Array) -> pa.StructArray:
+        return to_structs(shared.value.spell(tokenize(texts)))
 
+    alphabet, tail = Alphabet.of(symbols, broadcast_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(alphabet)
+    spelled = block_column(spell, f"struct<{Alphabet.FIELDS}>", "text")
+    return finish_spelling(attach(docs.select("text"), spelled).drop("text"), tail)
 
-def _count_cells(spelled: DataFrame, contexts: Contexts) -> DataFrame:
+
+def _count_cells(texts: DataFrame, contexts: Contexts) -> DataFrame:
     """(cell, n): how often each symbol follows each of the longest contexts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *_, (_, cells) = contexts.walk(arrays.from_binaries(batch["symbols"], np.int32)[0])
+            symbols, _ = arrays.from_binaries(batch["symbols"], np.int32)
+            *_, (positions, reached) = contexts.walk(symbols, *batch.columns[1:])
+            cells = reached["node"] * contexts.size + symbols[positions]
             yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
 
-    partial = map_blocks(spelled, count, "cell long, n long")
+    partial = map_blocks(texts.select(*contexts.inputs), count, "cell long, n long")
     return materialize(partial.groupBy("cell").agg(F.sum("n").alias("n")), "cells")
 
 
-def _smoothed(
-    counted: DataFrame, shorter: DataFrame, parents: dict[int, int], size: int, discount: float
-) -> DataFrame:
-    """Give each cell its probability `p`, and `left_out`, that without one of its occurrences."""
-    cells = counted.withColumn("node", F.expr(f"cell div {size}"))
-    lineage = pa.table({"node": list(parents), "parent": list(parents.values())})
-    nodes = (
-        cells.groupBy("node")
-        .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-        .join(F.broadcast(counted.sparkSession.createDataFrame(lineage)), "node")
+def _parent_cell(size: int) -> Column:
+    """The cell with the same next symbol as `cell`, in the parent of the node on `edge`."""
+    return F.expr(f"edge div {size} * {size} + cell % {size}")
+
+
+def _longer(nodes: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """(origin, edge, n) of the contexts that the `frequent` cells of the `nodes` spell out."""
+    cells = frequent.where(F.col("cell") % size != END).join(nodes.select("node", "edge"), "node")
+    parents = nodes.select(F.col("origin").alias("parent_cell"), F.col("node").alias("parent"))
+    return (
+        cells.withColumn("parent_cell", _parent_cell(size))
+        .join(parents, "parent_cell")
+        .selectExpr("cell AS origin", f"parent * {size} + edge % {size} AS edge", "n")
     )
+
+
+def _with_parents(
+    counted: DataFrame, shorter: DataFrame, nodes: DataFrame, size: int
+) -> ScratchTable:
+    """Store each cell with the sums of its node and the probabilities of its parent's cell."""
+    cells = counted.withColumn("node", F.expr(f"cell div {size}"))
+    sums = cells.groupBy("node").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     of_parent = (F.col(name).alias(f"parent_{name}") for name in ("cell", "p", "left_out"))
-    # A parent's cell is wanted by at most one cell for each symbol, so no key of this join is hot.
+    # A parent's cell is wanted by at most one cell for each symbol.
     joined = (
-        cells.join(F.broadcast(nodes), "node")
-        .withColumn("parent_cell", F.col("parent") * size + F.col("cell") % size)
+        Lookup(sums.join(nodes.select("node", "edge"), "node"), "nodes")
+        .join(cells, ["node"], "cell")
+        .withColumn("parent_cell", _parent_cell(size))
         .join(shorter.select(*of_parent), "parent_cell")
     )
+    # These repeat, and so take far less space than the measures that follow from them.
+    stored = joined.select("cell", "n", "total", "kinds", "parent_p", "parent_left_out")
+    return ScratchTable(stored, "cells")
+
+
+def _smoothed(cells: DataFrame, size: int, discount: float) -> DataFrame:
+    """Give each cell its probability `p`, and `left_out`, that without one of its occurrences."""
     n, total, kinds = F.col("n"), F.col("total"), F.col("kinds")
     backoff = discount * kinds / total
     inherited = backoff * F.col("parent_p")
@@ -209,57 +277,54 @@ def _smoothed(
     freed = discount * (kinds - (n == 1).cast("int")) * F.col("parent_left_out")
     left_out = (F.greatest(n - 1 - discount, F.lit(0)) + freed) / (total - 1)
     measures = {
+        "node": F.expr(f"cell div {size}"),
         "p": p,
         "left_out": left_out,
         "backoff": backoff,
         "lift": F.log10(p / inherited),
         "log_ratio": F.log(left_out / F.col("parent_left_out")),
     }
-    return materialize(joined.withColumns(measures).select("cell", "node", "n", *measures), "cells")
-
-
-def _tests(level: DataFrame) -> DataFrame:
-    """Each node with its backoff and its divergence from its parent."""
-    return level.groupBy("node").agg(F.max("backoff"), F.sum(F.expr("n * log_ratio")) / F.sum("n"))
+    return cells.withColumns(measures).select("cell", "n", *measures)
+
+
+def _retained_nodes(
+    levels: list[tuple[DataFrame, DataFrame]], size: int, min_divergence: float
+) -> list[DataFrame]:
+    """Of each level's (nodes, cells), the nodes that diverge or have a retained child."""
+    retained: list[DataFrame] = []
+    for nodes, cells in reversed(levels):
+        tested = cells.groupBy("node").agg(
+            F.log10(F.max("backoff")).alias("backoff"),
+            (F.sum(F.expr("n * log_ratio")) / F.sum("n")).alias("divergence"),
+        )
+        keep = F.col("divergence") >= min_divergence
+        if retained:
+            children = retained[0].groupBy(F.expr(f"edge div {size}").alias("node")).count()
+            tested, keep = tested.join(children, "node", "left"), keep | F.col("count").isNotNull()
+        kept = tested.where(keep).join(nodes, "node").select("edge", "node", "n", "backoff")
+        retained.insert(0, materialize(kept, "nodes"))
+    return retained
 
 
-def _retained_cells(docs: DataFrame, levels: list[DataFrame], nodes: list[int]) -> DataFrame:
-    spark = docs.sparkSession
+def _retained_cells(docs: DataFrame, levels: list[DataFrame], nodes: list[DataFrame]) -> DataFrame:
     if not nodes:
-        return spark.range(0).selectExpr("id AS cell", "id AS n", "double(id) AS lift")
-    retained = F.broadcast(spark.createDataFrame(pa.table({"node": nodes})))
-    return reduce(DataFrame.union, levels).join(retained, "node").select("cell", "n", "lift")
+        return docs.sparkSession.range(0).selectExpr("id AS cell", "id AS n", "double(id) AS lift")
+    with _freeing_disk(docs.sparkSession):
+        retained = Lookup(reduce(DataFrame.union, nodes).select("node"), "nodes")
+        cells = retained.join(reduce(DataFrame.union, levels), ["node"], "cell")
+        return materialize(cells.select("cell", "n", "lift"), "cells")
 
 
-def _divide(table: DataFrame, size: Column, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with the greatest `n` whose sizes together are within a limit, and the others."""
-    magnitude = F.floor(F.log2("n")).alias("magnitude")
-    sizes = sorted(table.groupBy(magnitude).agg(F.sum(size)).collect(), reverse=True)
-    fitting = np.cumsum([size for _, size in sizes]) <= limit
-    least = min((magnitude for (magnitude, _), fits in zip(sizes, fitting) if fits), default=64)
-    return table.where(magnitude >= least), table.where(magnitude < least)
+class _Root:
+    """Scores and spells a block with the broadcast words, and lists what is left to look up."""
 
+    SCHEMA = f"""struct<n_tokens: long, n_known: long, gain: double,
+        words: array<struct<key: string, times: long>>, {Alphabet.FIELDS}>"""
 
-class _Head:
-    """Scores a block with the broadcast part of a tree, and lists what is left to look up.
-
-    From the root to a token's longest context, every node multiplies its probability by a backoff
-    and, if it has seen the symbol, by a lift. So a score is a sum of independent terms.
-    """
-
-    SCHEMA = """struct<n_tokens: long, n_known: long, gain: double, lift: double,
-        words: array<struct<key: string, times: long>>,
-        cells: array<struct<key: long, times: long>>>"""
-
-    def __init__(self, tree: SuffixTree, words: pa.Table, cells: pa.Table):
-        self._alphabet, self._backoffs = tree.alphabet, tree.backoffs
-        self._contexts = Contexts(tree.nodes, len(tree.alphabet))
-        self._words = words["word"].combine_chunks()
-        # Sorted cells take a third of the memory of a hash table. The last one ends every search.
-        cells = cells.sort_by("cell")
-        self._cells = np.append(cells["cell"], np.iinfo(np.int64).max)
+    def __init__(self, words: pa.Table, alphabet: Alphabet):
+        self._words, self._alphabet = words["word"].combine_chunks(), alphabet
         # What is not here is at place -1, and adds nothing.
-        self._counts, self._lifts = np.append(words["n"], 0), np.append(cells["lift"], 0.0)
+        self._counts = np.append(words["n"], 0)
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         tokens = tokenize(texts)
@@ -267,28 +332,40 @@ class _Head:
         places = arrays.places_among(tokens.distinct, self._words)
         known = (places >= 0)[tokens.ids]
         gains = np.log10(self._counts[places] / ADDED_COUNT + 1)
-
-        lift, missing = np.zeros(len(texts)), [(np.zeros(0, np.int64),) * 2]
-        for positions, cells in self._contexts.walk(self._alphabet.spell(tokens)):
-            found = self._cell_places(cells)
-            lifts = self._backoffs[cells // len(self._alphabet)] + self._lifts[found]
-            lift += np.bincount(text[positions], lifts, len(texts))
-            missing.append((text[positions[found < 0]], cells[found < 0]))
-        asking, asked = map(np.concatenate, zip(*missing))
         columns = {
             "n_tokens": np.diff(tokens.offsets),
             "n_known": np.bincount(text[known], minlength=len(texts)),
             "gain": arrays.row_sums(gains[tokens.ids], tokens.offsets),
-            "lift": lift,
             "words": _tallies(text[~known], tokens.distinct.take(tokens.ids[~known]), len(texts)),
-            "cells": _tallies(asking, pa.array(asked), len(texts)),
         }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        return to_structs(columns | self._alphabet.spell(tokens))
+
+
+def _lifts(contexts: Contexts, head: DataFrame) -> Column:
+    """What the contexts and the `head` of the cells add to a text's score, and the cells to ask.
+
+    From the root to a token's longest context, every node multiplies its probability by a backoff
+    and, if it has seen the symbol, by a lift. So a score is a sum of independent terms.
+    """
+
+    def score(spelled: pa.Array, *joined: pa.ListArray) -> pa.StructArray:
+        symbols, offsets = arrays.from_binaries(spelled, np.int32)
+        text, texts = arrays.owners(offsets), len(spelled)
+        lift, missing = np.zeros(texts), [(np.zeros(0, np.int64),) * 2]
+        for positions, reached in islice(contexts.walk(symbols, *joined), 1, None):
+            cells = reached["node"] * contexts.size + symbols[positions]
+            distinct, inverse = np.unique(cells, return_inverse=True)
+            present, found = shared.value.get(distinct)
+            lift += np.bincount(text[positions], reached["backoff"] + found["lift"][inverse], texts)
+            absent = ~present[inverse]
+            missing.append((text[positions[absent]], cells[absent]))
+        asking, asked = map(np.concatenate, zip(*missing))
+        return to_structs({"lift": lift, "cells": _tallies(asking, pa.array(asked), texts)})
 
-    def _cell_places(self, cells: np.ndarray) -> np.ndarray:
-        distinct, inverse = np.unique(cells, return_inverse=True)
-        places = np.searchsorted(self._cells, distinct)
-        return np.where(self._cells[places] == distinct, places, -1)[inverse]
+    rows = SortedRows(head.select("cell", "lift").toArrow())
+    shared = head.sparkSession.sparkContext.broadcast(rows)
+    schema = "struct<lift: double, cells: array<struct<key: long, times: long>>>"
+    return block_column(score, schema, *contexts.inputs)
 
 
 def _tallies(text: np.ndarray, keys: pa.Array, texts: int) -> pa.ListArray:
