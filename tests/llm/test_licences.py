@@ -12,9 +12,31 @@ from weirflow.llm import queries
 from weirflow.llm.licence_templates import TEMPLATES
 from weirflow.llm.licences import scan_licences
 
+WORD = r"[^\W_]+(?:\.\d+)*"
+
+
+def words(text: str) -> list[str]:
+    return re.findall(WORD, text.lower().replace("licenc", "licens"))
+
 
 def pairs(text: str) -> set:
-    return set(pairwise(re.findall(r"[^\W_]+(?:\.\d+)*", text.lower().replace("licenc", "licens"))))
+    return set(pairwise(words(text)))
+
+
+def best_windows(text: str, threshold: float) -> set[tuple]:
+    """Each template against every run of as many words, less the runs mostly in a better one."""
+    written = list(re.finditer(WORD, text))
+    bigrams, found, kept = list(pairwise(words(text))), [], []
+    for licence, wording in TEMPLATES:
+        them, length = pairs(wording), len(words(wording))
+        for start in range(len(written) - length + 1):
+            own = set(bigrams[start : start + length - 1])
+            if (dice := 2 * len(own & them) / (len(own) + len(them))) >= threshold:
+                found.append((-dice, licence, start, start + length))
+    for *best, start, end in sorted(found):
+        if all(2 * (min(end, b) - max(start, a)) <= end - start for *_, a, b in kept):
+            kept.append((*best, start, end))
+    return {(*best, text[written[a].start() : written[b - 1].end()]) for *best, a, b in kept}
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
@@ -33,6 +55,11 @@ def test_pruning_loses_no_match(spark, threshold):
             own = pairs(passage)
             scores = ((-2 * len(own & them) / (len(own) + len(them)), name) for name, them in known)
             expected.append((*min(scores), passage))
+        expected += [
+            (score, name, run)
+            for score, name, run in best_windows(row["text"], threshold)
+            if not any(s <= score and n == name and run in passage for s, n, passage in expected)
+        ]
         found = [(-match["dice"], match["licence"], match["passage"]) for match in row["matches"]]
         assert found == sorted(best for best in expected if -best[0] >= threshold)
 
@@ -53,6 +80,21 @@ def test_notices_are_found_whatever_their_layout(spark):
     assert dict(rows_of(scanned.select("text", "licences"))) == cases
 
 
+def test_a_match_does_not_depend_on_the_text_around_it(spark):
+    wordings = dict(TEMPLATES)
+    cases = [
+        ("BSD-2-Clause", wordings["BSD-2-Clause"].removesuffix(".")),
+        ("CC-BY-NC-4.0", "this work is licensed under CC BY-NC 4.0"),
+        ("MIT", "released under the MIT License"),
+    ]
+    # The documents around these wordings are made up for the test.
+    before, after = f"İstanbul {prose(Random(9), 300)} This software is", prose(Random(10), 300)
+    texts = [f"{before} {wording} {after}" for _, wording in cases]
+    scanned = scan_licences(frame(spark, list(enumerate(texts))))
+    found = rows_of(scanned.select("licences", "dice", "matches.passage"))
+    assert sorted(found) == [([licence], 1.0, [wording]) for licence, wording in cases]
+
+
 def test_a_tie_at_the_threshold_goes_to_the_first_licence(spark):
     docs = with_clashes(frame(spark, [(1, "a b c")]), "licence", "dice", "matches")
     scanned = scan_licences(docs, [("Z", "a b c d"), ("Y", "z a b c"), ("empty", "")])

@@ -17,7 +17,11 @@ from weirflow.llm.licence_templates import TEMPLATES
 _WORD = r"[\p{L}\p{N}]++(?:\.\d++)*+"
 # What ends a sentence, a line and a paragraph. A line with only comment marks counts as blank.
 _BREAKS = (r"[.!?]\s+", "\n", r"\n[ \t\r#*/;-]*+\n")
-_TEMPLATE_TYPE = "array<struct<licence: string, bigrams: array<string>>>"
+_GAP = r"[^\p{L}\p{N}]*+"
+# A word as written, after its gap. In lower case, a dotted capital I ends in a mark, not a letter.
+_WRITTEN_WORD = rf"\G{_GAP}(?:[\p{{L}}\p{{N}}&&[^\u0130]]*+\u0130|{_WORD})"
+_TEMPLATE_TYPE = "array<struct<licence: string, bigrams: array<string>, length: int>>"
+_WINDOW_TYPE = "array<struct<minus_dice: double, licence: string, start: int, length: int>>"
 
 
 def _words(text: Column) -> Column:
@@ -35,12 +39,12 @@ def _bigram_set(words: Column) -> Column:
 
 
 def _normalised(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The templates' bigram sets, made by the same expression as those of the passages."""
+    """The templates' bigram sets and lengths in words, found in the same way as for passages."""
     pairs = F.explode(F.from_json(F.lit(json.dumps(templates)), "array<array<string>>"))
-    licence, bigrams = F.col("pair")[0], let(_words(F.col("pair")[1]), _bigram_set)
+    licence, words = F.col("pair")[0], _words(F.col("pair")[1])
     rows = spark.range(1, numPartitions=1).select(pairs.alias("pair"))
-    sets = rows.select(licence.alias("licence"), bigrams.alias("bigrams"))
-    return [row.asDict() for row in sets.collect()]
+    sets = rows.select(licence, let(words, _bigram_set), F.size(words))
+    return [row.asDict() for row in sets.toDF("licence", "bigrams", "length").collect()]
 
 
 def _anchors(sets: list[dict], threshold: float) -> list[str]:
@@ -57,11 +61,85 @@ def _anchors(sets: list[dict], threshold: float) -> list[str]:
     return sorted(anchors)
 
 
+def _windows(bigrams: Column, catalogue: Column, anchors: list[str], threshold: float) -> Column:
+    """Every run of words that is as long as a template and matches it, as `_WINDOW_TYPE`.
+
+    `bigrams` has one entry for each word of a text. Only runs around an anchor can match.
+    """
+
+    def matching(template: Column, anchored: Column, known: Column) -> Column:
+        wanted, length = template["bigrams"], template["length"]
+
+        def dice(own: Column) -> Column:
+            shared = F.size(F.array_intersect(own, wanted))
+            return F.try_divide(2 * shared, F.size(own) + F.size(wanted))
+
+        def starts_around(at: Column) -> Column:
+            first = F.greatest(at - length + 2, F.lit(0))
+            return F.sequence(first, F.least(at, F.size(bigrams) - length))
+
+        def scored(start: Column) -> Column:
+            own = F.array_distinct(F.slice(bigrams, start + 1, length - 1))
+            return F.struct(
+                (-let(own, dice)).alias("minus_dice"),
+                template["licence"].alias("licence"),
+                start.alias("start"),
+                length.alias("length"),
+            )
+
+        places = F.filter(anchored, lambda at: F.array_contains(wanted, bigrams[at]))
+        starts = F.array_distinct(F.flatten(F.transform(places, starts_around)))
+        found = F.filter(F.transform(starts, scored), lambda run: -run["minus_dice"] >= threshold)
+        # No run does better than all that the whole text shares with the template.
+        in_reach = let(F.array_intersect(known, wanted), dice) >= threshold
+        return F.when((F.size(bigrams) >= length) & in_reach, found).otherwise(F.array())
+
+    def search(text: Column) -> Column:
+        found = F.transform(catalogue, lambda each: matching(each, text["anchored"], text["known"]))
+        return F.flatten(found)
+
+    anchored = F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(anchors), at))
+    known = F.array_intersect(bigrams, F.array_distinct(F.flatten(catalogue["bigrams"])))
+    return let(F.struct(F.array_compact(anchored).alias("anchored"), known.alias("known")), search)
+
+
+def _best_of_each_place(windows: Column) -> Column:
+    """Drop the windows that lie mostly in a better one which stays.
+
+    Else a notice would also name the licences that are worded almost like it.
+    """
+
+    def add(kept: Column, window: Column) -> Column:
+        def covers(better: Column) -> Column:
+            end = F.least(*(run["start"] + run["length"] for run in (better, window)))
+            return 2 * (end - F.greatest(better["start"], window["start"])) > window["length"]
+
+        return F.when(F.exists(kept, covers), kept).otherwise(F.concat(kept, F.array(window)))
+
+    return F.aggregate(F.sort_array(windows), F.array().cast(_WINDOW_TYPE), add)
+
+
+def _quoted(windows: Column, text: Column) -> Column:
+    """The windows as (minus_dice, licence, passage), with the passage as it stands in the text."""
+
+    def quote(window: Column, written: Column) -> Column:
+        passage = F.array_join(F.slice(written, window["start"] + 1, window["length"]), "")
+        details = (window[name].alias(name) for name in ("minus_dice", "licence"))
+        return F.struct(*details, F.regexp_replace(passage, f"^{_GAP}", "").alias("passage"))
+
+    words = F.regexp_extract_all(text, F.lit(_WRITTEN_WORD), 0)
+    return let(words, lambda written: F.transform(windows, lambda window: quote(window, written)))
+
+
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
     """Compare every sentence, line and paragraph of `text`, and all of it, to (licence, wording).
 
+    So that a match does not depend on the text around it, each wording is also compared to every
+    run of as many words. Such a run counts as a passage unless most of it lies in a better run, or
+    all of it in a passage that matches the same licence at least as well.
+
     Adds `matches`, one (dice, licence, passage) for each distinct passage whose best template
     reaches `threshold`, best first; the `licence` and `dice` of the first; and `licences`, all that
     were found, sorted. Ties go to the licence, then the passage, that sorts first. Without a match,
@@ -117,8 +195,25 @@ def scan_licences(
             matches.alias("matches"),
         )
 
+    def with_windows(found: Column, words: Column) -> Column:
+        def is_new(window: Column) -> Column:
+            def holds(best: Column) -> Column:
+                as_good = best["minus_dice"] <= window["minus_dice"]
+                same = best["licence"] == window["licence"]
+                return as_good & same & best["passage"].contains(window["passage"])
+
+            return ~F.exists(found, holds)
+
+        in_order = F.transform(words, lambda _, at: _bigram(words, at))
+        windows = let(in_order, lambda bigrams: _windows(bigrams, catalogue, anchors, threshold))
+        return F.array_union(found, F.filter(_quoted(_best_of_each_place(windows), text), is_new))
+
+    def scan(words: Column) -> Column:
+        cuts = (F.split(text, end) for end in _BREAKS)
+        compared = F.transform(F.array_distinct(F.concat(*cuts, F.array(text))), match)
+        passages = F.filter(compared, lambda best: -best["minus_dice"] >= threshold)
+        matches = let(passages, lambda found: with_windows(found, words))
+        return F.when(is_anchored(words), F.sort_array(matches)).otherwise(F.array())
+
     text = F.coalesce(F.col("text"), F.lit(""))
-    passages = F.array_distinct(F.concat(*(F.split(text, end) for end in _BREAKS), F.array(text)))
-    passages = F.when(let(_words(text), is_anchored), passages).otherwise(F.array())
-    found = F.filter(F.transform(passages, match), lambda best: -best["minus_dice"] >= threshold)
-    return attach(docs, let(F.transform(F.sort_array(found), reported), summary))
+    return attach(docs, let(F.transform(let(_words(text), scan), reported), summary))
