@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from contextlib import suppress
+from unittest.mock import patch
 
 import pytest
 
@@ -10,7 +12,7 @@ from tests.rows import at, block, frame, record, repair, transaction
 from weirflow.analytics.drift import schema_drift
 from weirflow.jobs.repair import replay_repairs, stored_dead_letters
 from weirflow.jobs.repartition import open_partition, repartition_topics
-from weirflow.jobs.rollback import StoredChain
+from weirflow.jobs.rollback import PrunableTable, StoredChain
 from weirflow.plans import audits, publishing
 from weirflow.plans import sql_parts as sql
 from weirflow.schemas import BLOCKS, DATASETS, RECORD_SCHEMA, REPAIR_SCHEMA, TRANSACTIONS
@@ -123,3 +125,13 @@ def test_a_rollback_removes_abandoned_rows_once_and_keeps_them_apart(spark, tmp_
         ]
     assert records_of(chain.blocks.removed()) == [lost]
     assert records_of(chain.transactions.removed()) == [undone]
+
+
+def test_a_removal_leaves_plain_parquet_of_the_kept_rows_even_after_a_crash(spark, tmp_path):
+    kept, gone = transaction("kept"), transaction("gone")
+    table = PrunableTable(frame(spark, [kept, gone]), str(tmp_path))
+    with patch.object(table, "kept", side_effect=OSError("crash")), suppress(OSError):
+        table.remove(frame(spark, [gone]))
+    table.remove(frame(spark, [gone]))
+    assert records_of(spark.read.parquet(*table.kept().inputFiles())) == [kept]
+    assert records_of(table.removed()) == [gone]

@@ -9,29 +9,33 @@ from weirflow.analytics.chain import resolve_main_chain
 from weirflow.functions.amounts import total
 from weirflow.functions.clock import utc_date
 from weirflow.functions.transactions import fee
-from weirflow.jobs.merge import seed_table, with_keys_of
+from weirflow.jobs.merge import with_keys_of
+from weirflow.operators.copies import coalesce_copies
 from weirflow.scratch import materialize
-from weirflow.sources.tables import KeyedTable
+from weirflow.sources.tables import Table
 
 
 class PrunableTable:
-    """A table keyed by hash that starts as `history`. Removing rows costs only those rows."""
+    """A table keyed by hash that starts as `history`. A removal writes the rest as a new table."""
 
     def __init__(self, history: DataFrame, folder: str):
-        self._rows = seed_table(history.withColumn("removed", F.lit(False)), f"{folder}/table")
-        self._aside = KeyedTable(self._rows.spark, f"{folder}/removed", ["hash"], history.schema)
+        self._kept = Table(history.sparkSession, f"{folder}/kept", history.schema)
+        self._aside = Table(history.sparkSession, f"{folder}/removed", history.schema)
+        if not self._kept.has_commit():
+            self._kept.write(coalesce_copies(history))
 
     def kept(self) -> DataFrame:
-        return self._rows.read().where("NOT removed").drop("removed")
+        return self._kept.read_commits([next(self._kept.commits())]).drop("commit")
 
     def removed(self) -> DataFrame:
         return self._aside.read()
 
     def remove(self, rows: DataFrame) -> None:
-        """Set whole rows aside and then mark them gone, so that a crash in between loses none."""
+        """Set whole rows aside, once, and then write the rest, so a crash in between loses none."""
         rows = materialize(rows, "removed")
-        self._aside.write_if_any(rows)
-        self._rows.write_if_any(rows.select("hash", F.lit(True).alias("removed")))
+        if not rows.isEmpty():
+            self._aside.write(rows.join(self.removed(), "hash", "left_anti")[rows.columns])
+            self._kept.write(self.kept().join(rows, "hash", "left_anti")[rows.columns])
 
 
 class StoredChain:
