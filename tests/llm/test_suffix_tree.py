@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import frame, odd_documents, with_clashes
+from tests.stages import stages_of
 from weirflow.llm import queries
 from weirflow.llm.suffix_tree import SuffixTree
 
@@ -122,6 +123,27 @@ def test_the_same_tree_is_learned_when_most_symbols_and_contexts_are_joined(spar
     assert count_nodes(tree) == len(plain.retained)
 
 
+@pytest.mark.parametrize("range_tokens", [25, 400])
+def test_the_same_tree_is_learned_when_ranges_cut_through_contexts(spark, range_tokens):
+    texts = [*sentences(15, 200), "a b " * 500, None, ""]
+    docs, plain = frame(spark, list(enumerate(texts))), PlainTree(texts)
+    tree = SuffixTree.fit(docs, range_tokens=range_tokens)
+    assert tree.branches.count() > 4
+    rows = list(enumerate([*texts, *sentences(16, 40)]))
+    scores = tree.score(frame(spark, rows)).select("doc_id", "score")
+    assert_same_rows(scores, [(n, plain.score(text)) for n, text in rows])
+    assert count_nodes(tree) == len(plain.retained)
+
+
+def test_tokens_are_not_shuffled_one_by_one(spark):
+    random, words = Random(17), [f"w{number}" for number in range(20)]
+    texts = [" ".join(random.choices(words, k=1000)) for _ in range(100)]
+    docs = frame(spark, list(enumerate(texts)))
+    with stages_of(spark) as stages:
+        SuffixTree.fit(docs).score(docs).collect()
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 10_000
+
+
 @pytest.mark.parametrize("texts", [[], ["a b"]], ids=str)
 def test_without_contexts_the_root_scores_alone(spark, texts):
     scored = SuffixTree.fit(frame(spark, list(enumerate(texts)))).score(frame(spark, [(1, "a z")]))

@@ -1,5 +1,6 @@
 """Vectorised helpers for tasks. A ragged array is a flat one plus the offsets of its rows."""
 
+import struct
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -8,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# Of a packed matrix: its rows, its columns and the bytes of a value.
+_SHAPE = struct.Struct("<HQB")
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers with the SplitMix64 finaliser."""
@@ -90,6 +94,53 @@ def from_binaries(binaries: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def pack(matrix: np.ndarray) -> bytes:
+    """A matrix of signed integers, compressed with the bytes of equal weight side by side."""
+    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(-1, matrix.itemsize).T
+    compressed = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return _SHAPE.pack(*matrix.shape, matrix.itemsize) + compressed
+
+
+def unpacked_size(packed: bytes) -> int:
+    rows, columns, width = _SHAPE.unpack_from(packed)
+    return rows * columns * width
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The inverse of `pack`."""
+    rows, columns, width = _SHAPE.unpack_from(packed)
+    planes = pa.decompress(packed[_SHAPE.size :], unpacked_size(packed), "zstd", asbytes=True)
+    values = np.stack(np.frombuffer(planes, np.uint8).reshape(width, -1), axis=1)
+    return values.view(f"i{width}").reshape(rows, columns)
+
+
+def find(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The position of each key among sorted values, or -1."""
+    if not len(ordered):
+        return np.full(len(keys), -1)
+    places = np.searchsorted(ordered, keys)
+    return np.where(ordered.take(places, mode="clip") == keys, places, -1)
+
+
+def sort_keys(matrix: np.ndarray) -> np.ndarray:
+    """For each column of non-negative 32-bit integers, one number that sorts as the column does."""
+    keys = np.zeros(matrix.shape[1], np.int64)
+    for values in matrix:
+        width = int(values.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * width >= 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * width + values
+    return keys
+
+
+def tally(matrix: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns in order, each with the sum of its `counts`."""
+    keys = sort_keys(matrix)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return matrix.take(order[starts], 1), np.add.reduceat(counts[order], starts, dtype=counts.dtype)
+
+
 class Words(NamedTuple):
     """A block of texts cut into pieces, so that work on a piece is done once per block."""
 

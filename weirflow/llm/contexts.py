@@ -1,193 +1,202 @@
-"""Spelling texts as symbols and walking a suffix tree along them, a block of tokens at a time.
+"""Shuffling the tokens of spelled texts by their contexts, in packed pieces instead of one by one.
 
-Symbols and nodes are tables of any size. Their most frequent rows are broadcast, and each text is
-joined to those of the others that it needs.
+A gram is the symbols before a token, the nearest first, and then the token's own. Grams are the
+columns of a matrix. A text begins after an end symbol, which also fills the places before that.
+
+In sorted order a context is followed by all longer ones that end in it. So a range of contexts is
+a branch of the suffix tree, and shares only the suffixes of its two bounds with other ranges.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.llm import arrays
-from weirflow.llm.arrays import Words
-from weirflow.llm.frames import Lookup
-from weirflow.llm.tasks import block_column
-from weirflow.scratch import ScratchTable, keeping_last_table, materialize
-
-# No word is empty, so the empty string can stand for the end of a text.
-END_TOKEN = ""
-END, RARE = 0, 1
-ROOT = 0
-
-
-def tokenize(texts: pa.Array) -> Words:
-    """Each text's words, with A to Z in lower case, and then the end token."""
-    words = Words.split(pc.ascii_lower(texts))
-    return Words(
-        pa.concat_arrays([words.distinct, pa.array([END_TOKEN])]),
-        np.insert(words.ids, words.offsets[1:], len(words.distinct)),
-        words.offsets + np.arange(len(words.offsets)),
-    )
-
-
-def divide(table: DataFrame, size: Column, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with the greatest `n` whose sizes together are within a limit, and the others."""
-    magnitude = F.floor(F.log2("n")).alias("magnitude")
-    sizes = sorted(table.groupBy(magnitude).agg(F.sum(size)).collect(), reverse=True)
-    fitting = np.cumsum([size for _, size in sizes]) <= limit
-    if fitting.all():
-        return table, table.limit(0)
-    least = min((magnitude for (magnitude, _), fits in zip(sizes, fitting) if fits), default=64)
-    return table.where(magnitude >= least), table.where(magnitude < least)
-
-
-class SortedRows:
-    """Numbers found by the first column of a table, in a third of the memory of a hash table."""
+from weirflow.llm.spelling import END
+from weirflow.llm.tasks import map_blocks
+from weirflow.operators.ordered import CHUNK_BITS
 
-    def __init__(self, table: pa.Table):
-        key, *names = table.column_names
-        table = table.sort_by(key)
-        # The last key ends every search, and the last values are those of what is not here.
-        self._keys = np.append(table[key], np.iinfo(np.int64).max)
-        self._columns = {name: np.append(table[name], 0) for name in names}
+PIECES = "part int, piece binary"
+PARTIAL_SUMS = "chunk long, places binary, sums binary"
 
-    def get(self, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """Which keys are here, and their values, else zeros. Sorted keys are found fastest."""
-        places = np.searchsorted(self._keys, keys)
-        places[self._keys[places] != keys] = -1
-        return places >= 0, {name: values[places] for name, values in self._columns.items()}
+_PROBES_PER_RANGE = 64
+_PARTS_PER_TASK = 4
+_PASSES = 4
 
 
-class Alphabet:
-    """The broadcast part of a table of (word, symbol), which may be the `whole` of it."""
-
-    FIELDS = "symbols: binary, asked: array<struct<word: string, at: long>>"
-
-    def __init__(self, head: pa.Table, whole: bool):
-        self._words, self._whole = head["word"].combine_chunks(), whole
-        self._symbols = np.append(head["symbol"], RARE).astype(np.int32)
-
-    @classmethod
-    def of(cls, symbols: DataFrame, broadcast_bytes: int) -> tuple["Alphabet", DataFrame]:
-        """The alphabet of the most frequent words, and the table of the others."""
-        head, tail = divide(symbols, F.octet_length("word") + 8, broadcast_bytes)
-        return cls(head.select("word", "symbol").toArrow(), tail.isEmpty()), tail
-
-    def spell(self, tokens: Words) -> dict[str, pa.Array]:
-        """Each text's `symbols`, and the words that only `finish_spelling` can tell from rare."""
-        known = self._symbols[arrays.places_among(tokens.distinct, self._words)]
-        known[-1] = END
-        symbols = known[tokens.ids]
-        unsure = np.zeros(0, np.int64) if self._whole else np.flatnonzero(symbols == RARE)
-        offsets = np.searchsorted(unsure, tokens.offsets)
-        at = unsure - tokens.offsets[arrays.owners(offsets)]
-        asked = to_structs({"word": tokens.distinct.take(tokens.ids[unsure]), "at": at})
-        return {
-            "symbols": arrays.to_binaries(symbols, tokens.offsets),
-            "asked": arrays.to_lists(asked, offsets),
-        }
-
-
-def finish_spelling(texts: DataFrame, tail: DataFrame) -> ScratchTable:
-    """Store texts that an `Alphabet` has spelled, with the symbols of its `tail` put in."""
-
-    def corrected(spelled: pa.Array, found: pa.ListArray) -> pa.BinaryArray:
-        symbols, offsets = arrays.from_binaries(spelled, np.int32)
-        starts = np.repeat(offsets[:-1], pc.list_value_length(found).to_numpy())
-        at, symbol = (field.to_numpy() for field in found.flatten().flatten())
-        symbols = symbols.copy()
-        symbols[starts + at] = symbol
-        return arrays.to_binaries(symbols, offsets)
-
-    with keeping_last_table():
-        if not tail.isEmpty():
-            texts = _answered(texts, tail, "word", "at", "symbol")
-            symbols = block_column(corrected, "binary", "symbols", "found")
-            texts = texts.withColumn("symbols", symbols)
-        return ScratchTable(texts.drop("asked", "found"), "symbols")
+def grams_at(symbols: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
+    """The grams at some positions of whole texts."""
+    grams = np.empty((depth + 1, len(positions)), np.int32)
+    for back in range(depth):
+        grams[back] = symbols.take(positions - back - 1, mode="wrap")
+        if back:
+            grams[back, grams[back - 1] == END] = END
+    grams[depth] = symbols[positions]
+    return grams
 
 
 @dataclass(frozen=True)
-class Contexts:
-    """Numbered contexts that include all of their own suffixes; `heads` has some of each length.
+class Ranges:
+    """All contexts over `size` symbols, cut before each of the `bounds`. These affect only cost.
 
-    A text begins after an end symbol, and no context reaches back past one. With `size` symbols, a
-    node hangs on the edge parent * size + its earliest symbol, and together with a next symbol it
-    is the cell node * size + symbol. Texts carry the other nodes that they reach in `joined`.
+    A range has several `shares` if it begins with a context that alone would fill so many.
     """
 
     size: int
-    heads: tuple[Broadcast, ...] = ()
-    joined: tuple[str, ...] = ()
+    bounds: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, texts: DataFrame, size: int, depth: int, tokens_each: int) -> "Ranges":
+        """Ranges of about equal numbers of tokens, found from probes as for a Spark sort."""
+        step = min(_PROBES_PER_RANGE, tokens_each)
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                symbols, _ = arrays.from_binaries(batch["symbols"], np.int32)
+                chances = np.random.default_rng(batch["row"][0].as_py()).random(len(symbols))
+                grams = grams_at(symbols, np.flatnonzero(chances < step / tokens_each), depth)
+                yield pa.record_batch(list(grams[:depth]), names)
+
+        names = [f"back_{back}" for back in range(depth)]
+        probes = map_blocks(texts, probe, ", ".join(f"{name} int" for name in names)).toArrow()
+        contexts = np.array([column.to_numpy() for column in probes.columns], np.int32)
+        chosen = contexts[:, np.argsort(arrays.sort_keys(contexts))[step::step]]
+        bounds, shares = arrays.tally(chosen, np.ones(chosen.shape[1], np.int64))
+        return cls(size, bounds, np.append(1, shares))
 
     @property
-    def inputs(self) -> tuple[str, ...]:
-        """The columns of the texts that a walk needs."""
-        return "symbols", *self.joined
-
-    def deepen(
-        self, texts: DataFrame, nodes: DataFrame, broadcast_bytes: int, *measures: str
-    ) -> tuple["Contexts", DataFrame]:
-        """Add the next longer `nodes`, (edge, node, n, *measures), and join texts to their tail."""
-
-        def ask(spelled: pa.Array, *joined: pa.ListArray) -> pa.ListArray:
-            symbols, offsets = arrays.from_binaries(spelled, np.int32)
-            *_, (positions, reached) = self.walk(symbols, *joined)
-            edges = self._edges(symbols, positions, reached["node"], len(heads))
-            missing = ~heads[-1].value.get(edges)[0]
-            asked = to_structs({"edge": edges[missing]})
-            return arrays.to_lists(asked, np.searchsorted(positions[missing], offsets))
-
-        fields = ["edge", "node", *measures]
-        head, tail = divide(nodes, F.lit(8 * len(fields)), broadcast_bytes)
-        head = SortedRows(head.select(*fields).toArrow())
-        heads = (*self.heads, texts.sparkSession.sparkContext.broadcast(head))
-        if tail.isEmpty():
-            return Contexts(self.size, heads, self.joined), texts
-        asked = block_column(ask, "array<struct<edge: long>>", *self.inputs)
-        texts = _answered(texts.withColumn("asked", asked), tail.select(*fields), "edge", *fields)
-        column = f"nodes_{len(heads)}"
-        deeper = Contexts(self.size, heads, (*self.joined, column))
-        return deeper, texts.withColumnRenamed("found", column)
-
-    def walk(
-        self, symbols: np.ndarray, *joined: pa.ListArray
-    ) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-        """From the root down, the positions in whole texts with so long a context, and its row."""
-        tails = [SortedRows(pa.table(pa.record_batch(nodes.flatten()))) for nodes in joined]
-        positions, reached = np.arange(len(symbols)), {"node": np.full(len(symbols), ROOT)}
-        yield positions, reached
-        for depth, head in enumerate(self.heads, 1):
-            edges = self._edges(symbols, positions, reached["node"], depth)
-            edges, inverse = np.unique(edges, return_inverse=True)
-            # An edge is in one of these tables at most, and the others give zeros for it.
-            present, rows = zip(*(table.get(edges) for table in (head.value, *tails)))
-            kept = np.any(present, axis=0)[inverse]
-            positions, inverse = positions[kept], inverse[kept]
-            reached = {name: sum(row[name] for row in rows)[inverse] for name in rows[0]}
-            yield positions, reached
-
-    def _edges(
-        self, symbols: np.ndarray, positions: np.ndarray, parents: np.ndarray, depth: int
-    ) -> np.ndarray:
-        return parents * self.size + symbols.take(positions - depth, mode="wrap")
-
-
-def to_structs(fields: dict[str, np.ndarray | pa.Array]) -> pa.StructArray:
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _answered(texts: DataFrame, table: DataFrame, key: str, *fields: str) -> DataFrame:
-    """Replace the array `asked` by `found`, the `fields` of its entries joined to a table."""
-    with keeping_last_table():
-        texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "asked")
-        matched = Lookup(table, "tail").join(texts.select("row", F.inline("asked")), [key], "row")
-        found = matched.groupBy("row").agg(F.collect_set(F.struct(*fields)).alias("found"))
-        answered = texts.join(found, "row", "left").drop("row", "asked")
-        return materialize(answered.withColumn("found", F.coalesce("found", F.array())), "found")
+    def depth(self) -> int:
+        return len(self.bounds)
+
+    @cached_property
+    def shared(self) -> dict[tuple[int, ...], range]:
+        """The contexts that a bound cuts through, each with the ranges that it lies in."""
+        spans: dict[tuple[int, ...], range] = {}
+        for before, bound in enumerate(self.bounds.T.tolist()):
+            for context in (tuple(bound[:length]) for length in range(1, self.depth)):
+                spans[context] = range(spans.get(context, [before])[0], before + 2)
+        return spans
+
+    def passes(self, spark: SparkSession) -> list[range]:
+        """A few runs of ranges. One at a time, they need a fraction of the space for shuffles."""
+        ranges = len(self.shares)
+        count = min(_PASSES, math.ceil(ranges / spark.sparkContext.defaultParallelism))
+        return [range(ranges * run // count, ranges * (run + 1) // count) for run in range(count)]
+
+    def near(self, symbols: np.ndarray, run: range) -> np.ndarray:
+        """The positions that may belong to a run of ranges, by the symbol just before them."""
+        nearest, before = np.r_[END, self.bounds[0], self.size], np.roll(symbols, 1)
+        return np.flatnonzero((before >= nearest[run.start]) & (before <= nearest[run.stop]))
+
+    def deal(self, grams: np.ndarray, run: range) -> tuple[np.ndarray, pa.BinaryArray]:
+        """The ranges of a run that have any of the grams, and a packed piece for each."""
+        keys = arrays.sort_keys(np.hstack([grams[: self.depth], self.bounds]))
+        keys, bounds = np.split(keys, [grams.shape[1]])
+        order = np.argsort(keys)
+        cuts = np.r_[0, np.searchsorted(keys[order], bounds), len(keys)]
+        filled = [part for part in run if cuts[part] < cuts[part + 1]]
+        pieces = [arrays.pack(grams.take(order[cuts[at] : cuts[at + 1]], 1)) for at in filled]
+        return np.array(filled, np.int32), pa.array(pieces, pa.binary())
+
+    def count_shared(self, texts: DataFrame) -> DataFrame:
+        """(first, last, piece): each shared context's ranges, and its grams with whole counts."""
+        size, spans = self.size, list(self.shared.items())
+        numbers = {(): 0} | {context: number for number, context in enumerate(self.shared, 1)}
+        edges = np.array([numbers[c[:-1]] * size + c[-1] for c in self.shared], np.int64)
+        edges, children = np.sort(edges), np.argsort(edges) + 1
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                symbols, _ = arrays.from_binaries(batch["symbols"], np.int32)
+                at = np.flatnonzero(np.isin(np.roll(symbols, 1), self.bounds[0]))
+                node = np.zeros(len(at), np.int64)
+                for back in range(1, self.depth):
+                    place = arrays.find(edges, node * size + symbols.take(at - back, mode="wrap"))
+                    at, node = at[place >= 0], children[place[place >= 0]]
+                    cells = np.unique(node * size + symbols[at], return_counts=True)
+                    yield pa.record_batch(list(cells), ["cell", "n"])
+
+        def pack(cells: pa.Table) -> pa.Table:
+            cells = cells.sort_by("cell")
+            nodes, following = np.divmod(cells["cell"].to_numpy(), size)
+            context, span = spans[nodes[0] - 1]
+            piece = arrays.pack(np.array(np.broadcast_arrays(*context, following, cells["n"])))
+            return pa.table({"first": [span[0]], "last": [span[-1]], "piece": [piece]})
+
+        partial = map_blocks(texts.select("symbols"), count, "cell long, n long")
+        cells = partial.groupBy("cell").agg(F.sum("n").alias("n"))
+        keys = {"node": F.expr(f"cell div {size}"), "chunk": F.shiftright("cell", 16)}
+        chunks = cells.withColumns(keys).groupBy(*keys)
+        return chunks.applyInArrow(pack, "first long, last long, piece binary")
+
+
+def by_part(
+    heads: DataFrame,
+    pieces: DataFrame,
+    parts: int,
+    function: Callable[[int, list[np.ndarray], Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Bring two tables of `PIECES` together, for a number of consecutive `parts`.
+
+    `function` gets a part, its few heads, and its other pieces joined into blocks of bounded size.
+    """
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, list[np.ndarray]]]:
+        for batch in batches:
+            rows = zip(*(batch[name].to_pylist() for name in ("part", "is_head", "piece")))
+            for key, alike in groupby(rows, lambda row: row[:2]):
+                packed = [piece for *_, piece in alike]
+                for span in arrays.spans(list(map(arrays.unpacked_size, packed)), 16 << 20):
+                    yield *key, list(map(arrays.unpack, packed[span]))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, alike in groupby(blocks(batches), lambda block: block[0]):
+            found, rest = [], iter(())
+            for is_head, group in groupby(alike, lambda block: block[1]):
+                if not is_head:
+                    rest = (np.hstack(matrices) for *_, matrices in group)
+                    break
+                found = [matrix for *_, matrices in group for matrix in matrices]
+            yield from function(part, found, rest)
+
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    tasks = min(parts, cores * math.ceil(parts / cores / _PARTS_PER_TASK))
+    both = heads.withColumn("is_head", F.lit(True)).union(pieces.select("*", F.lit(False)))
+    dealt = both.repartitionById(tasks, F.col("part").cast("int") % tasks)
+    return map_blocks(dealt.sortWithinPartitions("part", F.desc("is_head")), apply, schema)
+
+
+def partial_sums(rows: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """`PARTIAL_SUMS`: the sum of each row's values, packed by chunks of row numbers."""
+    distinct, inverse = np.unique(rows, return_inverse=True)
+    chunks, places = np.divmod(distinct, 1 << CHUNK_BITS)
+    chunks, starts = np.unique(chunks, return_index=True)
+    fields = places.astype(np.uint16), np.bincount(inverse, values)
+    packed = [arrays.to_binaries(field, np.append(starts, len(distinct))) for field in fields]
+    return pa.record_batch([chunks, *packed], ["chunk", "places", "sums"])
+
+
+def sum_by_row(partial: DataFrame) -> DataFrame:
+    """(row, total) of `PARTIAL_SUMS`, without the rows whose total is zero."""
+
+    def add(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << CHUNK_BITS)
+        for batch in batches:
+            places, _ = arrays.from_binaries(batch["places"], np.uint16)
+            sums, _ = arrays.from_binaries(batch["sums"], np.float64)
+            totals += np.bincount(places, sums, len(totals))
+        places, first = np.flatnonzero(totals), key[0].as_py() << CHUNK_BITS
+        yield pa.record_batch({"row": first + places, "total": totals[places]})
+
+    return partial.groupBy("chunk").applyInArrow(add, "row long, total double")

@@ -10,59 +10,50 @@ divergence from its parent is large enough, or if it is a suffix of one that is.
 the mean log-ratio of the two over its occurrences, each left out of the counts in turn; without
 that, every sparsely seen context would seem to diverge.
 
-No table of the model has a bound. Words, symbols, contexts and next symbols all stay distributed:
-their most frequent rows are broadcast, and the others are joined.
+No table of the model has a bound. Words and contexts stay distributed. Tokens are shuffled to the
+range of their context, once to learn the branch of that range and once to be scored by it.
 """
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.llm import arrays
 from weirflow.llm.contexts import (
-    END,
-    END_TOKEN,
-    RARE,
-    Alphabet,
-    Contexts,
-    SortedRows,
-    divide,
-    finish_spelling,
-    to_structs,
-    tokenize,
+    PARTIAL_SUMS,
+    PIECES,
+    Ranges,
+    by_part,
+    grams_at,
+    partial_sums,
+    sum_by_row,
 )
-from weirflow.llm.frames import Lookup, attach
-from weirflow.llm.tasks import block_column, map_blocks
+from weirflow.llm.spelling import END, END_TOKEN, RARE, spell, tokenize
+from weirflow.llm.tasks import map_blocks
 from weirflow.operators.ordered import numbered
-from weirflow.scratch import ScratchTable, keeping_last_table, materialize
-from weirflow.session import default_settings
+from weirflow.scratch import ScratchTable, materialize, sparing_disk
 
 ADDED_COUNT = 0.1
 HEAD_BYTES = 32 << 20
+RANGE_TOKENS = 1_000_000
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`words` is (word, n), and `symbols` is (word, n, symbol) for all but two of `size` symbols.
-    `nodes` has a table (edge, node, n, backoff) for each length of context, the backoff as a log10.
-    `cells` is (cell, n, lift), the log10 of a seen symbol's probability over what backing off alone
-    would give it."""
+    """`words` is (word, n, symbol, gain), the gain in log10 over an unknown word at the root.
+    `branches` is (part, piece): the retained contexts of each range and their counts, packed."""
 
     words: DataFrame
-    cells: DataFrame
+    branches: DataFrame
     tokens: int
-    root_mass: float
-    symbols: DataFrame
-    size: int
-    nodes: list[DataFrame]
+    root: "_Root"
 
     @classmethod
     def fit(
@@ -73,65 +64,41 @@ class SuffixTree:
         min_divergence: float = 0.01,
         discount: float = 0.8,
         broadcast_bytes: int = HEAD_BYTES,
+        range_tokens: int = RANGE_TOKENS,
     ) -> "SuffixTree":
         """Learn from every `text`, null as empty; a repeated row counts each time.
 
         A word gets a symbol of its own, and a run of up to `depth` symbols is tested as a context,
         if it occurs `min_count` times, however large the corpus is. `min_divergence` is in nats.
-        `broadcast_bytes` is as in `score`. Without any rows, the model knows only the unknown word,
-        and gives every text the score 0.
+        `broadcast_bytes` is as in `score`, and a task learns from about `range_tokens` at a time;
+        neither changes the model. Without any rows, the model knows only the unknown word, and
+        gives every text the score 0.
         """
         if depth < 1 or min_count < 2 or not 0 < discount < 1:
             raise ValueError("need depth >= 1, min_count >= 2 and a discount between 0 and 1")
-        n, is_end = F.col("n"), F.col("word") == END_TOKEN
-        own_symbol = (n >= min_count) & ~is_end
-        measures = {
-            "tokens": F.sum(n),
-            "kinds": F.count("*"),
-            "ends": F.sum(F.when(is_end, n)),
-            "own_tokens": F.sum(F.when(own_symbol, n)),
-            "own_kinds": F.count_if(own_symbol),
-        }
-        words = ScratchTable(_count_words(docs), "words", **measures)
-        tokens, kinds, ends, own_tokens, own_kinds = (words.measured[m] or 0 for m in measures)
-        mass, size = tokens + ADDED_COUNT * (kinds + 1), RARE + 1 + own_kinds
-        symbols = _numbered_from(words.rows.where(own_symbol), "symbol", RARE + 1, "word")
-
-        rare = tokens - ends - own_tokens
-        shared = {"cell": [END, RARE], "n": [ends, rare], "kinds": [1, kinds - own_kinds]}
-        own_mass = n + ADDED_COUNT * F.col("kinds")
-        level = (
-            docs.sparkSession.createDataFrame(pa.table(shared))
-            .union(symbols.select("symbol", "n", F.lit(1)))
-            .withColumns({"p": own_mass / mass, "left_out": (own_mass - 1) / (mass - 1)})
-        )
-        nodes = level.where(n >= min_count)
-        nodes = nodes.selectExpr("cell AS origin", "cell AS edge", "n", "cell + 1 AS node")
-
-        spelled = _spelled(docs, symbols, broadcast_bytes)
-        contexts, texts = Contexts(size), spelled.rows
-        levels, tables, unused = [], [], size + 1
-        for length in range(1, depth + 1):
-            if length > 1:
-                longer = _longer(nodes, level.where(n >= min_count), size)
-                nodes = _numbered_from(longer, "node", unused, "edge")
-                unused += nodes.count()
-            if nodes.isEmpty():
-                break
-            if size >= 1 << 31 or unused * size >= 1 << 63:
-                raise OverflowError("too many symbols and contexts to number in 64 bits")
-            contexts, texts = contexts.deepen(texts, nodes, broadcast_bytes)
-            with _freeing_disk(docs.sparkSession):
-                tables.append(_with_parents(_count_cells(texts, contexts), level, nodes, size))
-            level = _smoothed(tables[-1].rows, size, discount)
-            levels.append((nodes, level))
-        spelled.discard()
-
-        retained = _retained_nodes(levels, size, min_divergence)
-        cells = _retained_cells(docs, [level for _, level in levels], retained)
-        for table in tables:
-            table.discard()
-        return cls(words.rows, cells, tokens, mass, symbols, size, retained)
+        spark, words = docs.sparkSession, _vocabulary(docs, min_count)
+        tokens, firsts, masses, size, mass = _unigrams(words)
+        with sparing_disk(spark):
+            own = words.where(F.col("symbol") != RARE)
+            with sparing_disk(spark):
+                texts, _ = spell(docs.select("text"), own, broadcast_bytes)
+            ranges = Ranges.of(texts, size, depth, range_tokens)
+            root = _Root(ranges, firsts, masses, mass, discount)
+            shared = materialize(ranges.count_shared(texts), "shared")
+            runs = [
+                materialize(_grown(texts, shared, root, run, min_count, min_divergence), "grown")
+                for run in ranges.passes(spark)
+            ]
+            grown = reduce(DataFrame.union, runs)
+            wanted = {tuple(c) for (c,) in grown.select(F.explode("wanted")).collect()}
+            branches = materialize(grown.drop("wanted"), "branches")
+        return cls(words, branches, tokens, replace(root, pruned=ranges.shared.keys() - wanted))
+
+    @property
+    def nodes(self) -> list[DataFrame]:
+        """For each length, the retained (context, n), with a context's nearest symbol first."""
+        lengths = range(1, self.root.ranges.depth + 1)
+        return [_nodes(self.branches, self.root, length) for length in lengths]
 
     def score(self, docs: DataFrame, broadcast_bytes: int = HEAD_BYTES) -> DataFrame:
         """(doc_id, n_tokens, n_known, base_score, score) for every row, repeated ones included.
@@ -139,239 +106,298 @@ class SuffixTree:
         `score` is the log10 probability of the whole `text` with each token predicted by the
         longest retained context before it, and `base_score` is that under the root alone. A null or
         empty text is one end token. Other columns are ignored. `broadcast_bytes` bounds how much of
-        any one table each worker holds; it changes the cost, and no score.
+        the words each worker holds; it changes the cost, and no score.
         """
-        broadcast = docs.sparkSession.sparkContext.broadcast
-        word_head, word_tail = divide(self.words, F.octet_length("word") + 12, broadcast_bytes)
-        cell_head, cell_tail = divide(self.cells, F.lit(16), broadcast_bytes)
-        with keeping_last_table():
-            alphabet, symbol_tail = Alphabet.of(self.symbols, broadcast_bytes)
-            root = broadcast(_Root(word_head.toArrow(), alphabet))
-            scored = block_column(lambda texts: root.value.score(texts), _Root.SCHEMA, "text")
-            texts = attach(docs.select("doc_id", "text"), scored).drop("text")
-            contexts, texts = Contexts(self.size), finish_spelling(texts, symbol_tail).rows
-            for nodes in self.nodes:
-                contexts, texts = contexts.deepen(texts, nodes, broadcast_bytes, "backoff")
-            partial = attach(texts, _lifts(contexts, cell_head)).drop(*contexts.inputs)
-            partial = partial.withColumn("row", F.monotonically_increasing_id())
-            partial = materialize(partial, "scores")
-
-        def looked_up(column: str, key: str, table: DataFrame) -> DataFrame:
-            asked = partial.select("row", F.inline(column).alias(key, "times"))
-            return Lookup(table, column).join(asked, [key], "row")
-
-        times, zero = F.col("times"), F.lit(0)
-        gain = times * F.log10(F.col("n") / ADDED_COUNT + 1)
-        words, cells = looked_up("words", "word", word_tail), looked_up("cells", "cell", cell_tail)
-        rest = (
-            words.select("row", times, gain, zero)
-            .union(cells.select("row", zero, zero, times * F.col("lift")))
-            .toDF("row", "n_known", "gain", "lift")
-            .groupBy("row")
-            .agg(*(F.sum(name).alias(f"more_{name}") for name in ("n_known", "gain", "lift")))
-        )
+        spark = docs.sparkSession
+        with sparing_disk(spark):
+            texts, sums = spell(docs.select("doc_id", "text"), self.words, broadcast_bytes)
+            runs = [
+                materialize(_lifts(texts, self.branches, self.root, run), "lifts")
+                for run in self.root.ranges.passes(spark)
+            ]
+            lifts = reduce(DataFrame.union, runs).groupBy("row").agg(F.sum("lift").alias("lift"))
+            base = F.col("gain") + F.col("n_tokens") * math.log10(ADDED_COUNT / self.root.mass)
+            scores = sums.join(lifts, "row", "left").select(
+                "doc_id",
+                "n_tokens",
+                "n_known",
+                base.alias("base_score"),
+                (base + F.coalesce("lift", F.lit(0))).alias("score"),
+            )
+            return materialize(scores, "scores")
+
+
+class _Level(NamedTuple):
+    """The contexts of one length in a branch, each numbered by its place among the sorted `edges`.
+
+    With `size` symbols, a node hangs on the edge parent * size + its earliest symbol, and together
+    with a next symbol it is the cell node * size + symbol, which was seen `counts` times.
+    """
 
-        def total(name: str) -> Column:
-            return F.col(name) + F.coalesce(f"more_{name}", zero)
+    edges: np.ndarray
+    cells: np.ndarray
+    counts: np.ndarray
+
+    def sums(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's occurrences, and its number of distinct next symbols."""
+        node, nodes = self.cells // size, len(self.edges)
+        return np.bincount(node, self.counts, nodes), np.bincount(node, minlength=nodes)
 
-        base = total("gain") + F.col("n_tokens") * math.log10(ADDED_COUNT / self.root_mass)
-        return partial.join(rest, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            total("n_known").alias("n_known"),
-            base.alias("base_score"),
-            (base + total("lift")).alias("score"),
-        )
 
+@dataclass(frozen=True)
+class _Root:
+    """What all branches have in common. From each of the `firsts` on, symbols have equal `masses`.
 
-@contextmanager
-def _freeing_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep only the block's last table. Its shuffle files would else await a garbage collection."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with default_settings(spark, cleanup), keeping_last_table():
-        yield
+    Every branch stores the contexts that it shares; those that none of them retains are `pruned`.
+    """
 
+    ranges: Ranges
+    firsts: np.ndarray
+    masses: np.ndarray
+    mass: float
+    discount: float
+    pruned: frozenset | set = frozenset()
+
+    def mass_of(self, symbols: np.ndarray) -> np.ndarray:
+        return self.masses[np.searchsorted(self.firsts, symbols, "right") - 1]
+
+    def shared_nodes(self, part: int, levels: list[_Level]) -> dict[tuple[int, ...], int]:
+        """The number that each of a branch's shared contexts has in its level."""
+        nodes = {(): 0}
+        for context, span in self.ranges.shared.items():
+            if part in span:
+                edge = nodes[context[:-1]] * self.ranges.size + context[-1]
+                nodes[context] = arrays.find(levels[len(context) - 1].edges, np.array([edge]))[0]
+        return {context: node for context, node in nodes.items() if context and node >= 0}
+
+    def pack(self, levels: list[_Level]) -> bytes:
+        """A branch as bytes. Its sorted numbers are stored as differences, which are small."""
+        fields = []
+        for edges, cells, counts in levels:
+            fields += [np.diff(edges, prepend=0), np.diff(cells, prepend=0), counts]
+        return arrays.pack(np.concatenate([list(map(len, fields)), *fields])[None])
+
+    def levels(self, part: int, unpacked: np.ndarray) -> list[_Level]:
+        """The retained contexts of a stored branch."""
+        lengths, values = np.split(unpacked[0], [3 * self.ranges.depth])
+        fields = np.split(values, np.cumsum(lengths)[:-1])
+        stored = zip(fields[::3], fields[1::3], fields[2::3])
+        levels = [_Level(np.cumsum(edges), np.cumsum(cells), n) for edges, cells, n in stored]
+        kept = [np.ones(len(level.edges), bool) for level in levels]
+        for context, node in self.shared_nodes(part, levels).items():
+            kept[len(context) - 1][node] = context not in self.pruned
+        return _only(levels, kept, self.ranges.size)
+
+
+def _vocabulary(docs: DataFrame, min_count: int) -> DataFrame:
+    """Store (word, n, symbol, gain). The more frequent a word, the less is its own symbol."""
 
-def _count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = tokenize(batch["text"])
             yield pa.record_batch({"word": tokens.distinct, "n": np.bincount(tokens.ids)})
 
-    partial = map_blocks(docs.select("text"), count, "word string, n long")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _numbered_from(rows: DataFrame, name: str, first: int, key: str) -> DataFrame:
-    """Store the rows with consecutive numbers, in the order of a distinct `key`."""
-    with keeping_last_table():
-        ordered = numbered(rows, name, [], [key])
-        return materialize(ordered.withColumn(name, F.col(name) + first), f"{name}s")
-
-
-def _spelled(docs: DataFrame, symbols: DataFrame, broadcast_bytes: int) -> ScratchTable:
-    def spell(texts: pa.Array) -> pa.StructArray:
-        return to_structs(shared.value.spell(tokenize(texts)))
-
-    alphabet, tail = Alphabet.of(symbols, broadcast_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(alphabet)
-    spelled = block_column(spell, f"struct<{Alphabet.FIELDS}>", "text")
-    return finish_spelling(attach(docs.select("text"), spelled).drop("text"), tail)
-
-
-def _count_cells(texts: DataFrame, contexts: Contexts) -> DataFrame:
-    """(cell, n): how often each symbol follows each of the longest contexts."""
+    n, is_end = F.col("n"), F.col("word") == END_TOKEN
+    has_own = (n >= min_count) & ~is_end
+    with sparing_disk(docs.sparkSession):
+        partial = map_blocks(docs.select("text"), count, "word string, n long")
+        counted = partial.groupBy("word").agg(F.sum(n).alias("n"))
+        words = ScratchTable(counted, "counts", own=F.count_if(has_own))
+        if RARE + 1 + (words.measured["own"] or 0) >= 1 << 31:
+            raise OverflowError("too many symbols to number in 32 bits")
+        own = numbered(words.rows.where(has_own).withColumn("by", -n), "rank", [], ["by", "word"])
+        others = words.rows.where(~has_own).select("word", n, F.when(is_end, END).otherwise(RARE))
+        symbol = (F.col("rank") + RARE + 1).cast("int").alias("symbol")
+        symbols = own.select("word", n, symbol).union(others)
+        return materialize(symbols.withColumn("gain", F.log10(n / ADDED_COUNT + 1)), "words")
+
+
+def _unigrams(words: DataFrame) -> tuple[int, np.ndarray, np.ndarray, int, float]:
+    """The tokens, the first symbol with each mass, those masses, the symbols, and the whole mass.
+
+    N tokens have fewer than sqrt(2 N) distinct counts, and only a row for each is collected.
+    """
+    groups = words.groupBy(F.least("symbol", F.lit(RARE + 1)), "n")
+    masses, tokens, kinds, size = {END: ADDED_COUNT, RARE: ADDED_COUNT}, 0, 0, RARE + 1
+    for _, n, first, alike in sorted(groups.agg(F.min("symbol"), F.count("*")).collect()):
+        tokens, kinds = tokens + n * alike, kinds + alike
+        if first == RARE:
+            masses[RARE] += (n + ADDED_COUNT) * alike
+        else:
+            masses[first], size = n + ADDED_COUNT, max(size, first + alike)
+    firsts, each = map(np.array, zip(*sorted(masses.items())))
+    return tokens, firsts, each, size, tokens + ADDED_COUNT * (kinds + 1)
+
+
+def _grown(
+    texts: DataFrame,
+    shared: DataFrame,
+    root: _Root,
+    run: range,
+    min_count: int,
+    min_divergence: float,
+) -> DataFrame:
+    """(part, piece, wanted): the branches of a run, and the shared contexts that each retains."""
+    ranges = root.ranges
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             symbols, _ = arrays.from_binaries(batch["symbols"], np.int32)
-            *_, (positions, reached) = contexts.walk(symbols, *batch.columns[1:])
-            cells = reached["node"] * contexts.size + symbols[positions]
-            yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
-
-    partial = map_blocks(texts.select(*contexts.inputs), count, "cell long, n long")
-    return materialize(partial.groupBy("cell").agg(F.sum("n").alias("n")), "cells")
-
-
-def _parent_cell(size: int) -> Column:
-    """The cell with the same next symbol as `cell`, in the parent of the node on `edge`."""
-    return F.expr(f"edge div {size} * {size} + cell % {size}")
-
-
-def _longer(nodes: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """(origin, edge, n) of the contexts that the `frequent` cells of the `nodes` spell out."""
-    cells = frequent.where(F.col("cell") % size != END).join(nodes.select("node", "edge"), "node")
-    parents = nodes.select(F.col("origin").alias("parent_cell"), F.col("node").alias("parent"))
-    return (
-        cells.withColumn("parent_cell", _parent_cell(size))
-        .join(parents, "parent_cell")
-        .selectExpr("cell AS origin", f"parent * {size} + edge % {size} AS edge", "n")
-    )
-
-
-def _with_parents(
-    counted: DataFrame, shorter: DataFrame, nodes: DataFrame, size: int
-) -> ScratchTable:
-    """Store each cell with the sums of its node and the probabilities of its parent's cell."""
-    cells = counted.withColumn("node", F.expr(f"cell div {size}"))
-    sums = cells.groupBy("node").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    of_parent = (F.col(name).alias(f"parent_{name}") for name in ("cell", "p", "left_out"))
-    # A parent's cell is wanted by at most one cell for each symbol.
-    joined = (
-        Lookup(sums.join(nodes.select("node", "edge"), "node"), "nodes")
-        .join(cells, ["node"], "cell")
-        .withColumn("parent_cell", _parent_cell(size))
-        .join(shorter.select(*of_parent), "parent_cell")
-    )
-    # These repeat, and so take far less space than the measures that follow from them.
-    stored = joined.select("cell", "n", "total", "kinds", "parent_p", "parent_left_out")
-    return ScratchTable(stored, "cells")
-
-
-def _smoothed(cells: DataFrame, size: int, discount: float) -> DataFrame:
-    """Give each cell its probability `p`, and `left_out`, that without one of its occurrences."""
-    n, total, kinds = F.col("n"), F.col("total"), F.col("kinds")
-    backoff = discount * kinds / total
-    inherited = backoff * F.col("parent_p")
-    p = (n - discount) / total + inherited
-    freed = discount * (kinds - (n == 1).cast("int")) * F.col("parent_left_out")
-    left_out = (F.greatest(n - 1 - discount, F.lit(0)) + freed) / (total - 1)
-    measures = {
-        "node": F.expr(f"cell div {size}"),
-        "p": p,
-        "left_out": left_out,
-        "backoff": backoff,
-        "lift": F.log10(p / inherited),
-        "log_ratio": F.log(left_out / F.col("parent_left_out")),
-    }
-    return cells.withColumns(measures).select("cell", "n", *measures)
-
-
-def _retained_nodes(
-    levels: list[tuple[DataFrame, DataFrame]], size: int, min_divergence: float
-) -> list[DataFrame]:
-    """Of each level's (nodes, cells), the nodes that diverge or have a retained child."""
-    retained: list[DataFrame] = []
-    for nodes, cells in reversed(levels):
-        tested = cells.groupBy("node").agg(
-            F.log10(F.max("backoff")).alias("backoff"),
-            (F.sum(F.expr("n * log_ratio")) / F.sum("n")).alias("divergence"),
+            grams = grams_at(symbols, ranges.near(symbols, run), ranges.depth)
+            counted = np.vstack(arrays.tally(grams, np.ones(grams.shape[1], np.int32)))
+            yield pa.record_batch(list(ranges.deal(counted, run)), ["part", "piece"])
+
+    def grow(
+        part: int, complete: list[np.ndarray], blocks: Iterator[np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        levels, divergences = _tested(root, *_gathered(complete, blocks, ranges.depth), min_count)
+        kept = [divergence >= min_divergence for divergence in divergences]
+        for length in range(ranges.depth - 1, 0, -1):
+            kept[length - 1][levels[length].edges[kept[length]] // ranges.size] = True
+        nodes = root.shared_nodes(part, levels)
+        wanted = [list(context) for context, node in nodes.items() if kept[len(context) - 1][node]]
+        for context, node in nodes.items():
+            kept[len(context) - 1][node] = True
+        yield pa.record_batch(
+            {
+                "part": pa.array([part], pa.int32()),
+                "piece": [root.pack(_only(levels, kept, ranges.size))],
+                "wanted": pa.array([wanted], pa.list_(pa.list_(pa.int32()))),
+            }
         )
-        keep = F.col("divergence") >= min_divergence
-        if retained:
-            children = retained[0].groupBy(F.expr(f"edge div {size}").alias("node")).count()
-            tested, keep = tested.join(children, "node", "left"), keep | F.col("count").isNotNull()
-        kept = tested.where(keep).join(nodes, "node").select("edge", "node", "n", "backoff")
-        retained.insert(0, materialize(kept, "nodes"))
-    return retained
-
-
-def _retained_cells(docs: DataFrame, levels: list[DataFrame], nodes: list[DataFrame]) -> DataFrame:
-    if not nodes:
-        return docs.sparkSession.range(0).selectExpr("id AS cell", "id AS n", "double(id) AS lift")
-    with _freeing_disk(docs.sparkSession):
-        retained = Lookup(reduce(DataFrame.union, nodes).select("node"), "nodes")
-        cells = retained.join(reduce(DataFrame.union, levels), ["node"], "cell")
-        return materialize(cells.select("cell", "n", "lift"), "cells")
 
-
-class _Root:
-    """Scores and spells a block with the broadcast words, and lists what is left to look up."""
-
-    SCHEMA = f"""struct<n_tokens: long, n_known: long, gain: double,
-        words: array<struct<key: string, times: long>>, {Alphabet.FIELDS}>"""
-
-    def __init__(self, words: pa.Table, alphabet: Alphabet):
-        self._words, self._alphabet = words["word"].combine_chunks(), alphabet
-        # What is not here is at place -1, and adds nothing.
-        self._counts = np.append(words["n"], 0)
-
-    def score(self, texts: pa.Array) -> pa.StructArray:
-        tokens = tokenize(texts)
-        text = arrays.owners(tokens.offsets)
-        places = arrays.places_among(tokens.distinct, self._words)
-        known = (places >= 0)[tokens.ids]
-        gains = np.log10(self._counts[places] / ADDED_COUNT + 1)
-        columns = {
-            "n_tokens": np.diff(tokens.offsets),
-            "n_known": np.bincount(text[known], minlength=len(texts)),
-            "gain": arrays.row_sums(gains[tokens.ids], tokens.offsets),
-            "words": _tallies(text[~known], tokens.distinct.take(tokens.ids[~known]), len(texts)),
-        }
-        return to_structs(columns | self._alphabet.spell(tokens))
-
-
-def _lifts(contexts: Contexts, head: DataFrame) -> Column:
-    """What the contexts and the `head` of the cells add to a text's score, and the cells to ask.
-
-    From the root to a token's longest context, every node multiplies its probability by a backoff
-    and, if it has seen the symbol, by a lift. So a score is a sum of independent terms.
+    heads = shared.select(F.explode(F.sequence("first", "last")).alias("part"), "piece")
+    heads, pieces = _within(heads, run), map_blocks(texts.select("symbols"), count, PIECES)
+    return by_part(heads, pieces, len(run), grow, f"{PIECES}, wanted array<array<int>>")
+
+
+def _within(pieces: DataFrame, run: range) -> DataFrame:
+    return pieces.where(F.col("part").between(run[0], run[-1]))
+
+
+def _gathered(
+    complete: list[np.ndarray], blocks: Iterator[np.ndarray], depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A range's grams, their counts, and for those of shared contexts the length, else 0."""
+    grams, n, merged = np.zeros((depth + 1, 0), np.int32), np.zeros(0, np.int64), 0
+    for block in blocks:
+        grams, n = np.hstack([grams, block[:-1]]), np.append(n, block[-1])
+        if len(n) > 2 * max(merged, RANGE_TOKENS):
+            grams, n = arrays.tally(grams, n)
+            merged = len(n)
+    tables = [(grams, n, np.zeros(len(n), np.int32))]
+    for *context, following, counts in complete:
+        padded = np.full((depth + 1, len(counts)), END, np.int32)
+        padded[: len(context)], padded[depth] = context, following
+        tables.append((padded, counts, np.full(len(counts), len(context), np.int32)))
+    return tuple(map(np.hstack, zip(*tables)))
+
+
+def _tested(
+    root: _Root, grams: np.ndarray, n: np.ndarray, shared_at: np.ndarray, min_count: int
+) -> tuple[list[_Level], list[np.ndarray]]:
+    """For each length, the contexts that occur often enough, and their divergences."""
+    size, discount, levels, divergences = root.ranges.size, root.discount, [], []
+    at, node = np.arange(len(n)), np.zeros(len(n), np.int64)
+    left_out = (root.mass_of(grams[-1]) - 1) / (root.mass - 1)
+    for length, earliest in enumerate(grams[:-1], 1):
+        edges, node = np.unique(node * size + earliest[at], return_inverse=True)
+        # The complete counts of a shared context take the place of the range's own.
+        complete = shared_at[at] == length
+        weight = n[at] * (complete | (np.bincount(node, complete) == 0)[node])
+        frequent = np.bincount(node, weight) >= min_count
+        live = frequent[node]
+        at, weight, node = at[live], weight[live], (np.cumsum(frequent) - 1)[node[live]]
+        cells, cell = np.unique(node * size + grams[-1][at], return_inverse=True)
+        counts, owner = np.bincount(cell, weight).astype(np.int64), cells // size
+        levels.append(_Level(edges[frequent], cells, counts))
+
+        total, kinds = levels[-1].sums(size)
+        shorter = np.empty(len(cells))
+        shorter[cell] = left_out[live]
+        freed = discount * (kinds[owner] - (counts == 1)) * shorter
+        own = (np.maximum(counts - 1 - discount, 0) + freed) / (total[owner] - 1)
+        divergences.append(np.bincount(owner, counts * np.log(own / shorter)) / total)
+        live = (earliest[at] != END) & (shared_at[at] != length)
+        at, node, left_out = at[live], node[live], own[cell[live]]
+    return levels, divergences
+
+
+def _only(levels: list[_Level], kept: list[np.ndarray], size: int) -> list[_Level]:
+    """The marked nodes, which include their parents, numbered anew."""
+    remaining, numbers = [], np.zeros(1, np.int64)
+    for (edges, cells, counts), marked in zip(levels, kept):
+        parent, earliest = np.divmod(edges[marked], size)
+        edges, numbers = numbers[parent] * size + earliest, np.cumsum(marked) - 1
+        node, following = np.divmod(cells, size)
+        live = marked[node]
+        remaining.append(_Level(edges, (numbers[node] * size + following)[live], counts[live]))
+    return remaining
+
+
+def _nodes(branches: DataFrame, root: _Root, length: int) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for branch in (row for batch in batches for row in batch.to_pylist()):
+            part, contexts = branch["part"], np.zeros((1, 0), np.int64)
+            levels = root.levels(part, arrays.unpack(branch["piece"]))
+            for level in levels[:length]:
+                parent, earliest = np.divmod(level.edges, root.ranges.size)
+                contexts = np.column_stack([contexts[parent], earliest])
+            is_first = np.ones(len(contexts), bool)
+            for context, node in root.shared_nodes(part, levels).items():
+                if len(context) == length:
+                    is_first[node] = part == root.ranges.shared[context][0]
+            n = levels[length - 1].sums(root.ranges.size)[0][is_first].astype(np.int64)
+            lists = arrays.to_lists(contexts[is_first].ravel(), np.arange(len(n) + 1) * length)
+            yield pa.record_batch({"context": lists, "n": n})
+
+    return map_blocks(branches, read, "context array<long>, n long")
+
+
+def _lifts(texts: DataFrame, branches: DataFrame, root: _Root, run: range) -> DataFrame:
+    """(row, lift): what the branches of a run add to the log10 probability of a text at the root.
+
+    A branch with several shares is repeated, and each block of texts asks one of its copies.
     """
+    ranges, size, discount = root.ranges, root.ranges.size, root.discount
+    copies = arrays.offsets_of(ranges.shares).astype(np.int32)
 
-    def score(spelled: pa.Array, *joined: pa.ListArray) -> pa.StructArray:
-        symbols, offsets = arrays.from_binaries(spelled, np.int32)
-        text, texts = arrays.owners(offsets), len(spelled)
-        lift, missing = np.zeros(texts), [(np.zeros(0, np.int64),) * 2]
-        for positions, reached in islice(contexts.walk(symbols, *joined), 1, None):
-            cells = reached["node"] * contexts.size + symbols[positions]
-            distinct, inverse = np.unique(cells, return_inverse=True)
-            present, found = shared.value.get(distinct)
-            lift += np.bincount(text[positions], reached["backoff"] + found["lift"][inverse], texts)
-            absent = ~present[inverse]
-            missing.append((text[positions[absent]], cells[absent]))
-        asking, asked = map(np.concatenate, zip(*missing))
-        return to_structs({"lift": lift, "cells": _tallies(asking, pa.array(asked), texts)})
-
-    rows = SortedRows(head.select("cell", "lift").toArrow())
-    shared = head.sparkSession.sparkContext.broadcast(rows)
-    schema = "struct<lift: double, cells: array<struct<key: long, times: long>>>"
-    return block_column(score, schema, *contexts.inputs)
-
-
-def _tallies(text: np.ndarray, keys: pa.Array, texts: int) -> pa.ListArray:
-    """For each text, its distinct keys and how many times it has them."""
-    encoded = keys.dictionary_encode()
-    pairs, times = np.unique(text << 32 | encoded.indices.to_numpy(), return_counts=True)
-    fields = [encoded.dictionary.take(pairs & 0xFFFFFFFF), times]
-    offsets = np.searchsorted(pairs >> 32, np.arange(texts + 1))
-    return arrays.to_lists(pa.StructArray.from_arrays(fields, ["key", "times"]), offsets)
+    def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, part in enumerate(batch["part"].to_pylist()):
+                piece = batch["piece"][at : at + 1]
+                for copy in range(copies[part], copies[part + 1]):
+                    yield pa.record_batch({"part": pa.array([copy], pa.int32()), "piece": piece})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols, offsets = arrays.from_binaries(batch["symbols"], np.int32)
+            at, rows = ranges.near(symbols, run), batch["row"].to_numpy()
+            halves = np.repeat(rows, np.diff(np.searchsorted(at, offsets))).view(np.int32)
+            asked = np.vstack([grams_at(symbols, at, ranges.depth), halves[::2], halves[1::2]])
+            parts, pieces = ranges.deal(asked, run)
+            turn = np.random.default_rng(rows[0]).integers(1 << 31) % ranges.shares[parts]
+            yield pa.record_batch({"part": copies[parts] + turn.astype(np.int32), "piece": pieces})
+
+    def answer(
+        copy: int, stored: list[np.ndarray], blocks: Iterator[np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        part = int(np.searchsorted(copies, copy, "right")) - 1
+        levels = root.levels(part, stored.pop()) if stored else []
+        sums = [level.sums(size) for level in levels]
+        for block in blocks:
+            following = block[ranges.depth]
+            base = root.mass_of(following) / root.mass
+            p, at, node = base.copy(), np.arange(len(base)), np.zeros(len(base), np.int64)
+            for level, (total, kinds), earliest in zip(levels, sums, block):
+                node = arrays.find(level.edges, node * size + earliest[at])
+                at, node = at[node >= 0], node[node >= 0]
+                cell = arrays.find(level.cells, node * size + following[at])
+                seen = np.where(cell >= 0, level.counts[cell] - discount, 0)
+                p[at] = (seen + discount * kinds[node] * p[at]) / total[node]
+            yield partial_sums(block[-2:].ravel("F").view(np.int64), np.log10(p / base))
+
+    heads = map_blocks(_within(branches, run), repeat, PIECES)
+    parts = int(copies[run.stop] - copies[run.start])
+    partial = by_part(heads, map_blocks(texts, ask, PIECES), parts, answer, PARTIAL_SUMS)
+    return sum_by_row(partial).toDF("row", "lift")
