@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records_of, rows_of
 from tests.rows import block, frame, payments, transaction
+from tests.stages import stages_of
 from weirflow import scratch
 from weirflow.analytics import payments as reports
 from weirflow.analytics.chain import resolve_main_chain
+from weirflow.operators.communities import louvain_communities
+from weirflow.operators.components import connected_components
 from weirflow.operators.forest import Forest
 from weirflow.operators.reachability import FROM_THE_START, earliest_arrivals
 from weirflow.plans import payments as plans
@@ -135,6 +138,19 @@ def test_communities_are_the_planted_circles_despite_a_common_hub(spark):
     assert all(label == (min(members), len(members)) for label, members in found.items())
 
 
+@pytest.mark.parametrize("search", [louvain_communities, connected_components])
+def test_the_passes_of_a_search_leave_the_nodes_on_the_executors(spark, search):
+    random = Random(3)
+    stars = [[random.randbytes(500).hex() for _ in range(50)] for _ in range(20)]
+    spokes = [(hub, leaf, 1) for hub, *leaves in stars for leaf in leaves]
+    edges = spark.createDataFrame(spokes, "source string, target string, weight long")
+    with stages_of(spark) as stages:
+        found = scratch.materialize(search(edges), "found")
+    assert_same_rows(found, [(node, min(star)) for star in stars for node in star])
+    all_names = sum(len(node) for star in stars for node in star)
+    assert 0 < max(stage.resultSize() for stage in stages) < all_names / 2
+
+
 def shares_inside(found, transactions) -> tuple[float, float]:
     """The share of payments within communities, and the share that chance would put there."""
     community = dict(rows_of(found.select("address", "community")))

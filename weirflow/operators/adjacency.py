@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.operators.skew import SALT, HotKeys
+from weirflow.operators.skew import SALT, HotKeys, shuffled
 from weirflow.session import shuffle_width
 
 
@@ -30,12 +30,12 @@ class Adjacency:
     def follow(self, nodes: DataFrame, how: str = "inner") -> DataFrame:
         """The edges, each with the columns that `nodes` has for the `node` at its source."""
         senders = self.hubs.replicate(nodes.withColumnRenamed("node", "source"), ["source"])
-        return self._edges.join(senders, ["source", SALT], how).drop(SALT)
+        return self._edges.join(shuffled(senders), ["source", SALT], how).drop(SALT)
 
 
 def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `source_label` and `target_label` to stored edges, null where (node, label) has none."""
     hubs = HotKeys.of(edges.select(F.explode(F.array("source", "target")).alias("node")), "node")
     for end, other in (("source", "target"), ("target", "source")):
-        edges = hubs.join(edges, labels.toDF(end, f"{end}_label"), [end], other, "left")
+        edges = hubs.join(edges, shuffled(labels.toDF(end, f"{end}_label")), [end], other, "left")
     return edges

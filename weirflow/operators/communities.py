@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weirflow.functions.amounts import or_zero
 from weirflow.operators.adjacency import Adjacency, label_ends
 from weirflow.operators.components import connected_components
-from weirflow.operators.skew import HotKeys, with_group_measures
+from weirflow.operators.skew import HotKeys, salted_join, shuffled
 from weirflow.scratch import ScratchTable, materialize
 
 
@@ -34,14 +34,14 @@ def louvain_communities(edges: DataFrame, min_gain: float = 1e-12) -> DataFrame:
     communities = level.nodes.select("node", F.col("node").alias("community"))
     while (members := level.move_nodes(min_gain)) is not None:
         merged = HotKeys.of(communities, "community").join(
-            communities, members.toDF("community", "merged"), ["community"], "node"
+            communities, shuffled(members.toDF("community", "merged")), ["community"], "node"
         )
         communities = materialize(merged.select("node", "merged").toDF(*members.columns), "members")
         between = label_ends(level.edges, members).select("source_label", "target_label", "weight")
         level = _Level(between.toDF("source", "target", "weight"))
 
     inside = label_ends(finest.edges, communities).where("source_label = target_label")
-    pieces = finest.nodes.join(connected_components(inside), "node", "left")
+    pieces = finest.nodes.join(shuffled(connected_components(inside)), "node", "left")
     return pieces.select("node", F.coalesce("component", "node").alias("community"))
 
 
@@ -75,7 +75,8 @@ class _Level:
                     return best
                 reached = max(moved.measured["modularity"], reached)
                 placed = moved.rows.drop("weight", "volume")
-                members = with_group_measures(placed, "community", "node", volume=F.sum("strength"))
+                volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
+                members = salted_join(placed, shuffled(volumes), "community", "node")
 
     def _sweep(self, graph: Adjacency, members: DataFrame, crowding: int) -> DataFrame:
         strength, volume, weight = F.col("strength"), F.col("volume"), F.col("weight")
@@ -88,7 +89,7 @@ class _Level:
         is_own = F.col("other") == F.col("community")
         appeal = weight - strength / self._total * crowding * F.col("other_volume")
         choices = (
-            graph.hubs.join(ties, members, ["node"], "other")
+            graph.hubs.join(ties, shuffled(members), ["node"], "other")
             .groupBy("node", "strength", "community", "volume")
             .agg(
                 F.sum(F.when(is_own, weight)).alias("weight"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirflow.operators.adjacency import label_ends
 from weirflow.operators.forest import Forest
-from weirflow.operators.skew import HotKeys
+from weirflow.operators.skew import HotKeys, shuffled
 from weirflow.scratch import ScratchTable, materialize
 
 
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     members = merges.pop().toDF("node", "component")
     for roots in reversed(merges):
-        later = members.withColumnRenamed("node", "root")
+        later = shuffled(members.withColumnRenamed("node", "root"))
         placed = HotKeys.of(roots, "root").join(roots, later, ["root"], "node", "left")
         earlier = placed.select("node", F.coalesce("component", "root"))
         members = materialize(members.union(earlier), "components")

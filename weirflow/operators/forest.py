@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.operators.skew import HotKeys
+from weirflow.operators.skew import HotKeys, shuffled
 from weirflow.scratch import ScratchTable
 
 
@@ -51,7 +51,7 @@ def _jump(pointers: DataFrame) -> DataFrame:
     onward = pointers.toDF("ancestor", "_next", "_depth", "_at_root")
     extended = (
         HotKeys.of(climbing, "ancestor")
-        .join(climbing, onward, ["ancestor"], "node", "left")
+        .join(climbing, shuffled(onward), ["ancestor"], "node", "left")
         .select(
             "node",
             F.coalesce("_next", "ancestor"),

@@ -89,6 +89,15 @@ class HotKeys:
         return F.coalesce(F.when(self.contain(*keys), table[F.xxhash64(*keys)]), F.lit(1))
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Keep the table's next join on the executors, however small either side seems.
+
+    A broadcast is first collected in the application's own process. Spark bounds each one, but a
+    loop would send a new one for every join of every pass.
+    """
+    return table.hint("merge")
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join of stored facts, whose hot keys are looked for and divided by `spread_by`."""
     return HotKeys.of(facts, key).join(facts, lookup, [key], spread_by)
