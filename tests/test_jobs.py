@@ -1,11 +1,13 @@
 """Maintenance jobs can be repeated, and resumed after a failure, without counting twice."""
 
+from random import Random
 from unittest.mock import patch
 
 import pytest
 
 from tests.compare import assert_same_rows, records_of, rows_of
 from tests.rows import ETHER, at, block, csv_line, frame, record, transaction
+from tests.stages import stages_of
 from weirflow.analytics.dashboards import COST_DASHBOARD
 from weirflow.jobs.archive import archive_transactions
 from weirflow.jobs.daily_cost import DailyCostTable
@@ -46,6 +48,27 @@ def test_an_upsert_notices_a_value_that_moved_to_the_next_column(spark, tmp_path
     assert rows_of(merged.select("gas_price", "merge_action")) == [(7, "updated")]
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_an_upsert_and_its_reader_shuffle_no_stored_call_data(spark, tmp_path, broadcast_keys):
+    session, random, call_data = spark.newSession(), Random(5), 10_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    old = [transaction(f"t{n}", input=random.randbytes(call_data).hex()) for n in range(100)]
+    later = old[1] | {"block_timestamp": at(microseconds=1)}
+
+    def merged(*versions):
+        records = frame(session, [record(n, row) for n, row in enumerate(versions)], RECORD_SCHEMA)
+        table = upsert_records(frame(session, old), records, TRANSACTIONS, str(tmp_path))
+        return sorted((row["hash"], row["merge_action"]) for row in records_of(table.read()))
+
+    unchanged = dict(merged())
+    with patch("weirflow.jobs.merge.BROADCAST_KEYS", broadcast_keys), stages_of(spark) as stages:
+        first = merged(old[0], later, transaction("new"))
+    assert first == sorted((unchanged | {"t1": "updated", "new": "inserted"}).items())
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < len(old) * call_data / 2
+    second = merged(transaction("new", value=1))
+    assert second == sorted((unchanged | {"t1": "updated", "new": "updated"}).items())
+
+
 def test_a_backfill_never_overwrites_and_a_second_one_inserts_nothing(spark, tmp_path):
     history = frame(spark, [block("old")], BLOCKS.schema)
     offered = [block("old", size=1), block("new", size=2), block("new", miner="m"), block(None)]

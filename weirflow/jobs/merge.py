@@ -1,16 +1,15 @@
 """Merging new rows into a stored table that is keyed by hash. Both merges can be repeated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.rows import is_valid, missing_columns
+from weirflow.jobs.repair import content_digest
 from weirflow.operators.copies import coalesce_copies, latest
 from weirflow.schemas import ARRIVAL_ORDER, Dataset
-from weirflow.scratch import ScratchTable
+from weirflow.scratch import ScratchTable, sparing_disk
 from weirflow.sources.records import decode_valid
-from weirflow.sources.tables import KeyedTable, Table
-
-BROADCAST_KEYS = 500_000
+from weirflow.sources.tables import BROADCAST_KEYS, KeyedTable, Table
 
 
 def with_keys_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -19,9 +18,9 @@ def with_keys_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(keys) if few else keys, keys.columns, "semi")[stored.columns]
 
 
-def seed_table(history: DataFrame, path: str) -> KeyedTable:
+def seed_table(history: DataFrame, path: str, is_new: Column | None = None) -> KeyedTable:
     """The table at `path`. If it is new, it starts with `history`, each hash once."""
-    table = KeyedTable(history.sparkSession, path, ["hash"], history.schema)
+    table = KeyedTable(history.sparkSession, path, ["hash"], history.schema, is_new=is_new)
     if not table.has_commit():
         table.write(coalesce_copies(history))
     return table
@@ -42,16 +41,20 @@ def upsert_records(
     """Let the newest valid record of each hash replace its stored row, nulls included, or add it.
 
     Only rows that differ are written. `merge_action` tells whether a row was last 'inserted' or
-    'updated', or is 'unchanged' from `history`.
+    'updated', or is 'unchanged' from `history`. Stored rows are compared by their SHA-256 digests,
+    so that only those are shuffled.
     """
-    table = seed_table(history.withColumn("merge_action", F.lit("unchanged")), path)
-    offered = ScratchTable(latest_versions(records, dataset), "versions")
-    content = F.struct(*dataset.columns)
-    stored = with_keys_of(table.read(), offered.rows.select("hash"))
-    compared = offered.rows.join(stored.select("hash", content.alias("stored")), "hash", "left")
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = compared.where(~content.eqNullSafe(F.col("stored")))
-    table.write(changes.select(*dataset.columns, action.alias("merge_action")))
+    content, is_new = content_digest(dataset), F.col("merge_action") == "inserted"
+    with sparing_disk(history.sparkSession):
+        table = seed_table(history.withColumn("merge_action", F.lit("unchanged")), path, is_new)
+        offered, stored = ScratchTable(latest_versions(records, dataset), "versions"), table.read()
+        if offered.rows.count() <= BROADCAST_KEYS:
+            stored = with_keys_of(stored, offered.rows.select("hash"))
+        digests = stored.select("hash", F.unhex(content).alias("stored"))
+        compared = offered.rows.join(digests, "hash", "left")
+        action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+        changes = compared.where(F.col("stored").isNull() | (F.unhex(content) != F.col("stored")))
+        table.write(changes.select(*dataset.columns, action.alias("merge_action")))
     offered.discard()
     return table
 
