@@ -28,6 +28,16 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
+def fingerprints(strings: pa.Array) -> np.ndarray:
+    """32 bits from each string's length and its first and last eight bytes. They may be equal."""
+    data, offsets = from_binaries(strings, np.uint8)
+    lengths, padded = np.diff(offsets), np.pad(data, 8)
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    foreign = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    first, last = eights[offsets[:-1] + 8] << foreign, eights[offsets[1:]] >> foreign
+    return mix(mix(first + lengths.astype(np.uint64)) ^ last).astype(np.uint32)
+
+
 def places_among(distinct: pa.Array, known: pa.Array) -> np.ndarray:
     """The position of each of a few distinct strings among many known ones, or -1."""
     asked_as = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
@@ -97,7 +107,7 @@ def from_binaries(binaries: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray
 def pack(matrix: np.ndarray) -> bytes:
     """A matrix of signed integers, compressed with the bytes of equal weight side by side."""
     planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(-1, matrix.itemsize).T
-    compressed = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    compressed = pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
     return _SHAPE.pack(*matrix.shape, matrix.itemsize) + compressed
 
 
@@ -122,25 +132,80 @@ def find(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(ordered.take(places, mode="clip") == keys, places, -1)
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit integers in order, and the position that each of them had.
+
+    Where they fit, positions ride in the low bits, as `sort` is much faster than `argsort`.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (63 - bits):
+        order = np.argsort(keys)
+        return keys[order], order
+    both = keys << bits
+    both |= np.arange(len(keys))
+    both.sort()
+    order = both & ((1 << bits) - 1)
+    both >>= bits
+    return both, order
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return np.flatnonzero(is_new)
+
+
+def ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of non-negative 64-bit integers in order, and each key's place there."""
+    ordered, order = sort_with_order(keys)
+    starts, places = run_starts(ordered), np.empty_like(order)
+    places[order] = owners(np.append(starts, len(keys)))
+    return ordered[starts], places
+
+
 def sort_keys(matrix: np.ndarray) -> np.ndarray:
     """For each column of non-negative 32-bit integers, one number that sorts as the column does."""
     keys = np.zeros(matrix.shape[1], np.int64)
     for values in matrix:
         width = int(values.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * width >= 1 << 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * width + values
+            keys = ranks(keys)[1]
+        keys *= width
+        keys += values
     return keys
 
 
 def tally(matrix: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns in order, each with the sum of its `counts`."""
-    keys = sort_keys(matrix)
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    keys, order = sort_with_order(sort_keys(matrix))
+    starts = run_starts(keys)
     return matrix.take(order[starts], 1), np.add.reduceat(counts[order], starts, dtype=counts.dtype)
 
 
+def merge_counts(
+    batches: Iterator[pa.RecordBatch], capacity: int = 24 << 20
+) -> Iterator[pa.RecordBatch]:
+    """Add up batches of (key, n) by key, about `capacity` bytes of them at a time."""
+
+    def merged(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, n = pa.concat_batches(held).columns
+        encoded = keys.dictionary_encode()
+        sums = np.bincount(encoded.indices, n).astype(np.int64)
+        return pa.record_batch([encoded.dictionary, sums], held[0].schema.names)
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= capacity:
+            yield merged(held)
+            held, size = [], 0
+    if held:
+        yield merged(held)
+    pa.default_memory_pool().release_unused()
+
+
 class Words(NamedTuple):
     """A block of texts cut into pieces, so that work on a piece is done once per block."""
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from weirflow.llm import arrays
 from weirflow.llm.spelling import END
-from weirflow.llm.tasks import map_blocks
+from weirflow.llm.tasks import count_blocks, map_blocks
 from weirflow.operators.ordered import CHUNK_BITS
 
 PIECES = "part int, piece binary"
@@ -34,8 +34,9 @@ _PASSES = 4
 def grams_at(symbols: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
     """The grams at some positions of whole texts."""
     grams = np.empty((depth + 1, len(positions)), np.int32)
+    padded = np.pad(symbols, (depth, 0), constant_values=END)
     for back in range(depth):
-        grams[back] = symbols.take(positions - back - 1, mode="wrap")
+        grams[back] = padded[depth - back - 1 :][positions]
         if back:
             grams[back, grams[back - 1] == END] = END
     grams[depth] = symbols[positions]
@@ -97,13 +98,11 @@ class Ranges:
         return np.flatnonzero((before >= nearest[run.start]) & (before <= nearest[run.stop]))
 
     def deal(self, grams: np.ndarray, run: range) -> tuple[np.ndarray, pa.BinaryArray]:
-        """The ranges of a run that have any of the grams, and a packed piece for each."""
-        keys = arrays.sort_keys(np.hstack([grams[: self.depth], self.bounds]))
-        keys, bounds = np.split(keys, [grams.shape[1]])
-        order = np.argsort(keys)
-        cuts = np.r_[0, np.searchsorted(keys[order], bounds), len(keys)]
+        """The ranges of a run that have any of the sorted grams, and a packed piece for each."""
+        contexts = np.rec.fromarrays(grams[: self.depth])
+        cuts = np.r_[0, np.searchsorted(contexts, np.rec.fromarrays(self.bounds)), len(contexts)]
         filled = [part for part in run if cuts[part] < cuts[part + 1]]
-        pieces = [arrays.pack(grams.take(order[cuts[at] : cuts[at + 1]], 1)) for at in filled]
+        pieces = [arrays.pack(grams[:, cuts[at] : cuts[at + 1]]) for at in filled]
         return np.array(filled, np.int32), pa.array(pieces, pa.binary())
 
     def count_shared(self, texts: DataFrame) -> DataFrame:
@@ -131,8 +130,7 @@ class Ranges:
             piece = arrays.pack(np.array(np.broadcast_arrays(*context, following, cells["n"])))
             return pa.table({"first": [span[0]], "last": [span[-1]], "piece": [piece]})
 
-        partial = map_blocks(texts.select("symbols"), count, "cell long, n long")
-        cells = partial.groupBy("cell").agg(F.sum("n").alias("n"))
+        cells = count_blocks(texts.select("symbols"), count, "cell long, n long")
         keys = {"node": F.expr(f"cell div {size}"), "chunk": F.shiftright("cell", 16)}
         chunks = cells.withColumns(keys).groupBy(*keys)
         return chunks.applyInArrow(pack, "first long, last long, piece binary")
@@ -177,7 +175,7 @@ def by_part(
 
 def partial_sums(rows: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """`PARTIAL_SUMS`: the sum of each row's values, packed by chunks of row numbers."""
-    distinct, inverse = np.unique(rows, return_inverse=True)
+    distinct, inverse = arrays.ranks(rows)
     chunks, places = np.divmod(distinct, 1 << CHUNK_BITS)
     chunks, starts = np.unique(chunks, return_index=True)
     fields = places.astype(np.uint16), np.bincount(inverse, values)

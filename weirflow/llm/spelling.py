@@ -38,7 +38,7 @@ def spell(docs: DataFrame, words: DataFrame, broadcast_bytes: int) -> tuple[Data
     (row, n_tokens, n_known, gain). A word that is not in the table is rare and gains nothing.
     """
     spark = docs.sparkSession
-    head, tail = _divide(words, F.octet_length("word") + 16, broadcast_bytes)
+    head, tail = _divide(words, F.octet_length("word") + 20, broadcast_bytes)
     whole = tail.isEmpty()
     alphabet = spark.sparkContext.broadcast(_Alphabet(head.drop("n").toArrow(), whole))
     spelled = block_column(lambda texts: alphabet.value.spell(texts), _Alphabet.SCHEMA, "text")
@@ -79,14 +79,30 @@ class _Alphabet:
         asked: array<struct<word: string, at: long>>>"""
 
     def __init__(self, head: pa.Table, whole: bool):
+        prints = arrays.fingerprints(head["word"].combine_chunks())
+        head, self._prints = head.take(np.argsort(prints)), np.sort(prints)
+        self._clashing = np.flatnonzero(np.diff(self._prints) == 0) + 1
         self._words, self._whole = head["word"].combine_chunks(), whole
         # What is not here is at place -1.
         self._symbols = np.append(head["symbol"], RARE).astype(np.int32)
         self._gains = np.append(head["gain"], 0.0)
 
+    def places(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place, or -1. Fingerprints only propose one; the bytes decide."""
+        prints, order = arrays.sort_with_order(arrays.fingerprints(distinct).astype(np.int64))
+        proposed = arrays.find(self._prints, prints.astype(np.uint32))
+        asked, proposed = order[proposed >= 0], proposed[proposed >= 0]
+        places = np.full(len(distinct), -1)
+        places[asked] = proposed
+        differs = pc.not_equal(distinct.take(asked), self._words.take(proposed))
+        unsure = asked[differs.to_numpy(zero_copy_only=False)]
+        among = arrays.places_among(distinct.take(unsure), self._words.take(self._clashing))
+        places[unsure] = np.append(self._clashing, -1)[among]
+        return places
+
     def spell(self, texts: pa.Array) -> pa.StructArray:
         tokens = tokenize(texts)
-        places = arrays.places_among(tokens.distinct, self._words)
+        places = self.places(tokens.distinct)
         symbols = self._symbols[places]
         symbols[-1] = END
         missing = np.flatnonzero((places < 0)[tokens.ids])

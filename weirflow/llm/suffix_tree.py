@@ -36,7 +36,7 @@ from weirflow.llm.contexts import (
     sum_by_row,
 )
 from weirflow.llm.spelling import END, END_TOKEN, RARE, spell, tokenize
-from weirflow.llm.tasks import map_blocks
+from weirflow.llm.tasks import count_blocks, map_blocks
 from weirflow.operators.ordered import numbered
 from weirflow.scratch import ScratchTable, materialize, sparing_disk
 
@@ -159,7 +159,12 @@ class _Root:
     pruned: frozenset | set = frozenset()
 
     def mass_of(self, symbols: np.ndarray) -> np.ndarray:
-        return self.masses[np.searchsorted(self.firsts, symbols, "right") - 1]
+        """Frequent symbols are read from a table as long as `symbols`, the others searched for."""
+        listed = len(symbols)
+        table = np.repeat(self.masses, np.diff(np.minimum(self.firsts, listed), append=listed))
+        masses, others = table.take(symbols, mode="clip"), np.flatnonzero(symbols >= listed)
+        masses[others] = self.masses[np.searchsorted(self.firsts, symbols[others], "right") - 1]
+        return masses
 
     def shared_nodes(self, part: int, levels: list[_Level]) -> dict[tuple[int, ...], int]:
         """The number that each of a branch's shared contexts has in its level."""
@@ -200,8 +205,7 @@ def _vocabulary(docs: DataFrame, min_count: int) -> DataFrame:
     n, is_end = F.col("n"), F.col("word") == END_TOKEN
     has_own = (n >= min_count) & ~is_end
     with sparing_disk(docs.sparkSession):
-        partial = map_blocks(docs.select("text"), count, "word string, n long")
-        counted = partial.groupBy("word").agg(F.sum(n).alias("n"))
+        counted = count_blocks(docs.select("text"), count, "word string, n long")
         words = ScratchTable(counted, "counts", own=F.count_if(has_own))
         if RARE + 1 + (words.measured["own"] or 0) >= 1 << 31:
             raise OverflowError("too many symbols to number in 32 bits")
@@ -301,14 +305,14 @@ def _tested(
     at, node = np.arange(len(n)), np.zeros(len(n), np.int64)
     left_out = (root.mass_of(grams[-1]) - 1) / (root.mass - 1)
     for length, earliest in enumerate(grams[:-1], 1):
-        edges, node = np.unique(node * size + earliest[at], return_inverse=True)
+        edges, node = arrays.ranks(node * size + earliest[at])
         # The complete counts of a shared context take the place of the range's own.
         complete = shared_at[at] == length
         weight = n[at] * (complete | (np.bincount(node, complete) == 0)[node])
         frequent = np.bincount(node, weight) >= min_count
         live = frequent[node]
         at, weight, node = at[live], weight[live], (np.cumsum(frequent) - 1)[node[live]]
-        cells, cell = np.unique(node * size + grams[-1][at], return_inverse=True)
+        cells, cell = arrays.ranks(node * size + grams[-1][at])
         counts, owner = np.bincount(cell, weight).astype(np.int64), cells // size
         levels.append(_Level(edges[frequent], cells, counts))
 
@@ -375,7 +379,8 @@ def _lifts(texts: DataFrame, branches: DataFrame, root: _Root, run: range) -> Da
             at, rows = ranges.near(symbols, run), batch["row"].to_numpy()
             halves = np.repeat(rows, np.diff(np.searchsorted(at, offsets))).view(np.int32)
             asked = np.vstack([grams_at(symbols, at, ranges.depth), halves[::2], halves[1::2]])
-            parts, pieces = ranges.deal(asked, run)
+            _, order = arrays.sort_with_order(arrays.sort_keys(asked[: ranges.depth]))
+            parts, pieces = ranges.deal(asked.take(order, 1), run)
             turn = np.random.default_rng(rows[0]).integers(1 << 31) % ranges.shares[parts]
             yield pa.record_batch({"part": copies[parts] + turn.astype(np.int32), "piece": pieces})
 
@@ -392,8 +397,9 @@ def _lifts(texts: DataFrame, branches: DataFrame, root: _Root, run: range) -> Da
             for level, (total, kinds), earliest in zip(levels, sums, block):
                 node = arrays.find(level.edges, node * size + earliest[at])
                 at, node = at[node >= 0], node[node >= 0]
-                cell = arrays.find(level.cells, node * size + following[at])
-                seen = np.where(cell >= 0, level.counts[cell] - discount, 0)
+                cells, asked_as = arrays.ranks(node * size + following[at])
+                cell = arrays.find(level.cells, cells)
+                seen = np.where(cell >= 0, level.counts[cell] - discount, 0)[asked_as]
                 p[at] = (seen + discount * kinds[node] * p[at]) / total[node]
             yield partial_sums(block[-2:].ravel("F").view(np.int64), np.log10(p / base))
 
