@@ -4,6 +4,7 @@ The awkward snapshot is shuffled and delivered in three instalments. The view is
 each, and the last restart replays a micro-batch that had already been written.
 """
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -136,3 +137,16 @@ def test_the_join_divides_a_large_block_and_keeps_no_repeats(spark, tmp_path):
         query.awaitTermination()
     assert rows_of(view.read(str(tmp_path / "view")).groupBy("miner").count()) == [("m", 600)]
     assert not any(step.numRowsUpdated for step in query.lastProgress.stateOperators)
+
+
+def test_nearly_empty_state_reserves_no_disk(spark, tmp_path):
+    local = Path(spark.sparkContext._temp_dir).parent
+    earlier = set(local.rglob("MANIFEST-*"))
+    arrived = Snapshot(spark, write_snapshot(tmp_path, [transaction("t")]))
+    query = views.first_copies(arrived.stream(TRANSACTIONS)).start(str(tmp_path / "view"))
+    try:
+        query.processAllAvailable()
+        sizes = [512 * file.stat().st_blocks for file in set(local.rglob("MANIFEST-*")) - earlier]
+    finally:
+        query.stop()
+    assert sizes and max(sizes) < 1 << 20
