@@ -10,7 +10,7 @@ from random import Random
 import pytest
 
 from tests import awkward
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.crashes import forget_last_batch
 from tests.rows import add_file, at, block, record, transaction, write_snapshot
 from weirflow.plans import dashboards, decoding, live
@@ -150,3 +150,35 @@ def test_nearly_empty_state_reserves_no_disk(spark, tmp_path):
     finally:
         query.stop()
     assert sizes and max(sizes) < 1 << 20
+
+
+def test_the_join_takes_headers_first_and_scans_small_blocks_once(spark, tmp_path):
+    arrived = Snapshot(spark, write_snapshot(tmp_path, [transaction("t")] * 100, [block("b1")]))
+    view = views.with_block_details(arrived.stream(TRANSACTIONS), arrived.stream(BLOCKS))
+    query = view.start(str(tmp_path / "view"), UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("Exchange") == 6
+    assert plan.index("Deduplicate [block_hash#") < plan.index("Deduplicate [hash#")
+    assert query.lastProgress.numInputRows < 200
+
+
+def test_the_join_with_null_keys_odd_positions_and_late_headers(spark, tmp_path):
+    # Made-up rows, most of them damaged on purpose.
+    early = [
+        *(transaction(f"at {n}", gas_price=7, transaction_index=n) for n in (-1, 255, 256, None)),
+        transaction(None, gas_price=3),
+        transaction("no block", block_hash=None, transaction_index=512),
+        transaction("no time", block_timestamp=None, transaction_index=512),
+        transaction("other time", block_timestamp=at(seconds=1), transaction_index=512),
+    ]
+    late = [*early, transaction("late", gas_price=None, transaction_index=512)]
+    headers = [block("b1", base_fee_per_gas=2), block(None)] * 2
+    for rows, blocks in ((early, []), ([], headers), (late, headers)):
+        arrived = Snapshot(spark, write_snapshot(tmp_path, rows, blocks))
+        view = views.with_block_details(arrived.stream(TRANSACTIONS), arrived.stream(BLOCKS))
+        result = view.catch_up(str(tmp_path / "view"))
+    assert_same_rows(
+        result.select("hash", "tip_per_gas"),
+        [("at -1", 5), ("at 255", 5), ("at 256", 5), ("late", None), (None, 1)],
+    )

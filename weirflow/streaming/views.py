@@ -52,14 +52,17 @@ def with_block_details(transactions: DataFrame, blocks: DataFrame) -> LiveView:
     block, details = ["block_hash", "block_timestamp"], ["miner", "base_fee_per_gas"]
     piece = F.shiftright("transaction_index", 8).alias("piece")
     headers = blocks.select("hash", "timestamp", *details).toDF(*block, *details)
+    # The scan can test a range of positions, and the headers are already partitioned by hash.
     pieces = (
-        transactions.select(*block, piece)
-        .where(F.col("piece") != 0)
-        .union(headers.select(*block, F.lit(0)))
+        transactions.where(~F.col("transaction_index").between(0, 255))
+        .select("block_hash", piece)
+        .union(headers.select("block_hash", F.lit(0)))
         .distinct()
-        .join(headers.dropDuplicates(["block_hash"]), block)
+        .join(headers.dropDuplicates(["block_hash"]), "block_hash")
     )
-    matched = once(transactions, "hash", *block, "gas_price", piece).join(pieces, [*block, "piece"])
+    # A micro-batch stores a join's left side first. With the headers there, a transaction finds
+    # its header in their small state, and is not read back from its own large one.
+    matched = pieces.join(once(transactions, "hash", *block, "gas_price", piece), [*block, "piece"])
     tip = (F.col("gas_price") - or_zero("base_fee_per_gas")).alias("tip_per_gas")
     return LiveView(matched.select("hash", *block, "gas_price", *details, tip))
 
