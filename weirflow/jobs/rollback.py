abandoned_block_rollback: split kept and removed rows in one pass

Symptom: A rollback read each stored table twice, and wrote the removed rows twice.
Evidence: One stage scanned all 488,481 stored transactions to find 6,808 abandoned ones, and another scanned them again to write the rest. The query read 2,476,104 rows in all.
Fix: One join marks the rows, and one commit holds both the kept and the removed ones. A state folder in the old layout is seeded again from the given tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 502 -> 514 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 1609 -> 1545 s, shuffle 21.49 -> 12.33 GB, spill 0.00 -> 0.00 GB, read 22.86 -> 14.10 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 496 -> 518 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.40 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -11,31 +11,60 @@ from weirflow.functions.clock import utc_date
 from weirflow.functions.transactions import fee
 from weirflow.jobs.merge import with_keys_of
 from weirflow.operators.copies import coalesce_copies
-from weirflow.scratch import materialize
-from weirflow.sources.tables import Table
+from weirflow.scratch import ScratchTable
+from weirflow.session import default_settings
+from weirflow.sources import files
+from weirflow.sources.tables import BROADCAST_KEYS, Table
 
+# A task that has this many files open sorts its remaining rows. With two fates, none does.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
-class PrunableTable:
-    """A table keyed by hash that starts as `history`. A removal writes the rest as a new table."""
+
+class PrunableTable(Table):
+    """A table keyed by hash that starts as `history`.
+
+    A removal is one commit with two folders: ``fate=removed`` has the rows that it took out, and
+    ``fate=kept`` is the new table. A crash therefore neither loses a row nor doubles one.
+    """
+
+    partitioned_by = ("fate",)
 
     def __init__(self, history: DataFrame, folder: str):
-        self._kept = Table(history.sparkSession, f"{folder}/kept", history.schema)
-        self._aside = Table(history.sparkSession, f"{folder}/removed", history.schema)
-        if not self._kept.has_commit():
-            self._kept.write(coalesce_copies(history))
+        super().__init__(history.sparkSession, folder, history.schema)
+        if not self.has_commit():
+            self._divide(coalesce_copies(history), F.lit("kept"))
 
     def kept(self) -> DataFrame:
-        return self._kept.read_commits([next(self._kept.commits())]).drop("commit")
+        return self._with_fate("kept", next(self.commits()))
 
     def removed(self) -> DataFrame:
-        return self._aside.read()
+        return self._with_fate("removed")
+
+    def remove(self, rows: DataFrame, key: str = "hash") -> None:
+        """Set aside, whole and in one pass, the stored rows with the `key` of any of `rows`."""
+        stored = self.kept()
+        keys = ScratchTable(rows.select(key).distinct(), "removed", count=F.count("*"))
+        # This reads one column, and while the keys are few it stops at the first match.
+        if not with_keys_of(stored.select(key), keys.rows).take(1):
+            return
+        few = keys.measured["count"] <= BROADCAST_KEYS
+        marks = (F.broadcast(keys.rows) if few else keys.rows).toDF("_mark")
+        fates = (
+            F.when(F.col("_mark").isNull(), F.lit(["kept"]))
+            # A row without a hash is only copied aside: it has no identity to be removed by.
+            .when(F.col("hash").isNull(), F.lit(["kept", "removed"]))
+            .otherwise(F.lit(["removed"]))
+        )
+        self._divide(stored.join(marks, stored[key] == marks["_mark"], "left"), F.explode(fates))
+
+    def _divide(self, rows: DataFrame, fate: Column) -> None:
+        with default_settings(self.spark, _UNSORTED_WRITES):
+            self.write(rows.select(*self.schema.names, fate.alias("fate")))
 
-    def remove(self, rows: DataFrame) -> None:
-        """Set whole rows aside, once, and then write the rest, so a crash in between loses none."""
-        rows = materialize(rows, "removed")
-        if not rows.isEmpty():
-            self._aside.write(rows.join(self.removed(), "hash", "left_anti")[rows.columns])
-            self._kept.write(self.kept().join(rows, "hash", "left_anti")[rows.columns])
+    def _with_fate(self, fate: str, commit: str = "*") -> DataFrame:
+        folders = files.glob_descending(self.spark, f"{self.path}/commit={commit}/fate={fate}")
+        names = [folder.rpartition("/commit=")[2] for folder in folders]
+        return self.read_commits(names).select(*self.schema.names)
 
 
 class StoredChain:
@@ -50,11 +79,9 @@ class StoredChain:
 
         A transaction whose block was never stored stays. Doing this again removes nothing more.
         """
-        blocks = self.blocks.kept()
-        abandoned = resolve_main_chain(blocks).where("NOT on_main").select("hash")
-        self.blocks.remove(with_keys_of(blocks, materialize(abandoned, "abandoned")))
+        self.blocks.remove(resolve_main_chain(self.blocks.kept()).where("NOT on_main"))
         gone = self.blocks.removed().select(F.col("hash").alias("block_hash"))
-        self.transactions.remove(with_keys_of(self.transactions.kept(), gone))
+        self.transactions.remove(gone, "block_hash")
 
     def report(self) -> DataFrame:
         """Per day, the blocks, transactions and fees that are kept and that were removed."""
